@@ -1,0 +1,43 @@
+"""Small text files on whichever file system Spark is set up for."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class TextFolder:
+    """A folder of small text files, each written once."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._folder = self._path_class(path)
+        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """The names of the complete files, sorted."""
+        if not self._files.exists(self._folder):
+            return []
+        names = (status.getPath().getName() for status in self._files.listStatus(self._folder))
+        return sorted(name for name in names if not name.startswith("_"))
+
+    def read(self, name: str) -> str:
+        """The text of one file."""
+        stream = self._files.open(self._path_class(self._folder, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, name: str, text: str) -> None:
+        """Make a file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+        draft = self._path_class(self._folder, f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        final = self._path_class(self._folder, name)
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise FileExistsError(final.toString())
