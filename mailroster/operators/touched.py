@@ -1,8 +1,8 @@
 """Rebuilding only the receivers that a change touches.
 
 A receiver merges all rows with its email, so a change is first widened to those rows. The shop is
-then cut down to them and exported as usual. Each key set is written as a table: while it is small,
-the large tables are only scanned, never shuffled.
+then cut down to their customers and exported as usual. Each key set is written as a table: while it
+is small, the large tables are only scanned, never shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from mailroster.schemas import SHOP_EMAIL
 from mailroster.session import as_table
 from mailroster.sources.tables import Shop
 
+# Beyond this share of all accounts, copying out their orders costs more than it saves.
+_NARROW_SHARE = 0.2
+
 
 def email_set(rows: DataFrame) -> DataFrame:
     """The distinct non-blank values of ``email``, as a table."""
@@ -29,11 +32,8 @@ def email_set(rows: DataFrame) -> DataFrame:
 
 def touched_emails(shop: Shop, notices: DataFrame, config: SyncConfig) -> DataFrame:
     """The ``email_set`` of the notices' own emails and of those under which their customers are exported."""
-    customers = notices.where(has_account()).select("customers_id").distinct()
-    theirs = shop.with_tables(
-        shop_orders=restrict(shop.orders, customers),
-        shop_newsletter_recipients=restrict(shop.subscriptions, customers),
-    )
+    customers = _customer_set(notices)
+    theirs = _shop_of(shop, customers).with_tables(shop_newsletter_recipients=restrict(shop.subscriptions, customers))
     return email_set(notices.select("email").union(audience_emails(theirs, config).select("email")))
 
 
@@ -41,17 +41,27 @@ def rebuild_receivers(shop: Shop, emails: DataFrame, config: SyncConfig) -> Rece
     """The merged, nested receivers of an ``email_set``, exactly as a full export builds them."""
     shop_emails = emails.toDF(SHOP_EMAIL)
     subscriptions = restrict(confirmed_subscribers(shop.subscriptions), shop_emails)
-    customers = subscriptions.select("customers_id")
+    involved = subscriptions.select("customers_id")
     if config.include_buyers:
-        customers = customers.union(restrict(shop.orders, shop_emails).select("customers_id"))
-    customers = as_table(customers.where(has_account()).distinct())
-    orders = as_table(restrict(shop.orders, customers))
-    narrowed = shop.with_tables(
+        involved = involved.union(restrict(shop.orders, shop_emails).select("customers_id"))
+    theirs = _shop_of(shop, _customer_set(involved)).with_tables(shop_newsletter_recipients=subscriptions)
+    merged = collapse_receivers(restrict(audience_receivers(theirs, config), emails))
+    return with_lists(merged, theirs, config)
+
+
+def _customer_set(rows: DataFrame) -> DataFrame:
+    return as_table(rows.select("customers_id").where(has_account()).distinct())
+
+
+def _shop_of(shop: Shop, customers: DataFrame) -> Shop:
+    """The shop with only these customers' orders, accounts and addresses."""
+    orders, lines = restrict(shop.orders, customers), shop.lines
+    if customers.count() <= _NARROW_SHARE * shop.accounts.count():
+        orders = as_table(orders)
+        lines = restrict(lines, orders.select("orders_id"))
+    return shop.with_tables(
         shop_orders=orders,
-        shop_orders_products=as_table(restrict(shop.lines, orders.select("orders_id"))),
+        shop_orders_products=lines,
         shop_customers=restrict(shop.accounts, customers),
         shop_address_book=restrict(shop.addresses, customers),
-        shop_newsletter_recipients=subscriptions,
     )
-    merged = collapse_receivers(restrict(audience_receivers(narrowed, config), emails))
-    return with_lists(merged, narrowed, config)

@@ -31,15 +31,15 @@ def split_long_histories(
     orders = lookup(shop.orders, subscribed_customers(shop.subscriptions), "customers_id", "left_semi")
     sized = as_table(sized_orders(orders.select("customers_id", *ORDER_SEQUENCE), shop.lines))
     packed = as_table(pack_in_order(sized, "customers_id", ORDER_SEQUENCE, "item_count", max_items, "upload_no"))
-    OutputFolder(spark, out_dir).table("uploads").replace(_nested_uploads(packed, shop.lines, config))
+    nested = _nested_uploads(packed, shop.lines, config, max(max_items, size_limit(spark, INLINE_ITEMS)))
+    OutputFolder(spark, out_dir).table("uploads").replace(nested)
     return packed.groupBy(*_UPLOAD).agg(
         F.expr("count(*) AS order_count"), F.expr("sum(item_count) AS item_count"), *first_and_last_order()
     )
 
 
-def _nested_uploads(packed: DataFrame, lines: DataFrame, config: SyncConfig) -> DataFrame:
-    """One row per upload. Only a single order above the ``INLINE_ITEMS`` limit has more than one ``part``."""
-    limit = size_limit(packed.sparkSession, INLINE_ITEMS)
+def _nested_uploads(packed: DataFrame, lines: DataFrame, config: SyncConfig, limit: int) -> DataFrame:
+    """One row per upload. Only a single order of more than ``limit`` items has more than one ``part``."""
     parted = order_lines(packed.where(f"item_count <= {limit}"), lines).selectExpr("*", "1L AS part")
     giants = packed.where(f"item_count > {limit}")
     if not giants.isEmpty():

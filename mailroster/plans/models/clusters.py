@@ -47,7 +47,8 @@ def fit_segments(metrics: DataFrame, segments: int) -> PipelineModel:
     cells = as_table(cells.agg(Summarizer.mean(F.col("point")).alias("point"), F.expr("count(*) AS buyers")))
 
     def fit(seed: int) -> KMeansModel:
-        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="buyers")
+        # Only the row solver copes with fewer cells than segments.
+        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="buyers", solver="row")
         return kmeans.setFeaturesCol("point").setPredictionCol("segment").fit(cells)
 
     with ThreadPoolExecutor(_RESTARTS) as pool:

@@ -18,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.speculation": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One sync generates more classes than the default cache holds, and a stream needs them for every
+    # batch. Without these two, each run and each started stream compiles them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Session settings that decide when work on one key is split up. They never change a result.
@@ -61,6 +65,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/mailroster/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write rows to a folder that does not exist yet."""
+    # By default the writer buffers a hundred rows before it looks at their size, which is too late
+    # when each holds a long purchase history.
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
@@ -76,5 +87,5 @@ def as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     shuffling the large table that it is joined to.
     """
     path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailroster.operators.ordering import first_per_key
-from mailroster.session import new_folder
+from mailroster.session import new_folder, write_parquet
 from mailroster.sources.files import TextFolder
 
 # After this many upserts the table is written whole again, which keeps reading it cheap.
@@ -104,7 +104,7 @@ class VersionedTable:
         number = self._commits[-1].number + 1 if self._commits else 1
         folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         commit = Commit(number, mode, folder, rows.schema.jsonValue(), list(keys), note)
-        rows.write.parquet(self._folder(commit))
+        write_parquet(rows, self._folder(commit))
         self._log.create(f"{number:08d}.json", json.dumps(asdict(commit)))
         self._commits.append(commit)
         return self._rows(commit)

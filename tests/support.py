@@ -20,7 +20,7 @@ from mailroster.session import HOT_KEY_ROWS, INLINE_ITEMS
 from mailroster.sources.tables import table_path
 
 # Limits so low that a handful of rows takes the paths meant for hot keys and very long lists.
-TINY_LIMITS = {HOT_KEY_ROWS: 3, INLINE_ITEMS: 2}
+TINY_LIMITS = {HOT_KEY_ROWS: 3, INLINE_ITEMS: 2, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def sample_data(scale: str) -> str:
