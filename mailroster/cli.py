@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from mailroster.config import DEMO, InvalidSettings, SyncConfig
 from mailroster.delivery import Credentials, Endpoint, HttpTransport, LoginFailed
 from mailroster.jobs import all_jobs
-from mailroster.plans.export.endpoint_sync import sync_to_endpoint
+from mailroster.plans.export.endpoint_sync import send_outbox, sync_to_endpoint
 from mailroster.plans.export.incremental import export_since_mark
 from mailroster.plans.ingest.extract import extract_shop
 from mailroster.schemas import SchemaMismatch
@@ -62,7 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="one of the job's parameters")
     add("extract", _extract, needs_out=None)
-    add("deliver", _deliver, needs_out=True)
+    deliver = add("deliver", _deliver, needs_out=True)
+    deliver.add_argument("--outbox", action="store_true", help="send only what waits in the outbox")
     add("incremental", _incremental, needs_out=True)
     stream = add("stream", _stream, needs_out=True)
     stream.add_argument("name", choices=STREAMS)
@@ -110,7 +111,10 @@ def _deliver(args: argparse.Namespace) -> int:
     endpoint = _build(Endpoint, {**service, "connect": partial(HttpTransport, **transport), "credentials": credentials})
     spark = build_session()
     out = OutputFolder(spark, args.out)
-    report = sync_to_endpoint(read_shop(spark, args.data), endpoint, config, out)
+    if args.outbox:
+        report = send_outbox(endpoint, config, out)
+    else:
+        report = sync_to_endpoint(read_shop(spark, args.data), endpoint, config, out)
     out.table("service_calls").append(report.calls)
     report.summary.show()
     return int(report.summary.first().status == "failed")

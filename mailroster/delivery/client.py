@@ -50,6 +50,7 @@ class Endpoint:
         requests_per_second: The rate limit over all connections, if there is one.
         attempts: How often a receiver is tried while its failures look passing.
         backoff_seconds: The pause before the second attempt. It doubles with each further one.
+        wave_size: About how many receivers are sent between two saves of the progress.
     """
 
     connect: Callable[[], Transport]
@@ -58,11 +59,12 @@ class Endpoint:
     requests_per_second: float | None = None
     attempts: int = 4
     backoff_seconds: float = 1.0
+    wave_size: int = 1_000_000
 
     def __post_init__(self) -> None:
         rate = self.requests_per_second
-        if self.connections < 1 or self.attempts < 1 or (rate is not None and rate <= 0):
-            raise InvalidSettings("connections, attempts and requests_per_second must be positive")
+        if min(self.connections, self.attempts, self.wave_size) < 1 or (rate is not None and rate <= 0):
+            raise InvalidSettings("connections, attempts, wave_size and requests_per_second must be positive")
 
 
 class Outcome(NamedTuple):
@@ -149,7 +151,8 @@ class ServiceClient:
 
     def _log_in(self) -> Reply:
         # Refused credentials are not tried again: that could lock the account.
-        reply = self._refusal or self._call("login", "POST", LOGIN_PATH, json.dumps(vars(self._endpoint.credentials)), {})
+        account = json.dumps(vars(self._endpoint.credentials))
+        reply = self._refusal or self._call("login", "POST", LOGIN_PATH, account, {})
         self._token = _token_in(reply)
         if self._token:
             return reply

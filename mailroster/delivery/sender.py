@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from mailroster.config import SyncConfig
 from mailroster.delivery.client import Endpoint, Outcome, ServiceClient
 from mailroster.operators.payloads import classify_responses, group_path, receiver_path
 from mailroster.schemas import INT, LOCAL_TIME, TABLES, TEXT, struct
@@ -50,16 +51,20 @@ def look_up_receivers(emails: DataFrame, endpoint: Endpoint, group_id: str) -> D
     )
 
 
-def call_log(outcomes: DataFrame, run_id: int, group_id: str) -> DataFrame:
-    """The calls behind stored outcomes, as rows of ``service_calls`` for the monitoring jobs."""
-    calls = outcomes.selectExpr("email AS receiver", "posexplode(calls) AS (number, call)")
-    named = calls.select("*", "call.*", F.lit(group_id).alias("group_id"), F.lit(run_id).cast("bigint").alias("run_id"))
-    identified = named.selectExpr(
-        "*",
-        "xxhash64(run_id, group_id, receiver, number) AS call_id",
-        "IF(call_kind = 'login', NULL, receiver) AS email",
+def call_log(outcomes: DataFrame, run_id: int, config: SyncConfig) -> DataFrame:
+    """The calls behind stored outcomes, on the shop's clock, as rows of ``service_calls``."""
+    calls = outcomes.select(
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.lit(config.group_id).alias("group_id"),
+        F.col("email").alias("receiver"),
+        F.posexplode("calls").alias("number", "call"),
     )
-    return identified.select(TABLES["service_calls"].names)
+    derived = {
+        "call_id": F.xxhash64("run_id", "group_id", "receiver", "number"),
+        "email": F.expr("IF(call_kind = 'login', NULL, receiver)"),
+        "sent_at": F.convert_timezone(F.lit("UTC"), F.lit(config.timezone), "sent_at"),
+    }
+    return calls.select("*", "call.*").withColumns(derived).select(TABLES["service_calls"].names)
 
 
 def _upsert_records(client: ServiceClient, records: Records) -> Outcome:

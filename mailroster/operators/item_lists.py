@@ -33,6 +33,10 @@ class Receivers(NamedTuple):
     rows: DataFrame
     long_lists: DataFrame | None = None
 
+    def with_rows(self, rows: DataFrame) -> Receivers:
+        """Rows derived from these, with the same long lists."""
+        return Receivers(rows, self.long_lists)
+
 
 class Histories(NamedTuple):
     """Customers' order lines, oldest first, as arrays in the column ``lines``.

@@ -25,9 +25,14 @@ def exclude_marketplace_orders(orders: DataFrame, domain: str) -> DataFrame:
     return orders.where(~is_marketplace(SHOP_EMAIL, domain))
 
 
+def is_purchase(canceled_status: int) -> Column:
+    """Whether the order's status is other than cancelled; null if it is unknown."""
+    return F.col("orders_status") != canceled_status
+
+
 def non_canceled_orders(orders: DataFrame, canceled_status: int) -> DataFrame:
-    """Keep the orders that count as purchases: those with a known status other than cancelled."""
-    return orders.where(F.col("orders_status") != canceled_status)
+    """Keep the orders that count as purchases."""
+    return orders.where(is_purchase(canceled_status))
 
 
 def account_purchases(orders: DataFrame, canceled_status: int) -> DataFrame:

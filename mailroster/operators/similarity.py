@@ -108,7 +108,8 @@ def _tile_rows(rows: DataFrame) -> int:
 
 def _signatures(batches: Iterator[pa.RecordBatch], bands: int, band_length: int) -> Iterator[pa.RecordBatch]:
     """Each text's bucket per band, and its sketch."""
-    multipliers = np.random.default_rng(band_length).integers(2**64, size=bands * band_length + _SKETCH_BITS, dtype="u8")
+    hash_count = bands * band_length + _SKETCH_BITS
+    multipliers = np.random.default_rng(seed=band_length).integers(2**64, size=hash_count, dtype="u8")
     for batch in batches:
         grams, starts = _hashed_trigrams(batch["text"].to_pylist())
         minima = (_scramble(np.minimum.reduceat(grams * (factor | 1), starts)) for factor in multipliers)

@@ -1,6 +1,7 @@
 -- uses: order_contacts
 WITH RECURSIVE steps AS (
-    SELECT email AS address, lead(email) OVER (PARTITION BY customers_id ORDER BY date_purchased, orders_id) AS successor
+    SELECT email AS address,
+           lead(email) OVER (PARTITION BY customers_id ORDER BY date_purchased, orders_id) AS successor
     FROM order_contacts
     WHERE date_purchased IS NOT NULL AND email <> '' AND email NOT LIKE '%@marketplace.amazon.de%'
     QUALIFY row_number() OVER (PARTITION BY email ORDER BY date_purchased DESC, orders_id DESC) = 1

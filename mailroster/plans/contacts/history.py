@@ -85,7 +85,8 @@ def email_successors(spark: SparkSession, data_dir: str, config: SyncConfig = DE
         .agg(F.max_by("next_address", F.struct(*ORDER_SEQUENCE)).alias("successor"))
         .where("successor IS NOT NULL")
     )
-    return follow_to_end(steps).selectExpr("node AS address", "successor", "end AS current_address", "int(hops) AS hops")
+    paths = follow_to_end(steps)
+    return paths.selectExpr("node AS address", "successor", "end AS current_address", "int(hops) AS hops")
 
 
 def _dated_account_orders(orders: DataFrame) -> DataFrame:

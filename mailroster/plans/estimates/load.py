@@ -28,7 +28,8 @@ def approx_call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_history_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how long subscribers' item lists are, per sign-up year, to size requests before an export."""
     shop = read_shop(spark, data_dir)
-    sizes = subscribed_customers(shop.subscriptions).join(history_sizes(shop.orders, shop.lines), "customers_id", "left")
+    customers = subscribed_customers(shop.subscriptions)
+    sizes = customers.join(history_sizes(shop.orders, shop.lines), "customers_id", "left")
     sizes = sizes.selectExpr("coalesce(year(signed_up), 0) AS signup_year", "coalesce(item_count, 0) AS items")
     exact = ["count(*) AS customers", "sum(items) AS item_total", "max(items) AS max_items"]
     return sizes.groupBy("signup_year").agg(*map(F.expr, exact + _quantiles("items", (50, 90, 99), "items")))

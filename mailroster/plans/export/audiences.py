@@ -86,17 +86,5 @@ def collapse_receivers(spark: SparkSession, data_dir: str, config: SyncConfig =
     return merge.flatten(merged, ["email", "buyer_rows", "subscriber_rows", *SCALARS])
 
 
-def literal_mode_export(spark: SparkSession, data_dir: str, config: SyncConfig = DEMO) -> DataFrame:
-    """Reproduce the values of the shop's former export, defects included, to check a migration against.
-
-    Item lists are only counted: every guest would carry the lines of all guests.
-    """
-    receivers = audience_receivers(read_shop(spark, data_dir), replace(config, literal=True))
-    columns = ["audience", "customers_id", "email", "registered"]
-    affected = ["nachname", "vorname", "ort", "firstname", "lastname", "city", "street", "zip", "country"]
-    flat = merge.flatten(receivers, [*columns, *_only_item("product")], affected)
-    return flat.selectExpr(*columns, *affected, "product", "item_count")
-
-
 def _only_item(*fields: str) -> list[str]:
     return [f"get(orders, 0).{name} AS {name}" for name in fields]

@@ -1,10 +1,15 @@
-"""The whole export to the mailing service."""
+"""Sending the whole audience, or an outbox, to the mailing service.
+
+A delivery writes its requests down first and then sends them in waves. A wave's outcomes are committed
+together, so starting again after a stop resumes with the first unfinished wave. Once the summary is in
+the delivery's log, the next start begins a new run.
+"""
 
 from __future__ import annotations
 
 import math
 from contextlib import closing
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +18,11 @@ from mailroster.config import InvalidSettings, SyncConfig
 from mailroster.delivery.client import Endpoint, ServiceClient
 from mailroster.delivery.sender import call_log, deliver_receivers
 from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_receivers
-from mailroster.operators.item_lists import with_lists
+from mailroster.operators.item_lists import Receivers, with_lists
 from mailroster.operators.merge import collapse_receivers, rejected_receivers
 from mailroster.operators.payloads import render_payloads, sync_summary
 from mailroster.session import checkpoint
+from mailroster.sources.outbox import Outbox
 from mailroster.sources.tables import Shop
 from mailroster.sources.versioned import OutputFolder
 
@@ -25,65 +31,88 @@ _SLOTS = 2**20
 
 
 class DeliveryReport(NamedTuple):
-    """The stored results of one finished run."""
+    """The stored results of one finished run. ``calls`` has the shape of ``service_calls``."""
 
     summary: DataFrame
     outcomes: DataFrame
-    rejected: DataFrame
     calls: DataFrame
+    rejected: DataFrame | None
 
 
 def sync_to_endpoint(
-    shop: Shop,
-    endpoint: Endpoint,
-    config: SyncConfig,
-    out: OutputFolder,
-    headers: DataFrame | None = None,
-    wave_size: int = 1_000_000,
+    shop: Shop, endpoint: Endpoint, config: SyncConfig, out: OutputFolder, headers: DataFrame | None = None
 ) -> DeliveryReport:
     """Build the audiences, upsert them at the service, and record every outcome once.
 
-    The requests are written down first and then sent in waves of about ``wave_size`` receivers. A
-    wave's outcomes are committed together, so calling this again after a stop resumes with the first
-    unfinished wave. Once the summary is in the table ``deliveries``, the next call starts a new run.
+    Rows with a blank email are ``rejected`` and count as failed. The summary goes to the log
+    ``deliveries``. ``headers`` may give extra HTTP headers per receiver, as ``email`` and a map ``headers``.
+    """
+    delivery = _Delivery(endpoint, config, out, "deliveries")
+    if not delivery.prepared:
+        built = checkpoint(audience_receivers(shop, config))
+        delivery.folder.table("quarantine").replace(rejected_receivers(built, config.group_id))
+        delivery.prepare(with_lists(collapse_receivers(built), shop, config), headers)
+    return delivery.finish(delivery.folder.table("quarantine").read())
+
+
+def send_outbox(endpoint: Endpoint, config: SyncConfig, out: OutputFolder) -> DeliveryReport:
+    """Upsert at the service what was added to the outbox in ``out`` since this last ran to its end.
 
-    ``headers`` may give extra HTTP headers per receiver, as ``email`` and a map ``headers``.
+    The summary goes to the log ``outbox_deliveries``.
     """
-    with closing(ServiceClient(endpoint)) as client:
-        client.check_login()
-
-    log = out.table("deliveries")
-    run_id = log.note.get("run_id", 0) + 1
-    run = out.subfolder(f"delivery-{run_id:06d}")
-    if not run.table("requests").last_commit:
-        _write_requests(shop, config, run, headers)
-    if run.table("requests").note["group_id"] != config.group_id:
-        raise InvalidSettings(f"{run.path} holds an unfinished delivery to another group")
-
-    outcomes = _send_waves(run, endpoint, config.group_id, wave_size)
-    rejected = run.table("quarantine").read()
-    summary = sync_summary(outcomes.select("action", "ok").union(rejected.select("action", "ok")))
-    summary = log.append(summary.withColumn("run_id", F.lit(run_id)), run_id=run_id)
-    return DeliveryReport(summary, outcomes, rejected, call_log(outcomes, run_id, config.group_id))
-
-
-def _write_requests(shop: Shop, config: SyncConfig, run: OutputFolder, headers: DataFrame | None) -> None:
-    built = checkpoint(audience_receivers(shop, config))
-    run.table("quarantine").replace(rejected_receivers(built, config.group_id))
-    audience = f"CASE WHEN subscriber_rows = 0 THEN '{BUYER}' WHEN buyer_rows = 0 THEN '{SUBSCRIBER}' ELSE 'both' END"
-    merged = collapse_receivers(built).withColumn("audience", F.expr(audience))
-    requests = render_payloads(with_lists(merged, shop, config))
-    requests = requests.selectExpr(f"pmod(xxhash64(email), {_SLOTS}) AS slot", "email", "first_position", "payload")
-    if headers is not None:
-        requests = requests.join(headers, "email", "left")
-    run.table("requests").replace(requests.sortWithinPartitions("slot"), group_id=config.group_id)
-
-
-def _send_waves(run: OutputFolder, endpoint: Endpoint, group_id: str, wave_size: int) -> DataFrame:
-    requests, outcomes = run.table("requests").read(), run.table("outcomes")
-    slots_per_wave = math.ceil(_SLOTS * wave_size / max(requests.count(), wave_size))
-    for start in range(outcomes.note.get("slots_done", 0), _SLOTS, slots_per_wave):
-        end = start + slots_per_wave
-        wave = requests.where(f"slot >= {start} AND slot < {end}")
-        outcomes.append(deliver_receivers(wave, endpoint, group_id), slots_done=end)
-    return outcomes.read()
+    outbox = Outbox(out)
+    if not outbox.last_entry:
+        raise InvalidSettings(f"{out.path} has no outbox")
+    delivery = _Delivery(endpoint, config, out, "outbox_deliveries")
+    if not delivery.prepared:
+        delivery.prepare(outbox.after(delivery.log.note.get("entry", 0)), entry=outbox.last_entry)
+    return delivery.finish()
+
+
+class _Delivery:
+    """The run that follows the last one in a log, whether it is new or was stopped."""
+
+    def __init__(self, endpoint: Endpoint, config: SyncConfig, out: OutputFolder, log: str) -> None:
+        with closing(ServiceClient(endpoint)) as client:
+            client.check_login()
+        self._endpoint, self._config = endpoint, config
+        self.log = out.table(log)
+        self._number = self.log.note.get("number", 0) + 1
+        self.folder = out.subfolder(f"{log}-{self._number:06d}")
+        self._requests = self.folder.table("requests")
+        if self.prepared and self._requests.note["group_id"] != config.group_id:
+            raise InvalidSettings(f"{self.folder.path} holds an unfinished delivery to another group")
+
+    @property
+    def prepared(self) -> bool:
+        return self._requests.last_commit is not None
+
+    def prepare(self, merged: Receivers, headers: DataFrame | None = None, **note: Any) -> None:
+        """Write the requests down. ``note`` passes into the log when the run is finished."""
+        audience = F.expr(f"CASE 0 WHEN subscriber_rows THEN '{BUYER}' WHEN buyer_rows THEN '{SUBSCRIBER}' END")
+        requests = render_payloads(merged.with_rows(merged.rows.withColumn("audience", audience))).selectExpr(
+            f"pmod(xxhash64(email), {_SLOTS}) AS slot", "email", "first_position", "payload"
+        )
+        if headers is not None:
+            requests = requests.join(headers, "email", "left")
+        # Sorted files let each wave skip the row groups of the others.
+        self._requests.replace(
+            requests.sortWithinPartitions("slot"), group_id=self._config.group_id, run_ts=self._config.run_ts, **note
+        )
+
+    def finish(self, rejected: DataFrame | None = None) -> DeliveryReport:
+        """Send the waves that are left and enter the run in the log, under the time it began as ``run_id``."""
+        outcomes, run_id = self._send_waves(), self._requests.note["run_ts"]
+        counted = outcomes if rejected is None else outcomes.unionByName(rejected, allowMissingColumns=True)
+        summary = sync_summary(counted).selectExpr("*", f"{run_id}L AS run_id")
+        summary = self.log.append(summary, number=self._number, **self._requests.note)
+        return DeliveryReport(summary, outcomes, call_log(outcomes, run_id, self._config), rejected)
+
+    def _send_waves(self) -> DataFrame:
+        requests, outcomes, size = self._requests.read(), self.folder.table("outcomes"), self._endpoint.wave_size
+        slots_per_wave = math.ceil(_SLOTS * size / max(requests.count(), size))
+        for start in range(outcomes.note.get("slots_done", 0), _SLOTS, slots_per_wave):
+            end = start + slots_per_wave
+            wave = requests.where(f"slot >= {start} AND slot < {end}")
+            outcomes.append(deliver_receivers(wave, self._endpoint, self._config.group_id), slots_done=end)
+        return outcomes.read()

@@ -15,7 +15,7 @@ from mailroster.operators.merge import collapse_receivers
 from mailroster.operators.touched import rebuild_receivers, touched_emails
 from mailroster.schemas import SHOP_EMAIL
 from mailroster.session import as_table
-from mailroster.sources.receivers import ReceiverTable
+from mailroster.sources.outbox import Outbox
 from mailroster.sources.tables import Shop
 from mailroster.sources.versioned import OutputFolder
 
@@ -50,8 +50,7 @@ def export_since_mark(shop: Shop, config: SyncConfig, out: OutputFolder) -> Data
         changes = as_table(changes.where(F.col("changed") >= local_time(mark)))
         rebuilt = rebuild_receivers(shop, touched_emails(shop, changes, config), config)
 
-    stamped = rebuilt.rows.withColumn("run_ts", F.lit(config.run_ts).cast("bigint"))
-    written = ReceiverTable(out, "outbox").append(rebuilt._replace(rows=stamped))
+    written = Outbox(out).add(rebuilt)
     latest = changes.agg(F.max("changed")).first()[0]
     if latest is not None:
         save_mark(out, latest)

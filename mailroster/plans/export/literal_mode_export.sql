@@ -17,6 +17,7 @@ UNION ALL
 SELECT 'subscriber', customers_id, email, registered, NULL, NULL, NULL, firstname, lastname, NULL, NULL, NULL,
        country, NULL,
        CASE WHEN customers_id = 0
-            THEN (SELECT count(*) FROM shop_orders o JOIN shop_orders_products USING (orders_id) WHERE o.customers_id = 0)
+            THEN (SELECT count(*) FROM shop_orders o JOIN shop_orders_products USING (orders_id)
+                  WHERE o.customers_id = 0)
             ELSE item_count END
 FROM subscriber_export

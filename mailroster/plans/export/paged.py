@@ -58,7 +58,7 @@ def export_pages(
     stop = page_count if max_pages is None else min(page_count, done + max_pages)
     while done < stop or not pages.rows.last_commit:
         last = min(stop, done + pages_per_commit)
-        pages.append(audience._replace(rows=audience.rows.where(f"page > {done} AND page <= {last}")), pages_done=last)
+        pages.append(audience.with_rows(audience.rows.where(f"page > {done} AND page <= {last}")), pages_done=last)
         done = last
     if done == page_count:
         entry = out.spark.range(1, numPartitions=1).selectExpr(f"{run_id}L AS run_id", f"{page_count}L AS pages")
@@ -119,4 +119,4 @@ def _numbered_subscribers(shop: Shop, config: SyncConfig) -> Receivers:
     subscribers = shape_subscribers(subscriber_facts(shop, config), config, keep=["page", "row_rank"])
     nested = with_lists(subscribers, shop, config)
     # Sorted files let each commit skip the row groups of other pages.
-    return nested._replace(rows=nested.rows.sortWithinPartitions("row_rank"))
+    return nested.with_rows(nested.rows.sortWithinPartitions("row_rank"))

@@ -12,14 +12,17 @@ from mailroster.operators.audiences import audience_emails, audience_receivers
 from mailroster.operators.item_lists import with_lists
 from mailroster.operators.merge import plan_upserts
 from mailroster.schemas import PAYLOAD
-from mailroster.sources.tables import read_group_receivers, read_shop
+from mailroster.sources.receivers import current_groups
+from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
 
 
-def plan_upsert_requests(spark: SparkSession, data_dir: str, config: SyncConfig = DEMO) -> DataFrame:
+def plan_upsert_requests(
+    spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
+) -> DataFrame:
     """Do a dry run: say for each email whether it is inserted or updated, and by which request."""
     emails = audience_emails(read_shop(spark, data_dir), config).select("email").distinct()
-    plan = plan_upserts(emails, read_group_receivers(spark, data_dir), config.group_id)
+    plan = plan_upserts(emails, current_groups(spark, data_dir, out_dir).rows, config.group_id)
     return payloads.route_requests(plan, config.group_id)
 
 

@@ -3,7 +3,8 @@ WITH dated AS (
     FROM shop_newsletter_recipients
     WHERE address <> '' AND date_added IS NOT NULL
 ), months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(date_added)), max(date_added), INTERVAL 1 MONTH))::DATE AS month
+    SELECT unnest(generate_series(date_trunc('month', min(date_added)), max(date_added), INTERVAL 1 MONTH))::DATE
+               AS month
     FROM dated
 ), standings AS (
     SELECT month, address, last(coalesce(mail_status = 1, false) ORDER BY date_added, mail_status NULLS FIRST) AS is_in

@@ -51,8 +51,9 @@ def signup_cohort_purchases(spark: SparkSession, data_dir: str, config: SyncConf
     members = subscribed_customers(shop.subscriptions).withColumn("cohort", month_of("signed_up"))
     purchases = lookup(account_purchases(shop.orders, config.canceled_status), members, "customers_id", "inner")
     months_since = "12 * (year(date_purchased) - year(cohort)) + month(date_purchased) - month(cohort) AS months_since"
+    since_signup = purchases.where("date_purchased >= signed_up")
     # At most one row per customer and month remains, which bounds the window below.
-    active = purchases.where("date_purchased >= signed_up").selectExpr("customers_id", "cohort", months_since).distinct()
+    active = since_signup.selectExpr("customers_id", "cohort", months_since).distinct()
     counted = (
         active.withColumn("first_month", F.min("months_since").over(Window.partitionBy("customers_id")))
         .groupBy("cohort", "months_since")

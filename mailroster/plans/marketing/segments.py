@@ -57,6 +57,7 @@ def rfm_segments(spark: SparkSession, data_dir: str, config: SyncConfig = DEMO)
     histogram = metrics.selectExpr(f"stack(3, {merits}) AS (score, merit)").groupBy("score", "merit").count()
     ranked = in_order(histogram, ["score"], ["merit"]).with_running_sum("reached", F.col("count")).rows()
     level = F.expr(f"1 + {SCORE_LEVELS} * (reached - count) DIV {max(metrics.count(), 1)}")
+    # One row per score and level, so fifteen at most.
     floors = ranked.groupBy("score", level).agg(F.min("merit")).collect()
 
     def scored(name: str) -> str:
@@ -84,7 +85,8 @@ def winback_audience(
     bought = order_lines(theirs, shop.lines.select("orders_id", "products_id").dropna().distinct())
     times = bought.groupBy("customers_id", "products_id").count()
     favourites = first_per_key(times, ["customers_id"], [F.desc("count"), "products_id"])
-    return lookup(audience, favourites.selectExpr("customers_id", "products_id AS favourite_product_id"), "customers_id")
+    favourites = favourites.selectExpr("customers_id", "products_id AS favourite_product_id")
+    return lookup(audience, favourites, "customers_id")
 
 
 def birthday_audience(spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, days: int = 30) -> DataFrame:

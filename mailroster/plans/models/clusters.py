@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
@@ -15,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mailroster.config import DEMO, SyncConfig
 from mailroster.operators.rfm import purchase_metrics
-from mailroster.session import as_table
+from mailroster.session import as_table, side_by_side
 from mailroster.sources.models import save_model
 from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
@@ -51,9 +48,7 @@ def fit_segments(metrics: DataFrame, segments: int) -> PipelineModel:
         kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="buyers", solver="row")
         return kmeans.setFeaturesCol("point").setPredictionCol("segment").fit(cells)
 
-    with ThreadPoolExecutor(_RESTARTS) as pool:
-        fits = [pool.submit(inheritable_thread_target(metrics.sparkSession)(fit), seed) for seed in range(_RESTARTS)]
-    best = min((done.result() for done in fits), key=lambda model: model.summary.trainingCost)
+    best = min(side_by_side(metrics.sparkSession, fit, range(_RESTARTS)), key=lambda model: model.summary.trainingCost)
     return PipelineModel([*scaling.stages, best])
 
 

@@ -18,7 +18,7 @@ from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
 
 # The size of the model: how many neighbours it keeps for each product.
-NEIGHBOURS = 50
+NEIGHBOURS = 15
 
 # A product's evidence counts as if it had this many more buyers who behave like everyone else.
 _PRIOR_BUYERS = 20

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailroster.config import DEMO, SyncConfig
 from mailroster.functions.replies import is_passing_fault, lookup_verdict
 from mailroster.functions.text import first_fitting
 from mailroster.operators import payloads
@@ -17,10 +18,13 @@ from mailroster.operators.calls import (
     is_write,
 )
 from mailroster.operators.joins import lookup
+from mailroster.operators.merge import flatten, in_group
 from mailroster.operators.ordering import in_order
-from mailroster.schemas import RECEIVER_KEY
+from mailroster.operators.touched import email_set, rebuild_receivers
+from mailroster.schemas import RECEIVER_KEY, SCALARS
 from mailroster.session import as_table
-from mailroster.sources.tables import read_table
+from mailroster.sources.outbox import Outbox
+from mailroster.sources.tables import read_shop, read_table
 from mailroster.sources.versioned import OutputFolder
 
 
@@ -45,16 +49,13 @@ def sync_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.sync_summary(receivers.select("*", "outcome.*"), ["run_id", "group_id"], period)
 
 
-def retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the receivers whose latest call was not a successful write.
-
-    Those that another attempt can help go to the table ``retry_queue``, the refused to ``dead_letters``.
-    """
-    calls = read_table(spark, data_dir, "service_calls").where(is_receiver_call())
-    calls = distinct_calls(calls, *RECEIVER_KEY, "call_kind", "http_status", F.struct(*CALL_SEQUENCE).alias("moment"))
+def undelivered(calls: DataFrame) -> DataFrame:
+    """The receivers whose latest call was not a successful write, and whether another attempt can help."""
+    moment = F.struct(*CALL_SEQUENCE).alias("moment")
+    calls = distinct_calls(calls.where(is_receiver_call()), *RECEIVER_KEY, "call_kind", "http_status", moment)
     successes = calls.where(is_successful_write()).groupBy(*RECEIVER_KEY).agg(F.max("moment").alias("success"))
     last_call = "struct(call_id AS last_call_id, call_kind AS last_kind, http_status AS last_status)"
-    pending = (
+    return (
         lookup(calls, successes, RECEIVER_KEY)
         .where("success IS NULL OR moment > success")
         .groupBy(*RECEIVER_KEY)
@@ -64,15 +65,33 @@ def retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             F.count_if(is_write()).alias("failed_writes"),
         )
         .select(*RECEIVER_KEY, "last.*", "last_success_at", "failed_writes")
+        .withColumn("retryable", (F.col("last_kind") == "lookup") | is_passing_fault(F.col("last_status")))
     )
-    retryable = (F.col("last_kind") == "lookup") | is_passing_fault(F.col("last_status"))
-    pending = as_table(pending.withColumn("retryable", retryable))
-    out = OutputFolder(spark, out_dir)
+
+
+def retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the receivers whose latest call was not a successful write.
+
+    Those that another attempt can help go to the table ``retry_queue``, the refused to ``dead_letters``.
+    """
+    out, pending = OutputFolder(spark, out_dir), as_table(undelivered(read_table(spark, data_dir, "service_calls")))
     out.table("retry_queue").replace(pending.where("retryable"))
     out.table("dead_letters").replace(pending.where("NOT retryable"))
     return pending
 
 
+def retry_outbox(
+    spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
+) -> DataFrame:
+    """Rebuild the group's receivers that are worth another attempt, and add them to the table ``outbox``.
+
+    They are built from today's shop, so whoever is no longer in an audience is not sent again.
+    """
+    pending = undelivered(in_group(read_table(spark, data_dir, "service_calls"), config.group_id))
+    rebuilt = rebuild_receivers(read_shop(spark, data_dir), email_set(pending.where("retryable")), config)
+    return flatten(Outbox(OutputFolder(spark, out_dir)).add(rebuilt), ["email", *SCALARS])
+
+
 def delivery_protocol_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the calls that broke the lookup-then-write rule, such as an insert after a failed lookup."""
     calls = read_table(spark, data_dir, "service_calls").where(is_receiver_call())

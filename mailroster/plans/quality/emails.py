@@ -33,7 +33,7 @@ def email_verdict(email: Column, marketplace_domain: str) -> Column:
 def email_validation(
     spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
 ) -> DataFrame:
-    """Judge every email of the accounts, orders and subscriptions before anything is sent to it.
+    """Check every email of the accounts, orders and subscriptions before anything is sent to it.
 
     Those that are not 'valid' also go to the table ``email_quarantine``.
     """

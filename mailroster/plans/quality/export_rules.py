@@ -10,6 +10,7 @@ from mailroster.functions.customers import account_id, is_guest
 from mailroster.functions.text import first_fitting, folded, is_filled, is_marketplace
 from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_receivers
 from mailroster.operators.joins import lookup
+from mailroster.operators.orders import is_purchase
 from mailroster.operators.profiles import country_names, default_addresses
 from mailroster.schemas import SHOP_EMAIL
 from mailroster.sources.tables import Shop, read_shop
@@ -68,7 +69,7 @@ def _buyer_cases(shop: Shop, accounts: DataFrame, config: SyncConfig) -> DataFra
         shop.orders.where("customers_id IS NOT NULL")
         .join(filled, "orders_id", "left")
         .groupBy("customers_id")
-        .agg(F.expr("bool_or(filled) AS filled"), F.bool_or(F.col("orders_status") != config.canceled_status).alias("buys"))
+        .agg(F.expr("bool_or(filled) AS filled"), F.bool_or(is_purchase(config.canceled_status)).alias("buys"))
         .join(accounts.selectExpr("customers_id", "fault", "true AS known"), "customers_id", "left")
     )
     dropped = first_fitting({"guest": is_guest(), "no_lines": F.isnull("filled"), "no_account": F.isnull("known")})

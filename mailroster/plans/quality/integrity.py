@@ -94,5 +94,8 @@ def _checks(shop: Shop) -> list[_Checks]:
 def _offenders(checks: _Checks) -> DataFrame:
     verdicts = ", ".join(f"'{rule}', bigint({copies})" for rule, copies in checks.rules.items())
     row = f"struct({', '.join(SHOP_TABLES[checks.table].names)}) AS row"
-    broken = checks.rows.selectExpr(row, f"stack({len(checks.rules)}, {verdicts}) AS (rule, copies)").where("copies > 0")
-    return broken.selectExpr("rule", f"'{checks.table}' AS table_name", "to_json(row) AS row", "copies")
+    return (
+        checks.rows.selectExpr(row, f"stack({len(checks.rules)}, {verdicts}) AS (rule, copies)")
+        .where("copies > 0")
+        .selectExpr("rule", f"'{checks.table}' AS table_name", "to_json(row) AS row", "copies")
+    )

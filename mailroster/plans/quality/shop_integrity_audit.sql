@@ -21,7 +21,8 @@ SELECT 'bad_default_address', count(*), count(*) FILTER (NOT EXISTS (
        ))
 FROM shop_customers c
 UNION ALL
-SELECT 'unknown_country', count(*), count(*) FILTER (NOT EXISTS (FROM shop_countries WHERE countries_id = entry_country_id))
+SELECT 'unknown_country', count(*),
+       count(*) FILTER (NOT EXISTS (FROM shop_countries WHERE countries_id = entry_country_id))
 FROM shop_address_book
 UNION ALL
 SELECT 'subscription_without_account', count(*),

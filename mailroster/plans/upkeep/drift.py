@@ -16,7 +16,8 @@ from mailroster.operators.orders import order_lines
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.schemas import ATTRIBUTES, SHOP_EMAIL
 from mailroster.session import as_table
-from mailroster.sources.receivers import ReceiverTable, current_groups
+from mailroster.sources.outbox import Outbox
+from mailroster.sources.receivers import current_groups
 from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
 
@@ -49,16 +50,16 @@ def changed_receivers(
 ) -> DataFrame:
     """Find which receivers a sync would really change, so that the others need not be sent.
 
-    Writes the new and changed ones, nested, to the table ``changes_outbox``.
+    Adds the new and changed ones, nested, to the table ``outbox``.
     """
     shop, stored = read_shop(spark, data_dir), current_groups(spark, data_dir, out_dir)
     incoming = with_lists(collapse_receivers(audience_receivers(shop, config)), shop, config)
-    compared = compare_receivers(incoming, stored._replace(rows=in_group(stored.rows, config.group_id)))
+    compared = compare_receivers(incoming, stored.with_rows(in_group(stored.rows, config.group_id)))
     verdicts = as_table(
         compared.selectExpr("email", "change", "changed_fields", "IF(change = 'same', NULL, struct(*)) AS receiver")
     )
     to_send = verdicts.where("change != 'same'").select("receiver.*")
-    ReceiverTable(OutputFolder(spark, out_dir), "changes_outbox").replace(incoming._replace(rows=to_send))
+    Outbox(OutputFolder(spark, out_dir)).add(incoming.with_rows(to_send))
     return verdicts.drop("receiver")
 
 
@@ -74,7 +75,7 @@ def order_item_drift(
 
     orders = lookup(shop.orders.select("customers_id", "orders_id"), links, "customers_id", "inner")
     in_shop = order_lines(orders, shop.lines).selectExpr("email", "orders_id", "products_id", "true")
-    linked = stored._replace(rows=group.join(links.select("email").distinct(), "email"))
+    linked = stored.with_rows(group.join(links.select("email").distinct(), "email"))
     in_store = list_items(linked, ["email"]).where("item IS NOT NULL")
     in_store = in_store.selectExpr("email", "item.order_id", "item.product_id", "false AS from_shop")
     return (
@@ -126,7 +127,7 @@ def _compare_long_lists(incoming: Receivers, stored: Receivers) -> DataFrame:
     involved = incoming.rows.select("email", "list_stub").union(stored.rows.select("email", "list_stub"))
     involved = involved.where("list_stub IS NOT NULL")
     new, old = (
-        list_items(side._replace(rows=side.rows.join(involved, "email", "left_semi")), ["email"]).selectExpr(
+        list_items(side.with_rows(side.rows.join(involved, "email", "left_semi")), ["email"]).selectExpr(
             "email", "position", f"struct(item) AS {name}"
         )
         for name, side in (("new_item", incoming), ("old_item", stored))

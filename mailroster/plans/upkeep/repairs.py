@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailroster.config import GUEST_ID
+from mailroster.config import DEMO, GUEST_ID, SyncConfig
 from mailroster.functions.charsets import ungarbled
 from mailroster.functions.text import folded
+from mailroster.operators.audiences import account_profiles
 from mailroster.operators.joins import lookup
+from mailroster.operators.profiles import subscriber_profiles
+from mailroster.operators.subscriptions import subscribed_contacts
 from mailroster.schemas import ATTRIBUTES, RECEIVER_KEY, SHOP_EMAIL
 from mailroster.session import as_table
 from mailroster.sources.receivers import open_groups
@@ -76,6 +79,29 @@ def repair_swapped_names(spark: SparkSession, data_dir: str, out_dir: str | None
     return findings
 
 
+def restore_missing_addresses(
+    spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
+) -> DataFrame:
+    """Fill in the postal address of stored subscribers who have none, also in groups that no sync refreshes.
+
+    An email under which several customers with an address have subscribed is left alone.
+    """
+    groups, shop = _groups(spark, data_dir, out_dir), read_shop(spark, data_dir)
+    subscribers = subscribed_contacts(shop.subscriptions).withColumnRenamed("email", SHOP_EMAIL)
+    home = "struct(customers_id, entry_street_address AS street, entry_postcode AS zip, entry_city AS city)"
+    homes = (
+        subscriber_profiles(subscribers, account_profiles(shop, config))
+        .where("coalesce(entry_street_address, entry_postcode, entry_city) IS NOT NULL")
+        .groupBy(F.col(SHOP_EMAIL).alias("email"))
+        .agg(F.expr(f"min({home}) AS home"), F.expr("count(*) AS customers"))
+        .where("customers = 1")
+    )
+    lacking = groups.read().where("coalesce(attributes.street, attributes.zip, attributes.city) IS NULL")
+    findings = as_table(lacking.join(homes, "email").select(*RECEIVER_KEY, "home.*"))
+    _set_attributes(groups, findings.unpivot(list(RECEIVER_KEY), ["street", "zip", "city"], "attribute", "value"))
+    return findings
+
+
 def _groups(spark: SparkSession, data_dir: str, out_dir: str | None) -> VersionedTable:
     return open_groups(OutputFolder(spark, out_dir), read_group_receivers(spark, data_dir)).rows
 

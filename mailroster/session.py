@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -18,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.speculation": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the whole plan anew after every stage; the short form costs much less.
+    "spark.sql.ui.explainMode": "simple",
     # One sync generates more classes than the default cache holds, and a stream needs them for every
     # batch. Without these two, each run and each started stream compiles them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -31,6 +35,7 @@ RECORD_ITEMS = "spark.mailroster.recordItems"
 _DEFAULT_LIMITS = {HOT_KEY_ROWS: 50_000, INLINE_ITEMS: 10_000, RECORD_ITEMS: 1_000_000}
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_JOBS_AT_ONCE = 4
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,6 +54,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_by_side[Item, Result](
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run independent Spark jobs a few at a time, so that one's idle cores serve the others."""
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [job.result() for job in started]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     folder = spark.conf.get(_SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()

@@ -15,7 +15,7 @@ from mailroster.operators.audiences import SUBSCRIBER, shape_buyers
 from mailroster.operators.item_lists import Receivers
 from mailroster.operators.joins import restrict
 from mailroster.operators.merge import merge_into_group, rejected_receivers
-from mailroster.operators.orders import ORDER_SEQUENCE, first_lines
+from mailroster.operators.orders import ORDER_SEQUENCE, first_lines, is_purchase
 from mailroster.operators.profiles import buyer_accounts, exclude_marketplace_accounts
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.operators.touched import email_set, rebuild_receivers, touched_emails
@@ -112,7 +112,7 @@ def _advance(standings: DataFrame | None, orders: DataFrame, lines: DataFrame, c
     steps = orders.select(
         "customers_id",
         F.when(F.col("has_line"), candidate).alias("first"),
-        F.expr(f"IF(orders_status != {canceled_status:d}, 1L, 0L) AS order_count"),
+        F.when(is_purchase(canceled_status), 1).otherwise(0).alias("order_count"),
     )
     steps = steps if standings is None else steps.unionByName(standings)
     return steps.groupBy("customers_id").agg(F.expr("min(first) AS first"), F.expr("sum(order_count) AS order_count"))
@@ -120,4 +120,4 @@ def _advance(standings: DataFrame | None, orders: DataFrame, lines: DataFrame, c
 
 def _upsert(groups: ReceiverTable, incoming: Receivers, emails: DataFrame, group_id: str) -> None:
     stored = restrict(groups.read().rows, emails)
-    groups.upsert(incoming._replace(rows=merge_into_group(incoming.rows, stored, group_id)))
+    groups.upsert(incoming.with_rows(merge_into_group(incoming.rows, stored, group_id)))

@@ -51,6 +51,12 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def selected(request: pytest.FixtureRequest) -> set[str]:
+    """The job names among the selected tests' parameters, so that a selection runs only its own jobs."""
+    return {test.callspec.params.get("name") for test in request.session.items if hasattr(test, "callspec")}
+
+
 @pytest.fixture
 def out(spark: SparkSession, tmp_path) -> OutputFolder:
     return OutputFolder(spark, tmp_path / "out")

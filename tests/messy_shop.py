@@ -69,7 +69,8 @@ def messy_tables(seed: int) -> dict[str, list]:
 
     def line() -> tuple:
         price = pick([Decimal("1.5"), Decimal("-2"), Decimal(0), Decimal("99999999999.9999")])
-        return pick(range(1, 230), 0.03, hot=5), pick(range(14), hot=3), *texts(1), price, pick([1, 2, 0, -1, 2**31 - 1])
+        orders_id, products_id = pick(range(1, 230), 0.03, hot=5), pick(range(14), hot=3)
+        return orders_id, products_id, *texts(1), price, pick([1, 2, 0, -1, 2**31 - 1])
 
     def order(orders_id: int) -> tuple:
         owner = 7 if orders_id == 5 else customer()
@@ -86,9 +87,10 @@ def messy_tables(seed: int) -> dict[str, list]:
 
     def receiver(group_id: str, address: str) -> tuple:
         attributes = dict(zip(ATTRIBUTES, texts(len(ATTRIBUTES)), strict=True))
-        items = [pick([(*values[:4], "EUR", values[4], "Demo")]) for values in chance.sample(lines, chance.randrange(9))]
-        times = (pick([0, 5, 1_600_000_000]) for _ in range(3))
-        return group_id, address, *times, pick([True, False], 0.3), pick(["Demo", ""]), pick([attributes]), pick([items])
+        bought = chance.sample(lines, chance.randrange(9))
+        items = [pick([(*values[:4], "EUR", values[4], "Demo")]) for values in bought]
+        scalars = *(pick([0, 5, 1_600_000_000]) for _ in range(3)), pick([True, False], 0.3), pick(["Demo", ""])
+        return group_id, address, *scalars, pick([attributes]), pick([items])
 
     def call(call_id: int) -> tuple:
         night = chance.choice([datetime(2022, 3, 13, 2), datetime(2022, 3, 27, 2), datetime(2023, 10, 15)])
@@ -113,7 +115,7 @@ def messy_tables(seed: int) -> dict[str, list]:
         "shop_customers": [account(customers_id) for customers_id in range(52)],
         "shop_address_book": addresses,
         "shop_countries": [(1, "Ostland"), (2, "Ostland"), (3, None)],
-        "shop_newsletter_recipients": repeated([subscription() for _ in range(130)]),
+        "shop_newsletter_recipients": repeated([subscription() for _ in range(220)]),
         "shop_legacy_lines": repeated([legacy_line() for _ in range(90)]),
         "group_receivers": [
             receiver(group_id, address)
@@ -122,7 +124,8 @@ def messy_tables(seed: int) -> dict[str, list]:
             if chance.random() < 0.7
         ],
         "service_replies": [
-            (address, pick(STATUSES), pick(BODIES), pick(STATUSES), pick(BODIES)) for address in chance.sample(EMAILS, 40)
+            (address, pick(STATUSES), pick(BODIES), pick(STATUSES), pick(BODIES))
+            for address in chance.sample(EMAILS, 40)
         ],
         "service_calls": repeated([call(call_id) for call_id in range(1, 500)]) + [idle_run],
         "sync_settings": [

@@ -3,16 +3,15 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+from mailroster.schemas import ITEM
+
 ANNA, BEN, DORA, GUEST = "anna@example.test", "ben@example.test", "dora@example.test", "guest@example.test"
 RELAY_ACCOUNT, RELAY_ORDER = "x3@marketplace.amazon.de.test", "o400@marketplace.amazon.de.test"
 TEA, CUP, POT = (1, "Tea", Decimal("9.9")), (2, "Cup", Decimal("4.5")), (3, "Pot", Decimal("20"))
 
 
 def item(order_id: int, product: tuple, amount: int = 1, source: str | None = "Demo") -> dict:
-    product_id, name, price = product
-    return dict(
-        order_id=order_id, product_id=product_id, product=name, price=price, currency="EUR", amount=amount, source=source
-    )
+    return dict(zip(ITEM.names, (order_id, *product, "EUR", amount, source), strict=True))
 
 
 def _day(month: int, day: int) -> datetime:

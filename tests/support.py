@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from mailroster.jobs import Job
 from mailroster.schemas import TABLES
 from mailroster.session import HOT_KEY_ROWS, INLINE_ITEMS
 from mailroster.sources.tables import table_path
@@ -65,6 +67,12 @@ def nulls_first(row: Iterable) -> list:
     return [(value is not None, nulls_first(value) if isinstance(value, (list, tuple)) else value) for value in row]
 
 
+def run_all(spark: SparkSession, data_dir: str, jobs: dict[str, Job]) -> dict[str, Future[pa.Table]]:
+    """Run jobs to their end, several at a time, since small tables leave most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for name, job in jobs.items()}
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -78,15 +86,17 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return _arrow_rows(run_sql(data_dir, sql))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Compare names, types and rows; doubles may differ by rounding."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> int:
+    """Compare names, types and rows, and return the number of rows. Doubles may differ by rounding."""
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, sql)
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ], f"{actual.schema}\ninstead of\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(_arrow_rows(actual), _arrow_rows(expected), strict=True):
         assert found == wanted or all(map(_close, found, wanted)), f"{found}\ninstead of\n{wanted}"
+    return actual.num_rows
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -27,7 +27,7 @@ connections = 2
 
 
 @pytest.fixture
-def run(small, out, tmp_path):
+def run(spark, small, out, tmp_path):
     def command(*words, settings=SETTINGS):
         (tmp_path / "settings.toml").write_text(settings)
         return cli.main([*words, "--data", small, "--out", out.path, "--settings", str(tmp_path / "settings.toml")])
@@ -37,7 +37,8 @@ def run(small, out, tmp_path):
 
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert cli.main(["list"]) == 0
-    assert "Do a dry run" in next(line for line in capsys.readouterr().out.splitlines() if "plan_upsert_requests" in line)
+    purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert purposes["plan_upsert_requests"].startswith("Do a dry run")
 
 
 def test_a_job_takes_the_settings_and_keeps_its_result(run, out):

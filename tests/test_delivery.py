@@ -16,7 +16,8 @@ from mailroster.config import DEMO, InvalidSettings
 from mailroster.delivery import Credentials, Endpoint, HttpTransport, LoginFailed, Reply
 from mailroster.delivery.client import ServiceClient
 from mailroster.delivery.sender import look_up_receivers
-from mailroster.plans.export.endpoint_sync import sync_to_endpoint
+from mailroster.plans.export.endpoint_sync import send_outbox, sync_to_endpoint
+from mailroster.plans.export.incremental import export_since_mark
 from mailroster.plans.monitoring.deliveries import delivery_protocol_audit, sync_run_summary
 from mailroster.schemas import ATTRIBUTES, BUYER_ATTRIBUTES, SUBSCRIBER_ATTRIBUTES
 from mailroster.session import RECORD_ITEMS
@@ -170,8 +171,8 @@ def test_http_transport_writes_and_reads_http_and_reconnects(monkeypatch):
 
 def test_delivery_sends_whole_records_and_reports_every_failure(spark, tmp_path, out, group):
     subscriptions = [*SMALL_SHOP["shop_newsletter_recipients"], {"customers_email_address": " ", "mail_status": 1}]
-    shop = read_shop(spark, write_tables(tmp_path / "data", **(SMALL_SHOP | {"shop_newsletter_recipients": subscriptions})))
-    report = sync_to_endpoint(shop, endpoint(group, refuses=BEN), DEMO, out)
+    data = write_tables(tmp_path / "data", **(SMALL_SHOP | {"shop_newsletter_recipients": subscriptions}))
+    report = sync_to_endpoint(read_shop(spark, data), endpoint(group, refuses=BEN), DEMO, out)
 
     assert tuples(report.outcomes.select("email", "action", "ok", "error")) == [
         (ANNA, "update", True, None),
@@ -180,37 +181,53 @@ def test_delivery_sends_whole_records_and_reports_every_failure(spark, tmp_path,
         (RELAY_ORDER, "insert", True, None),
         (RELAY_ACCOUNT, "insert", True, None),
     ]
-    assert tuples(report.summary) == [(6, 3, 1, 2, "failed", 1)] and tuples(report.rejected.select("email")) == [(" ",)]
-    for email, keys, items in [(ANNA, ATTRIBUTES, 3), (GUEST, SUBSCRIBER_ATTRIBUTES, 0), (RELAY_ORDER, BUYER_ATTRIBUTES, 1)]:
+    assert tuples(report.summary) == [(6, 3, 1, 2, "failed", DEMO.run_ts)]
+    assert tuples(report.rejected.select("email")) == [(" ",)]
+    shapes = [(ANNA, ATTRIBUTES, 3), (GUEST, SUBSCRIBER_ATTRIBUTES, 0), (RELAY_ORDER, BUYER_ATTRIBUTES, 1)]
+    for email, keys, items in shapes:
         (record,) = received(group, email)
         assert (tuple(record["attributes"]), len(record["orders"])) == (keys, items)
     assert "made-up" not in repr([records(table) for table in report])
 
     log = write_tables(tmp_path / "log", service_calls=records(report.calls))
-    assert tuples(sync_run_summary(spark, log).drop("started", "ended")) == [(1, "g1", 5, 3, 1, 1, "failed")]
+    assert tuples(sync_run_summary(spark, log).drop("started", "ended")) == [(DEMO.run_ts, "g1", 5, 3, 1, 1, "failed")]
     assert delivery_protocol_audit(spark, log).isEmpty()
 
 
 def test_a_stopped_delivery_resumes_without_repeating_finished_waves_or_inserts(spark, small, out, group):
     shop = read_shop(spark, small)
     with pytest.raises(Exception, match="the task dies"):
-        sync_to_endpoint(shop, replace(endpoint(group, crashes_after=GUEST), connections=1), DEMO, out, wave_size=1)
-    finished = [row.email for row in out.table("delivery-000001/outcomes").read().collect()]
+        sync_to_endpoint(shop, replace(endpoint(group, crashes_after=GUEST), connections=1, wave_size=1), DEMO, out)
+    finished = [row.email for row in out.table("deliveries-000001/outcomes").read().collect()]
     with pytest.raises(InvalidSettings, match="another group"):
         sync_to_endpoint(shop, endpoint(group), replace(DEMO, group_id="g2"), out)
 
-    report = sync_to_endpoint(shop, endpoint(group), DEMO, out)
-    assert tuples(report.summary.select("total", "status", "run_id")) == [(5, "ok", 1)]
+    next_day = replace(DEMO, run_ts=DEMO.run_ts + 86_400)
+    report = sync_to_endpoint(shop, endpoint(group), next_day, out)
+    assert tuples(report.summary.select("total", "status", "run_id")) == [(5, "ok", DEMO.run_ts)]
     assert finished and all(len(received(group, email)) == 1 for email in finished)
     assert dict(tuples(report.outcomes.select("email", "action")))[GUEST] == "update"
-    assert tuples(sync_to_endpoint(shop, endpoint(group), DEMO, out).summary) == [(5, 0, 5, 0, "ok", 2)]
+    again = sync_to_endpoint(shop, endpoint(group), next_day, out)
+    assert tuples(again.summary) == [(5, 0, 5, 0, "ok", next_day.run_ts)]
+
+
+def test_an_outbox_sends_each_receivers_newest_version_once(spark, small, out, group):
+    shop = read_shop(spark, small)
+    with pytest.raises(InvalidSettings, match="no outbox"):
+        send_outbox(endpoint(group), DEMO, out)
+    export_since_mark(shop, DEMO, out)
+    export_since_mark(shop, replace(DEMO, store_name="Renamed"), out)
+    assert send_outbox(endpoint(group), DEMO, out).summary.first().total == 5
+    assert [record["source"] for email in (BEN, GUEST) for record in received(group, email)] == ["Demo", "Renamed"]
+    assert send_outbox(endpoint(group), DEMO, out).summary.first().status == "no_data"
 
 
 def test_a_list_too_large_for_one_record_is_sent_in_order_with_one_outcome(spark, small, out, group, tiny_limits):
     with settings(spark, {RECORD_ITEMS: 2}):
         report = sync_to_endpoint(read_shop(spark, small), endpoint(group), DEMO, out)
-    assert [[item["product"] for item in record["orders"]] for record in received(group, ANNA)] == [["Tea", "Cup"], ["Pot"]]
-    assert tuples(report.summary) == [(5, 4, 1, 0, "ok", 1)]
+    products = [[item["product"] for item in record["orders"]] for record in received(group, ANNA)]
+    assert products == [["Tea", "Cup"], ["Pot"]]
+    assert tuples(report.summary) == [(5, 4, 1, 0, "ok", DEMO.run_ts)]
 
 
 def test_nothing_is_built_when_the_login_is_refused(spark, small, out, group):
@@ -221,7 +238,8 @@ def test_nothing_is_built_when_the_login_is_refused(spark, small, out, group):
 
 
 def test_an_empty_shop_has_no_data(spark, empty, out, group):
-    assert tuples(sync_to_endpoint(read_shop(spark, empty), endpoint(group), DEMO, out).summary) == [(0, 0, 0, 0, "no_data", 1)]
+    report = sync_to_endpoint(read_shop(spark, empty), endpoint(group), DEMO, out)
+    assert tuples(report.summary) == [(0, 0, 0, 0, "no_data", DEMO.run_ts)]
 
 
 def test_looking_up_writes_nothing(spark, group):

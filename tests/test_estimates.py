@@ -36,7 +36,8 @@ def test_reach_is_within_five_percent_and_comes_from_bounded_sketches(spark, dat
              AND address NOT LIKE '%@marketplace.amazon.de%'
            GROUP BY CUBE (country, month)""",
     )
-    found = {(row.country, row.month): row for row in reach.approx_audience_reach(spark, data, out_dir=out.path).collect()}
+    estimates = reach.approx_audience_reach(spark, data, out_dir=out.path)
+    found = {(row.country, row.month): row for row in estimates.collect()}
     assert len(found) == len(exact)
     for country, month, orders, addresses in exact:
         row = found[country, month]
@@ -47,17 +48,18 @@ def test_reach_is_within_five_percent_and_comes_from_bounded_sketches(spark, dat
 
 
 def test_group_overlap_covers_every_pair_of_groups(spark, messy):
-    members = sql_rows(
-        messy, "SELECT group_id, list(lower(trim(email, ' '))) FROM group_receivers WHERE trim(email, ' ') <> '' GROUP BY 1"
-    )
-    expected = [(a, b, len({*left, *right}), len({*left} & {*right})) for (a, left), (b, right) in combinations(members, 2)]
+    stored = sql_rows(messy, "SELECT group_id, list(lower(trim(email, ' '))) FROM group_receivers GROUP BY 1")
+    groups = {name: set(addresses) - {""} for name, addresses in stored}
+    expected = [(a, b, len(groups[a] | groups[b]), len(groups[a] & groups[b])) for a, b in combinations(groups, 2)]
     assert tuples(reach.approx_group_overlap(spark, messy)) == expected
 
 
 def test_group_overlap_stays_accurate_once_groups_outgrow_their_sketches(spark, tmp_path):
     groups = {"a": range(200_000), "b": range(150_000, 300_000), "c": range(-10, 0)}
-    stored = [{"group_id": name, "email": f"{number}@post.test"} for name, numbers in groups.items() for number in numbers]
-    for a, b, union_size, shared in tuples(reach.approx_group_overlap(spark, write_tables(tmp_path, group_receivers=stored))):
+    stored = [{"group_id": name, "email": f"{number}@post.test"} for name in groups for number in groups[name]]
+    estimates = tuples(reach.approx_group_overlap(spark, write_tables(tmp_path, group_receivers=stored)))
+    assert len(estimates) == 3
+    for a, b, union_size, shared in estimates:
         either, both = len({*groups[a], *groups[b]}), len({*groups[a]} & {*groups[b]})
         assert abs(union_size - either) <= 0.03 * either and abs(shared - both) <= 0.03 * either
 
@@ -116,7 +118,9 @@ def true_near_duplicates(data):
         data,
         """SELECT customers_id, customers_firstname, customers_lastname, customers_street_address, customers_postcode
            FROM shop_orders WHERE customers_id <> 0
-           QUALIFY row_number() OVER (PARTITION BY customers_id ORDER BY date_purchased DESC NULLS LAST, orders_id DESC) = 1""",
+           QUALIFY row_number() OVER (
+               PARTITION BY customers_id ORDER BY date_purchased DESC NULLS LAST, orders_id DESC
+           ) = 1""",
     )
     cleaned = {customer: [(part or "").strip(" ").lower() for part in parts] for customer, *parts in latest}
     labels = {customer: " ".join(parts) for customer, parts in cleaned.items() if all(parts)}

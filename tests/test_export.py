@@ -13,7 +13,7 @@ from mailroster import SyncConfig, read_shop
 from mailroster.config import DEMO, InvalidSettings
 from mailroster.operators.audiences import audience_receivers
 from mailroster.operators.item_lists import list_items
-from mailroster.plans.export import audiences, configured, incremental, paged, requests, table_sync, uploads
+from mailroster.plans.export import audiences, configured, incremental, migration, paged, requests, table_sync, uploads
 from mailroster.schemas import ATTRIBUTES, BUYER_ATTRIBUTES, ITEM, SCALARS, SUBSCRIBER_ATTRIBUTES
 from mailroster.session import RECORD_ITEMS
 from mailroster.sources.receivers import ReceiverTable, open_groups
@@ -61,7 +61,8 @@ def test_settings_reach_the_receivers(spark, small):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"group_id": "  "}, {"group_id": None}, {"batch_size": 0}, {"timezone": "Mars"}, {"marketplace_domain": ""}]
+    "wrong",
+    [{"group_id": "  "}, {"group_id": None}, {"batch_size": 0}, {"timezone": "Mars"}, {"marketplace_domain": ""}],
 )
 def test_unusable_settings_are_refused(wrong):
     with pytest.raises(InvalidSettings):
@@ -86,7 +87,7 @@ def test_only_subscribers_are_exported_by_default(spark, small):
 
 
 def test_literal_mode_keeps_the_former_defects(spark, small):
-    rows = {(row.audience, row.email): row for row in audiences.literal_mode_export(spark, small).collect()}
+    rows = {(row.audience, row.email): row for row in migration.literal_mode_export(spark, small).collect()}
     buyer = rows["buyer", ANNA]
     assert (buyer.nachname, buyer.vorname, buyer.ort) == ("Anna", "MÃ¼ller", "KÃ¶ln")
     assert rows["subscriber", ANNA].city is None and rows["subscriber", GUEST].item_count == 1
@@ -173,7 +174,8 @@ def test_uploads_hold_every_line_once_and_in_order(spark, messy, out, either_lim
         sizes[customer, upload_no] += len(orders)
         items += [(customer, *entry) for entry in orders]
     assert sizes == {(row.customers_id, row.upload_no): row.item_count for row in outlines}
-    assert items == [(customer, *entry) for customer, _, *entry in sql_rows(messy, load_sql("subscriber_order_history"))]
+    history = sql_rows(messy, load_sql("subscriber_order_history"))
+    assert items == [(customer, *entry) for customer, _, *entry in history]
 
 
 def test_a_paged_export_resumes_where_it_stopped_although_the_shop_has_changed(spark, small, empty, out):
@@ -196,12 +198,12 @@ def test_incremental_runs_move_the_mark_only_after_the_outbox_is_written(spark,
     assert incremental.saved_mark(out) == datetime(2022, 1, 5)
 
     skipped_hour = datetime(2022, 3, 27, 2, 30)
-    grown = dict(SMALL_SHOP)
-    grown["shop_orders"] = [*grown["shop_orders"], {"orders_id": 102, "customers_id": 1, "date_purchased": skipped_hour}]
-    grown["shop_orders_products"] = [*grown["shop_orders_products"], (102, *TEA, 1)]
+    grown = {name: list(rows) for name, rows in SMALL_SHOP.items()}
+    grown["shop_orders"].append({"orders_id": 102, "customers_id": 1, "date_purchased": skipped_hour})
+    grown["shop_orders_products"].append((102, *TEA, 1))
     shop = read_shop(spark, write_tables(tmp_path / "grown", **grown))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(ReceiverTable, "append", lambda *_: 1 / 0)
+        patch.setattr(ReceiverTable, "append", lambda *_, **__: 1 / 0)
         incremental.export_since_mark(shop, DEMO, out)
     assert incremental.saved_mark(out) == datetime(2022, 1, 5)
 

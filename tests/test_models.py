@@ -109,15 +109,20 @@ def test_recommendations_hit_more_customers_than_best_sellers(spark, large):
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
     judged = suggestions.keys() & later.keys()
     hits = sum(not later[customer].isdisjoint(suggestions[customer]) for customer in judged)
-    baseline_hits = sum(
-        not later[customer].isdisjoint(islice((product for product in best_sellers if product not in owned[customer]), 5))
-        for customer in judged
-    )
+    baseline_hits = 0
+    for customer in judged:
+        unowned = (product for product in best_sellers if product not in owned[customer])
+        baseline_hits += not later[customer].isdisjoint(islice(unowned, 5))
     assert len(judged) >= 1000 and hits > 1.1 * baseline_hits
 
 
-def test_recommendations_run_short_only_when_the_catalogue_does(spark, messy):
-    assert {len(products) for products in checked_suggestions(spark, messy).values()} > {5}
+def test_recommendations_run_short_only_when_the_catalogue_does(spark, tmp_path):
+    tables = messy_tables(seed=1)
+    order = {"orders_id": 900, "customers_id": 900, "date_purchased": datetime(2022, 1, 1), "orders_status": 3}
+    tables["shop_orders"].append(order)
+    tables["shop_orders_products"] += [{"orders_id": 900, "products_id": product} for product in range(12)]
+    tables["shop_newsletter_recipients"].append({"customers_id": 900, "mail_status": 1})
+    assert checked_suggestions(spark, write_tables(tmp_path, **tables))[900] == {12, 13}
 
 
 def least_squared_distance(points, segments, restarts):

@@ -143,7 +143,8 @@ def test_similar_texts_are_found_even_where_most_share_a_long_part(spark, either
     names += [name[:5] + "#" + name[6:] for name in names[:100]] + names[:1] * 7
     texts = [f"{name} parcel depot 17 01067" for name in names]
     grams = [{text[i : i + 3] for i in range(len(text) - 2)} for text in texts]
-    similarity = {(a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in combinations(range(len(texts)), 2)}
+    pairs = combinations(range(len(texts)), 2)
+    similarity = {(a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in pairs}
     expected = {(*pair, share) for pair, share in similarity.items() if share >= 0.7}
     found = tuples(similar_pairs(frame(spark, "id bigint, text string", enumerate(texts)), 0.7))
     assert len(set(found)) == len(found) >= 0.98 * len(expected) and set(found) <= expected

@@ -53,7 +53,8 @@ def test_a_dry_run_reads_only_keys(spark, small):
 def test_an_audience_that_is_switched_off_is_not_read(spark, small):
     config = SyncConfig("g1", include_subscribers=False, include_buyers=True)
     plan = physical_plan(audience_receivers(read_shop(spark, small), config))
-    assert scans(plan, "shop_orders") and not scans(plan, "shop_newsletter_recipients") + scans(plan, "shop_address_book")
+    assert scans(plan, "shop_orders")
+    assert not scans(plan, "shop_newsletter_recipients") and not scans(plan, "shop_address_book")
 
 
 def test_numbering_and_paging_never_sort_in_one_task(spark, small):

@@ -110,7 +110,8 @@ def test_a_rebuild_equals_the_full_export_with_or_without_copying_orders_out(spa
     monkeypatch.setattr(touched, "_NARROW_SHARE", share)
     shop, notices = read_shop(spark, messy), [(7, None), (0, "p3@post.test"), (None, " "), (20, "unknown@post.test")]
     emails = touched.touched_emails(shop, frame(spark, "customers_id bigint, email string", notices), DEMO)
-    rebuilt = flatten(touched.rebuild_receivers(shop, emails, DEMO).rows, ["email", "buyer_rows", "subscriber_rows", *SCALARS])
+    columns = ["email", "buyer_rows", "subscriber_rows", *SCALARS]
+    rebuilt = flatten(touched.rebuild_receivers(shop, emails, DEMO).rows, columns)
     theirs = "SELECT email FROM union_audiences WHERE customers_id IN (7, 20) OR email = 'p3@post.test'"
     assert_matches_sql(rebuilt, messy, f"{load_sql('collapse_receivers')} WHERE email IN ({theirs})")
 
@@ -150,7 +151,7 @@ def test_every_welcome_order_is_matched_exactly_once(spark, messy, out, replay):
             if counts and address(signup) == address(order) != "" and signup["date_added"] and order["date_purchased"]:
                 delay = order["date_purchased"] - signup["date_added"]
                 if timedelta(0) <= delay < timedelta(days=30):
-                    expected.add((address(order), signup["date_added"], order["orders_id"], delay // timedelta(seconds=1)))
+                    expected.add((address(order), signup["date_added"], order["orders_id"], int(delay.total_seconds())))
     assert tuples(signups.welcome_orders(out)) == sorted(expected) != []
 
 
@@ -176,7 +177,8 @@ def test_call_health_counts_each_call_once_in_its_own_window(spark, messy, out,
         windows[start, call["call_kind"]][call["call_id"]] = call
     found = tuples(out.table("call_health").read())
     for row, (key, window) in zip(found, sorted(windows.items()), strict=True):
-        failed = [call for call in window.values() if not is_ok(call) and (key[1], call["http_status"]) != ("lookup", 404)]
+        refused = [call for call in window.values() if not is_ok(call)]
+        failed = [call for call in refused if (call["call_kind"], call["http_status"]) != ("lookup", 404)]
         times = [call["elapsed_ms"] for call in window.values() if call["elapsed_ms"] is not None]
         times = list(filter(math.isfinite, times))
         assert row[:5] == (*key, len(window), len(failed), sum(call["http_status"] is None for call in failed))

@@ -16,7 +16,7 @@ from mailroster.plans.monitoring.deliveries import retry_queue
 from mailroster.plans.quality.emails import email_validation
 from mailroster.plans.quality.integrity import shop_integrity_audit
 from mailroster.plans.upkeep import consent, drift, repairs
-from mailroster.schemas import GROUP_RECEIVER, SchemaMismatch
+from mailroster.schemas import ATTRIBUTES, GROUP_RECEIVER, SchemaMismatch
 from mailroster.sources.receivers import open_groups
 from mailroster.sources.tables import read_table, table_path
 from mailroster.sqltext import load_sql
@@ -74,19 +74,38 @@ def test_name_repair_changes_only_the_two_names(spark, messy, out, stored):
     assert snapshot == stored
 
 
+def test_an_address_is_restored_in_every_group_unless_its_owner_is_in_doubt(spark, tmp_path, out):
+    shared = [(customer, "desk@post.test", None, None, None, 1) for customer in (1, 2)]
+    tables = {
+        "shop_address_book": [*SMALL_SHOP["shop_address_book"], (99, 2, None, "Weg 2", "20095", "Hamburg", 81)],
+        "shop_newsletter_recipients": SMALL_SHOP["shop_newsletter_recipients"] * 2 + shared,
+        "group_receivers": [
+            {"group_id": "g1", "email": "desk@post.test"},
+            {"group_id": "g1", "email": ANNA, "attributes": {"zip": "50667"}},
+            {"group_id": "g2", "email": ANNA},
+        ],
+    }
+    data = write_tables(tmp_path / "data", **(SMALL_SHOP | tables))
+    expected = keyed(read_table(spark, data, "group_receivers"))
+    home = {"street": "Ring 1", "zip": "01067", "city": "Dresden"}
+    expected["g2", ANNA]["attributes"] = dict.fromkeys(ATTRIBUTES) | home
+    assert run_twice(repairs.restore_missing_addresses, spark, data, out)[1] == expected
+
+
 def test_purge_keeps_the_other_items_in_order(spark, messy, out, stored):
     _, snapshot = run_twice(repairs.purge_foreign_guest_items, spark, messy, out)
-    guests = dict(
-        sql_rows(messy, "SELECT orders_id, lower(trim(customers_email_address, ' ')) FROM shop_orders WHERE customers_id = 0")
-    )
+    guest_orders = "SELECT orders_id, lower(trim(customers_email_address, ' ')) FROM shop_orders WHERE customers_id = 0"
+    guests = dict(sql_rows(messy, guest_orders))
     for (_, email), row in stored.items():
-        address = email.strip(" ").lower()
+        own = email.strip(" ").lower()
         if row["orders"]:
-            row["orders"] = [item for item in row["orders"] if not item or guests.get(item["order_id"], address) == address]
+            row["orders"] = [item for item in row["orders"] if not item or guests.get(item["order_id"], own) == own]
     assert snapshot == stored
 
 
-@pytest.mark.parametrize("synced_with, compared_with", [({}, TINY_LIMITS), (TINY_LIMITS, {}), (TINY_LIMITS, TINY_LIMITS)])
+@pytest.mark.parametrize(
+    "synced_with, compared_with", [({}, TINY_LIMITS), (TINY_LIMITS, {}), (TINY_LIMITS, TINY_LIMITS)]
+)
 def test_lists_compare_by_content_wherever_they_are_kept(spark, small, tmp_path, out, synced_with, compared_with):
     with settings(spark, synced_with):
         audience_sync_to_table(spark, small, out_dir=out.path)
@@ -97,7 +116,7 @@ def test_lists_compare_by_content_wherever_they_are_kept(spark, small, tmp_path,
         assert drift.order_item_drift(spark, small, out_dir=out.path).isEmpty()
         changes = drift.changed_receivers(spark, corrected, out_dir=out.path).where("change != 'same'")
     assert tuples(changes) == [(ANNA, "changed", "orders")]
-    assert tuples(out.table("changes_outbox").read().select("email", "attributes.city")) == [(ANNA, "Dresden")]
+    assert tuples(out.table("outbox").read().select("email", "attributes.city")) == [(ANNA, "Dresden")]
 
 
 def test_the_integrity_quarantine_accounts_for_every_violation(spark, messy, out):
@@ -137,8 +156,9 @@ def test_quarantined_legacy_lines_keep_their_raw_values(spark, messy, out):
 
 def test_decoded_text_encodes_back_to_the_raw_bytes(spark, messy, out):
     names = legacy.decode_mixed_charsets(spark, messy, out.path).where("column_name = 'products_name'").collect()
-    raw = sql_rows(messy, "SELECT products_name, count(*) FROM shop_legacy_lines WHERE products_name IS NOT NULL GROUP BY 1")
-    assert sorted((row.decoded.encode(row.charset), row.row_count) for row in names) == raw
+    raw = sql_rows(messy, "SELECT products_name, count(*) FROM shop_legacy_lines GROUP BY 1")
+    encoded = sorted((row.decoded.encode(row.charset), row.row_count) for row in names)
+    assert encoded == [(value, count) for value, count in raw if value is not None]
     written = tuples(out.table("decoded_lines").read().select("products_name").dropna())
     assert written == sorted((row.decoded,) for row in names for _ in range(row.row_count))
 
