@@ -41,7 +41,7 @@ class SyncConfig:
         timezone: The zone of the shop's local times.
         literal: Reproduce the defects of the shop's former export, for comparisons during a
             migration: swapped and doubly encoded buyer text, subscribers without a postal address,
-            and guests credited with every guest's orders.
+            and guests credited with every guest's orders. Syncs refuse it.
     """
 
     group_id: str

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def folded_or_null(text: Column | str) -> Column:
 
 def is_marketplace(email: Column | str, domain: str) -> Column:
     """Whether the email contains the marketplace's domain in any case; null for null."""
-    return F.contains(F.lower(email), F.lit(domain.lower()))
+    return F.regexp_like(email, F.lit(f"(?iu){re.escape(domain)}"))
 
 
 def path_segment(text: Column | str) -> Column:

@@ -167,9 +167,9 @@ def audience_receivers(shop: Shop, config: SyncConfig) -> DataFrame:
 
 
 def audience_emails(shop: Shop, config: SyncConfig) -> DataFrame:
-    """``audience`` and non-blank ``email`` of those receivers, without the work for their content."""
+    """``audience``, ``customers_id`` and non-blank ``email`` of those receivers, without building their content."""
     buyers, subscribers = (
-        rows.selectExpr(f"'{audience}' AS audience", f"{SHOP_EMAIL} AS email")
+        rows.selectExpr(f"'{audience}' AS audience", "customers_id", f"{SHOP_EMAIL} AS email")
         for audience, rows in (
             (BUYER, buyer_facts(shop, config)),
             (SUBSCRIBER, confirmed_subscribers(shop.subscriptions)),

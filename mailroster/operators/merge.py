@@ -12,14 +12,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailroster.config import InvalidSettings, SyncConfig
 from mailroster.functions.text import is_blank, is_filled
 from mailroster.operators.audiences import BUYER, SUBSCRIBER
-from mailroster.operators.item_lists import list_outline
+from mailroster.operators.item_lists import Receivers, list_outline, with_lists
 from mailroster.schemas import ATTRIBUTES, SCALARS, STORED_RECEIVER
+from mailroster.sources.tables import Shop
 
-_SEQUENCE = (
-    f"struct(audience = '{SUBSCRIBER}', registered, customers_id, attributes.firstname, attributes.lastname)"
-)
+_SEQUENCE = f"struct(audience = '{SUBSCRIBER}', registered, customers_id, attributes.firstname, attributes.lastname)"
 
 
 def collapse_receivers(receivers: DataFrame) -> DataFrame:
@@ -45,6 +45,13 @@ def collapse_receivers(receivers: DataFrame) -> DataFrame:
     return addressed.groupBy("email").agg(*map(F.expr, merged))
 
 
+def receivers_to_send(built: DataFrame, shop: Shop, config: SyncConfig) -> Receivers:
+    """What a sync upserts: the ``built`` receivers merged by email, with their item lists."""
+    if config.literal:
+        raise InvalidSettings("literal mode is only for comparisons: a sync would give guests each other's purchases")
+    return with_lists(collapse_receivers(built), shop, config)
+
+
 def rejected_receivers(receivers: DataFrame, group_id: str) -> DataFrame:
     """The receivers that cannot be addressed because their email is blank, as failed outcomes."""
     return (

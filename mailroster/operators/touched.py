@@ -13,16 +13,16 @@ from mailroster.config import SyncConfig
 from mailroster.functions.customers import has_account
 from mailroster.functions.text import is_filled
 from mailroster.operators.audiences import audience_emails, audience_receivers
-from mailroster.operators.item_lists import Receivers, with_lists
+from mailroster.operators.item_lists import Receivers
 from mailroster.operators.joins import restrict
-from mailroster.operators.merge import collapse_receivers
+from mailroster.operators.merge import receivers_to_send
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.schemas import SHOP_EMAIL
 from mailroster.session import as_table
 from mailroster.sources.tables import Shop
 
-# Beyond this share of all accounts, copying out their orders costs more than it saves.
-_NARROW_SHARE = 0.2
+# For a change with more rows than this share of all accounts, cutting down costs more than it saves.
+_SMALL_CHANGE = 0.2
 
 
 def email_set(rows: DataFrame) -> DataFrame:
@@ -31,10 +31,13 @@ def email_set(rows: DataFrame) -> DataFrame:
 
 
 def touched_emails(shop: Shop, notices: DataFrame, config: SyncConfig) -> DataFrame:
-    """The ``email_set`` of the notices' own emails and of those under which their customers are exported."""
-    customers = _customer_set(notices)
-    theirs = _shop_of(shop, customers).with_tables(shop_newsletter_recipients=restrict(shop.subscriptions, customers))
-    return email_set(notices.select("email").union(audience_emails(theirs, config).select("email")))
+    """The ``email_set`` of the notices' own emails and of those under which their customers are exported.
+
+    ``notices`` is a table of ``customers_id`` and ``email``, either of which may be null.
+    """
+    customers = _customers(notices)
+    exported = restrict(audience_emails(_cut_down(shop, customers, notices), config), customers)
+    return email_set(notices.select("email").union(exported.select("email")))
 
 
 def rebuild_receivers(shop: Shop, emails: DataFrame, config: SyncConfig) -> Receivers:
@@ -44,24 +47,23 @@ def rebuild_receivers(shop: Shop, emails: DataFrame, config: SyncConfig) -> Rece
     involved = subscriptions.select("customers_id")
     if config.include_buyers:
         involved = involved.union(restrict(shop.orders, shop_emails).select("customers_id"))
-    theirs = _shop_of(shop, _customer_set(involved)).with_tables(shop_newsletter_recipients=subscriptions)
-    merged = collapse_receivers(restrict(audience_receivers(theirs, config), emails))
-    return with_lists(merged, theirs, config)
+    theirs = _cut_down(shop, _customers(involved), emails).with_tables(shop_newsletter_recipients=subscriptions)
+    return receivers_to_send(restrict(audience_receivers(theirs, config), emails), theirs, config)
 
 
-def _customer_set(rows: DataFrame) -> DataFrame:
-    return as_table(rows.select("customers_id").where(has_account()).distinct())
+def _customers(rows: DataFrame) -> DataFrame:
+    return rows.select("customers_id").where(has_account()).distinct()
 
 
-def _shop_of(shop: Shop, customers: DataFrame) -> Shop:
-    """The shop with only these customers' orders, accounts and addresses."""
-    orders, lines = restrict(shop.orders, customers), shop.lines
-    if customers.count() <= _NARROW_SHARE * shop.accounts.count():
-        orders = as_table(orders)
-        lines = restrict(lines, orders.select("orders_id"))
+def _cut_down(shop: Shop, customers: DataFrame, change: DataFrame) -> Shop:
+    """A shop with at least these customers' orders, accounts and addresses; for a small change, only theirs."""
+    if change.count() > _SMALL_CHANGE * shop.accounts.count():
+        return shop
+    customers = as_table(customers)
+    orders = as_table(restrict(shop.orders, customers))
     return shop.with_tables(
         shop_orders=orders,
-        shop_orders_products=lines,
+        shop_orders_products=restrict(shop.lines, orders.select("orders_id")),
         shop_customers=restrict(shop.accounts, customers),
         shop_address_book=restrict(shop.addresses, customers),
     )

@@ -11,7 +11,7 @@ from mailroster.config import DEMO, SyncConfig
 from mailroster.functions.text import is_marketplace
 from mailroster.operators import merge
 from mailroster.operators.audiences import audience_receivers, buyer_receivers, subscriber_receivers
-from mailroster.operators.item_lists import Receivers, lines_of, number_lines, order_items, with_lists
+from mailroster.operators.item_lists import lines_of, number_lines, order_items, with_lists
 from mailroster.operators.subscriptions import subscribed_customers
 from mailroster.schemas import SCALARS, SHOP_EMAIL
 from mailroster.sources.receivers import ReceiverTable
@@ -32,7 +32,8 @@ def subscriber_export(
     """
     shop = read_shop(spark, data_dir)
     receivers = with_lists(subscriber_receivers(shop, config), shop, config)
-    stored = ReceiverTable(OutputFolder(spark, out_dir), "subscribers").replace(receivers)
+    rows = _with_attributes(receivers.rows, SUBSCRIBER_VIEW)
+    stored = ReceiverTable(OutputFolder(spark, out_dir), "subscribers").replace(receivers.with_rows(rows))
     return merge.flatten(stored, ["customers_id", "email", "registered", "activated", "source"], SUBSCRIBER_VIEW)
 
 
@@ -43,16 +44,10 @@ def buyer_export(
 
     Writes the nested table ``buyers`` and returns a flat view of it, with the buyer's one item.
     """
-    buyers = buyer_receivers(read_shop(spark, data_dir), config)
-    stored = ReceiverTable(OutputFolder(spark, out_dir), "buyers").replace(Receivers(buyers))
-    return stored.selectExpr(
-        "customers_id",
-        "email",
-        *SCALARS,
-        *(f"attributes.{name}" for name in BUYER_VIEW),
-        "order_count",
-        *_only_item("order_id", "product_id", "product", "price", "currency", "amount"),
-    )
+    buyers = _with_attributes(buyer_receivers(read_shop(spark, data_dir), config), BUYER_VIEW)
+    stored = OutputFolder(spark, out_dir).table("buyers").replace(buyers.drop("list_stub"))
+    item = _only_item("order_id", "product_id", "product", "price", "currency", "amount")
+    return stored.selectExpr("customers_id", "email", *SCALARS, "attributes.*", "order_count", *item)
 
 
 def buyers_without_marketplace_orders(spark: SparkSession, data_dir: str, config: SyncConfig = DEMO) -> DataFrame:
@@ -86,5 +81,9 @@ def collapse_receivers(spark: SparkSession, data_dir: str, config: SyncConfig =
     return merge.flatten(merged, ["email", "buyer_rows", "subscriber_rows", *SCALARS])
 
 
+def _with_attributes(receivers: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    return receivers.withColumn("attributes", F.struct(*(f"attributes.{name}" for name in names)))
+
+
 def _only_item(*fields: str) -> list[str]:
     return [f"get(orders, 0).{name} AS {name}" for name in fields]

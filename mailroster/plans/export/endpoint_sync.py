@@ -18,8 +18,8 @@ from mailroster.config import InvalidSettings, SyncConfig
 from mailroster.delivery.client import Endpoint, ServiceClient
 from mailroster.delivery.sender import call_log, deliver_receivers
 from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_receivers
-from mailroster.operators.item_lists import Receivers, with_lists
-from mailroster.operators.merge import collapse_receivers, rejected_receivers
+from mailroster.operators.item_lists import Receivers
+from mailroster.operators.merge import receivers_to_send, rejected_receivers
 from mailroster.operators.payloads import render_payloads, sync_summary
 from mailroster.session import checkpoint
 from mailroster.sources.outbox import Outbox
@@ -51,7 +51,7 @@ def sync_to_endpoint(
     if not delivery.prepared:
         built = checkpoint(audience_receivers(shop, config))
         delivery.folder.table("quarantine").replace(rejected_receivers(built, config.group_id))
-        delivery.prepare(with_lists(collapse_receivers(built), shop, config), headers)
+        delivery.prepare(receivers_to_send(built, shop, config), headers)
     return delivery.finish(delivery.folder.table("quarantine").read())
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailroster.config import DEMO, SyncConfig
 from mailroster.functions.customers import has_account
-from mailroster.functions.text import folded
-from mailroster.operators.audiences import audience_emails, audience_receivers
-from mailroster.operators.item_lists import Receivers, list_items, with_lists
+from mailroster.functions.text import folded, is_filled
+from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_emails, audience_receivers
+from mailroster.operators.item_lists import Receivers, list_items
 from mailroster.operators.joins import lookup
-from mailroster.operators.merge import collapse_receivers, has_items, in_group
+from mailroster.operators.merge import has_items, in_group, receivers_to_send
 from mailroster.operators.orders import order_lines
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.schemas import ATTRIBUTES, SHOP_EMAIL
@@ -53,7 +55,7 @@ def changed_receivers(
     Adds the new and changed ones, nested, to the table ``outbox``.
     """
     shop, stored = read_shop(spark, data_dir), current_groups(spark, data_dir, out_dir)
-    incoming = with_lists(collapse_receivers(audience_receivers(shop, config)), shop, config)
+    incoming = receivers_to_send(audience_receivers(shop, config), shop, config)
     compared = compare_receivers(incoming, stored.with_rows(in_group(stored.rows, config.group_id)))
     verdicts = as_table(
         compared.selectExpr("email", "change", "changed_fields", "IF(change = 'same', NULL, struct(*)) AS receiver")
@@ -115,11 +117,12 @@ def audience_overlap(
 ) -> DataFrame:
     """Count how buyers, subscribers and the stored group overlap, to see what the buyer audience adds."""
     group = in_group(current_groups(spark, data_dir, out_dir).rows, config.group_id)
-    held = group.where("trim(email) != ''").selectExpr("'stored' AS audience", "email")
-    flags = {f"is_{name}": F.expr(f"bool_or(audience = '{name}')") for name in ("buyer", "subscriber", "stored")}
-    per_email = audience_emails(read_shop(spark, data_dir), config).union(held).groupBy("email")
-    flagged = per_email.agg(*(flag.alias(name) for name, flag in flags.items()))
-    return flagged.groupBy(*flags).agg(F.expr("count(*) AS emails"))
+    held = group.where(is_filled("email")).selectExpr("'stored' AS audience", "email")
+    both = replace(config, include_buyers=True, include_subscribers=True)
+    members = audience_emails(read_shop(spark, data_dir), both).select(held.columns).union(held)
+    flags = (F.expr(f"bool_or(audience = '{name}') AS is_{name}") for name in (BUYER, SUBSCRIBER, "stored"))
+    flagged = members.groupBy("email").agg(*flags).drop("email")
+    return flagged.groupBy(flagged.columns).agg(F.expr("count(*) AS emails"))
 
 
 def _compare_long_lists(incoming: Receivers, stored: Receivers) -> DataFrame:

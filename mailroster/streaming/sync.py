@@ -83,12 +83,12 @@ def sync_subscribers(
 def sync_buyers(
     orders: DataFrame, load_shop: Callable[[], Shop], config: SyncConfig, out: OutputFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``buyers`` current as orders arrive, each once and after its lines.
+    """Keep the table ``current_buyers`` up to date as orders arrive, each once and after its lines.
 
     ``buyer_progress`` holds two things per customer, however many orders there are: the earliest order
     with lines so far, and the number of purchases.
     """
-    progress, buyers = out.table("buyer_progress"), out.table("buyers")
+    progress, buyers = out.table("buyer_progress"), out.table("current_buyers")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         shop, arrived = load_shop(), as_table(batch, out.spark)

@@ -93,6 +93,14 @@ def test_literal_mode_keeps_the_former_defects(spark, small):
     assert rows["subscriber", ANNA].city is None and rows["subscriber", GUEST].item_count == 1
 
 
+def test_literal_lists_can_be_inspected_but_not_synced(spark, small, out):
+    literal = replace(DEMO, literal=True)
+    audiences.subscriber_export(spark, small, literal, out.path)
+    assert by_email(out.table("subscribers").read())[GUEST]["orders"] == [item(700, POT)]
+    with pytest.raises(InvalidSettings, match="literal"):
+        table_sync.audience_sync_to_table(spark, small, literal, out.path)
+
+
 def test_written_lists_are_whole_and_in_order(spark, messy, out, either_limits):
     audiences.subscriber_export(spark, messy, out_dir=out.path)
     items = list_items(ReceiverTable(out, "subscribers").read(), ["customers_id"])

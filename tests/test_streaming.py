@@ -106,8 +106,8 @@ def test_a_notice_writes_only_the_receivers_that_it_touches(spark, small, out, f
 
 
 @pytest.mark.parametrize("share", [0, 2])
-def test_a_rebuild_equals_the_full_export_with_or_without_copying_orders_out(spark, messy, monkeypatch, share):
-    monkeypatch.setattr(touched, "_NARROW_SHARE", share)
+def test_a_rebuild_equals_the_full_export_whether_or_not_the_shop_is_cut_down(spark, messy, monkeypatch, share):
+    monkeypatch.setattr(touched, "_SMALL_CHANGE", share)
     shop, notices = read_shop(spark, messy), [(7, None), (0, "p3@post.test"), (None, " "), (20, "unknown@post.test")]
     emails = touched.touched_emails(shop, frame(spark, "customers_id bigint, email string", notices), DEMO)
     columns = ["email", "buyer_rows", "subscriber_rows", *SCALARS]
@@ -128,7 +128,7 @@ def test_the_subscriber_stream_ends_like_the_batch_sync(spark, messy, out, repla
 
 def test_the_buyer_stream_counts_no_order_twice(spark, messy, out, replay):
     replay(lambda orders: sync.sync_buyers(orders, partial(read_shop, spark, messy), DEMO, out), ORDERS)
-    assert tuples(out.table("buyers").read()) == tuples(buyer_receivers(read_shop(spark, messy), DEMO))
+    assert tuples(out.table("current_buyers").read()) == tuples(buyer_receivers(read_shop(spark, messy), DEMO))
 
 
 def test_consent_follows_the_latest_subscription_whenever_it_arrives(spark, messy, out, replay):
