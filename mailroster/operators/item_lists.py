@@ -6,7 +6,8 @@ are left, and take the stub's place in ``orders``.
 
 A list above the ``INLINE_ITEMS`` limit is never gathered in one place. It is kept whole and in
 order as parts of bounded size in a second table, and its receivers keep their stub, whose
-``list_id`` names those parts.
+``list_id`` names those parts. The same goes for a list that so many receivers share that their copies
+of it would swamp a task.
 """
 
 from __future__ import annotations
@@ -23,9 +24,12 @@ from mailroster.operators.joins import lookup
 from mailroster.operators.ordering import in_order
 from mailroster.operators.orders import LINE_SEQUENCE, ORDER_SEQUENCE, order_lines
 from mailroster.schemas import ITEMS, SHOP_EMAIL
-from mailroster.session import INLINE_ITEMS, checkpoint, size_limit
+from mailroster.session import INLINE_ITEMS, checkpoint, shuffle_partitions, size_limit
 from mailroster.sources.tables import Shop
 
+# All copies of one list may hold this many times the ``INLINE_ITEMS`` limit.
+_INLINE_COPIES = 50
+
 
 class Receivers(NamedTuple):
     """Receivers with their item lists, and the parts of the lists too long for a row, if any."""
@@ -97,15 +101,15 @@ def order_history(shop: Shop, stubbed: DataFrame) -> Histories:
     Cancelled orders and repeated lines belong to a history.
     """
     limit = size_limit(stubbed.sparkSession, INLINE_ITEMS)
-    owners = stubbed.select("list_stub.customers_id", "list_stub.item_count")
-    short_owners = owners.where(f"item_count <= {limit}").select("customers_id")
-    long_owners = owners.where(f"item_count > {limit}").select("customers_id")
+    fits = F.expr(f"max(item_count) <= {limit} AND sum(item_count) <= {limit * _INLINE_COPIES} AS fits")
+    owners = stubbed.where("list_stub IS NOT NULL").select("list_stub.*").groupBy("customers_id").agg(fits)
+    short_owners, long_owners = (owners.where(test).drop("fits") for test in ("fits", "NOT fits"))
 
     gathered = F.sort_array(F.collect_list(F.struct(*LINE_SEQUENCE))).alias("lines")
-    short = lines_of(shop, short_owners.distinct()).groupBy("customers_id").agg(gathered)
+    short = lines_of(shop, short_owners).groupBy("customers_id").agg(gathered)
     if long_owners.isEmpty():
         return Histories(short, None)
-    numbered = number_lines(checkpoint(lines_of(shop, long_owners.distinct())))
+    numbered = number_lines(checkpoint(lines_of(shop, long_owners)))
     first_position = F.expr(f"position - (position - 1) % {limit} AS first_position")
     return Histories(short, checkpoint(numbered.groupBy("customers_id", first_position).agg(gathered)))
 
@@ -142,8 +146,14 @@ def list_parts(receivers: Receivers, columns: Sequence[str]) -> DataFrame:
     inline = receivers.rows.where("list_stub IS NULL").selectExpr(*columns, "1L AS first_position", "orders")
     if receivers.long_lists is None:
         return inline
-    stubbed = receivers.rows.select(*columns, "list_stub.list_id")
-    return inline.unionByName(lookup(receivers.long_lists, stubbed, "list_id", "inner").drop("list_id"))
+    # A list may have very many parts or very many receivers. So receivers are paired with the parts' keys
+    # alone, and the pairs dealt out over all tasks, before a copy of each part follows them.
+    tasks, part = shuffle_partitions(inline.sparkSession), ["list_id", "first_position"]
+    pairs = receivers.rows.select(*columns, "list_stub.list_id").join(receivers.long_lists.select(part), "list_id")
+    pairs = checkpoint(pairs.withColumn("salt", F.monotonically_increasing_id() % (4 * tasks)))
+    copies = receivers.long_lists.join(pairs.select(*part, "salt").distinct(), part)
+    pairs, copies = (side.repartition(tasks, *part, "salt") for side in (pairs, copies))
+    return inline.union(pairs.hint("merge").join(copies, [*part, "salt"]).select(inline.columns))
 
 
 def list_items(receivers: Receivers, columns: Sequence[str]) -> DataFrame:

@@ -53,10 +53,10 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedRows:
 
 
 def _slice(rows: DataFrame, key: Column, order: Order) -> DataFrame:
-    # The task a row comes from breaks ties, so that even a mass of equal rows is divided. Range
-    # boundaries come from a random sample; the checkpoint makes every later step see the same ones.
-    keyed = rows.withColumns({"_key": key, "_slice": F.spark_partition_id()})
-    ranged = keyed.repartitionByRange("_key", *order, "_slice")
+    # A row id breaks ties, so that even a mass of equal rows is divided. Neither the ids nor the sampled
+    # range boundaries would come out the same twice, so each is fixed by a checkpoint.
+    identified = checkpoint(rows.withColumns({"_key": key, "_row": F.monotonically_increasing_id()}))
+    ranged = identified.repartitionByRange("_key", *order, "_row").drop("_row")
     return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
 

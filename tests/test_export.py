@@ -13,6 +13,7 @@ from mailroster import SyncConfig, read_shop
 from mailroster.config import DEMO, InvalidSettings
 from mailroster.operators.audiences import audience_receivers
 from mailroster.operators.item_lists import list_items
+from mailroster.operators.payloads import render_payloads
 from mailroster.plans.export import audiences, configured, incremental, migration, paged, requests, table_sync, uploads
 from mailroster.schemas import ATTRIBUTES, BUYER_ATTRIBUTES, ITEM, SCALARS, SUBSCRIBER_ATTRIBUTES
 from mailroster.session import RECORD_ITEMS
@@ -114,6 +115,19 @@ def test_no_row_holds_more_items_than_the_limit(spark, messy, out, tiny_limits):
         assert table.selectExpr("max(array_size(orders))").first()[0] == 2
 
 
+def test_a_list_that_very_many_receivers_share_is_stored_once_and_rendered_by_many_tasks(
+    spark, tmp_path, out, tiny_limits
+):
+    subscriptions = [(2, BEN, "Ben", "Roth", None, 1)] * 400
+    data = write_tables(tmp_path / "data", **(SMALL_SHOP | {"shop_newsletter_recipients": subscriptions}))
+    assert tuples(audiences.subscriber_export(spark, data, out_dir=out.path).select("item_count")) == [(1,)] * 400
+    stored = ReceiverTable(out, "subscribers").read()
+    assert stored.long_lists.count() == 1
+    rendered = records(render_payloads(stored).selectExpr("orders", "spark_partition_id() AS task"))
+    assert [row["orders"] for row in rendered] == [[item(200, TEA, 3)]] * 400
+    assert len({row["task"] for row in rendered}) > 4
+
+
 def test_sync_to_table(spark, small, out):
     flat = table_sync.audience_sync_to_table(spark, small, out_dir=out.path)
     assert tuples(flat.groupBy("action").count()) == [("insert", 4), ("keep", 2), ("update", 1)]

@@ -38,8 +38,9 @@ def test_windows_carry_across_the_slices_of_a_hot_key(spark, either_limits):
 
 
 def test_a_mass_of_equal_rows_is_divided_and_still_numbered_without_gaps(spark, tiny_limits):
-    ordered = in_order(spark.range(0, 4000, 1, 8).selectExpr("1 AS key", "7 AS value"), ["key"], ["value"])
-    assert max(size for _, size in tuples(ordered.sliced.groupBy("_slice").count())) <= 1500
+    copies = spark.range(4000, numPartitions=1).selectExpr("1 AS key", "7 AS value")
+    ordered = in_order(copies, ["key"], ["value"])
+    assert max(size for _, size in tuples(ordered.sliced.groupBy("_slice").count())) <= 1000
     assert tuples(ordered.with_position("position").rows().select("position")) == [(n,) for n in range(1, 4001)]
 
 
