@@ -64,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     add("extract", _extract, needs_out=None)
     deliver = add("deliver", _deliver, needs_out=True)
     deliver.add_argument("--outbox", action="store_true", help="send only what waits in the outbox")
+    deliver.add_argument("--update-group", action="store_true", help="with --outbox: also store what was accepted")
     add("incremental", _incremental, needs_out=True)
     stream = add("stream", _stream, needs_out=True)
     stream.add_argument("name", choices=STREAMS)
@@ -104,6 +105,8 @@ def _extract(args: argparse.Namespace) -> None:
 
 def _deliver(args: argparse.Namespace) -> int:
     """Send the audiences to the mailing [service], resuming a stopped delivery."""
+    if args.update_group and not args.outbox:
+        raise InvalidSettings("--update-group needs --outbox")
     config, service = _build(SyncConfig, _section(args, "sync")), _section(args, "service")
     transport = {name: service.pop(name) for name in ("base_url", "timeout_seconds") if name in service}
     _build(HttpTransport, transport).close()
@@ -112,7 +115,8 @@ def _deliver(args: argparse.Namespace) -> int:
     spark = build_session()
     out = OutputFolder(spark, args.out)
     if args.outbox:
-        report = send_outbox(endpoint, config, out)
+        groups = open_groups(out, read_group_receivers(spark, args.data)) if args.update_group else None
+        report = send_outbox(endpoint, config, out, groups)
     else:
         report = sync_to_endpoint(read_shop(spark, args.data), endpoint, config, out)
     out.table("service_calls").append(report.calls)

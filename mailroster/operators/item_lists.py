@@ -2,7 +2,8 @@
 
 While receivers are filtered and merged, a history is only a small ``list_stub``: whose it is, how
 long, and its first and last order. The items are gathered once, at the end, for the receivers that
-are left, and take the stub's place in ``orders``.
+are left, and take the stub's place in ``orders``. An item crosses the network twice: to meet its
+order, and from there straight to its receiver.
 
 A list above the ``INLINE_ITEMS`` limit is never gathered in one place. It is kept whole and in
 order as parts of bounded size in a second table, and its receivers keep their stub, whose
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 
 from mailroster.config import SyncConfig
 from mailroster.functions.customers import account_id
-from mailroster.operators.joins import lookup
-from mailroster.operators.ordering import in_order
+from mailroster.operators.joins import lookup, restrict
+from mailroster.operators.ordering import in_order, in_slices
 from mailroster.operators.orders import LINE_SEQUENCE, ORDER_SEQUENCE, order_lines
 from mailroster.schemas import ITEMS, SHOP_EMAIL
-from mailroster.session import INLINE_ITEMS, checkpoint, shuffle_partitions, size_limit
+from mailroster.session import INLINE_ITEMS, as_table, checkpoint, shuffle_partitions, size_limit
 from mailroster.sources.tables import Shop
 
 # All copies of one list may hold this many times the ``INLINE_ITEMS`` limit.
@@ -43,11 +44,13 @@ class Receivers(NamedTuple):
 
 
 class Histories(NamedTuple):
-    """Customers' order lines, oldest first, as arrays in the column ``lines``.
+    """Order lines, oldest first, as arrays in the column ``lines``.
 
-    ``short`` has one row per customer. ``long`` has several, each with its ``first_position``.
+    ``short`` has one row per receiver, which the column named by ``key`` identifies. ``long`` has
+    several rows per customer, each with its ``first_position``.
     """
 
+    key: str
     short: DataFrame
     long: DataFrame | None
 
@@ -85,7 +88,7 @@ def subscriber_orders(subscribers: DataFrame, sizes: DataFrame, match_guests: bo
 
 
 def lines_of(shop: Shop, customers: DataFrame) -> DataFrame:
-    """The order lines of the given distinct customers, with ``date_purchased`` and the customers' columns."""
+    """For each row of ``customers``, the customer's order lines with ``date_purchased`` and the row's columns."""
     orders = lookup(shop.orders.select("customers_id", *ORDER_SEQUENCE), customers, "customers_id", "inner")
     return order_lines(orders, shop.lines)
 
@@ -95,50 +98,76 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return in_order(lines, ["customers_id"], LINE_SEQUENCE).with_position("position").rows()
 
 
-def order_history(shop: Shop, stubbed: DataFrame) -> Histories:
+def gathered_lines() -> Column:
+    """Aggregate a bounded number of lines to an array, oldest first."""
+    return F.sort_array(F.collect_list(F.struct(*LINE_SEQUENCE))).alias("lines")
+
+
+def as_items(lines: Column | str, config: SyncConfig) -> Column:
+    """An array from ``gathered_lines`` as an item list."""
+    return F.transform(lines, lambda line: item(line.getField, config))
+
+
+def order_history(shop: Shop, stubbed: DataFrame, key: str) -> Histories:
     """Gather the histories that the stubs in ``stubbed``, a checkpoint or table, stand for.
 
-    Cancelled orders and repeated lines belong to a history.
+    ``key`` is a column without repeats or nulls. Cancelled orders and repeated lines belong to a history.
     """
     limit = size_limit(stubbed.sparkSession, INLINE_ITEMS)
+    stubs = stubbed.where("list_stub IS NOT NULL").select(key, "list_stub.*")
     fits = F.expr(f"max(item_count) <= {limit} AND sum(item_count) <= {limit * _INLINE_COPIES} AS fits")
-    owners = stubbed.where("list_stub IS NOT NULL").select("list_stub.*").groupBy("customers_id").agg(fits)
-    short_owners, long_owners = (owners.where(test).drop("fits") for test in ("fits", "NOT fits"))
+    long_owners = stubs.groupBy("customers_id").agg(fits).where("NOT fits").drop("fits")
+
+    inline, parts = stubs.select(key, "customers_id"), None
+    if not long_owners.isEmpty():
+        inline = lookup(inline, long_owners, "customers_id", "left_anti")
+        parts = _history_parts(shop, long_owners, limit)
+    return Histories(key, lines_of(shop, inline).groupBy(key).agg(gathered_lines()), parts)
+
 
-    gathered = F.sort_array(F.collect_list(F.struct(*LINE_SEQUENCE))).alias("lines")
-    short = lines_of(shop, short_owners).groupBy("customers_id").agg(gathered)
-    if long_owners.isEmpty():
-        return Histories(short, None)
-    numbered = number_lines(checkpoint(lines_of(shop, long_owners)))
-    first_position = F.expr(f"position - (position - 1) % {limit} AS first_position")
-    return Histories(short, checkpoint(numbered.groupBy("customers_id", first_position).agg(gathered)))
+def _history_parts(shop: Shop, customers: DataFrame, part_size: int) -> DataFrame:
+    # As a table the orders have a known size. While they are few, the lines need no second shuffle.
+    orders = as_table(restrict(shop.orders.select("customers_id", *ORDER_SEQUENCE), customers))
+    numbered = in_slices(order_lines(orders, shop.lines), ["customers_id"], LINE_SEQUENCE).with_position("position")
+    first_position = F.expr(f"position - (position - 1) % {part_size} AS first_position")
+    return checkpoint(numbered.rows().groupBy("customers_id", first_position).agg(gathered_lines()))
 
 
 def fill_lists(stubbed: DataFrame, histories: Histories, config: SyncConfig) -> Receivers:
-    """Put the items in place of the stubs, or name their parts where the list is long."""
-    items = F.transform("lines", lambda line: item(line.getField, config))
-    rows = stubbed.withColumn("owner", F.col("list_stub.customers_id"))
-    rows = lookup(rows, histories.short.withColumnRenamed("customers_id", "owner"), "owner", scatter_by="email")
-    rows = rows.withColumns(
+    """Put the items in place of the stubs, or name their parts where the list is long.
+
+    The rows come out partitioned by the histories' key, so joining them on it moves no list again.
+    """
+    items = as_items("lines", config)
+    receivers = Receivers(stubbed)
+    if histories.long is not None:
+        receivers = _name_parts(stubbed, histories.long.withColumn("orders", items))
+    filled = receivers.rows.join(histories.short, histories.key, "left").withColumns(
         {"orders": F.coalesce(items, "orders"), "list_stub": F.expr("IF(lines IS NULL, list_stub, NULL)")}
     )
-    if histories.long is None:
-        return Receivers(rows.select(stubbed.columns))
+    return receivers.with_rows(filled.select(stubbed.columns))
+
 
+def _name_parts(stubbed: DataFrame, parts: DataFrame) -> Receivers:
     # The id follows from the content, so exporting an unchanged list again stores nothing new.
-    parts = histories.long.select(F.col("customers_id").alias("owner"), "first_position", items.alias("orders"))
+    parts = parts.withColumnRenamed("customers_id", "owner")
     digest = "hex(bit_xor(xxhash64(first_position, to_json(orders))))"
-    ids = checkpoint(parts.groupBy("owner").agg(F.expr(f"concat_ws('-', owner, {digest}) AS list_id")))
-    rows = lookup(rows, ids, "owner", scatter_by="email")
-    rows = rows.withColumn("list_stub", F.col("list_stub").withField("list_id", F.col("list_id")))
-    parts = lookup(parts, ids, "owner", "inner").select("list_id", "first_position", "orders")
-    return Receivers(rows.select(stubbed.columns), parts)
+    ids = as_table(parts.groupBy("owner").agg(F.expr(f"concat_ws('-', owner, {digest}) AS list_id")))
+    rows = lookup(stubbed.withColumn("owner", F.col("list_stub.customers_id")), ids, "owner", scatter_by="email")
+    return Receivers(
+        rows.withColumn("list_stub", F.col("list_stub").withField("list_id", F.col("list_id"))),
+        lookup(parts, ids, "owner", "inner").select("list_id", "first_position", "orders"),
+    )
+
 
+def with_lists(stubbed: DataFrame, shop: Shop, config: SyncConfig, key: str | None = None) -> Receivers:
+    """Complete receivers that still have stubs with their items from the shop.
 
-def with_lists(stubbed: DataFrame, shop: Shop, config: SyncConfig) -> Receivers:
-    """Complete receivers that still have stubs with their items from the shop."""
-    stubbed = checkpoint(stubbed)
-    return fill_lists(stubbed, order_history(shop, stubbed), config)
+    ``key`` names a column that tells the receivers apart, if they have one.
+    """
+    keyed = checkpoint(stubbed if key else stubbed.withColumn("_receiver", F.monotonically_increasing_id()))
+    filled = fill_lists(keyed, order_history(shop, keyed, key or "_receiver"), config)
+    return filled.with_rows(filled.rows.drop("_receiver"))
 
 
 def list_parts(receivers: Receivers, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailroster.config import InvalidSettings, SyncConfig
@@ -19,37 +19,49 @@ from mailroster.operators.item_lists import Receivers, list_outline, with_lists
 from mailroster.schemas import ATTRIBUTES, SCALARS, STORED_RECEIVER
 from mailroster.sources.tables import Shop
 
-_SEQUENCE = f"struct(audience = '{SUBSCRIBER}', registered, customers_id, attributes.firstname, attributes.lastname)"
+_SEQUENCE = (f"audience = '{SUBSCRIBER}'", "registered", "customers_id")
 
 
-def collapse_receivers(receivers: DataFrame) -> DataFrame:
+def collapse_receivers(receivers: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     """One receiver per non-blank email, with the number of ``buyer_rows`` and ``subscriber_rows`` in it.
 
     Every field is an aggregate of its own, so an email that very many rows share shrinks to one row
-    per task before the shuffle.
+    per task before the shuffle. ``extra`` aggregates are appended to the columns.
+    """
+
+    def sequence(field: str) -> Sequence[str]:
+        # Rows that tie are one customer's simultaneous subscriptions, and differ in their names alone.
+        return (*_SEQUENCE, "attributes.firstname") if field == "attributes.lastname" else _SEQUENCE
+
+    counts = (F.expr(f"count_if(audience = '{name}') AS {name}_rows") for name in (BUYER, SUBSCRIBER))
+    return receivers.where(is_filled("email")).groupBy("email").agg(*counts, *merged_fields(sequence), *extra)
+
+
+def merged_fields(sequence: Callable[[str], Sequence[str]]) -> list[Column]:
+    """The aggregates that merge several receivers' scalars, attributes and lists into one receiver's.
+
+    ``sequence`` gives for a field the SQL expressions by which the rows apply. Of rows that tie in
+    all of them, the greatest value wins.
     """
 
     def last_value(field: str) -> str:
-        return f"max_by({field}, _sequence) FILTER (WHERE {field} IS NOT NULL)"
-
-    last_list = f"max_by(struct(orders, list_stub), struct({has_items()}, _sequence))"
-    merged = [
-        f"count_if(audience = '{BUYER}') AS buyer_rows",
-        f"count_if(audience = '{SUBSCRIBER}') AS subscriber_rows",
-        *(f"{last_value(name)} AS {name}" for name in SCALARS),
-        f"{_each_attribute(last_value)} AS attributes",
-        f"{last_list}.orders AS orders",
-        f"{last_list}.list_stub AS list_stub",
+        turn = ", ".join(sequence(field))
+        return f"(max(struct({turn}, {field} AS value)) FILTER (WHERE {field} IS NOT NULL)).value"
+
+    last_list = f"max(struct({has_items()}, {', '.join(sequence('orders'))}, orders, list_stub))"
+    return [
+        *(F.expr(f"{last_value(name)} AS {name}") for name in SCALARS),
+        F.expr(f"{_each_attribute(last_value)} AS attributes"),
+        F.expr(f"{last_list}.orders AS orders"),
+        F.expr(f"{last_list}.list_stub AS list_stub"),
     ]
-    addressed = receivers.where(is_filled("email")).withColumn("_sequence", F.expr(_SEQUENCE))
-    return addressed.groupBy("email").agg(*map(F.expr, merged))
 
 
-def receivers_to_send(built: DataFrame, shop: Shop, config: SyncConfig) -> Receivers:
-    """What a sync upserts: the ``built`` receivers merged by email, with their item lists."""
+def receivers_to_send(merged: DataFrame, shop: Shop, config: SyncConfig) -> Receivers:
+    """What a sync upserts: the result of ``collapse_receivers``, or part of it, with the item lists."""
     if config.literal:
         raise InvalidSettings("literal mode is only for comparisons: a sync would give guests each other's purchases")
-    return with_lists(collapse_receivers(built), shop, config)
+    return with_lists(merged, shop, config, key="email")
 
 
 def rejected_receivers(receivers: DataFrame, group_id: str) -> DataFrame:

@@ -41,7 +41,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedRows:
     ``order`` take their places in any sequence.
     """
     if not keys:
-        return OrderedRows(keys, order, None, _slice(rows, F.lit(0), order))
+        return in_slices(rows, keys, order)
     fingerprint = F.xxhash64(*keys)
     sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
     oversized = sizes.where(f"count > {size_limit(rows.sparkSession, HOT_KEY_ROWS)}")
@@ -49,15 +49,17 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedRows:
     if not hot:
         return OrderedRows(keys, order, rows, None)
     is_hot = fingerprint.isin(hot)
-    return OrderedRows(keys, order, rows.where(~is_hot), _slice(rows.where(is_hot), F.struct(*keys), order))
+    return replace(in_slices(rows.where(is_hot), keys, order), plain=rows.where(~is_hot))
 
 
-def _slice(rows: DataFrame, key: Column, order: Order) -> DataFrame:
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedRows:
+    """Like ``in_order``, for keys that are known to be large: all are sliced, and none is counted first."""
+    key = F.struct(*keys) if keys else F.lit(0)
     # A row id breaks ties, so that even a mass of equal rows is divided. Neither the ids nor the sampled
     # range boundaries would come out the same twice, so each is fixed by a checkpoint.
     identified = checkpoint(rows.withColumns({"_key": key, "_row": F.monotonically_increasing_id()}))
     ranged = identified.repartitionByRange("_key", *order, "_row").drop("_row")
-    return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    return OrderedRows(keys, order, None, checkpoint(ranged.withColumn("_slice", F.spark_partition_id())))
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,8 @@ class OrderedRows:
     """Rows in sequence per key. Add columns with the ``with_`` methods, then take ``rows()``.
 
     Each slice of a hot key is computed alone and corrected by one value carried over from the key's
-    other slices. There is at most one such value per shuffle partition and per hot key, so they
-    are broadcast.
+    other slices. Only one key can straddle a cut, so there are fewer such values than shuffle
+    partitions, and they are broadcast.
     """
 
     keys: Sequence[str]
@@ -134,9 +136,10 @@ class OrderedRows:
         if sliced is not None:
             summaries = sliced.groupBy("_key", "_slice").agg(summary().alias("_summary"))
             carried = carry(Window.partitionBy("_key").orderBy("_slice")).alias("_carried")
+            carries = summaries.select("_key", "_slice", carried).where("_carried IS NOT NULL")
             window = Window.partitionBy("_key", "_slice").orderBy(*self.order)
             sliced = (
-                sliced.join(F.broadcast(summaries.select("_key", "_slice", carried)), ["_key", "_slice"])
+                sliced.join(F.broadcast(carries), ["_key", "_slice"], "left")
                 .withColumn(name, combine(within(window), F.col("_carried"), window))
                 .drop("_carried")
             )

@@ -48,18 +48,26 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     near = _candidates(distinct.select("id", "text"), threshold)
     for side in "ab":
         near = lookup(near, distinct.selectExpr(f"id AS {side}", f"text AS text_{side}"), side, "inner")
-    grams = "array_distinct(transform(sequence(1, length(text_{0}) - 2), i -> substring(text_{0}, i, 3))) AS grams_{0}"
-    near = (
-        near.selectExpr("a", "b", grams.format("a"), grams.format("b"))
-        .selectExpr("a", "b", "size(array_intersect(grams_a, grams_b)) / size(array_union(grams_a, grams_b)) AS share")
-        .where(F.col("share") >= threshold)
-    )
+    near = _with_similarity(near).where(F.col("similarity") >= threshold)
     for side in "ab":
         near = lookup(members.selectExpr(f"text_id AS {side}", f"id AS id_{side}"), near, side, "inner")
-    near = near.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "share")
+    near = near.selectExpr("least(id_a, id_b)", "greatest(id_a, id_b)", "similarity")
     return equal.union(near).toDF("id_a", "id_b", "similarity")
 
 
+def _with_similarity(pairs: DataFrame) -> DataFrame:
+    """``a``, ``b`` and the exact ``similarity`` of their ``text_a`` and ``text_b``."""
+    trigrams = "array_distinct(transform(sequence(1, length({0}) - 2), i -> substring({0}, i, 3)))"
+    both = f"struct({trigrams.format('text_a')} AS grams_a, {trigrams.format('text_b')} AS grams_b)"
+    # Each step is a one-row generator, or else a later filter would repeat it for every use of its result.
+    counts = "struct(size(array_intersect(grams_a, grams_b)) AS shared, size(grams_a) + size(grams_b) AS total)"
+    return (
+        pairs.selectExpr("a", "b", f"inline(array({both}))")
+        .selectExpr("a", "b", f"inline(array({counts}))")
+        .selectExpr("a", "b", "shared / (total - shared) AS similarity")
+    )
+
+
 def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
     """Distinct pairs of ids ``a < b`` that share a bucket and have close sketches."""
     differing = (1 - threshold) / 2
@@ -88,9 +96,9 @@ def _shared_buckets(texts: DataFrame, band_length: int, threshold: float) -> Dat
     schema = ", ".join(["id bigint", "buckets array<bigint>", *(f"{word} bigint" for word in _SKETCH_WORDS)])
     spread = texts.repartition(shuffle_partitions(texts.sparkSession), "id")
     signed = as_table(spread.mapInArrow(partial(_signatures, bands=bands, band_length=band_length), schema))
-    placed = signed.selectExpr("id", "explode(buckets) AS bucket", *_SKETCH_WORDS)
+    placed = signed.selectExpr("id", "explode(buckets) AS bucket")
     sizes = placed.groupBy("bucket").agg(F.expr("count(*) AS members")).where("members > 1")
-    return as_table(lookup(placed, sizes, "bucket", "inner"))
+    return as_table(lookup(placed, sizes, "bucket", "inner").join(signed.drop("buckets"), "id"))
 
 
 def _tiled_pairs(rows: DataFrame, group: str) -> DataFrame:

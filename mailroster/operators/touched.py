@@ -1,21 +1,22 @@
 """Rebuilding only the receivers that a change touches.
 
-A receiver merges all rows with its email, so a change is first widened to those rows. The shop is
-then cut down to their customers and exported as usual. Each key set is written as a table: while it
+A receiver merges all rows with its email, so a small change is first widened to those rows. The shop
+is then cut down to their customers and exported as usual. Each key set is written as a table: while it
 is small, the large tables are only scanned, never shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailroster.config import SyncConfig
-from mailroster.functions.customers import has_account
+from mailroster.functions.customers import account_id, has_account
 from mailroster.functions.text import is_filled
-from mailroster.operators.audiences import audience_emails, audience_receivers
+from mailroster.operators.audiences import audience_receivers
 from mailroster.operators.item_lists import Receivers
-from mailroster.operators.joins import restrict
-from mailroster.operators.merge import receivers_to_send
+from mailroster.operators.joins import lookup, restrict
+from mailroster.operators.merge import collapse_receivers, receivers_to_send
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.schemas import SHOP_EMAIL
 from mailroster.session import as_table
@@ -30,40 +31,57 @@ def email_set(rows: DataFrame) -> DataFrame:
     return as_table(rows.select("email").where(is_filled("email")).distinct())
 
 
-def touched_emails(shop: Shop, notices: DataFrame, config: SyncConfig) -> DataFrame:
-    """The ``email_set`` of the notices' own emails and of those under which their customers are exported.
+def rebuild_receivers(shop: Shop, emails: DataFrame, config: SyncConfig) -> Receivers:
+    """The merged, nested receivers of an ``email_set``, exactly as a full export builds them."""
+    if _is_small(emails, shop):
+        shop = _cut_down(shop, emails, config)
+    merged = collapse_receivers(audience_receivers(shop, config))
+    return receivers_to_send(merged.join(emails, "email"), shop, config)
+
+
+def rebuild_touched(shop: Shop, notices: DataFrame, config: SyncConfig) -> Receivers:
+    """The receivers of the notices' own emails and of those under which their customers are exported.
 
     ``notices`` is a table of ``customers_id`` and ``email``, either of which may be null.
     """
-    customers = _customers(notices)
-    exported = restrict(audience_emails(_cut_down(shop, customers, notices), config), customers)
-    return email_set(notices.select("email").union(exported.select("email")))
+    customers, emails = _customers(notices), notices.select("email")
+    if _is_small(notices, shop):
+        ever_used = restrict(shop.contacts, customers).select("email")
+        shop = _cut_down(shop, email_set(emails.union(ever_used)), config)
+
+    built = audience_receivers(shop, config).withColumn("account_id", account_id())
+    noticed = customers.selectExpr("customers_id AS account_id", "true AS by_customer")
+    marked = lookup(built, noticed, "account_id", scatter_by="email")
+    touched = (
+        collapse_receivers(marked, extra=[F.bool_or("by_customer").alias("by_customer")])
+        .join(emails.distinct().withColumn("by_email", F.lit(True)), "email", "left")
+        .where("by_customer OR by_email")
+        .drop("by_customer", "by_email")
+    )
+    return receivers_to_send(touched, shop, config)
 
 
-def rebuild_receivers(shop: Shop, emails: DataFrame, config: SyncConfig) -> Receivers:
-    """The merged, nested receivers of an ``email_set``, exactly as a full export builds them."""
+def _customers(rows: DataFrame) -> DataFrame:
+    return rows.select("customers_id").where(has_account()).distinct()
+
+
+def _is_small(change: DataFrame, shop: Shop) -> bool:
+    return change.count() <= _SMALL_CHANGE * shop.accounts.count()
+
+
+def _cut_down(shop: Shop, emails: DataFrame, config: SyncConfig) -> Shop:
+    """The part of the shop that the receivers of an ``email_set`` are built from."""
     shop_emails = emails.toDF(SHOP_EMAIL)
     subscriptions = restrict(confirmed_subscribers(shop.subscriptions), shop_emails)
     involved = subscriptions.select("customers_id")
     if config.include_buyers:
         involved = involved.union(restrict(shop.orders, shop_emails).select("customers_id"))
-    theirs = _cut_down(shop, _customers(involved), emails).with_tables(shop_newsletter_recipients=subscriptions)
-    return receivers_to_send(restrict(audience_receivers(theirs, config), emails), theirs, config)
-
-
-def _customers(rows: DataFrame) -> DataFrame:
-    return rows.select("customers_id").where(has_account()).distinct()
-
-
-def _cut_down(shop: Shop, customers: DataFrame, change: DataFrame) -> Shop:
-    """A shop with at least these customers' orders, accounts and addresses; for a small change, only theirs."""
-    if change.count() > _SMALL_CHANGE * shop.accounts.count():
-        return shop
-    customers = as_table(customers)
+    customers = as_table(_customers(involved))
     orders = as_table(restrict(shop.orders, customers))
     return shop.with_tables(
+        shop_newsletter_recipients=subscriptions,
         shop_orders=orders,
-        shop_orders_products=restrict(shop.lines, orders.select("orders_id")),
+        shop_orders_products=as_table(restrict(shop.lines, orders.select("orders_id"))),
         shop_customers=restrict(shop.accounts, customers),
         shop_address_book=restrict(shop.addresses, customers),
     )

@@ -19,10 +19,11 @@ from mailroster.delivery.client import Endpoint, ServiceClient
 from mailroster.delivery.sender import call_log, deliver_receivers
 from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_receivers
 from mailroster.operators.item_lists import Receivers
-from mailroster.operators.merge import receivers_to_send, rejected_receivers
+from mailroster.operators.merge import collapse_receivers, receivers_to_send, rejected_receivers
 from mailroster.operators.payloads import render_payloads, sync_summary
 from mailroster.session import checkpoint
 from mailroster.sources.outbox import Outbox
+from mailroster.sources.receivers import ReceiverTable, update_group
 from mailroster.sources.tables import Shop
 from mailroster.sources.versioned import OutputFolder
 
@@ -51,22 +52,35 @@ def sync_to_endpoint(
     if not delivery.prepared:
         built = checkpoint(audience_receivers(shop, config))
         delivery.folder.table("quarantine").replace(rejected_receivers(built, config.group_id))
-        delivery.prepare(receivers_to_send(built, shop, config), headers)
-    return delivery.finish(delivery.folder.table("quarantine").read())
+        delivery.prepare(receivers_to_send(collapse_receivers(built), shop, config), headers)
+    return delivery.finish(delivery.send(), delivery.folder.table("quarantine").read())
 
 
-def send_outbox(endpoint: Endpoint, config: SyncConfig, out: OutputFolder) -> DeliveryReport:
+def send_outbox(
+    endpoint: Endpoint,
+    config: SyncConfig,
+    out: OutputFolder,
+    groups: ReceiverTable | None = None,
+    headers: DataFrame | None = None,
+) -> DeliveryReport:
     """Upsert at the service what was added to the outbox in ``out`` since this last ran to its end.
 
-    The summary goes to the log ``outbox_deliveries``.
+    The receivers that the service accepted are also merged into ``groups``, if given. That keeps the
+    stored group a true copy, so that ``changed_receivers`` finds only what still has to be sent. The
+    summary goes to the log ``outbox_deliveries``. ``headers`` is as in ``sync_to_endpoint``.
     """
     outbox = Outbox(out)
     if not outbox.last_entry:
         raise InvalidSettings(f"{out.path} has no outbox")
     delivery = _Delivery(endpoint, config, out, "outbox_deliveries")
+    sent_before = delivery.log.note.get("entry", 0)
     if not delivery.prepared:
-        delivery.prepare(outbox.after(delivery.log.note.get("entry", 0)), entry=outbox.last_entry)
-    return delivery.finish()
+        delivery.prepare(outbox.between(sent_before, outbox.last_entry), headers, entry=outbox.last_entry)
+    outcomes = delivery.send()
+    if groups is not None:
+        sent, accepted = outbox.between(sent_before, delivery.note["entry"]), outcomes.where("ok").select("email")
+        update_group(groups, sent.with_rows(sent.rows.join(accepted, "email")), accepted, config.group_id)
+    return delivery.finish(outcomes)
 
 
 class _Delivery:
@@ -80,13 +94,19 @@ class _Delivery:
         self._number = self.log.note.get("number", 0) + 1
         self.folder = out.subfolder(f"{log}-{self._number:06d}")
         self._requests = self.folder.table("requests")
-        if self.prepared and self._requests.note["group_id"] != config.group_id:
+        if self.prepared and self.note["group_id"] != config.group_id:
             raise InvalidSettings(f"{self.folder.path} holds an unfinished delivery to another group")
 
     @property
     def prepared(self) -> bool:
+        """Whether the run's requests are written down."""
         return self._requests.last_commit is not None
 
+    @property
+    def note(self) -> dict[str, Any]:
+        """What was saved with the requests."""
+        return self._requests.note
+
     def prepare(self, merged: Receivers, headers: DataFrame | None = None, **note: Any) -> None:
         """Write the requests down. ``note`` passes into the log when the run is finished."""
         audience = F.expr(f"CASE 0 WHEN subscriber_rows THEN '{BUYER}' WHEN buyer_rows THEN '{SUBSCRIBER}' END")
@@ -100,15 +120,8 @@ class _Delivery:
             requests.sortWithinPartitions("slot"), group_id=self._config.group_id, run_ts=self._config.run_ts, **note
         )
 
-    def finish(self, rejected: DataFrame | None = None) -> DeliveryReport:
-        """Send the waves that are left and enter the run in the log, under the time it began as ``run_id``."""
-        outcomes, run_id = self._send_waves(), self._requests.note["run_ts"]
-        counted = outcomes if rejected is None else outcomes.unionByName(rejected, allowMissingColumns=True)
-        summary = sync_summary(counted).selectExpr("*", f"{run_id}L AS run_id")
-        summary = self.log.append(summary, number=self._number, **self._requests.note)
-        return DeliveryReport(summary, outcomes, call_log(outcomes, run_id, self._config), rejected)
-
-    def _send_waves(self) -> DataFrame:
+    def send(self) -> DataFrame:
+        """Send the waves that are left and return the stored outcomes of all."""
         requests, outcomes, size = self._requests.read(), self.folder.table("outcomes"), self._endpoint.wave_size
         slots_per_wave = math.ceil(_SLOTS * size / max(requests.count(), size))
         for start in range(outcomes.note.get("slots_done", 0), _SLOTS, slots_per_wave):
@@ -116,3 +129,11 @@ class _Delivery:
             wave = requests.where(f"slot >= {start} AND slot < {end}")
             outcomes.append(deliver_receivers(wave, self._endpoint, self._config.group_id), slots_done=end)
         return outcomes.read()
+
+    def finish(self, outcomes: DataFrame, rejected: DataFrame | None = None) -> DeliveryReport:
+        """Enter the run in the log, under the time it began as ``run_id``."""
+        run_id = self.note["run_ts"]
+        counted = outcomes if rejected is None else outcomes.unionByName(rejected, allowMissingColumns=True)
+        summary = sync_summary(counted).selectExpr("*", f"{run_id}L AS run_id")
+        summary = self.log.append(summary, number=self._number, **self.note)
+        return DeliveryReport(summary, outcomes, call_log(outcomes, run_id, self._config), rejected)

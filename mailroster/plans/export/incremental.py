@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from mailroster.config import SyncConfig
 from mailroster.functions.times import local_time
 from mailroster.operators.audiences import audience_receivers
-from mailroster.operators.merge import receivers_to_send
-from mailroster.operators.touched import rebuild_receivers, touched_emails
+from mailroster.operators.merge import collapse_receivers, receivers_to_send
+from mailroster.operators.touched import rebuild_touched
 from mailroster.schemas import SHOP_EMAIL
 from mailroster.session import as_table
 from mailroster.sources.outbox import Outbox
@@ -44,10 +44,10 @@ def export_since_mark(shop: Shop, config: SyncConfig, out: OutputFolder) -> Data
         .union(shop.subscriptions.selectExpr("NULL", SHOP_EMAIL, "date_added"))
     )
     if mark is None:
-        rebuilt = receivers_to_send(audience_receivers(shop, config), shop, config)
+        rebuilt = receivers_to_send(collapse_receivers(audience_receivers(shop, config)), shop, config)
     else:
         changes = as_table(changes.where(F.col("changed") >= local_time(mark)))
-        rebuilt = rebuild_receivers(shop, touched_emails(shop, changes, config), config)
+        rebuilt = rebuild_touched(shop, changes, config)
 
     written = Outbox(out).add(rebuilt)
     latest = changes.agg(F.max("changed")).first()[0]

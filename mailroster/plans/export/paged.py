@@ -117,6 +117,6 @@ def _numbered_subscribers(shop: Shop, config: SyncConfig) -> Receivers:
     numbered = paging.assign_batches(confirmed_subscribers(shop.subscriptions), SUBSCRIBER_SEQUENCE, config.batch_size)
     shop = shop.with_tables(shop_newsletter_recipients=numbered.withColumnRenamed("batch_id", "page"))
     subscribers = shape_subscribers(subscriber_facts(shop, config), config, keep=["page", "row_rank"])
-    nested = with_lists(subscribers, shop, config)
+    nested = with_lists(subscribers, shop, config, key="row_rank")
     # Sorted files let each commit skip the row groups of other pages.
     return nested.with_rows(nested.rows.sortWithinPartitions("row_rank"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailroster.config import DEMO, SyncConfig
-from mailroster.operators.item_lists import item
+from mailroster.operators.item_lists import as_items, gathered_lines
 from mailroster.operators.joins import lookup
-from mailroster.operators.ordering import in_order
+from mailroster.operators.ordering import in_slices
 from mailroster.operators.orders import LINE_SEQUENCE, ORDER_SEQUENCE, first_and_last_order, order_lines, sized_orders
 from mailroster.operators.packing import pack_in_order
 from mailroster.operators.subscriptions import subscribed_customers
@@ -43,8 +43,6 @@ def _nested_uploads(packed: DataFrame, lines: DataFrame, config: SyncConfig, lim
     parted = order_lines(packed.where(f"item_count <= {limit}"), lines).selectExpr("*", "1L AS part")
     giants = packed.where(f"item_count > {limit}")
     if not giants.isEmpty():
-        numbered = in_order(order_lines(giants, lines), ["orders_id"], LINE_SEQUENCE).with_position("part").rows()
+        numbered = in_slices(order_lines(giants, lines), ["orders_id"], LINE_SEQUENCE).with_position("part").rows()
         parted = parted.unionByName(numbered.withColumn("part", F.expr(f"(part - 1) DIV {limit} + 1")))
-    gathered = F.sort_array(F.collect_list(F.struct(*LINE_SEQUENCE)))
-    items = F.transform(gathered, lambda line: item(line.getField, config))
-    return parted.groupBy(*_UPLOAD, "part").agg(items.alias("orders"))
+    return parted.groupBy(*_UPLOAD, "part").agg(as_items(gathered_lines(), config).alias("orders"))

@@ -52,12 +52,13 @@ def sync_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def undelivered(calls: DataFrame) -> DataFrame:
     """The receivers whose latest call was not a successful write, and whether another attempt can help."""
     moment = F.struct(*CALL_SEQUENCE).alias("moment")
-    calls = distinct_calls(calls.where(is_receiver_call()), *RECEIVER_KEY, "call_kind", "http_status", moment)
+    calls = calls.where(is_receiver_call()).select("call_id", *RECEIVER_KEY, "call_kind", "http_status", moment)
     successes = calls.where(is_successful_write()).groupBy(*RECEIVER_KEY).agg(F.max("moment").alias("success"))
     last_call = "struct(call_id AS last_call_id, call_kind AS last_kind, http_status AS last_status)"
     return (
         lookup(calls, successes, RECEIVER_KEY)
         .where("success IS NULL OR moment > success")
+        .distinct()
         .groupBy(*RECEIVER_KEY)
         .agg(
             F.expr(f"max_by({last_call}, moment) AS last"),

@@ -6,29 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailroster.config import DEMO, SyncConfig
-from mailroster.functions.text import first_fitting, folded, is_marketplace, matches
+from mailroster.functions.emails import VALID, email_verdict
+from mailroster.functions.text import folded, matches
 from mailroster.operators.joins import lookup
 from mailroster.session import as_table
 from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
 
-# What the mailing service accepts on either side of the '@'.
-LOCAL_PART = r"[A-Za-z0-9_+-]++(?:\.[A-Za-z0-9_+-]++)*+"
-DOMAIN = r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-
-
-def email_verdict(email: Column, marketplace_domain: str) -> Column:
-    """'valid', or the first reason for holding a non-null email back."""
-    email = F.trim(email)
-    faults = {
-        "blank": email == "",
-        "bad_at": ~matches(email, "[^@]*@[^@]*"),
-        "bad_local": ~matches(email, f"{LOCAL_PART}@[^@]*"),
-        "bad_domain": ~matches(email, f"[^@]*@{DOMAIN}"),
-        "marketplace": is_marketplace(email, marketplace_domain),
-    }
-    return first_fitting(faults, "valid")
-
 
 def email_validation(
     spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
@@ -39,9 +23,9 @@ def email_validation(
     """
     emails = read_shop(spark, data_dir).contacts.where("email IS NOT NULL")
     judged = emails.groupBy("email").agg(F.expr("count(*) AS uses"))
-    judged = as_table(judged.withColumn("verdict", email_verdict(F.col("email"), config.marketplace_domain)))
-    OutputFolder(spark, out_dir).table("email_quarantine").replace(judged.where("verdict != 'valid'"))
-    return judged.withColumn("address", F.when(F.expr("verdict IN ('valid', 'marketplace')"), folded("email")))
+    judged = as_table(judged.withColumn("verdict", email_verdict("email", config.marketplace_domain)))
+    OutputFolder(spark, out_dir).table("email_quarantine").replace(judged.where(F.col("verdict") != VALID))
+    return judged.withColumn("address", F.when(F.col("verdict").isin(VALID, "marketplace"), folded("email")))
 
 
 def domain_typo_suggestions(spark: SparkSession, data_dir: str, min_ratio: int = 10) -> DataFrame:

@@ -9,15 +9,21 @@ from mailroster.config import DEMO, SyncConfig
 from mailroster.functions.text import folded, is_filled, is_marketplace
 from mailroster.functions.times import epoch_seconds
 from mailroster.operators.audiences import buyer_receivers
+from mailroster.operators.item_lists import Receivers
 from mailroster.operators.joins import lookup
-from mailroster.operators.merge import lookup_receivers
+from mailroster.operators.merge import in_group, lookup_receivers
 from mailroster.operators.profiles import exclude_marketplace_accounts
 from mailroster.operators.subscriptions import consent_states, with_address
-from mailroster.schemas import RECEIVER_KEY, SHOP_EMAIL
+from mailroster.schemas import RECEIVER_KEY, SCALARS, SHOP_EMAIL
+from mailroster.sources.outbox import Outbox
 from mailroster.sources.receivers import current_groups, open_groups
 from mailroster.sources.tables import read_group_receivers, read_shop
 from mailroster.sources.versioned import OutputFolder
 
+# For a stored receiver beside its departure: whether it must be switched off, and the values that do so.
+_LEAVES = "left_at IS NOT NULL AND active IS NOT FALSE"
+_SWITCHED_OFF = {"active": "false", "activated": "0L", "deactivated": "left_at"}
+
 
 def propagate_unsubscribes(
     spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
@@ -29,17 +35,29 @@ def propagate_unsubscribes(
     """
     out = OutputFolder(spark, out_dir)
     groups = open_groups(out, read_group_receivers(spark, data_dir)).rows
-    left = consent_states(read_shop(spark, data_dir).subscriptions).where("state = 'unsubscribed'")
-    left_at = F.coalesce(epoch_seconds(F.col("since"), config.timezone), F.lit(config.run_ts))
-    suppressed = out.table("suppression_list").replace(left.select("address", left_at.alias("left_at")))
+    suppressed = out.table("suppression_list").replace(_departures(read_shop(spark, data_dir).subscriptions, config))
 
     stored = groups.read()
     marked = lookup(stored.withColumn("address", folded("email")), suppressed, "address")
-    leaves = F.expr("left_at IS NOT NULL AND active IS NOT FALSE")
-    switched_off = {"active": F.lit(False), "activated": F.lit(0), "deactivated": F.col("left_at")}
-    updates = {name: F.when(leaves, value).otherwise(F.col(name)) for name, value in switched_off.items()}
+    updates = {name: F.expr(f"IF({_LEAVES}, {value}, {name})") for name, value in _SWITCHED_OFF.items()}
     groups.replace(marked.withColumns(updates).select(stored.columns))
-    return marked.where(leaves).selectExpr(*RECEIVER_KEY, "active AS was_active", "left_at AS deactivated")
+    return marked.where(_LEAVES).selectExpr(*RECEIVER_KEY, "active AS was_active", "left_at AS deactivated")
+
+
+def unsubscribe_outbox(
+    spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
+) -> DataFrame:
+    """Queue a deactivation for each of the group's receivers who has left, so that the service hears of it.
+
+    The records in the table ``outbox`` repeat the stored values and carry no item list. The stored group
+    follows once the outbox is delivered, so a deactivation that fails is queued again by the next run.
+    """
+    group = in_group(current_groups(spark, data_dir, out_dir).rows, config.group_id)
+    left = _departures(read_shop(spark, data_dir).subscriptions, config)
+    leaving = lookup(with_address(group, "email"), left, "address", "inner").where(_LEAVES)
+    records = leaving.withColumns({name: F.expr(value) for name, value in _SWITCHED_OFF.items()})
+    queued = Outbox(OutputFolder(spark, out_dir)).add(Receivers(records.drop("orders", "list_stub")))
+    return queued.select("email", *SCALARS)
 
 
 def buyers_without_consent(
@@ -76,3 +94,9 @@ def marketplace_leaks(
     return lookup(with_address(leaked, "email"), relayed, "address").selectExpr(
         *RECEIVER_KEY, "coalesce(order_count, 0) AS order_count", "owner.*"
     )
+
+
+def _departures(subscriptions: DataFrame, config: SyncConfig) -> DataFrame:
+    """Each unsubscribed ``address`` with ``left_at`` in epoch seconds; the run's time if it is undated."""
+    left_at = F.coalesce(epoch_seconds(F.col("since"), config.timezone), F.lit(config.run_ts))
+    return consent_states(subscriptions).where("state = 'unsubscribed'").select("address", left_at.alias("left_at"))

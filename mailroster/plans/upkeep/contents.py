@@ -11,12 +11,17 @@ from mailroster.schemas import ATTRIBUTES, RECEIVER_KEY
 from mailroster.sources.receivers import current_groups
 
 
+def survivor_email() -> Column:
+    """Aggregate one person's stored receivers to the email of the oldest; undated ones come last."""
+    return F.expr("min(struct(registered IS NULL, registered, email)).email")
+
+
 def email_variant_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find people whom a group holds under several spellings of one address; the oldest record survives."""
     stored = current_groups(spark, data_dir, out_dir).rows.withColumn("address", folded("email"))
     sets = stored.groupBy("group_id", "address").agg(
         F.expr("count(*) AS set_size"),
-        F.expr("min(struct(registered IS NULL, registered, email)).email AS survivor_email"),
+        survivor_email().alias("survivor_email"),
         F.expr("bool_or(active IS FALSE) AS any_inactive"),
     )
     return lookup(stored, sets.where("set_size > 1"), ["group_id", "address"], "inner").selectExpr(

@@ -13,11 +13,10 @@ from mailroster.functions.text import folded, is_filled
 from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_emails, audience_receivers
 from mailroster.operators.item_lists import Receivers, list_items
 from mailroster.operators.joins import lookup
-from mailroster.operators.merge import has_items, in_group, receivers_to_send
+from mailroster.operators.merge import collapse_receivers, has_items, in_group, receivers_to_send
 from mailroster.operators.orders import order_lines
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.schemas import ATTRIBUTES, SHOP_EMAIL
-from mailroster.session import as_table
 from mailroster.sources.outbox import Outbox
 from mailroster.sources.receivers import current_groups
 from mailroster.sources.tables import read_shop
@@ -30,7 +29,7 @@ _COMPARED = {name: name for name in ("registered", "active", "source")} | {
 
 
 def compare_receivers(incoming: Receivers, stored: Receivers) -> DataFrame:
-    """Add ``change`` ('new', 'changed' or 'same') and ``changed_fields`` to the incoming rows.
+    """Add ``changed_fields`` to the incoming rows: the names of what differs, or null if nothing is stored.
 
     A field differs only if an upsert would overwrite it, so null values and empty lists never do.
     """
@@ -42,9 +41,7 @@ def compare_receivers(incoming: Receivers, stored: Receivers) -> DataFrame:
     differs = {name: f"new.{path} IS NOT NULL AND NOT new.{path} <=> old.{path}" for name, path in _COMPARED.items()}
     differs["orders"] = f"{has_items('new.')} AND {unequal_lists}"
     names = ", ".join(f"IF({differs[name]}, '{name}', NULL)" for name in sorted(differs))
-    compared = pairs.selectExpr("new.*", f"IF(held, concat_ws(',', {names}), NULL) AS changed_fields")
-    change = "CASE WHEN changed_fields IS NULL THEN 'new' WHEN changed_fields = '' THEN 'same' ELSE 'changed' END"
-    return compared.withColumn("change", F.expr(change))
+    return pairs.selectExpr("new.*", f"IF(held, concat_ws(',', {names}), NULL) AS changed_fields")
 
 
 def changed_receivers(
@@ -55,14 +52,14 @@ def changed_receivers(
     Adds the new and changed ones, nested, to the table ``outbox``.
     """
     shop, stored = read_shop(spark, data_dir), current_groups(spark, data_dir, out_dir)
-    incoming = receivers_to_send(audience_receivers(shop, config), shop, config)
+    incoming = receivers_to_send(collapse_receivers(audience_receivers(shop, config)), shop, config)
     compared = compare_receivers(incoming, stored.with_rows(in_group(stored.rows, config.group_id)))
-    verdicts = as_table(
-        compared.selectExpr("email", "change", "changed_fields", "IF(change = 'same', NULL, struct(*)) AS receiver")
+    queued = Outbox(OutputFolder(spark, out_dir)).add(incoming.with_rows(compared.where("NOT changed_fields <=> ''")))
+    changes = queued.selectExpr("email", "IF(changed_fields IS NULL, 'new', 'changed') AS change", "changed_fields")
+    verdicts = incoming.rows.select("email").join(changes, "email", "left")
+    return verdicts.selectExpr(
+        "email", "coalesce(change, 'same') AS change", "IF(change IS NULL, '', changed_fields) AS changed_fields"
     )
-    to_send = verdicts.where("change != 'same'").select("receiver.*")
-    Outbox(OutputFolder(spark, out_dir)).add(incoming.with_rows(to_send))
-    return verdicts.drop("receiver")
 
 
 def order_item_drift(

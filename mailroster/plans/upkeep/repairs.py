@@ -14,9 +14,11 @@ from mailroster.functions.charsets import ungarbled
 from mailroster.functions.text import folded
 from mailroster.operators.audiences import account_profiles
 from mailroster.operators.joins import lookup
+from mailroster.operators.merge import flatten, merged_fields
 from mailroster.operators.profiles import subscriber_profiles
 from mailroster.operators.subscriptions import subscribed_contacts
-from mailroster.schemas import ATTRIBUTES, RECEIVER_KEY, SHOP_EMAIL
+from mailroster.plans.upkeep.contents import survivor_email
+from mailroster.schemas import ATTRIBUTES, RECEIVER_KEY, SCALARS, SHOP_EMAIL
 from mailroster.session import as_table
 from mailroster.sources.receivers import open_groups
 from mailroster.sources.tables import read_group_receivers, read_shop
@@ -102,6 +104,35 @@ def restore_missing_addresses(
     return findings
 
 
+def merge_email_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fold the spellings under which a group holds one address into its oldest record.
+
+    That record keeps its email and registration time. Otherwise the newer records' values and lists win,
+    except that one switched-off spelling keeps the person switched off. Returns the merged receivers, each
+    with its number of ``spellings``. A sync adds a spelling again for as long as the shop uses it.
+    """
+
+    def sequence(field: str) -> tuple[str, ...]:
+        if field == "registered":
+            return ("~registered",)
+        activation = field in ("active", "activated", "deactivated")
+        return ("active IS FALSE", "registered", "email") if activation else ("registered", "email")
+
+    groups, person = _groups(spark, data_dir, out_dir), ["group_id", "address"]
+    stored = groups.read().withColumn("address", folded("email"))
+    counted = stored.where("address != ''").groupBy(*person).agg(F.expr("count(*) AS spellings"))
+    repeated = as_table(counted.where("spellings > 1"))
+    merged = as_table(
+        lookup(stored, repeated, person, "inner")
+        .groupBy(*person, "spellings")
+        .agg(survivor_email().alias("survivor"), *merged_fields(sequence), F.lit("update").alias("action"))
+        .withColumnRenamed("survivor", "email")
+    )
+    untouched = lookup(stored, repeated, person, "left_anti")
+    groups.replace(untouched.unionByName(merged.drop("spellings")).drop("address"))
+    return flatten(merged, [*RECEIVER_KEY, "spellings", *SCALARS])
+
+
 def _groups(spark: SparkSession, data_dir: str, out_dir: str | None) -> VersionedTable:
     return open_groups(OutputFolder(spark, out_dir), read_group_receivers(spark, data_dir)).rows
 

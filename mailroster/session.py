@@ -19,6 +19,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams remember every address and call id, which is more than an executor's heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A speculative copy of a delivery task would send every request twice.
     "spark.speculation": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.

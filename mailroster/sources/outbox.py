@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mailroster.operators.item_lists import Receivers
 from mailroster.operators.ordering import first_per_key
-from mailroster.schemas import PAYLOAD
+from mailroster.schemas import LIST_STUB, LONG, PAYLOAD, TEXT, struct
 from mailroster.sources.receivers import ReceiverTable
 from mailroster.sources.versioned import OutputFolder
 
-_COLUMNS = (*PAYLOAD.names, "list_stub", "buyer_rows", "subscriber_rows")
+_BOOKKEEPING = struct(list_stub=LIST_STUB, buyer_rows=LONG, subscriber_rows=LONG, changed_fields=TEXT, entry=LONG)
+_ROW = StructType([*PAYLOAD, *_BOOKKEEPING])
 
 
 class Outbox:
@@ -25,13 +27,14 @@ class Outbox:
         """The number of the latest addition; 0 before the first."""
         return self._table.rows.note.get("entry", 0)
 
-    def add(self, merged: Receivers) -> DataFrame:
-        """Add merged receivers and return their rows as stored."""
+    def add(self, receivers: Receivers) -> DataFrame:
+        """Add receivers, one per email, and return their rows as stored. Columns that they lack stay null."""
         entry = self.last_entry + 1
-        rows = merged.rows.selectExpr(*_COLUMNS, f"{entry}L AS entry")
-        return self._table.append(merged.with_rows(rows), entry=entry)
-
-    def after(self, entry: int) -> Receivers:
-        """The newest version of each receiver that was added after ``entry``."""
-        waiting = self._table.read()
-        return waiting.with_rows(first_per_key(waiting.rows.where(f"entry > {entry:d}"), ["email"], [F.desc("entry")]))
+        rows = receivers.rows.withColumn("entry", F.lit(entry)).to(_ROW)
+        return self._table.append(receivers.with_rows(rows), entry=entry)
+
+    def between(self, after: int, last: int) -> Receivers:
+        """The newest version of each receiver among the entries after ``after``, up to and including ``last``."""
+        stored = self._table.read()
+        waiting = stored.rows.where(f"entry > {after:d} AND entry <= {last:d}")
+        return stored.with_rows(waiting if last - after <= 1 else first_per_key(waiting, ["email"], [F.desc("entry")]))

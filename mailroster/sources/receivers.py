@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from mailroster.operators.item_lists import Receivers
+from mailroster.operators.merge import merge_into_group
 from mailroster.schemas import RECEIVER_KEY, STORED_RECEIVER
 from mailroster.sources.tables import read_group_receivers
 from mailroster.sources.versioned import OutputFolder
@@ -59,6 +60,14 @@ def open_groups(out: OutputFolder, initial: DataFrame | None = None) -> Receiver
     return ReceiverTable(out, "group_receivers", initial.to(STORED_RECEIVER).selectExpr("*", "'keep' AS action"))
 
 
+def update_group(groups: ReceiverTable, incoming: Receivers, emails: DataFrame, group_id: str) -> None:
+    """Merge some receivers into one stored group, reading and writing only theirs.
+
+    ``emails`` is a table that lists at least the incoming emails.
+    """
+    groups.upsert(incoming.with_rows(merge_into_group(incoming.rows, groups.rows.read(only=emails), group_id)))
+
+
 def current_groups(spark: SparkSession, data_dir: str, out_dir: str | None) -> Receivers:
     """The mailing groups as jobs last left them in ``out_dir``, or else as the data folder has them."""
     initial = read_group_receivers(spark, data_dir)

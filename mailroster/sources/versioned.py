@@ -8,34 +8,46 @@ deleted. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
-from typing import Any
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mailroster.operators.joins import restrict
 from mailroster.operators.ordering import first_per_key
 from mailroster.session import new_folder, write_parquet
 from mailroster.sources.files import TextFolder
 
-# After this many upserts the table is written whole again, which keeps reading it cheap.
+log = logging.getLogger(__name__)
+
+# This many upserts are combined into one, which keeps reading the table cheap.
 COMPACT_AFTER = 16
 
+# The whole table is written again only when the upserted rows have grown to this share of it.
+REWRITE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. ``note`` is the writer's own state, saved together with the rows."""
+    """One finished write.
+
+    The table then consists of the rows of commit ``snapshot``, if there is one, and the changes of all
+    commits from ``first_change`` on. ``note`` is the writer's own state, saved together with the rows.
+    """
 
     number: int
-    mode: str
     folder: str
     schema: dict[str, Any]
     keys: list[str]
     note: dict[str, Any]
+    snapshot: int | None
+    first_change: int
 
 
 class VersionedTable:
@@ -50,65 +62,108 @@ class VersionedTable:
         self._spark = spark
         self._initial = initial
         self._log = TextFolder(spark, f"{path}/_commits")
-        self._commits = [Commit(**json.loads(self._log.read(name))) for name in self._log.names()]
+        self._commits: dict[int, Commit] = {}
+        self._count = len(self._log.names())
 
     @property
     def last_commit(self) -> Commit | None:
-        return self._commits[-1] if self._commits else None
+        """The latest finished write; ``None`` before the first."""
+        return self._commit(self._count) if self._count else None
 
     @property
     def note(self) -> dict[str, Any]:
         """What the last write saved beside its rows."""
-        return self._commits[-1].note if self._commits else {}
-
-    def read(self) -> DataFrame:
-        """The current content. Later writes do not affect the returned DataFrame."""
-        snapshot, changes = self._live_commits()
-        base = self._rows(snapshot) if snapshot else self._initial
+        return self.last_commit.note if self._count else {}
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current content. Later writes do not affect the returned DataFrame.
+
+        ``only`` keeps the rows that agree with one of its rows in its columns, which must be key
+        columns. The others are dropped as they are scanned, before any changes are applied.
+        """
+        base, changes = self._base(), self._changes()
+        if base is None and not changes:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        if base is None:
+            return self._newest_changes(only)
+        kept = _narrowed(base, only)
         if not changes:
-            if base is None:
-                raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return base
-        keys = changes[-1].keys
-        if not keys:
-            return self._rows(*changes) if base is None else base.unionByName(self._rows(*changes))
-        numbered = (self._rows(change).withColumn("_commit", F.lit(change.number)) for change in changes)
-        newest = first_per_key(reduce(DataFrame.unionByName, numbered), keys, [F.desc("_commit")]).drop("_commit")
-        return newest if base is None else base.join(self._rows(*changes), keys, "left_anti").unionByName(newest)
+            return kept
+        if changes[-1].keys:
+            kept = kept.join(self._rows(*changes), changes[-1].keys, "left_anti")
+        return kept.unionByName(self._newest_changes(only))
 
     def replace(self, rows: DataFrame, **note: Any) -> DataFrame:
         """Write a new full snapshot and return it as stored."""
-        return self._write(rows, "replace", (), note)
+        return self._write(rows, (), note, supersedes="all")
 
     def append(self, rows: DataFrame, **note: Any) -> DataFrame:
         """Add rows and return them as stored."""
-        return self._write(rows, "append", (), note)
+        return self._write(rows, (), note)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **note: Any) -> DataFrame:
         """Add rows, one per non-null key, that take the place of earlier ones; return them as stored."""
-        stored = self._write(rows, "upsert", keys, note)
-        if len(self._live_commits()[1]) >= COMPACT_AFTER:
-            self.replace(self.read(), **note)
+        stored = self._write(rows, keys, note)
+        if len(self._changes()) >= COMPACT_AFTER:
+            self._compact(keys, note)
         return stored
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the current content no longer needs, for the owner to expire."""
-        snapshot, _ = self._live_commits()
-        return [self._folder(old) for old in self._commits if snapshot and old.number < snapshot.number]
+        last = self.last_commit
+        earlier = range(1, last.first_change) if last else ()
+        return [self._folder(self._commit(number)) for number in earlier if number != last.snapshot]
 
-    def _live_commits(self) -> tuple[Commit | None, list[Commit]]:
-        snapshot = next((commit for commit in reversed(self._commits) if commit.mode == "replace"), None)
-        return snapshot, [commit for commit in self._commits if not snapshot or commit.number > snapshot.number]
+    def _compact(self, keys: Sequence[str], note: dict[str, Any]) -> None:
+        base = self._base()
+        if base is None or self._rows(*self._changes()).count() >= REWRITE_SHARE * base.count():
+            self.replace(self.read(), **note)
+        else:
+            self._write(self._newest_changes(), keys, note, supersedes="changes")
+
+    def _base(self) -> DataFrame | None:
+        last = self.last_commit
+        return self._rows(self._commit(last.snapshot)) if last and last.snapshot else self._initial
 
-    def _write(self, rows: DataFrame, mode: str, keys: Sequence[str], note: dict[str, Any]) -> DataFrame:
-        number = self._commits[-1].number + 1 if self._commits else 1
+    def _changes(self) -> list[Commit]:
+        last = self.last_commit
+        return [self._commit(number) for number in range(last.first_change, last.number + 1)] if last else []
+
+    def _newest_changes(self, only: DataFrame | None = None) -> DataFrame:
+        changes = self._changes()
+        keys = changes[-1].keys
+        if not keys or len(changes) == 1:
+            return _narrowed(self._rows(*changes), only)
+        numbered = (self._rows(change).withColumn("_commit", F.lit(change.number)) for change in changes)
+        versions = _narrowed(reduce(DataFrame.unionByName, numbered), only)
+        return first_per_key(versions, keys, [F.desc("_commit")]).drop("_commit")
+
+    def _write(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        note: dict[str, Any],
+        supersedes: Literal["nothing", "changes", "all"] = "nothing",
+    ) -> DataFrame:
+        number, last = self._count + 1, self.last_commit
+        snapshot, first_change = (last.snapshot, last.first_change) if last else (None, 1)
+        if supersedes == "all":
+            snapshot, first_change = number, number + 1
+        elif supersedes == "changes":
+            first_change = number
         folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        commit = Commit(number, mode, folder, rows.schema.jsonValue(), list(keys), note)
+        commit = Commit(number, folder, rows.schema.jsonValue(), list(keys), note, snapshot, first_change)
         write_parquet(rows, self._folder(commit))
         self._log.create(f"{number:08d}.json", json.dumps(asdict(commit)))
-        self._commits.append(commit)
+        self._commits[number], self._count = commit, number
+        log.info("committed version %d of %s", number, self.path)
         return self._rows(commit)
 
+    def _commit(self, number: int) -> Commit:
+        if number not in self._commits:
+            self._commits[number] = Commit(**json.loads(self._log.read(f"{number:08d}.json")))
+        return self._commits[number]
+
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/{commit.folder}"
 
@@ -117,6 +172,10 @@ class VersionedTable:
         return self._spark.read.schema(schema).parquet(*map(self._folder, commits))
 
 
+def _narrowed(rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    return rows if only is None else restrict(rows, only).select(rows.columns)
+
+
 class OutputFolder:
     """Where a job keeps its tables and progress. Without a path, a new place in the shared folder."""
 

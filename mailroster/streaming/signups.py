@@ -34,6 +34,7 @@ def match_welcome_orders(
     config: SyncConfig,
     out: OutputFolder,
     days: int = 30,
+    lanes: int = 4,
     late_limit: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -42,6 +43,9 @@ def match_welcome_orders(
     Either side may arrive first. Rows wait for partners for ever, unless ``late_limit``, such as
     '60 days', promises how late a row can be and so lets Spark forget older ones. Read the matches
     with ``welcome_orders``.
+
+    The purchases of one address are dealt over ``lanes`` tasks, each with a copy of its sign-ups.
+    Like ``days``, that number must stay the same once the stream has saved progress.
     """
 
     def timed(rows: DataFrame, identity: list[str], time: str, name: str) -> DataFrame:
@@ -49,15 +53,16 @@ def match_welcome_orders(
         rows = rows.withWatermark(name, late_limit) if late_limit else rows
         return rows.dropDuplicates().withColumn("period", F.floor(F.unix_seconds(name) / (days * 86_400)))
 
-    # Joining on the period too spreads a busy address over time. A purchase lies in the sign-up's
-    # period or in the next.
+    # A purchase lies in the sign-up's period or in the next, and is compared with no other sign-ups.
     signups = timed(confirmed_subscribers(subscriptions), [], "date_added", "signed")
     signups = signups.withColumn("period", F.expr("explode(array(period, period + 1))"))
+    signups = signups.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1:d}))"))
     purchases = timed(non_canceled_orders(orders, config.canceled_status), ["orders_id"], "date_purchased", "bought")
+    purchases = purchases.withColumn("lane", F.expr(f"pmod(hash(orders_id), {lanes:d})"))
     # The bound on the instants tells Spark when a row can be forgotten; the local times decide the match.
     within = f"bought >= signed AND bought <= signed + INTERVAL {days + 1:d} DAYS"
     delay = seconds_between(F.col("date_added"), F.col("date_purchased"))
-    matches = signups.join(purchases, ["address", "period"]).where(within).withColumn("delay_seconds", delay)
+    matches = signups.join(purchases, ["address", "period", "lane"]).where(within).withColumn("delay_seconds", delay)
     matches = matches.where(F.col("delay_seconds") < days * 86_400).select(_WELCOME_ORDER.names)
     return resumable(matches, out, "welcome_orders", every).format("parquet").start(f"{out.path}/welcome_orders")
 

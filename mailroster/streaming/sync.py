@@ -12,16 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from mailroster.config import SyncConfig
 from mailroster.functions.customers import has_account
 from mailroster.operators.audiences import SUBSCRIBER, shape_buyers
-from mailroster.operators.item_lists import Receivers
 from mailroster.operators.joins import restrict
-from mailroster.operators.merge import merge_into_group, rejected_receivers
+from mailroster.operators.merge import rejected_receivers
 from mailroster.operators.orders import ORDER_SEQUENCE, first_lines, is_purchase
 from mailroster.operators.profiles import buyer_accounts, exclude_marketplace_accounts
 from mailroster.operators.subscriptions import confirmed_subscribers
-from mailroster.operators.touched import email_set, rebuild_receivers, touched_emails
+from mailroster.operators.touched import email_set, rebuild_receivers, rebuild_touched
 from mailroster.schemas import SHOP_EMAIL
 from mailroster.session import as_table
-from mailroster.sources.receivers import ReceiverTable
+from mailroster.sources.receivers import ReceiverTable, update_group
 from mailroster.sources.tables import Shop
 from mailroster.sources.versioned import OutputFolder
 from mailroster.streaming.feeds import lacks_batch, resumable
@@ -43,9 +42,8 @@ def sync_stream(
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        shop = load_shop()
-        emails = touched_emails(shop, as_table(batch, out.spark), config)
-        _upsert(groups, rebuild_receivers(shop, emails, config), emails, config.group_id)
+        rebuilt = rebuild_touched(load_shop(), as_table(batch, out.spark), config)
+        update_group(groups, rebuilt, email_set(rebuilt.rows), config.group_id)
 
     notice = ["customers_id", f"{SHOP_EMAIL} AS email"]
     notices = orders.selectExpr(*notice).union(subscriptions.selectExpr(*notice))
@@ -75,7 +73,7 @@ def sync_subscribers(
         if lacks_batch(quarantine, batch_id):
             quarantine.append(rejected_receivers(arrived, config.group_id), batch_id=batch_id)
         shop, emails = load_shop().with_tables(shop_newsletter_recipients=seen.read()), email_set(arrived)
-        _upsert(groups, rebuild_receivers(shop, emails, config), emails, config.group_id)
+        update_group(groups, rebuild_receivers(shop, emails, config), emails, config.group_id)
 
     return resumable(confirmed_subscribers(subscriptions), out, "subscriber_sync", every).foreachBatch(handle).start()
 
@@ -93,7 +91,7 @@ def sync_buyers(
     def handle(batch: DataFrame, batch_id: int) -> None:
         shop, arrived = load_shop(), as_table(batch, out.spark)
         touched = arrived.select("customers_id").distinct()
-        standings = restrict(progress.read(), touched) if progress.last_commit else None
+        standings = progress.read(only=touched) if progress.last_commit else None
         if lacks_batch(progress, batch_id):
             standings = _advance(standings, arrived, shop.lines, config.canceled_status)
             standings = progress.upsert(standings, ["customers_id"], batch_id=batch_id)
@@ -116,8 +114,3 @@ def _advance(standings: DataFrame | None, orders: DataFrame, lines: DataFrame, c
     )
     steps = steps if standings is None else steps.unionByName(standings)
     return steps.groupBy("customers_id").agg(F.expr("min(first) AS first"), F.expr("sum(order_count) AS order_count"))
-
-
-def _upsert(groups: ReceiverTable, incoming: Receivers, emails: DataFrame, group_id: str) -> None:
-    stored = restrict(groups.read().rows, emails)
-    groups.upsert(incoming.with_rows(merge_into_group(incoming.rows, stored, group_id)))

@@ -58,6 +58,7 @@ def test_a_job_takes_its_own_parameters(run, out):
         (["run", "buyer_export"], "[sync]\ngroup_id = ' '", "group_id must not be blank"),
         (["incremental"], "[sync]\ngroup_id = 'g1'\ncolour = 'red'", "colour"),
         (["incremental"], "[sync", "cannot read"),
+        (["deliver", "--update-group"], SETTINGS, "needs --outbox"),
         (["deliver"], "[sync]\ngroup_id = 'g1'", "[service]"),
         (["deliver"], SETTINGS.replace("https://", ""), "https://"),
         (["deliver"], SETTINGS.replace("made-up-password", ""), "blank: password"),

@@ -5,6 +5,7 @@ import io
 import json
 import time
 from dataclasses import replace
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 from urllib.parse import quote
@@ -19,10 +20,14 @@ from mailroster.delivery.sender import look_up_receivers
 from mailroster.plans.export.endpoint_sync import send_outbox, sync_to_endpoint
 from mailroster.plans.export.incremental import export_since_mark
 from mailroster.plans.monitoring.deliveries import delivery_protocol_audit, sync_run_summary
+from mailroster.plans.upkeep.consent import unsubscribe_outbox
+from mailroster.plans.upkeep.drift import changed_receivers
 from mailroster.schemas import ATTRIBUTES, BUYER_ATTRIBUTES, SUBSCRIBER_ATTRIBUTES
 from mailroster.session import RECORD_ITEMS
+from mailroster.sources.receivers import open_groups
+from mailroster.sources.tables import read_group_receivers
 from tests.folder_service import ABSENT, CREDENTIALS, DONE, FOUND, TOKEN, FolderService
-from tests.small_shop import ANNA, BEN, GUEST, RELAY_ACCOUNT, RELAY_ORDER, SMALL_SHOP
+from tests.small_shop import ANNA, BEN, GUEST, RELAY_ACCOUNT, RELAY_ORDER, SMALL_SHOP, TEA, item
 from tests.support import frame, records, settings, tuples, write_tables
 
 REQUEST = {"group_path": "/g", "receiver_path": "/g/a", "payload": "{}"}
@@ -222,6 +227,29 @@ def test_an_outbox_sends_each_receivers_newest_version_once(spark, small, out, g
     assert send_outbox(endpoint(group), DEMO, out).summary.first().status == "no_data"
 
 
+def test_only_what_the_service_accepted_reaches_the_stored_group(spark, small, out, group, tiny_limits):
+    def to_send():
+        return {row.email for row in changed_receivers(spark, small, DEMO, out.path).collect() if row.change != "same"}
+
+    assert to_send() == {ANNA, BEN, GUEST, RELAY_ACCOUNT, RELAY_ORDER}
+    send_outbox(endpoint(group, refuses=BEN), DEMO, out, open_groups(out, read_group_receivers(spark, small)))
+    assert to_send() == {BEN}
+
+
+def test_an_unsubscribe_reaches_the_service_once_and_keeps_the_stored_values(spark, tmp_path, out, group):
+    stored = {"group_id": "g1", "email": ANNA, "attributes": {"firstname": "Anni"}, "orders": [item(100, TEA)]}
+    left = (1, ANNA.upper(), None, None, datetime(2023, 1, 1), 2)
+    data = write_tables(tmp_path / "data", group_receivers=[stored], shop_newsletter_recipients=[left])
+    assert unsubscribe_outbox(spark, data, DEMO, out.path).count() == 1
+    groups = open_groups(out, read_group_receivers(spark, data))
+    send_outbox(endpoint(group), DEMO, out, groups)
+
+    (record,), (kept,) = received(group, ANNA), records(groups.read().rows)
+    assert (record["active"], record["deactivated"], record["attributes"]["firstname"]) == (False, 1672531200, "Anni")
+    assert "orders" not in record and (kept["active"], kept["orders"]) == (False, stored["orders"])
+    assert unsubscribe_outbox(spark, data, DEMO, out.path).isEmpty()
+
+
 def test_a_list_too_large_for_one_record_is_sent_in_order_with_one_outcome(spark, small, out, group, tiny_limits):
     with settings(spark, {RECORD_ITEMS: 2}):
         report = sync_to_endpoint(read_shop(spark, small), endpoint(group), DEMO, out)

@@ -8,10 +8,11 @@ from mailroster import SyncConfig, read_shop
 from mailroster.config import DEMO
 from mailroster.operators.audiences import audience_receivers, buyer_receivers, subscriber_receivers
 from mailroster.operators.item_lists import with_lists
-from mailroster.operators.merge import collapse_receivers
+from mailroster.operators.merge import collapse_receivers, receivers_to_send, upsert_receivers
 from mailroster.operators.payloads import render_payloads
 from mailroster.plans.export.paged import assign_batches, export_page
 from mailroster.plans.export.requests import plan_upsert_requests
+from mailroster.sources.tables import read_group_receivers
 from tests.support import physical_plan, settings
 
 
@@ -37,6 +38,14 @@ def test_a_customers_orders_are_reduced_before_they_are_shuffled(spark, small):
     assert re.search(r"Exchange hashpartitioning\(customers_id.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_gathered_lists_reach_the_stored_group_without_another_shuffle(spark, small):
+    shop = read_shop(spark, small)
+    incoming = receivers_to_send(collapse_receivers(audience_receivers(shop, DEMO)), shop, DEMO)
+    plan = physical_plan(upsert_receivers(incoming.rows, read_group_receivers(spark, small), "g1"))
+    shuffle_keys = sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
+    assert shuffle_keys == ["customers_id"] * 2 + ["email"] * 3 + ["orders_id"] * 2
+
+
 def test_filters_reach_the_files(spark, small):
     plan = physical_plan(subscriber_receivers(read_shop(spark, small), DEMO))
     assert all("EqualTo(mail_status,1)" in scan for scan in scans(plan, "shop_newsletter_recipients"))

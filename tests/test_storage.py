@@ -45,6 +45,28 @@ def test_the_newest_upsert_wins_before_and_after_compaction(out, pairs, monkeypa
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+def test_small_changes_are_combined_without_writing_the_snapshot_again(out, pairs, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
+    expected = dict.fromkeys(range(100), "first")
+    snapshot_files = set(out.table("t").replace(pairs(*expected.items())).inputFiles())
+    for step in range(3):
+        out.table("t").upsert(pairs((step, "new"), (200, str(step))), ["key"], step=step)
+        expected |= {step: "new", 200: str(step)}
+    table = out.table("t")
+    assert (tuples(table.read()), table.note) == (sorted(expected.items()), {"step": 2})
+    live_files = set(table.read().inputFiles())
+    assert snapshot_files < live_files and len({Path(file).parent for file in live_files}) == 2
+    assert len(table.superseded_folders()) == 4
+
+
+def test_reading_some_keys_gives_their_newest_rows(out, pairs):
+    table = out.table("t", initial=pairs((1, "first"), (2, "first"), (3, "first")))
+    table.upsert(pairs((2, "second"), (4, "second")), ["key"])
+    table.upsert(pairs((2, "third"), (5, "third")), ["key"])
+    keys = pairs((1, ""), (2, ""), (4, ""), (9, "")).select("key")
+    assert tuples(table.read(only=keys)) == [(1, "first"), (2, "third"), (4, "second")]
+
+
 def test_a_second_writer_is_turned_away(out, pairs):
     first, second = out.table("t"), out.table("t")
     first.replace(pairs((1, "a")))

@@ -109,11 +109,13 @@ def test_a_notice_writes_only_the_receivers_that_it_touches(spark, small, out, f
 def test_a_rebuild_equals_the_full_export_whether_or_not_the_shop_is_cut_down(spark, messy, monkeypatch, share):
     monkeypatch.setattr(touched, "_SMALL_CHANGE", share)
     shop, notices = read_shop(spark, messy), [(7, None), (0, "p3@post.test"), (None, " "), (20, "unknown@post.test")]
-    emails = touched.touched_emails(shop, frame(spark, "customers_id bigint, email string", notices), DEMO)
     columns = ["email", "buyer_rows", "subscriber_rows", *SCALARS]
-    rebuilt = flatten(touched.rebuild_receivers(shop, emails, DEMO).rows, columns)
     theirs = "SELECT email FROM union_audiences WHERE customers_id IN (7, 20) OR email = 'p3@post.test'"
-    assert_matches_sql(rebuilt, messy, f"{load_sql('collapse_receivers')} WHERE email IN ({theirs})")
+    expected = f"{load_sql('collapse_receivers')} WHERE email IN ({theirs})"
+    rebuilt = touched.rebuild_touched(shop, frame(spark, "customers_id bigint, email string", notices), DEMO).rows
+    assert assert_matches_sql(flatten(rebuilt, columns), messy, expected) > 0
+    by_email = touched.rebuild_receivers(shop, touched.email_set(rebuilt), DEMO).rows
+    assert_matches_sql(flatten(by_email, columns), messy, expected)
 
 
 def test_the_subscriber_stream_ends_like_the_batch_sync(spark, messy, out, replay, tiny_limits):

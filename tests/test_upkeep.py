@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mailroster.config import DEMO
+from mailroster.plans.export.screening import screened_outbox
 from mailroster.plans.export.table_sync import audience_sync_to_table
 from mailroster.plans.ingest import legacy
 from mailroster.plans.ingest.local_times import local_times_to_epoch
@@ -20,7 +21,7 @@ from mailroster.schemas import ATTRIBUTES, GROUP_RECEIVER, SchemaMismatch
 from mailroster.sources.receivers import open_groups
 from mailroster.sources.tables import read_table, table_path
 from mailroster.sqltext import load_sql
-from tests.small_shop import ANNA, POT, SMALL_SHOP
+from tests.small_shop import ANNA, BEN, GUEST, POT, RELAY_ACCOUNT, RELAY_ORDER, SMALL_SHOP, item
 from tests.support import TINY_LIMITS, records, settings, sql_rows, tuples, write_tables
 
 
@@ -92,6 +93,39 @@ def test_an_address_is_restored_in_every_group_unless_its_owner_is_in_doubt(spar
     assert run_twice(repairs.restore_missing_addresses, spark, data, out)[1] == expected
 
 
+def test_spellings_merge_into_the_oldest_record_and_stay_switched_off(spark, tmp_path, out):
+    def spelling(email, registered, group_id="g1", **values):
+        return {"group_id": group_id, "email": email, "registered": registered, **values}
+
+    receivers = [
+        spelling(ANNA.upper(), 1, attributes={"ort": "Köln", "zip": "50667"}, orders=[item(101, POT)]),
+        spelling(f" {ANNA}", 2, active=False, activated=0, deactivated=9),
+        spelling(ANNA, 3, active=True, activated=3, deactivated=0, attributes={"ort": "Bonn"}, orders=[]),
+        spelling(ANNA, 4, "g2"),
+        spelling("", 5),
+        spelling(" ", 6),
+    ]
+    data = write_tables(tmp_path / "data", group_receivers=receivers)
+    expected = keyed(read_table(spark, data, "group_receivers"))
+    del expected["g1", ANNA], expected["g1", f" {ANNA}"]
+    expected["g1", ANNA.upper()].update(active=False, activated=0, deactivated=9)
+    expected["g1", ANNA.upper()]["attributes"]["ort"] = "Bonn"
+    assert run_twice(repairs.merge_email_variants, spark, data, out)[1] == expected
+
+
+def test_screening_queues_only_sound_addresses_with_consent(spark, tmp_path, out):
+    left = (2, BEN, "Ben", "Roth", datetime(2023, 1, 1), 2)
+    subscriptions = [*SMALL_SHOP["shop_newsletter_recipients"], left]
+    data = write_tables(tmp_path / "data", **(SMALL_SHOP | {"shop_newsletter_recipients": subscriptions}))
+    screened_outbox(spark, data, out_dir=out.path)
+    assert tuples(out.table("outbox").read().selectExpr("email", "size(orders)")) == [(ANNA, 3), (GUEST, 0)]
+    assert tuples(out.table("held_back").read().select("email", "held_for")) == [
+        (BEN, "unsubscribed"),
+        (RELAY_ORDER, "marketplace"),
+        (RELAY_ACCOUNT, "marketplace"),
+    ]
+
+
 def test_purge_keeps_the_other_items_in_order(spark, messy, out, stored):
     _, snapshot = run_twice(repairs.purge_foreign_guest_items, spark, messy, out)
     guest_orders = "SELECT orders_id, lower(trim(customers_email_address, ' ')) FROM shop_orders WHERE customers_id = 0"
