@@ -36,8 +36,8 @@ def top_companions(members: DataFrame, limit: int, min_together: int = 2) -> Dat
     frequent = members.groupBy("product").agg(F.expr("count(*) AS baskets")).where(f"baskets >= {min_together:d}")
     numbered = in_order(frequent, [], ["product"]).with_position("position").rows()
     catalogue = as_table(numbered.selectExpr("position - 1 AS index", "product", "baskets"))
-    products = max(catalogue.count(), 1)
-    blocks = max(math.ceil(products / _TILE_SIDE), math.isqrt(4 * shuffle_partitions(members.sparkSession)))
+    products, tasks = max(catalogue.count(), 1), shuffle_partitions(members.sparkSession)
+    blocks = max(math.ceil(products / _TILE_SIDE), math.isqrt(4 * tasks))
     side = math.ceil(products / blocks)
 
     def best_of_tile(tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,6 +66,7 @@ def top_companions(members: DataFrame, limit: int, min_together: int = 2) -> Dat
         .where("row_block < column_block OR (row_block = column_block AND size(row_cells) > 1)")
         .groupBy("row_block", "column_block", "row_cells", "column_cells")
         .count()
+        .repartition(tasks, "row_block", "column_block")
         .groupBy("row_block", "column_block")
         .applyInArrow(best_of_tile, "index bigint, other_index bigint, together bigint")
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from mailroster.config import SyncConfig
 from mailroster.functions.customers import account_id
 from mailroster.operators.joins import lookup, restrict
-from mailroster.operators.ordering import in_order, in_slices
+from mailroster.operators.ordering import in_order
 from mailroster.operators.orders import LINE_SEQUENCE, ORDER_SEQUENCE, order_lines
 from mailroster.schemas import ITEMS, SHOP_EMAIL
 from mailroster.session import INLINE_ITEMS, as_table, checkpoint, shuffle_partitions, size_limit
@@ -128,9 +128,9 @@ def order_history(shop: Shop, stubbed: DataFrame, key: str) -> Histories:
 def _history_parts(shop: Shop, customers: DataFrame, part_size: int) -> DataFrame:
     # As a table the orders have a known size. While they are few, the lines need no second shuffle.
     orders = as_table(restrict(shop.orders.select("customers_id", *ORDER_SEQUENCE), customers))
-    numbered = in_slices(order_lines(orders, shop.lines), ["customers_id"], LINE_SEQUENCE).with_position("position")
+    numbered = number_lines(order_lines(orders, shop.lines))
     first_position = F.expr(f"position - (position - 1) % {part_size} AS first_position")
-    return checkpoint(numbered.rows().groupBy("customers_id", first_position).agg(gathered_lines()))
+    return checkpoint(numbered.groupBy("customers_id", first_position).agg(gathered_lines()))
 
 
 def fill_lists(stubbed: DataFrame, histories: Histories, config: SyncConfig) -> Receivers:
@@ -143,7 +143,7 @@ def fill_lists(stubbed: DataFrame, histories: Histories, config: SyncConfig) ->
     if histories.long is not None:
         receivers = _name_parts(stubbed, histories.long.withColumn("orders", items))
     filled = receivers.rows.join(histories.short, histories.key, "left").withColumns(
-        {"orders": F.coalesce(items, "orders"), "list_stub": F.expr("IF(lines IS NULL, list_stub, NULL)")}
+        {"orders": F.coalesce(items, "orders"), "list_stub": F.expr("IF(list_stub.list_id IS NULL, NULL, list_stub)")}
     )
     return receivers.with_rows(filled.select(stubbed.columns))
 

@@ -11,13 +11,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mailroster.session import HOT_KEY_ROWS, checkpoint, size_limit
+from mailroster.session import HOT_KEY_ROWS, checkpoint, shuffle_partitions, size_limit
 
 Order = Sequence[Column | str]
 
 # Only the largest keys are sliced. Any other key holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
+_SLICE = ("_key", "_slice")
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
@@ -41,7 +43,7 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedRows:
     ``order`` take their places in any sequence.
     """
     if not keys:
-        return in_slices(rows, keys, order)
+        return OrderedRows(keys, order, None, _slice(rows, F.lit(0), order))
     fingerprint = F.xxhash64(*keys)
     sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
     oversized = sizes.where(f"count > {size_limit(rows.sparkSession, HOT_KEY_ROWS)}")
@@ -49,17 +51,16 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedRows:
     if not hot:
         return OrderedRows(keys, order, rows, None)
     is_hot = fingerprint.isin(hot)
-    return replace(in_slices(rows.where(is_hot), keys, order), plain=rows.where(~is_hot))
+    return OrderedRows(keys, order, rows.where(~is_hot), _slice(rows.where(is_hot), F.struct(*keys), order))
 
 
-def in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedRows:
-    """Like ``in_order``, for keys that are known to be large: all are sliced, and none is counted first."""
-    key = F.struct(*keys) if keys else F.lit(0)
+def _slice(rows: DataFrame, key: Column, order: Order) -> DataFrame:
+    """Sort the rows into ranges, adding ``_key``, the range as ``_slice``, and ``_turn``, which counts within it."""
     # A row id breaks ties, so that even a mass of equal rows is divided. Neither the ids nor the sampled
     # range boundaries would come out the same twice, so each is fixed by a checkpoint.
     identified = checkpoint(rows.withColumns({"_key": key, "_row": F.monotonically_increasing_id()}))
-    ranged = identified.repartitionByRange("_key", *order, "_row").drop("_row")
-    return OrderedRows(keys, order, None, checkpoint(ranged.withColumn("_slice", F.spark_partition_id())))
+    ranged = identified.repartitionByRange("_key", *order, "_row").drop("_row").sortWithinPartitions("_key", *order)
+    return checkpoint(ranged.withColumns({"_slice": F.spark_partition_id(), "_turn": F.monotonically_increasing_id()}))
 
 
 @dataclass(frozen=True)
@@ -67,8 +68,8 @@ class OrderedRows:
     """Rows in sequence per key. Add columns with the ``with_`` methods, then take ``rows()``.
 
     Each slice of a hot key is computed alone and corrected by one value carried over from the key's
-    other slices. Only one key can straddle a cut, so there are fewer such values than shuffle
-    partitions, and they are broadcast.
+    other slices. There is at most one such value per shuffle partition and per hot key, so they
+    are broadcast.
     """
 
     keys: Sequence[str]
@@ -77,8 +78,14 @@ class OrderedRows:
     sliced: DataFrame | None
 
     def with_position(self, name: str) -> OrderedRows:
-        """Number the rows from 1, without gaps."""
-        return self.with_running_sum(name, F.lit(1))
+        """Number the rows from 1, without gaps. The slices are sorted already, so they stay where they are."""
+
+        def number(sliced: DataFrame) -> DataFrame:
+            extents = sliced.groupBy(*_SLICE).agg(F.expr("count(*) AS size"), F.expr("min(_turn) AS first_turn"))
+            offset = F.zeroifnull(F.sum("size").over(_earlier_slices())) + 1 - F.col("first_turn")
+            return _carry(sliced, extents, offset).withColumn(name, F.col("_turn") + F.col("_carried"))
+
+        return self._add(name, lambda window: F.row_number().over(window).cast("bigint"), number)
 
     def with_running_sum(self, name: str, value: Column) -> OrderedRows:
         """Sum a non-null value up to and including each row."""
@@ -89,58 +96,70 @@ class OrderedRows:
         return self._running(name, value, F.min, F.least)
 
     def with_previous(self, name: str, value: Column) -> OrderedRows:
-        """Take the value of the row before. ``order`` must be ascending columns without ties."""
+        """Take the value of the row before."""
         return self._neighbour(name, value, F.lag, F.max_by)
 
     def with_next(self, name: str, value: Column) -> OrderedRows:
-        """Take the value of the row after. ``order`` must be ascending columns without ties."""
+        """Take the value of the row after."""
         return self._neighbour(name, value, F.lead, F.min_by)
 
     def rows(self) -> DataFrame:
         """All rows with the added columns."""
         if self.sliced is None:
             return self.plain
-        sliced = self.sliced.drop("_key", "_slice")
+        sliced = self.sliced.drop(*_SLICE, "_turn", "_placed")
         return sliced if self.plain is None else self.plain.unionByName(sliced)
 
     def _running(self, name: str, value: Column, aggregate: Callable, combine: Callable) -> OrderedRows:
-        start = Window.unboundedPreceding
-        return self._add(
-            name,
-            within=lambda window: aggregate(value).over(window.rowsBetween(start, Window.currentRow)),
-            summary=lambda: aggregate(value),
-            carry=lambda slices: aggregate("_summary").over(slices.rowsBetween(start, -1)),
-            combine=lambda own, carried, _: combine(own, carried),
-        )
+        def so_far(window: WindowSpec) -> Column:
+            return aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+        def across_slices(sliced: DataFrame) -> DataFrame:
+            totals = sliced.groupBy(*_SLICE).agg(aggregate(value).alias("total"))
+            carrying = _carry(_task_per_slice(sliced), totals, aggregate("total").over(_earlier_slices()))
+            return carrying.withColumn(name, combine(so_far(_within_slice()), F.col("_carried")))
+
+        return self._add(name, so_far, across_slices)
 
     def _neighbour(self, name: str, value: Column, shift: Callable, facing_end: Callable) -> OrderedRows:
-        return self._add(
-            name,
-            within=lambda window: shift(value).over(window),
-            summary=lambda: facing_end(value, F.struct(*self.order)),
-            carry=lambda slices: shift("_summary").over(slices),
-            combine=lambda own, carried, window: F.when(shift("_slice").over(window).isNull(), carried).otherwise(own),
-        )
+        def across_slices(sliced: DataFrame) -> DataFrame:
+            ends = sliced.groupBy(*_SLICE).agg(facing_end(value, "_turn").alias("end"))
+            carrying = _carry(_task_per_slice(sliced), ends, shift("end").over(_slices_of_key()))
+            at_edge, inside = shift("_turn").over(_within_slice()).isNull(), shift(value).over(_within_slice())
+            return carrying.withColumn(name, F.when(at_edge, F.col("_carried")).otherwise(inside))
+
+        return self._add(name, lambda window: shift(value).over(window), across_slices)
 
     def _add(
-        self,
-        name: str,
-        within: Callable[[WindowSpec], Column],
-        summary: Callable[[], Column],
-        carry: Callable[[WindowSpec], Column],
-        combine: Callable[[Column, Column, WindowSpec], Column],
+        self, name: str, over_key: Callable[[WindowSpec], Column], across_slices: Callable[[DataFrame], DataFrame]
     ) -> OrderedRows:
         plain, sliced = self.plain, self.sliced
         if plain is not None:
-            plain = plain.withColumn(name, within(Window.partitionBy(*self.keys).orderBy(*self.order)))
+            plain = plain.withColumn(name, over_key(Window.partitionBy(*self.keys).orderBy(*self.order)))
         if sliced is not None:
-            summaries = sliced.groupBy("_key", "_slice").agg(summary().alias("_summary"))
-            carried = carry(Window.partitionBy("_key").orderBy("_slice")).alias("_carried")
-            carries = summaries.select("_key", "_slice", carried).where("_carried IS NOT NULL")
-            window = Window.partitionBy("_key", "_slice").orderBy(*self.order)
-            sliced = (
-                sliced.join(F.broadcast(carries), ["_key", "_slice"], "left")
-                .withColumn(name, combine(within(window), F.col("_carried"), window))
-                .drop("_carried")
-            )
+            sliced = across_slices(sliced).drop("_carried")
         return replace(self, plain=plain, sliced=sliced)
+
+
+def _carry(sliced: DataFrame, summaries: DataFrame, carried: Column) -> DataFrame:
+    """Give each row, as ``_carried``, a value worked out from the one-row summaries of the slices."""
+    return sliced.join(F.broadcast(summaries.select(*_SLICE, carried.alias("_carried"))), list(_SLICE))
+
+
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    # Left to the window's own hashing, several slices would land in one task and none in others.
+    if "_placed" in sliced.columns:
+        return sliced
+    return sliced.withColumn("_placed", F.lit(True)).repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
+
+
+def _within_slice() -> WindowSpec:
+    return Window.partitionBy(*_SLICE).orderBy("_turn")
+
+
+def _slices_of_key() -> WindowSpec:
+    return Window.partitionBy("_key").orderBy("_slice")
+
+
+def _earlier_slices() -> WindowSpec:
+    return _slices_of_key().rowsBetween(Window.unboundedPreceding, -1)

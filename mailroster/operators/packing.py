@@ -1,7 +1,10 @@
 """Packing consecutive rows into bins of bounded size, in parallel.
 
+The bins are thought of as laid end to end, so that the state of the packing is one number: the space
+used so far, including what was left empty in closed bins.
+
 Greedy packing looks sequential, but all that a stretch of rows needs to know of the past is how full
-the open bin is. So each block of rows is summarised by its effect on every possible fill. The
+the open bin is. So each block of rows is summarised by the space it uses after every possible fill. The
 summaries are then scanned like rows themselves, level by level, which gives each block its true
 starting state. No task sees more than a block of one key at a time, and keys with fewer rows than a
 block need no summary at all.
@@ -15,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailroster.operators.ordering import in_order
-from mailroster.session import HOT_KEY_ROWS, as_table, size_limit
+from mailroster.session import HOT_KEY_ROWS, as_table, shuffle_partitions, size_limit
 
 _BLOCK_ROWS = 512
 
@@ -29,45 +32,37 @@ def pack_in_order(rows: DataFrame, key: str, order: Sequence[str], size: str, ca
     and otherwise opens the next one. A row above the capacity stands alone.
     """
 
-    def add_row(state: Column, row: Column) -> Column:
-        joined = _state(state["fill"] + row[size], state["bins"])
-        opened = _state(F.least(row[size], F.lit(capacity)), state["bins"] + 1)
-        return F.when(state["fill"] + row[size] <= capacity, joined).otherwise(opened)
+    def add_row(used: Column, row: Column) -> Column:
+        room = F.pmod(-used, F.lit(capacity))
+        return used + F.when(row[size] <= room, row[size]).otherwise(room + F.least(row[size], F.lit(capacity)))
 
     numbered = in_order(rows, [key], order).with_position("_place").rows()
-    return _scan(numbered, key, add_row, capacity).select(*rows.columns, F.col("_after.bins").alias(name))
+    bin_number = F.expr(f"(_used - 1) DIV {capacity:d} + 1")
+    return _scan(numbered, key, add_row, capacity).select(*rows.columns, bin_number.alias(name))
 
 
 def _scan(elements: DataFrame, key: str, step: Step, capacity: int) -> DataFrame:
-    """Add ``_after``, the state after each element; ``_place`` numbers a key's elements from 1."""
-    block_rows = max(2, min(_BLOCK_ROWS, size_limit(elements.sparkSession, HOT_KEY_ROWS)))
+    """Add ``_used``, the space used after each element; ``_place`` numbers a key's elements from 1."""
+    spark = elements.sparkSession
+    block_rows = max(2, min(_BLOCK_ROWS, size_limit(spark, HOT_KEY_ROWS)))
     member = F.struct("_place", *elements.drop(key, "_place").columns)
     by_block = elements.groupBy(key, F.expr(f"(_place - 1) DIV {block_rows} + 1 AS _block"))
     blocks = as_table(by_block.agg(F.sort_array(F.collect_list(member)).alias("_members")))
 
-    # Starting with a full bin makes the first row open bin 1.
-    start = _state(F.lit(capacity), F.lit(0))
+    start = F.expr("0L")
     if not blocks.where("_block > 1").isEmpty():
-        fills = F.sequence(F.lit(1), F.lit(capacity))
-        effects = F.transform(fills, lambda fill: F.aggregate("_members", _state(fill, F.lit(0)), step))
-        full = blocks.where(F.size("_members") == block_rows).repartition(key, "_block")
-        summaries = full.select(key, F.col("_block").alias("_place"), effects.alias("_effects"))
-        starts = _scan(summaries, key, _apply_effects, capacity).selectExpr(key, "_place + 1 AS _block", "_after")
-        blocks = blocks.join(starts, [key, "_block"], "left")
-        start = F.coalesce("_after", start)
+        fills = F.expr(f"sequence(0L, {capacity - 1:d}L)")
+        growth = F.transform(fills, lambda fill: F.aggregate("_members", fill, step) - fill)
+        # Blocks are small but slow to summarise, so they are spread over all tasks whatever their size.
+        full = blocks.where(F.size("_members") == block_rows).repartition(shuffle_partitions(spark), key, "_block")
+        summaries = full.select(key, F.col("_block").alias("_place"), growth.alias("_growth"))
+        ends = _scan(summaries, key, lambda used, block: used + block["_growth"][used % capacity], capacity)
+        blocks = blocks.join(ends.selectExpr(key, "_place + 1 AS _block", "_used"), [key, "_block"], "left")
+        start = F.coalesce("_used", start)
 
     def extend(states: Column, element: Column) -> Column:
         return F.array_append(states, step(F.element_at(states, -1), element))
 
-    states = F.slice(F.aggregate("_members", F.array(start), extend), 2, block_rows).alias("_after")
-    scanned = blocks.select(key, "_members", states).select(key, F.inline(F.arrays_zip("_members", "_after")))
-    return scanned.select(key, "_members.*", "_after")
-
-
-def _apply_effects(state: Column, summary: Column) -> Column:
-    effect = F.element_at(summary["_effects"], state["fill"])
-    return _state(effect["fill"], state["bins"] + effect["bins"])
-
-
-def _state(fill: Column, bins: Column) -> Column:
-    return F.struct(fill.cast("int").alias("fill"), bins.cast("bigint").alias("bins"))
+    states = F.slice(F.aggregate("_members", F.array(start), extend), 2, block_rows).alias("_used")
+    scanned = blocks.select(key, "_members", states).select(key, F.inline(F.arrays_zip("_members", "_used")))
+    return scanned.select(key, "_members.*", "_used")

@@ -62,7 +62,8 @@ def _with_similarity(pairs: DataFrame) -> DataFrame:
     # Each step is a one-row generator, or else a later filter would repeat it for every use of its result.
     counts = "struct(size(array_intersect(grams_a, grams_b)) AS shared, size(grams_a) + size(grams_b) AS total)"
     return (
-        pairs.selectExpr("a", "b", f"inline(array({both}))")
+        pairs.repartition(shuffle_partitions(pairs.sparkSession), "a", "b")
+        .selectExpr("a", "b", f"inline(array({both}))")
         .selectExpr("a", "b", f"inline(array({counts}))")
         .selectExpr("a", "b", "shared / (total - shared) AS similarity")
     )

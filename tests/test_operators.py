@@ -44,6 +44,14 @@ def test_a_mass_of_equal_rows_is_divided_and_still_numbered_without_gaps(spark,
     assert tuples(ordered.with_position("position").rows().select("position")) == [(n,) for n in range(1, 4001)]
 
 
+def test_each_slice_of_a_hot_key_has_a_task_of_its_own(spark, tiny_limits):
+    ordered = in_order(spark.range(4000).selectExpr("1 AS key", "id"), ["key"], ["id"])
+    windowed = ordered.with_previous("previous", F.col("id")).with_running_min("least", F.col("previous"))
+    for result in (ordered.with_position("position"), windowed):
+        tasks = Counter(row[-1] for row in result.rows().select("*", F.spark_partition_id()).collect())
+        assert len(tasks) == 8 and max(tasks.values()) < 1000
+
+
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark):
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
