@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
+import os
 import sys
 import tomllib
 from collections.abc import Callable, Sequence
@@ -37,6 +39,8 @@ STREAMS = ("audience", "subscribers", "buyers", "consent", "welcome-orders", "ca
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("mailroster").setLevel(logging.INFO)
     try:
         return args.command(args) or 0
     except (InvalidSettings, LoginFailed, SchemaMismatch) as error:
@@ -167,7 +171,18 @@ def _section(args: argparse.Namespace, name: str) -> dict[str, Any]:
         raise InvalidSettings(f"cannot read {args.settings}: {error}") from error
     if name not in sections:
         raise InvalidSettings(f"this command needs --settings with a [{name}] section")
-    return sections[name]
+    return _with_secrets(sections[name])
+
+
+def _with_secrets(value: Any) -> Any:
+    """Replace every ``{ env = "NAME" }`` by that environment variable, so that the file need hold no password."""
+    if not isinstance(value, dict):
+        return value
+    if value.keys() != {"env"}:
+        return {name: _with_secrets(inner) for name, inner in value.items()}
+    if value["env"] not in os.environ:
+        raise InvalidSettings(f"the environment variable {value['env']} is not set")
+    return os.environ[value["env"]]
 
 
 def _build[Built](kind: Callable[..., Built], values: dict[str, Any]) -> Built:

@@ -76,6 +76,7 @@ class OrderedRows:
     order: Order
     plain: DataFrame | None
     sliced: DataFrame | None
+    task_per_slice: bool = False
 
     def with_position(self, name: str) -> OrderedRows:
         """Number the rows from 1, without gaps. The slices are sorted already, so they stay where they are."""
@@ -107,7 +108,7 @@ class OrderedRows:
         """All rows with the added columns."""
         if self.sliced is None:
             return self.plain
-        sliced = self.sliced.drop(*_SLICE, "_turn", "_placed")
+        sliced = self.sliced.drop(*_SLICE, "_turn")
         return sliced if self.plain is None else self.plain.unionByName(sliced)
 
     def _running(self, name: str, value: Column, aggregate: Callable, combine: Callable) -> OrderedRows:
@@ -116,19 +117,26 @@ class OrderedRows:
 
         def across_slices(sliced: DataFrame) -> DataFrame:
             totals = sliced.groupBy(*_SLICE).agg(aggregate(value).alias("total"))
-            carrying = _carry(_task_per_slice(sliced), totals, aggregate("total").over(_earlier_slices()))
+            carrying = _carry(sliced, totals, aggregate("total").over(_earlier_slices()))
             return carrying.withColumn(name, combine(so_far(_within_slice()), F.col("_carried")))
 
-        return self._add(name, so_far, across_slices)
+        return self._spread()._add(name, so_far, across_slices)
 
     def _neighbour(self, name: str, value: Column, shift: Callable, facing_end: Callable) -> OrderedRows:
         def across_slices(sliced: DataFrame) -> DataFrame:
             ends = sliced.groupBy(*_SLICE).agg(facing_end(value, "_turn").alias("end"))
-            carrying = _carry(_task_per_slice(sliced), ends, shift("end").over(_slices_of_key()))
+            carrying = _carry(sliced, ends, shift("end").over(_slices_of_key()))
             at_edge, inside = shift("_turn").over(_within_slice()).isNull(), shift(value).over(_within_slice())
             return carrying.withColumn(name, F.when(at_edge, F.col("_carried")).otherwise(inside))
 
-        return self._add(name, lambda window: shift(value).over(window), across_slices)
+        return self._spread()._add(name, lambda window: shift(value).over(window), across_slices)
+
+    def _spread(self) -> OrderedRows:
+        """Give each slice its own task. A window's own hashing would put several into one and none into others."""
+        if self.sliced is None or self.task_per_slice:
+            return self
+        spread = self.sliced.repartitionById(shuffle_partitions(self.sliced.sparkSession), "_slice")
+        return replace(self, sliced=spread, task_per_slice=True)
 
     def _add(
         self, name: str, over_key: Callable[[WindowSpec], Column], across_slices: Callable[[DataFrame], DataFrame]
@@ -146,13 +154,6 @@ def _carry(sliced: DataFrame, summaries: DataFrame, carried: Column) -> DataFram
     return sliced.join(F.broadcast(summaries.select(*_SLICE, carried.alias("_carried"))), list(_SLICE))
 
 
-def _task_per_slice(sliced: DataFrame) -> DataFrame:
-    # Left to the window's own hashing, several slices would land in one task and none in others.
-    if "_placed" in sliced.columns:
-        return sliced
-    return sliced.withColumn("_placed", F.lit(True)).repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")
-
-
 def _within_slice() -> WindowSpec:
     return Window.partitionBy(*_SLICE).orderBy("_turn")
 

@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     # Skew is measured in compressed bytes, and the rows of one key compress far better than the rest.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Beyond 2,000 shuffle partitions Spark otherwise records only average block sizes, and sees no skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams remember every address and call id, which is more than an executor's heap can hold.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -87,11 +89,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/mailroster/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Write rows to a folder that does not exist yet."""
+def write_parquet(rows: DataFrame, path: str, group_rows: int | None = None) -> None:
+    """Write rows to a folder that does not exist yet.
+
+    Spark reads thousands of a row group's rows at once. Where each is large, ``group_rows`` limits them.
+    """
     # By default the writer buffers a hundred rows before it looks at their size, which is too late
     # when each holds a long purchase history.
-    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path)
+    options = {"parquet.page.size.row.check.min": 1}
+    if group_rows:
+        options["parquet.block.row.count.limit"] = group_rows
+    rows.write.options(**options).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

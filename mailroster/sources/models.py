@@ -6,25 +6,21 @@ import uuid
 
 from pyspark.ml import PipelineModel
 
-from mailroster.sources.files import TextFolder
+from mailroster.sources.commit_log import CommitLog
 from mailroster.sources.versioned import OutputFolder
 
 
 def save_model(out: OutputFolder, name: str, model: PipelineModel) -> None:
     """Save the model and then make it the one that ``load_model`` finds."""
-    log, folder = _log(out, name), uuid.uuid4().hex[:12]
+    log, folder = CommitLog(out.spark, f"{out.path}/{name}"), uuid.uuid4().hex[:12]
     model.save(f"{out.path}/{name}/{folder}")
-    log.create(f"{len(log.names()) + 1:08d}.txt", folder)
+    log.add(log.last_number() + 1, {"folder": folder})
 
 
 def load_model(out: OutputFolder, name: str) -> PipelineModel:
     """The model that was last saved in full under ``name``."""
-    log = _log(out, name)
-    saved = log.names()
-    if not saved:
+    log = CommitLog(out.spark, f"{out.path}/{name}")
+    latest = log.last_number()
+    if not latest:
         raise FileNotFoundError(f"no model has been saved to {out.path}/{name}")
-    return PipelineModel.load(f"{out.path}/{name}/{log.read(saved[-1])}")
-
-
-def _log(out: OutputFolder, name: str) -> TextFolder:
-    return TextFolder(out.spark, f"{out.path}/{name}/_commits")
+    return PipelineModel.load(f"{out.path}/{name}/{log.read(latest)['folder']}")

@@ -12,6 +12,8 @@ from mailroster.schemas import RECEIVER_KEY, STORED_RECEIVER
 from mailroster.sources.tables import read_group_receivers
 from mailroster.sources.versioned import OutputFolder
 
+_PARTS_PER_ROW_GROUP = 64
+
 
 class ReceiverTable:
     """A versioned table of receivers, with a second one for the parts of very long item lists.
@@ -21,7 +23,7 @@ class ReceiverTable:
 
     def __init__(self, out: OutputFolder, name: str, initial: DataFrame | None = None) -> None:
         self.rows = out.table(name, initial)
-        self._parts = out.table(f"{name}_long_lists")
+        self._parts = out.table(f"{name}_long_lists", group_rows=_PARTS_PER_ROW_GROUP)
 
     def read(self) -> Receivers:
         """The current content."""

@@ -7,7 +7,6 @@ deleted. A table takes one writer at a time.
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Sequence
@@ -22,14 +21,14 @@ from pyspark.sql.types import StructType
 from mailroster.operators.joins import restrict
 from mailroster.operators.ordering import first_per_key
 from mailroster.session import new_folder, write_parquet
-from mailroster.sources.files import TextFolder
+from mailroster.sources.commit_log import CommitLog
 
 log = logging.getLogger(__name__)
 
-# This many upserts are combined into one, which keeps reading the table cheap.
+# This many changes are combined into one, which keeps reading the table cheap.
 COMPACT_AFTER = 16
 
-# The whole table is written again only when the upserted rows have grown to this share of it.
+# The whole table is written again only when the changed rows have grown to this share of it.
 REWRITE_SHARE = 0.25
 
 
@@ -54,16 +53,19 @@ class VersionedTable:
     """The latest full snapshot plus what was appended or upserted since.
 
     ``initial`` is the content before the first snapshot. Use either ``append`` or ``upsert`` on a
-    table, not both.
+    table, not both. ``group_rows`` is as in ``write_parquet``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, initial: DataFrame | None = None, group_rows: int | None = None
+    ) -> None:
         self.path = path
         self._spark = spark
         self._initial = initial
-        self._log = TextFolder(spark, f"{path}/_commits")
+        self._group_rows = group_rows
+        self._log = CommitLog(spark, path)
         self._commits: dict[int, Commit] = {}
-        self._count = len(self._log.names())
+        self._count = self._log.last_number()
 
     @property
     def last_commit(self) -> Commit | None:
@@ -90,7 +92,7 @@ class VersionedTable:
         if not changes:
             return kept
         if changes[-1].keys:
-            kept = kept.join(self._rows(*changes), changes[-1].keys, "left_anti")
+            kept = kept.join(_narrowed(self._rows(*changes), only), changes[-1].keys, "left_anti")
         return kept.unionByName(self._newest_changes(only))
 
     def replace(self, rows: DataFrame, **note: Any) -> DataFrame:
@@ -104,23 +106,25 @@ class VersionedTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str], **note: Any) -> DataFrame:
         """Add rows, one per non-null key, that take the place of earlier ones; return them as stored."""
         stored = self._write(rows, keys, note)
-        if len(self._changes()) >= COMPACT_AFTER:
-            self._compact(keys, note)
+        self.compact()
         return stored
 
+    def compact(self) -> None:
+        """Combine the changes if there are many. Upserts do this by themselves; appends leave it to the caller."""
+        base, changes = self._base(), self._changes()
+        if len(changes) < COMPACT_AFTER:
+            return
+        if base is None or self._rows(*changes).count() >= REWRITE_SHARE * base.count():
+            self.replace(self.read(), **self.note)
+        else:
+            self._write(self._newest_changes(), changes[-1].keys, self.note, supersedes="changes")
+
     def superseded_folders(self) -> list[str]:
         """The data folders that the current content no longer needs, for the owner to expire."""
         last = self.last_commit
         earlier = range(1, last.first_change) if last else ()
         return [self._folder(self._commit(number)) for number in earlier if number != last.snapshot]
 
-    def _compact(self, keys: Sequence[str], note: dict[str, Any]) -> None:
-        base = self._base()
-        if base is None or self._rows(*self._changes()).count() >= REWRITE_SHARE * base.count():
-            self.replace(self.read(), **note)
-        else:
-            self._write(self._newest_changes(), keys, note, supersedes="changes")
-
     def _base(self) -> DataFrame | None:
         last = self.last_commit
         return self._rows(self._commit(last.snapshot)) if last and last.snapshot else self._initial
@@ -153,15 +157,15 @@ class VersionedTable:
             first_change = number
         folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
         commit = Commit(number, folder, rows.schema.jsonValue(), list(keys), note, snapshot, first_change)
-        write_parquet(rows, self._folder(commit))
-        self._log.create(f"{number:08d}.json", json.dumps(asdict(commit)))
+        write_parquet(rows, self._folder(commit), self._group_rows)
+        self._log.add(number, asdict(commit))
         self._commits[number], self._count = commit, number
         log.info("committed version %d of %s", number, self.path)
         return self._rows(commit)
 
     def _commit(self, number: int) -> Commit:
         if number not in self._commits:
-            self._commits[number] = Commit(**json.loads(self._log.read(f"{number:08d}.json")))
+            self._commits[number] = Commit(**self._log.read(number))
         return self._commits[number]
 
     def _folder(self, commit: Commit) -> str:
@@ -183,9 +187,9 @@ class OutputFolder:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else new_folder(spark, "output")
 
-    def table(self, name: str, initial: DataFrame | None = None) -> VersionedTable:
+    def table(self, name: str, initial: DataFrame | None = None, group_rows: int | None = None) -> VersionedTable:
         """Open one of the folder's tables."""
-        return VersionedTable(self.spark, f"{self.path}/{name}", initial)
+        return VersionedTable(self.spark, f"{self.path}/{name}", initial, group_rows)
 
     def subfolder(self, name: str) -> OutputFolder:
         """A folder inside this one."""

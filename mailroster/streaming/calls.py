@@ -81,6 +81,7 @@ def watch_lookups(calls: DataFrame, out: OutputFolder, seconds: int = 60, every:
         own_and_previous = "stack(2, slot, sent_at, NULL, slot - 1, NULL, sent_at) AS (slot, last_write, next_write)"
         new_slots = arrived.where(is_successful_write()).selectExpr(*DELIVERY_KEY, own_and_previous)
         new_slots = writes.append(_merge_slots(new_slots))
+        writes.compact()
 
         earliest, latest = arrived.agg(F.min("slot"), F.max("slot")).first()
         known_slots = _merge_slots(writes.read().where(F.col("slot").between(earliest, latest)))

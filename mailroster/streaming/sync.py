@@ -72,6 +72,8 @@ def sync_subscribers(
         arrived = arrived.selectExpr(f"'{SUBSCRIBER}' AS audience", "customers_id", f"{SHOP_EMAIL} AS email")
         if lacks_batch(quarantine, batch_id):
             quarantine.append(rejected_receivers(arrived, config.group_id), batch_id=batch_id)
+        seen.compact()
+        quarantine.compact()
         shop, emails = load_shop().with_tables(shop_newsletter_recipients=seen.read()), email_set(arrived)
         update_group(groups, rebuild_receivers(shop, emails, config), emails, config.group_id)
 

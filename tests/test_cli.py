@@ -76,6 +76,15 @@ def test_a_delivery_with_failures_says_so_and_logs_its_calls(run, out, tmp_path,
     assert tuples(writes.groupBy("http_status").count()) == [(200, 3), (400, 1)]
 
 
+def test_a_password_can_come_from_the_environment(run, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "HttpTransport", partial(FolderService, tmp_path))
+    indirect = SETTINGS.replace('"made-up-password"', '{ env = "MADE_UP_PASSWORD" }')
+    assert run("deliver", settings=indirect) == 2
+    assert "MADE_UP_PASSWORD is not set" in capsys.readouterr().err
+    monkeypatch.setenv("MADE_UP_PASSWORD", "made-up-password")
+    assert run("deliver", settings=indirect) == 0
+
+
 def test_a_stream_works_off_its_feed(run, small, out, tmp_path):
     feed = tmp_path / "feeds" / "shop_newsletter_recipients"
     feed.mkdir(parents=True)

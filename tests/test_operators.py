@@ -52,13 +52,14 @@ def test_each_slice_of_a_hot_key_has_a_task_of_its_own(spark, tiny_limits):
         assert len(tasks) == 8 and max(tasks.values()) < 1000
 
 
-def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark):
+@pytest.mark.parametrize("partitions", [40, 2500])
+def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(spark, partitions):
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.shuffle.partitions": partitions,
     }
     rows = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")
     table = spark.range(180_000).groupBy(F.expr("id DIV 2 AS key")).count()

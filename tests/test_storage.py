@@ -3,10 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
+from mailroster.operators.item_lists import Receivers
+from mailroster.schemas import LIST_PART, STORED_RECEIVER
 from mailroster.session import as_table, shared_folder
 from mailroster.sources import versioned
+from mailroster.sources.receivers import ReceiverTable
 from tests.support import frame, tuples
 
 
@@ -59,6 +63,24 @@ def test_small_changes_are_combined_without_writing_the_snapshot_again(out, pair
     assert len(table.superseded_folders()) == 4
 
 
+def test_compacting_appends_keeps_every_row_and_the_note(out, pairs, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
+    table = out.table("t", initial=pairs(*[(0, "first")] * 10))
+    for step in range(1, 4):
+        table.append(pairs((1, "copy")), step=step)
+        table.compact()
+        assert (tuples(table.read()), table.note) == ([(0, "first")] * 10 + [(1, "copy")] * step, {"step": step})
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
+def test_parts_of_long_lists_are_written_in_small_row_groups(spark, out):
+    parts = frame(spark, LIST_PART, [("list", position, []) for position in range(200)]).coalesce(1)
+    table = ReceiverTable(out, "t")
+    table.replace(Receivers(frame(spark, STORED_RECEIVER, []), parts))
+    (file,) = table.read().long_lists.inputFiles()
+    assert pq.read_metadata(file).num_row_groups == 4
+
+
 def test_reading_some_keys_gives_their_newest_rows(out, pairs):
     table = out.table("t", initial=pairs((1, "first"), (2, "first"), (3, "first")))
     table.upsert(pairs((2, "second"), (4, "second")), ["key"])
