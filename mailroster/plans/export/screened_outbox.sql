@@ -1,9 +1,11 @@
--- uses: collapse_receivers, email_validation, latest_subscriptions
+-- uses: collapse_receivers, changed_receivers, email_validation, latest_subscriptions
 SELECT email, buyer_rows, subscriber_rows,
        CASE WHEN verdict <> 'valid' THEN verdict
             WHEN s.address IS NULL THEN 'never_subscribed'
             WHEN mail_status = 2 THEN 'unsubscribed'
-            WHEN mail_status IS DISTINCT FROM 1 THEN 'unconfirmed' END AS held_for
+            WHEN mail_status IS DISTINCT FROM 1 THEN 'unconfirmed' END AS held_for,
+       held_for IS NULL AND change <> 'same' AS queued
 FROM collapse_receivers
+JOIN changed_receivers USING (email)
 JOIN email_validation USING (email)
 LEFT JOIN latest_subscriptions s ON s.address = lower(trim(email, ' '))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from mailroster.config import DEMO, SyncConfig
 from mailroster.functions.emails import VALID, email_verdict
 from mailroster.operators.audiences import audience_receivers
+from mailroster.operators.comparison import new_or_changed
 from mailroster.operators.joins import lookup
 from mailroster.operators.merge import collapse_receivers, receivers_to_send
 from mailroster.operators.subscriptions import consent_states, with_address
-from mailroster.session import as_table
+from mailroster.session import checkpoint
 from mailroster.sources.outbox import Outbox
+from mailroster.sources.receivers import current_groups
 from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
 
@@ -33,14 +35,16 @@ def screen_receivers(merged: DataFrame, subscriptions: DataFrame, marketplace_do
 def screened_outbox(
     spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
 ) -> DataFrame:
-    """Queue only the receivers with a valid email and standing consent, and say why the others are held back.
+    """Queue the new and changed receivers who have a valid email and standing consent, for a nightly delivery.
 
-    The former are added to the table ``outbox`` and the latter written to ``held_back``. Returns both.
+    They are added to the table ``outbox``. Those who may not be mailed are written to ``held_back`` with
+    the reason. Returns every receiver, with that reason and whether it was ``queued``.
     """
     shop, out = read_shop(spark, data_dir), OutputFolder(spark, out_dir)
     merged = collapse_receivers(audience_receivers(shop, config))
-    judged = as_table(screen_receivers(merged, shop.subscriptions, config.marketplace_domain))
+    judged = checkpoint(screen_receivers(merged, shop.subscriptions, config.marketplace_domain))
     verdicts = judged.select("email", "buyer_rows", "subscriber_rows", "held_for")
-    Outbox(out).add(receivers_to_send(judged.where("held_for IS NULL"), shop, config))
     out.table("held_back").replace(verdicts.where("held_for IS NOT NULL"))
-    return verdicts
+    allowed = receivers_to_send(judged.where("held_for IS NULL"), shop, config)
+    queued = Outbox(out).add(new_or_changed(allowed, current_groups(spark, data_dir, out_dir), config.group_id))
+    return verdicts.join(queued.selectExpr("email", "true AS queued"), "email", "left").fillna(False, "queued")

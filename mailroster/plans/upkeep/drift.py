@@ -11,38 +11,18 @@ from mailroster.config import DEMO, SyncConfig
 from mailroster.functions.customers import has_account
 from mailroster.functions.text import folded, is_filled
 from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_emails, audience_receivers
-from mailroster.operators.item_lists import Receivers, list_items
+from mailroster.operators.comparison import new_or_changed
+from mailroster.operators.item_lists import list_items
 from mailroster.operators.joins import lookup
-from mailroster.operators.merge import collapse_receivers, has_items, in_group, receivers_to_send
+from mailroster.operators.merge import collapse_receivers, in_group, receivers_to_send
 from mailroster.operators.orders import order_lines
 from mailroster.operators.subscriptions import confirmed_subscribers
-from mailroster.schemas import ATTRIBUTES, SHOP_EMAIL
+from mailroster.schemas import SHOP_EMAIL
 from mailroster.sources.outbox import Outbox
 from mailroster.sources.receivers import current_groups
 from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
 
-# The activation times move with the clock on every run, so they are no sign of a change.
-_COMPARED = {name: name for name in ("registered", "active", "source")} | {
-    name: f"attributes.{name}" for name in ATTRIBUTES
-}
-
-
-def compare_receivers(incoming: Receivers, stored: Receivers) -> DataFrame:
-    """Add ``changed_fields`` to the incoming rows: the names of what differs, or null if nothing is stored.
-
-    A field differs only if an upsert would overwrite it, so null values and empty lists never do.
-    """
-    pairs = incoming.rows.alias("new").join(stored.rows.selectExpr("*", "true AS held").alias("old"), "email", "left")
-    unequal_lists = "NOT new.orders <=> old.orders"
-    if incoming.long_lists is not None or stored.long_lists is not None:
-        pairs = pairs.join(_compare_long_lists(incoming, stored), "email", "left")
-        unequal_lists = f"coalesce(unequal, {unequal_lists})"
-    differs = {name: f"new.{path} IS NOT NULL AND NOT new.{path} <=> old.{path}" for name, path in _COMPARED.items()}
-    differs["orders"] = f"{has_items('new.')} AND {unequal_lists}"
-    names = ", ".join(f"IF({differs[name]}, '{name}', NULL)" for name in sorted(differs))
-    return pairs.selectExpr("new.*", f"IF(held, concat_ws(',', {names}), NULL) AS changed_fields")
-
 
 def changed_receivers(
     spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
@@ -53,8 +33,7 @@ def changed_receivers(
     """
     shop, stored = read_shop(spark, data_dir), current_groups(spark, data_dir, out_dir)
     incoming = receivers_to_send(collapse_receivers(audience_receivers(shop, config)), shop, config)
-    compared = compare_receivers(incoming, stored.with_rows(in_group(stored.rows, config.group_id)))
-    queued = Outbox(OutputFolder(spark, out_dir)).add(incoming.with_rows(compared.where("NOT changed_fields <=> ''")))
+    queued = Outbox(OutputFolder(spark, out_dir)).add(new_or_changed(incoming, stored, config.group_id))
     changes = queued.selectExpr("email", "IF(changed_fields IS NULL, 'new', 'changed') AS change", "changed_fields")
     verdicts = incoming.rows.select("email").join(changes, "email", "left")
     return verdicts.selectExpr(
@@ -120,17 +99,3 @@ def audience_overlap(
     flags = (F.expr(f"bool_or(audience = '{name}') AS is_{name}") for name in (BUYER, SUBSCRIBER, "stored"))
     flagged = members.groupBy("email").agg(*flags).drop("email")
     return flagged.groupBy(flagged.columns).agg(F.expr("count(*) AS emails"))
-
-
-def _compare_long_lists(incoming: Receivers, stored: Receivers) -> DataFrame:
-    """``unequal`` for the emails whose list is kept in parts on either side, compared item by item."""
-    involved = incoming.rows.select("email", "list_stub").union(stored.rows.select("email", "list_stub"))
-    involved = involved.where("list_stub IS NOT NULL")
-    new, old = (
-        list_items(side.with_rows(side.rows.join(involved, "email", "left_semi")), ["email"]).selectExpr(
-            "email", "position", f"struct(item) AS {name}"
-        )
-        for name, side in (("new_item", incoming), ("old_item", stored))
-    )
-    items = new.join(old, ["email", "position"], "full")
-    return items.groupBy("email").agg(F.expr("bool_or(NOT new_item <=> old_item) AS unequal"))

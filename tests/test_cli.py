@@ -1,16 +1,21 @@
 """The command line. The service account in the settings is made up."""
 
+import json
+from datetime import datetime
 from functools import partial
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow.parquet as pq
 import pytest
 
-from mailroster import cli
+from mailroster import SyncConfig, cli
+from mailroster.plans.export.screening import screened_outbox
+from mailroster.plans.upkeep.consent import unsubscribe_outbox
 from mailroster.sources.tables import table_path
 from tests.folder_service import FolderService
-from tests.small_shop import BEN
-from tests.support import tuples
+from tests.small_shop import ANNA, BEN, SMALL_SHOP
+from tests.support import tuples, write_tables
 
 SETTINGS = """
 [sync]
@@ -28,9 +33,9 @@ connections = 2
 
 @pytest.fixture
 def run(spark, small, out, tmp_path):
-    def command(*words, settings=SETTINGS):
+    def command(*words, settings=SETTINGS, data=small):
         (tmp_path / "settings.toml").write_text(settings)
-        return cli.main([*words, "--data", small, "--out", out.path, "--settings", str(tmp_path / "settings.toml")])
+        return cli.main([*words, "--data", data, "--out", out.path, "--settings", str(tmp_path / "settings.toml")])
 
     return command
 
@@ -85,6 +90,20 @@ def test_a_password_can_come_from_the_environment(run, tmp_path, monkeypatch, ca
     assert run("deliver", settings=indirect) == 0
 
 
+def test_the_nightly_outbox_delivery_settles_and_never_reactivates_anyone(spark, run, out, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "HttpTransport", partial(FolderService, tmp_path))
+    subscriptions = [*SMALL_SHOP["shop_newsletter_recipients"], (1, ANNA, None, None, datetime(2023, 1, 1), 2)]
+    data = write_tables(tmp_path / "data", **(SMALL_SHOP | {"shop_newsletter_recipients": subscriptions}))
+    for words in (["run", "screened_outbox"], ["run", "unsubscribe_outbox"], ["deliver", "--outbox", "--update-group"]):
+        assert run(*words, data=data, settings=SETTINGS.replace("[sync]", "[sync]\ninclude_buyers = true")) == 0
+    assert tuples(out.table("outbox_deliveries").read().select("total", "failed")) == [(3, 0)]
+    assert json.loads((tmp_path / quote(ANNA)).read_text())["active"] is False
+
+    next_night = SyncConfig("g1", "Tea House", include_buyers=True)
+    assert screened_outbox(spark, data, next_night, out.path).where("queued").isEmpty()
+    assert unsubscribe_outbox(spark, data, next_night, out.path).isEmpty()
+
+
 def test_a_stream_works_off_its_feed(run, small, out, tmp_path):
     feed = tmp_path / "feeds" / "shop_newsletter_recipients"
     feed.mkdir(parents=True)

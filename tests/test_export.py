@@ -258,3 +258,10 @@ def test_each_configuration_writes_its_own_group_and_a_broken_one_stops_no_other
     assert group[BEN]["orders"] == [item(200, TEA, 3, "Outlet")] and group[BEN]["active"]
     assert {path.name for path in Path(out.path).iterdir()} == {"settings-1", "settings-2", "run_log"}
     assert "eight" in out.table("run_log").read().where("settings_id = 3").first().error
+
+
+def test_an_implausible_number_of_configurations_starts_no_sync(spark, messy, out, monkeypatch):
+    monkeypatch.setattr(configured, "MOST_CONFIGURATIONS", 8)
+    with pytest.raises(InvalidSettings, match="more than 8"):
+        configured.configured_sync_runs(spark, messy, out_dir=out.path)
+    assert not Path(out.path).exists()
