@@ -26,6 +26,7 @@ from mailroster.plans.export.incremental import export_since_mark
 from mailroster.plans.ingest.extract import extract_shop
 from mailroster.schemas import SchemaMismatch
 from mailroster.session import build_session
+from mailroster.sources.call_log import log_calls
 from mailroster.sources.database import ShopDatabase
 from mailroster.sources.receivers import ReceiverTable, open_groups
 from mailroster.sources.tables import read_group_receivers, read_shop
@@ -123,7 +124,7 @@ def _deliver(args: argparse.Namespace) -> int:
         report = send_outbox(endpoint, config, out, groups)
     else:
         report = sync_to_endpoint(read_shop(spark, args.data), endpoint, config, out)
-    out.table("service_calls").append(report.calls)
+    log_calls(out, report.calls)
     report.summary.show()
     return int(report.summary.first().status == "failed")
 

@@ -34,7 +34,7 @@ def follow_to_end(steps: DataFrame) -> DataFrame:
     paths = as_table(steps.selectExpr("node", "successor", "successor AS end", "1L AS hops"))
     for _ in range(_MOST_DOUBLINGS):
         onward = paths.selectExpr("node AS end", "end AS next_end", "hops AS next_hops")
-        if lookup(paths, onward, "end", "left_semi").isEmpty():
+        if paths.select("end").distinct().join(onward, "end").isEmpty():
             return paths
         paths = as_table(
             lookup(paths, onward, "end").selectExpr(

@@ -93,9 +93,10 @@ def lines_of(shop: Shop, customers: DataFrame) -> DataFrame:
     return order_lines(orders, shop.lines)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``position``, from 1, in its customer's history."""
-    return in_order(lines, ["customers_id"], LINE_SEQUENCE).with_position("position").rows()
+def number_lines(lines: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add each line's ``position``, from 1, in its customer's history, whose ``item_count`` is in ``sizes``."""
+    counts = sizes.selectExpr("customers_id", "item_count AS count")
+    return in_order(lines, ["customers_id"], LINE_SEQUENCE, counts).with_position("position").rows()
 
 
 def gathered_lines() -> Column:
@@ -116,19 +117,20 @@ def order_history(shop: Shop, stubbed: DataFrame, key: str) -> Histories:
     limit = size_limit(stubbed.sparkSession, INLINE_ITEMS)
     stubs = stubbed.where("list_stub IS NOT NULL").select(key, "list_stub.*")
     fits = F.expr(f"max(item_count) <= {limit} AND sum(item_count) <= {limit * _INLINE_COPIES} AS fits")
-    long_owners = stubs.groupBy("customers_id").agg(fits).where("NOT fits").drop("fits")
+    long_owners = stubs.groupBy("customers_id").agg(fits, F.max("item_count").alias("item_count")).where("NOT fits")
 
     inline, parts = stubs.select(key, "customers_id"), None
     if not long_owners.isEmpty():
+        long_owners = as_table(long_owners)
         inline = lookup(inline, long_owners, "customers_id", "left_anti")
         parts = _history_parts(shop, long_owners, limit)
     return Histories(key, lines_of(shop, inline).groupBy(key).agg(gathered_lines()), parts)
 
 
-def _history_parts(shop: Shop, customers: DataFrame, part_size: int) -> DataFrame:
+def _history_parts(shop: Shop, owners: DataFrame, part_size: int) -> DataFrame:
     # As a table the orders have a known size. While they are few, the lines need no second shuffle.
-    orders = as_table(restrict(shop.orders.select("customers_id", *ORDER_SEQUENCE), customers))
-    numbered = number_lines(order_lines(orders, shop.lines))
+    orders = as_table(restrict(shop.orders.select("customers_id", *ORDER_SEQUENCE), owners.select("customers_id")))
+    numbered = number_lines(order_lines(orders, shop.lines), owners)
     first_position = F.expr(f"position - (position - 1) % {part_size} AS first_position")
     return checkpoint(numbered.groupBy("customers_id", first_position).agg(gathered_lines()))
 

@@ -35,17 +35,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Order) -> OrderedRows:
+def in_order(rows: DataFrame, keys: Sequence[str], order: Order, sizes: DataFrame | None = None) -> OrderedRows:
     """Prepare window calculations over each key's rows; without keys, over the whole table.
 
-    This counts the rows per key. Keys above the ``HOT_KEY_ROWS`` limit are cut into consecutive
-    slices by a range shuffle; all others go through an ordinary window. Rows that are equal in
-    ``order`` take their places in any sequence.
+    This counts the rows per key, unless ``sizes`` has the keys with that ``count`` already. Keys above
+    the ``HOT_KEY_ROWS`` limit are cut into consecutive slices by a range shuffle; all others go through
+    an ordinary window. Rows that are equal in ``order`` take their places in any sequence.
     """
     if not keys:
         return OrderedRows(keys, order, None, _slice(rows, F.lit(0), order))
     fingerprint = F.xxhash64(*keys)
-    sizes = rows.groupBy(fingerprint.alias("fingerprint")).count()
+    named = fingerprint.alias("fingerprint")
+    sizes = rows.groupBy(named).count() if sizes is None else sizes.select(named, "count")
     oversized = sizes.where(f"count > {size_limit(rows.sparkSession, HOT_KEY_ROWS)}")
     hot = [row.fingerprint for row in oversized.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
     if not hot:

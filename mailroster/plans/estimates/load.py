@@ -11,15 +11,16 @@ from mailroster.operators.calls import distinct_calls, finite_elapsed_ms
 from mailroster.operators.orders import history_sizes
 from mailroster.operators.subscriptions import subscribed_customers
 from mailroster.schemas import SHOP_EMAIL
-from mailroster.sources.tables import read_shop, read_table
+from mailroster.sources.call_log import logged_calls
+from mailroster.sources.tables import read_shop
 
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2000
 
 
-def approx_call_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_call_latency(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate the service's median and tail response times per day and kind of call."""
-    timed = read_table(spark, data_dir, "service_calls").where(finite_elapsed_ms().isNotNull())
+    timed = logged_calls(spark, data_dir, out_dir).where(finite_elapsed_ms().isNotNull())
     calls = distinct_calls(timed, F.to_date("sent_at").alias("day"), "call_kind", "elapsed_ms")
     quantiles = _quantiles("elapsed_ms", (50, 95, 99), "ms")
     return calls.groupBy("day", "call_kind").agg(*map(F.expr, ["count(*) AS calls", *quantiles]))

@@ -12,6 +12,7 @@ from mailroster.functions.text import is_marketplace
 from mailroster.operators import merge
 from mailroster.operators.audiences import audience_receivers, buyer_receivers, subscriber_receivers
 from mailroster.operators.item_lists import lines_of, number_lines, order_items, with_lists
+from mailroster.operators.orders import history_sizes
 from mailroster.operators.subscriptions import subscribed_customers
 from mailroster.schemas import SCALARS, SHOP_EMAIL
 from mailroster.sources.receivers import ReceiverTable
@@ -71,8 +72,10 @@ def buyers_without_marketplace_orders(spark: SparkSession, data_dir: str, config
 def subscriber_order_history(spark: SparkSession, data_dir: str, config: SyncConfig = DEMO) -> DataFrame:
     """List every subscribed customer's purchase history item by item, numbered as it is sent."""
     shop = read_shop(spark, data_dir)
-    lines = lines_of(shop, subscribed_customers(shop.subscriptions).select("customers_id"))
-    return order_items(number_lines(lines), config).select("customers_id", "position", "item.*")
+    customers = subscribed_customers(shop.subscriptions).select("customers_id")
+    sizes = history_sizes(shop.orders, shop.lines).join(customers, "customers_id")
+    numbered = number_lines(lines_of(shop, customers), sizes)
+    return order_items(numbered, config).select("customers_id", "position", "item.*")
 
 
 def collapse_receivers(spark: SparkSession, data_dir: str, config: SyncConfig = DEMO) -> DataFrame:

@@ -43,6 +43,7 @@ def _nested_uploads(packed: DataFrame, lines: DataFrame, config: SyncConfig, lim
     parted = order_lines(packed.where(f"item_count <= {limit}"), lines).selectExpr("*", "1L AS part")
     giants = packed.where(f"item_count > {limit}")
     if not giants.isEmpty():
-        numbered = in_order(order_lines(giants, lines), ["orders_id"], LINE_SEQUENCE).with_position("part").rows()
-        parted = parted.unionByName(numbered.withColumn("part", F.expr(f"(part - 1) DIV {limit} + 1")))
+        sizes = giants.selectExpr("orders_id", "item_count AS count")
+        numbered = in_order(order_lines(giants, lines), ["orders_id"], LINE_SEQUENCE, sizes).with_position("part")
+        parted = parted.unionByName(numbered.rows().withColumn("part", F.expr(f"(part - 1) DIV {limit} + 1")))
     return parted.groupBy(*_UPLOAD, "part").agg(as_items(gathered_lines(), config).alias("orders"))

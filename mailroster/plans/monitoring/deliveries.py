@@ -23,20 +23,21 @@ from mailroster.operators.ordering import in_order
 from mailroster.operators.touched import email_set, rebuild_receivers
 from mailroster.schemas import RECEIVER_KEY, SCALARS
 from mailroster.session import as_table
+from mailroster.sources.call_log import logged_calls
 from mailroster.sources.outbox import Outbox
-from mailroster.sources.tables import read_shop, read_table
+from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
 
 
-def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Classify every logged reply as success or failure, and extract its error message."""
-    classified = payloads.classify_responses(read_table(spark, data_dir, "service_calls"))
+    classified = payloads.classify_responses(logged_calls(spark, data_dir, out_dir))
     return distinct_calls(classified, "call_kind", "http_status", "ok", "error")
 
 
-def sync_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def sync_run_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce each logged run to its inserted, updated and failed receivers, judged by their last calls."""
-    calls = read_table(spark, data_dir, "service_calls")
+    calls = logged_calls(spark, data_dir, out_dir)
     # Logins gather under a null email: they have no outcome, but mark when the run was active.
     calls = calls.withColumn("email", F.when(is_receiver_call(), F.col("email")))
     outcome = F.struct(F.col("call_kind").alias("action"), is_successful_write().alias("ok"))
@@ -75,7 +76,7 @@ def retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Those that another attempt can help go to the table ``retry_queue``, the refused to ``dead_letters``.
     """
-    out, pending = OutputFolder(spark, out_dir), as_table(undelivered(read_table(spark, data_dir, "service_calls")))
+    out, pending = OutputFolder(spark, out_dir), as_table(undelivered(logged_calls(spark, data_dir, out_dir)))
     out.table("retry_queue").replace(pending.where("retryable"))
     out.table("dead_letters").replace(pending.where("NOT retryable"))
     return pending
@@ -88,14 +89,14 @@ def retry_outbox(
 
     They are built from today's shop, so whoever is no longer in an audience is not sent again.
     """
-    pending = undelivered(in_group(read_table(spark, data_dir, "service_calls"), config.group_id))
+    pending = undelivered(in_group(logged_calls(spark, data_dir, out_dir), config.group_id))
     rebuilt = rebuild_receivers(read_shop(spark, data_dir), email_set(pending.where("retryable")), config)
     return flatten(Outbox(OutputFolder(spark, out_dir)).add(rebuilt), ["email", *SCALARS])
 
 
-def delivery_protocol_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_protocol_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the calls that broke the lookup-then-write rule, such as an insert after a failed lookup."""
-    calls = read_table(spark, data_dir, "service_calls").where(is_receiver_call())
+    calls = logged_calls(spark, data_dir, out_dir).where(is_receiver_call())
     step = F.when(is_write(), "write").otherwise(lookup_verdict(F.col("http_status"), F.col("body")))
     steps = distinct_calls(calls, *DELIVERY_KEY, "call_kind", "http_status", "sent_at", step.alias("step"))
     sequence = in_order(steps, DELIVERY_KEY, CALL_SEQUENCE)

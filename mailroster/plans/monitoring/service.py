@@ -14,12 +14,15 @@ from mailroster.operators.merge import in_group
 from mailroster.operators.ordering import in_order
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.schemas import RECEIVER_KEY, SHOP_EMAIL
-from mailroster.sources.tables import read_shop, read_table
+from mailroster.sources.call_log import logged_calls
+from mailroster.sources.tables import read_shop
 
 
-def service_outages(spark: SparkSession, data_dir: str, slot_seconds: int = 300) -> DataFrame:
+def service_outages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, slot_seconds: int = 300
+) -> DataFrame:
     """Find the unbroken runs of time slots in which at least half of the calls met a fault of the service."""
-    slotted = read_table(spark, data_dir, "service_calls").withColumns(
+    slotted = logged_calls(spark, data_dir, out_dir).withColumns(
         {"slot": F.window("sent_at", f"{slot_seconds:d} seconds"), "fault": is_service_fault(F.col("http_status"))}
     )
     slots = distinct_calls(slotted, "slot.start", "slot.end", "fault").groupBy("start", "end")
@@ -39,12 +42,14 @@ def service_outages(spark: SparkSession, data_dir: str, slot_seconds: int = 300)
     return outages.join(hit, "outage", "left").fillna(0, "receivers_hit").drop("outage")
 
 
-def subscription_sync_lag(spark: SparkSession, data_dir: str, config: SyncConfig = DEMO) -> DataFrame:
+def subscription_sync_lag(
+    spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
+) -> DataFrame:
     """Measure how long each subscription made since the log began waited for its next successful write.
 
     Subscriptions and writes are laid on one timeline per email and read backwards, so none are paired.
     """
-    calls = read_table(spark, data_dir, "service_calls")
+    calls = logged_calls(spark, data_dir, out_dir)
     subscriptions = confirmed_subscribers(read_shop(spark, data_dir).subscriptions)
     covered = subscriptions.where(F.col("date_added") >= calls.select(F.min("sent_at")).scalar())
     writes = in_group(calls, config.group_id).where(is_successful_write())

@@ -79,6 +79,8 @@ def test_a_delivery_with_failures_says_so_and_logs_its_calls(run, out, tmp_path,
     assert run("deliver") == 1
     writes = out.table("service_calls").read().where("call_kind = 'insert'")
     assert tuples(writes.groupBy("http_status").count()) == [(200, 3), (400, 1)]
+    assert run("run", "retry_queue") == 0
+    assert tuples(out.table("dead_letters").read().select("email", "last_status")) == [(BEN, 400)]
 
 
 def test_a_password_can_come_from_the_environment(run, tmp_path, monkeypatch, capsys):

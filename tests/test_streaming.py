@@ -20,6 +20,7 @@ from mailroster.operators.item_lists import list_items
 from mailroster.operators.merge import flatten
 from mailroster.plans.export.table_sync import sync_audience
 from mailroster.schemas import SCALARS, SHOP_EMAIL, TABLES
+from mailroster.sources import versioned
 from mailroster.sources.receivers import open_groups
 from mailroster.sources.tables import read_group_receivers, table_path
 from mailroster.sources.versioned import VersionedTable
@@ -70,6 +71,12 @@ def replay(messy, feeds, out, monkeypatch):
     return run
 
 
+@pytest.fixture(params=["changes apart", "changes combined"])
+def either_compaction(request, monkeypatch):
+    if request.param == "changes combined":
+        monkeypatch.setattr(versioned, "COMPACT_AFTER", 2)
+
+
 def rows_of(data, table):
     return pq.read_table(table_path(data, table)).to_pylist()
 
@@ -128,7 +135,7 @@ def test_the_subscriber_stream_ends_like_the_batch_sync(spark, messy, out, repla
     assert tuples(out.table("subscription_quarantine").read()) == tuples(out.table("batch/quarantine").read()) != []
 
 
-def test_the_buyer_stream_counts_no_order_twice(spark, messy, out, replay):
+def test_the_buyer_stream_counts_no_order_twice(spark, messy, out, replay, either_compaction):
     replay(lambda orders: sync.sync_buyers(orders, partial(read_shop, spark, messy), DEMO, out), ORDERS)
     assert tuples(out.table("current_buyers").read()) == tuples(buyer_receivers(read_shop(spark, messy), DEMO))
 
@@ -187,7 +194,7 @@ def test_call_health_counts_each_call_once_in_its_own_window(spark, messy, out,
         assert row[5:] == (pytest.approx((fmean(times), max(times))) if times else (None, None))
 
 
-def test_a_lookup_is_reported_until_its_write_arrives(spark, messy, out, replay):
+def test_a_lookup_is_reported_until_its_write_arrives(spark, messy, out, replay, either_compaction):
     replay(partial(calls.watch_lookups, out=out), CALLS)
     logged = {call["call_id"]: call for call in rows_of(messy, CALLS) if call["email"] is not None}.values()
     writes = [call for call in logged if call["call_kind"] in ("insert", "update") and is_ok(call)]
