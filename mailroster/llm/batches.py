@@ -38,11 +38,29 @@ def map_values(
         for batch in batches:
             for start, stop in runs_of(np.diff(offsets_of(batch.columns[-1])), at_once):
                 *others, values = batch.slice(start, stop - start).columns
+                values = values.cast(pa.string()) if values.type == pa.large_string() else values
                 yield pa.record_batch([*others, *compute(values)], names=names)
 
     return given.mapInArrow(run, schema).toDF(*carried, *(field.name for field in result_fields))
 
 
+def remembering(compute: Callable[[pa.Array], pa.Array], limit: int = 250_000) -> Callable[[pa.Array], pa.Array]:
+    """Wrap a function of single words so that it sees each word once, until ``limit`` of them are remembered."""
+    known: dict[bytes, object] = {}
+
+    def recall(words: pa.Array) -> pa.Array:
+        if len(known) > limit:
+            known.clear()
+        coded = words.dictionary_encode()
+        different = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in different if word not in known]
+        results = compute(pa.array(new, words.type))
+        known.update(zip(new, results.to_numpy(zero_copy_only=False).tolist(), strict=True))
+        return pa.array(list(map(known.get, different)), results.type).take(coded.indices)
+
+    return recall
+
+
 def runs_of(sizes: np.ndarray, limit: float) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive runs, each smaller than ``limit`` without its last item."""
     run = (np.cumsum(sizes) - sizes) // limit

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailroster.operators.joins import lookup, restrict
+from mailroster.operators.joins import lookup
 from mailroster.operators.ordering import top_per_key
 from mailroster.session import as_table
 from mailroster.sources.tables import table_path
@@ -70,29 +70,29 @@ def unpack(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return packed.select(*own, *(value.alias(name) for name, value in results.items()))
 
 
-def only_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep the rows that match one of the ``keys``, and spare most of the others the shuffle.
+def sparse_join(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """An inner join in which few ``rows`` find a partner, and most of the others are spared the shuffle.
 
-    A Bloom filter of at most 2**20 words is broadcast before the exact join. However many keys there are,
-    it does not grow; it only lets more rows through to the join.
+    A Bloom filter of at most 2**20 words is broadcast before the exact join. However large the table is, the
+    filter does not grow; it only lets more rows through to the join.
     """
-    hashed = F.xxhash64(*keys.columns)
+    hashed = F.xxhash64(on)
     slot = F.pmod(hashed, F.lit(_FILTER_WORDS))
     bits = F.lit(0).cast("bigint")
     for shift in (32, 40, 48):
         place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
-    bloom = keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+    bloom = table.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
     passes = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return restrict(rows.join(F.broadcast(bloom), passes, "left_semi"), keys)
+    return lookup(rows.join(F.broadcast(bloom), passes, "left_semi"), table, on, "inner")
 
 
-def sample_per_label(labelled: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` different values of ``text`` for each ``label``, numbered from 1 in ``rank``.
+def sample_per_label(labelled: DataFrame, column: str, limit: int) -> DataFrame:
+    """At most ``limit`` different values of ``column`` for each ``label``, numbered from 1 in ``rank``.
 
-    The choice depends on the texts alone. Rows are thinned out first, so few texts are shuffled.
+    The choice depends on the values alone. Rows are thinned out first, so few are shuffled.
     """
-    sizes = as_table(labelled.groupBy("label").count())
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    thinned = lookup(labelled, sizes, "label", "inner").where(draw * F.col("count") < 2 * limit)
-    return top_per_key(thinned.select("label", "text").distinct(), ["label"], [draw, "text"], limit, "rank")
+    sizes = as_table(labelled.groupBy("label").agg(F.approx_count_distinct(F.xxhash64(column)).alias("size")))
+    draw = F.shiftrightunsigned(F.xxhash64(column), 11) / 2.0**53
+    thinned = lookup(labelled, sizes, "label", "inner").where(draw * F.col("size") < 2 * limit)
+    return top_per_key(thinned.select("label", column).distinct(), ["label"], [draw, column], limit, "rank")

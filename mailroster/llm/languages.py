@@ -40,7 +40,8 @@ FAMILIES = {
 
 _LETTER = r"\p{L}"
 _FEATURE_BITS = 13
-_LONGEST_NGRAM = 3
+# One odd multiplier for each length of n-gram.
+_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 _TEXTS_AT_ONCE = 256
 # A text on the edge of a machine's margin gets 0.98 from it.
 _SCORE_SLOPE = 4.0
@@ -89,7 +90,7 @@ def train_language_model(
     """
     labelled = docs.select(F.col("lang").cast("string").alias("label"), clean_text().alias("text"))
     usable = labelled.where(F.isnotnull("label") & F.col("text").rlike(_LETTER))
-    sample = as_table(sample_per_label(usable, texts_per_class))
+    sample = as_table(sample_per_label(usable, "text", texts_per_class))
     family_of = {lang: family for family, langs in families.items() for lang in langs}
     members: dict[str, list[str]] = {}
     for lang in sorted(row.label for row in sample.select("label").distinct().collect()):
@@ -164,8 +165,8 @@ def _features(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
         letters = text.as_buffer().to_pybytes().translate(_LETTERS_ONLY).decode()
         points = np.frombuffer(f" {letters} ".encode("utf-32-le"), np.uint32)
         hashes = np.zeros(len(points) + 1, np.uint32)
-        for last in range(_LONGEST_NGRAM):
-            hashes = (hashes[:-1] + (points[last:] ^ ord(" "))) * np.uint32(0x9E3779B1 + 0x3C6EF372 * last & 0xFFFFFFFF)
+        for last, multiplier in enumerate(_MULTIPLIERS):
+            hashes = (hashes[:-1] + (points[last:] ^ ord(" "))) * np.uint32(multiplier)
             counts += np.bincount(hashes >> (32 - _FEATURE_BITS), minlength=len(counts))
     # N-grams of nothing but spaces hash to 0, and say nothing about the language.
     features[:, 0] = 0

@@ -1,14 +1,14 @@
 """SentencePiece encoding and decoding for byte-pair models with byte fallback.
 
-Each task merges all the different words of a few megabytes of text together, in rounds over flat arrays.
-Nothing is shuffled. The sentencepiece package only reads the model file; executors need neither.
+Each task takes a megabyte of text at a time, and merges all the words that are new to it together, in rounds
+over flat arrays. Nothing is shuffled. The sentencepiece package only reads the model file; executors need neither.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -28,12 +28,13 @@ from mailroster.llm.batches import (
     offsets_for,
     offsets_of,
     ranges,
+    remembering,
 )
 
 _SPACE_MARK = "▁"
 _NO_PAIR = np.iinfo(np.int32).max
 _GONE = -1
-_BYTES_AT_ONCE = 1 << 21
+_BYTES_AT_ONCE = 1 << 20
 # A round merges once per word, so a word costs the square of its length. Longer ones use a priority queue.
 _LONGEST_WORD_IN_ROUNDS = 256
 # Comes out differently under any normalisation, any other handling of spaces, and the unigram method.
@@ -96,7 +97,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         begin_id=model.bos_id(),
         end_id=model.eos_id(),
     )
-    if _encode(vocabulary, pa.array([_PROBE]), False, False)[0].as_py() != model.encode(_PROBE):
+    if _encoder(vocabulary, False, False)(pa.array([_PROBE]))[0].as_py() != model.encode(_PROBE):
         raise ValueError(f"{model_file} is not a byte-pair model that leaves its input as it is")
     return vocabulary
 
@@ -114,9 +115,10 @@ def encode(
     ``with_decoded`` adds ``decoded``, the ids decoded again in the same pass. Every row gives one row, also
     if it is repeated or has no id. A null text is empty, and an empty one has only the begin and end ids.
     """
+    encoder = _encoder(vocabulary, add_begin, add_end)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        ids = _encode(vocabulary, texts, add_begin, add_end)
+        ids = encoder(texts)
         return [ids, _decode(vocabulary, ids)] if with_decoded else [ids]
 
     results = "ids array<int>, decoded string" if with_decoded else "ids array<int>"
@@ -132,7 +134,23 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("d
     return map_values(encoded, ids, lambda lists: [_decode(vocabulary, lists)], "decoded string", keep)
 
 
-def _encode(vocabulary: Vocabulary, texts: pa.Array, add_begin: bool, add_end: bool) -> pa.Array:
+def _encoder(vocabulary: Vocabulary, add_begin: bool, add_end: bool) -> Callable[[pa.Array], pa.Array]:
+    encode_words = remembering(lambda words: _encode_words(vocabulary, words))
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        words, first_words = _split_words(texts)
+        data, offsets = bytes_of(encode_words(words))
+        ids, bounds = data.view(np.int32), offsets[first_words] // 4
+        if add_begin:
+            ids, bounds = np.insert(ids, bounds[:-1], vocabulary.begin_id), bounds + np.arange(len(bounds))
+        if add_end:
+            ids, bounds = np.insert(ids, bounds[1:], vocabulary.end_id), bounds + np.arange(len(bounds))
+        return lists_from(ids, bounds)
+
+    return encode_texts
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """No piece has a space after another character, so words, with their leading spaces, merge on their own."""
     texts = pc.replace_substring(texts, _SPACE_MARK, " ")
     data, offsets = bytes_of(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
@@ -140,25 +158,19 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array, add_begin: bool, add_end: b
     opens[1:] &= data != ord(" ")
     opens[offsets] = True
     word_offsets = np.flatnonzero(opens)
-    words = binaries_from(data, word_offsets).dictionary_encode()
-    encoded = _encode_words(vocabulary, words.dictionary).take(words.indices)
-
-    ids, bounds = encoded.values.to_numpy(), offsets_of(encoded)[word_offsets.searchsorted(offsets)]
-    if add_begin:
-        ids, bounds = np.insert(ids, bounds[:-1], vocabulary.begin_id), bounds + np.arange(len(bounds))
-    if add_end:
-        ids, bounds = np.insert(ids, bounds[1:], vocabulary.end_id), bounds + np.arange(len(bounds))
-    return lists_from(ids, bounds)
+    return binaries_from(data, word_offsets), word_offsets.searchsorted(offsets)
 
 
 def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
+    """Each word's ids, packed as 32-bit integers."""
     symbols, offsets = _without_gone(*_first_symbols(vocabulary, words))
     starts, lengths = offsets[:-1], np.diff(offsets)
     short = lengths <= _LONGEST_WORD_IN_ROUNDS
     _merge_in_rounds(vocabulary, symbols, starts[short], lengths[short])
     for start, length in zip(starts[~short], lengths[~short], strict=True):
         _merge_by_queue(vocabulary, symbols[start : start + length])
-    return lists_from(*_without_gone(symbols, offsets))
+    ids, offsets = _without_gone(symbols, offsets)
+    return binaries_from(ids.view(np.uint8), 4 * offsets)
 
 
 def _first_symbols(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,10 +7,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailroster.llm import languages, mixing, passages, pieces, quality, templates
+from mailroster.llm import (
+    embeddings,
+    languages,
+    mixing,
+    passages,
+    pieces,
+    quality,
+    shingles,
+    surrogates,
+    templates,
+    toxicity,
+)
 from mailroster.llm.corpus import read_corpus
 
 PIECE_MODEL = "piece_bpe_32k.model"
+# Anyone who knows the key can test guesses against the surrogates. Pass a secret one for real data.
+DEMO_KEY = "demo"
 
 _SOURCE_NUMBERS = {"web": range(10), "news": range(10, 14), "books": range(14, 18), "forums": range(18, 20)}
 MIXTURE = mixing.Mixture(
@@ -33,6 +46,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return passages.remove_repeated_passages(read_corpus(spark, data_dir).select("doc_id", "text"))
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links to the nearly parallel vectors with its label, and the component that they form."""
+    return embeddings.link_embeddings(read_corpus(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's links to those with nearly the same five-word shingles, and the class that they form."""
+    return shingles.link_texts(read_corpus(spark, data_dir))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A third of the documents is held out of training."""
     docs = read_corpus(spark, data_dir).withColumn("held_out", _in_fold(1, of=3))
@@ -45,6 +68,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(read_corpus(spark, data_dir))
 
 
+def surrogate_texts(spark: SparkSession, data_dir: str, key: str = DEMO_KEY) -> DataFrame:
+    """Every document with look-alike surrogates in place of its personal data and secrets."""
+    return surrogates.replace_personal_data(read_corpus(spark, data_dir).select("doc_id", "text"), key)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic. A quarter of the documents is held out of training."""
+    held_out = _in_fold(2, of=4)
+    docs = read_corpus(spark, data_dir).withColumn("held_out", held_out)
+    labelled = toxicity.labelled_texts(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    model = toxicity.train_toxicity_model(labelled)
+    return toxicity.score_toxicity(docs, model, threshold=0.3, keep=["doc_id", "held_out"])
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading list that meets ``MIXTURE``: one row for each document and epoch."""
     mixed = mixing.mix(read_corpus(spark, data_dir), MIXTURE)

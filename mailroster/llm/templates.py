@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailroster.llm.corpus import once, only_with, pack, row_key, text_or_empty, unpack, words_of
+from mailroster.llm.corpus import once, pack, row_key, sparse_join, text_or_empty, unpack, words_of
 from mailroster.operators.joins import lookup
 from mailroster.session import as_table
 
@@ -71,7 +71,7 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     # A leaf with fewer lines than ``min_docs`` has no recurring template. Most prose ends here, as one number.
     busy = as_table(lines.groupBy("leaf").count().where(F.col("count") >= rules.min_docs).select("leaf"))
     masked = _masked(words_of(F.col("line"))).alias("line")
-    candidates = as_table(only_with(lines, busy).select("key", "line_no", "leaf", masked))
+    candidates = as_table(sparse_join(lines, busy, "leaf").select("key", "line_no", "leaf", masked))
     candidates = candidates.withColumn("form", F.xxhash64("line"))
 
     forms = as_table(candidates.groupBy("leaf", "form", "line").agg(F.count("*").alias("copies")))
