@@ -67,7 +67,9 @@ def pack(docs: DataFrame, **working: Column) -> DataFrame:
 def unpack(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """The columns that ``pack`` put away, followed by the results."""
     own = [F.col("doc")[name].alias(name) for name in not_replaced(packed.schema["doc"].dataType.names, results)]
-    return packed.select(*own, *(value.alias(name) for name, value in results.items()))
+    # In a single step, Spark would take a name inside a lambda for the unpacked column of that name.
+    computed = packed.select("doc", *results.values()).toDF("doc", *results)
+    return computed.select(*own, *results)
 
 
 def sparse_join(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
