@@ -128,7 +128,7 @@ def _surrogate(kind: Column, value: Column, extra: int) -> Column:
     return (
         F.when(kind.isin(*NAME_KINDS), _invented_name(kind, value, 2 + extra))
         .when(kind == "email", F.concat(_same_shape(mailbox), top_domain))
-        .when(kind == "card", _with_luhn_digit(F.concat(F.left(value, F.lit(1)), _same_shape(F.substr(value, F.lit(3))))))
+        .when(kind == "card", _card(F.left(value, F.lit(1)), _same_shape(F.substr(value, F.lit(3)))))
         .when(kind == "iban", _iban(F.left(value, F.lit(2)), _same_shape(F.substr(value, F.lit(5)))))
         .when(kind == "ipv4", _ipv4(value, same_widths=not extra))
         .when(kind.isin("phone", "ssn"), F.overlay(_same_shape(model), _pick("2345678", F.lit(-1)), 1))
@@ -185,7 +185,10 @@ def _ipv4(value: Column, same_widths: bool) -> Column:
     return F.concat_ws(".", F.transform(F.split(value, r"\."), replaced))
 
 
-def _with_luhn_digit(digits: Column) -> Column:
+def _card(network: Column, account: Column) -> Column:
+    """The number with its Luhn check digit."""
+    digits = F.concat(network, account)
+
     def counted(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
@@ -194,6 +197,8 @@ def _with_luhn_digit(digits: Column) -> Column:
 
 
 def _iban(country: Column, account: Column) -> Column:
+    """The number with its two check digits."""
+
     def appended(rest: Column, sign: Column) -> Column:
         number = F.conv(sign, 36, 10).cast("int")
         return (rest * F.when(number < 10, 10).otherwise(100) + number) % 97

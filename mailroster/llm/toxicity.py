@@ -87,12 +87,10 @@ def train_toxicity_model(labelled: DataFrame, training: ToxicityTraining = Toxic
 
     members = bags.select("bag", "toxic", F.explode(F.array_distinct("words")).alias("word"))
     members = members.where(F.length("word").between(1, training.longest_word))
-    counts = as_table(members.groupBy("word").agg(*_counted("toxic", "NOT toxic", by="count_if")))
+    by_word = members.groupBy("word")
+    counts = as_table(by_word.agg(F.expr("count_if(toxic) AS toxic"), F.expr("count_if(NOT toxic) AS clean")))
     machine = _mine_and_fit(_witnesses(members, counts, training.words_per_round), counts, training)
-
-    evidence = _evidence_of(machine)
-    measured = map_values(bags, F.col("words"), lambda w: [pa.array(list(evidence(w)[0]))], "x array<double>", bags.columns[:-1])
-    return ToxicityModel(machine, _calibrate(top_per_key(measured, ["toxic"], ["bag"], training.calibration_texts, "n")))
+    return ToxicityModel(machine, _calibrate(machine, bags, training.calibration_texts))
 
 
 def score_toxicity(
@@ -120,7 +118,8 @@ def _words(texts: pa.Array) -> pa.Array:
     A blank text has one empty word.
     """
     raw = pc.utf8_lower(texts).view(pa.binary()).to_numpy(zero_copy_only=False)
-    split = pc.ascii_split_whitespace(pa.array([text.translate(None, _NOT_LETTERS).strip() for text in raw], pa.string()))
+    bare = pa.array([text.translate(None, _NOT_LETTERS).strip() for text in raw], pa.string())
+    split = pc.ascii_split_whitespace(bare)
     words, offsets = split.flatten(), offsets_of(split)
     singles = np.flatnonzero(pc.utf8_length(words).to_numpy() == 1)
     breaks = np.diff(singles + offsets.searchsorted(singles, "right"), prepend=-1, append=-1) != 1
@@ -154,22 +153,20 @@ def _evidence_of(machine: WordMachine) -> Callable[[pa.Array], tuple[np.ndarray,
     return evidence
 
 
-def _counted(toxic: str, clean: str, by: str) -> list:
-    return [F.expr(f"{by}({toxic}) AS toxic"), F.expr(f"{by}({clean}) AS clean")]
-
-
 def _witnesses(members: DataFrame, counts: DataFrame, limit: int) -> dict[str, int]:
     """The words that best explain the toxic texts, each with the number of texts that it explains.
 
     A word is as suspicious as its most suspicious stem, so that the forms of one insult support each other.
-    A stem's suspicion is a lower confidence bound of its log odds of being in a toxic text.
+    A stem's suspicion is a lower confidence bound of its log odds of being in a toxic text. Longer stems are
+    slightly favoured, or a harmless word would share the blame of an insult that begins like it.
     """
     shortest, longest = _STEM_LENGTHS
     stems = f"explode(array_distinct(transform(sequence({shortest}, {longest}), n -> left(word || ' ', n)))) AS stem"
     stemmed = counts.selectExpr("*", stems)
-    bound = "ln((toxic + 0.5D) / (clean + 0.5D)) - 2 * sqrt(1 / (toxic + 0.5D) + 1 / (clean + 0.5D)) AS suspicion"
-    rated = stemmed.groupBy("stem").agg(*_counted("toxic", "clean", by="sum")).where("toxic > 0")
-    by_stem = lookup(stemmed.where("toxic > 0"), rated.selectExpr("stem", bound), "stem", "inner")
+    rated = stemmed.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    bound = "ln((toxic + 0.5D) / (clean + 0.5D)) - 2 * sqrt(1 / (toxic + 0.5D) + 1 / (clean + 0.5D))"
+    rated = rated.where("toxic > 0").selectExpr("stem", f"{bound} + length(stem) / 20 AS suspicion")
+    by_stem = lookup(stemmed.where("toxic > 0"), rated, "stem", "inner")
     by_word = by_stem.groupBy("word").agg(F.max("suspicion").alias("suspicion"))
     ranked = lookup(members.where("toxic"), by_word, "word", "inner").selectExpr(
         "word", "rank() OVER (PARTITION BY bag ORDER BY suspicion DESC) AS rank"
@@ -214,10 +211,17 @@ def _with_added_letter(word: str) -> list[str]:
     return [word[: doubled + 1] + word[doubled:], word[:inserted] + letter + word[inserted:]]
 
 
-def _calibrate(measured: DataFrame) -> np.ndarray:
+def _calibrate(machine: WordMachine, bags: DataFrame, texts_per_class: int) -> np.ndarray:
     """Fit a ridge logistic regression by Newton's method. One imagined empty, clean text keeps it defined."""
-    rows = [([0.0] * (_WORST_WORDS + 1) + [1.0], False, 1.0), *sorted(measured.select("x", "toxic", "weight").collect())]
-    features, toxic, weights = map(np.array, zip(*rows, strict=True))
+    evidence = _evidence_of(machine)
+
+    def compute(words: pa.Array) -> list[pa.Array]:
+        return [pa.array(list(evidence(words)[0]))]
+
+    measured = map_values(bags, F.col("words"), compute, "features array<double>", ["bag", "toxic", "weight"])
+    chosen = top_per_key(measured, ["toxic"], ["bag"], texts_per_class, "rank").select("features", "toxic", "weight")
+    imagined = ([0.0] * (_WORST_WORDS + 1) + [1.0], False, 1.0)
+    features, toxic, weights = map(np.array, zip(imagined, *sorted(chosen.collect()), strict=True))
     ridge = np.diag([0.1] * _WORST_WORDS + [1.0, 0.01])
     calibration = np.zeros(features.shape[1])
     for _ in range(50):
