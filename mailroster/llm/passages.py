@@ -3,6 +3,9 @@
 A gear hash rolls over each text, and a chunk begins wherever that hash is the least of a window of bytes.
 Cuts thus depend on nearby bytes alone: an insertion changes the chunks around it and no others. Unlike
 cutting at a fixed bit pattern, this puts a cut into every window, so a long repeat cannot be missed.
+
+A passage seldom begins or ends at a cut. So each run is finally stretched, byte by byte, for as long as it
+agrees with the text around the first occurrence of its outermost chunks.
 """
 
 from __future__ import annotations
@@ -15,37 +18,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailroster.llm.batches import bytes_of, clean_text, lists_from, map_values, scramble
-from mailroster.llm.corpus import once, pack, row_key, unpack
+from mailroster.llm.corpus import once, pack, row_key, sparse_join, unpack
 from mailroster.operators.joins import lookup
 from mailroster.session import as_table
 
 _GEAR = scramble(np.arange(256)).astype(np.uint16)
 _GEAR_BYTES = 16
 _LAST_ID = 2**63 - 1
+# A shorter chunk often recurs by chance, so its first occurrence says little about the passage around it.
+_ANCHOR_BYTES = 32
 
 
-def remove_repeated_passages(docs: DataFrame, min_bytes: int = 120, window: int = 72) -> DataFrame:
-    """Cut from ``text`` every run of at least ``min_bytes`` whose chunks have all occurred before.
+def remove_repeated_passages(docs: DataFrame, min_bytes: int = 220, window: int = 64) -> DataFrame:
+    """Cut from ``text`` the passages of at least ``min_bytes`` that have occurred before.
 
-    A chunk has occurred before if it stands earlier in the same text or in a document with a lower id. Of a
-    repeat, at most ``2 * window + 16`` bytes at its edges stay, so by default all of 280 bytes or more are cut.
-    Adds ``removed_spans`` (``start`` and ``stop`` as UTF-8 offsets in the old text) and ``removed_bytes``.
+    Before means earlier in the same text, or in a document with a lower id. Adds ``removed_spans`` (``start``
+    and ``stop`` as UTF-8 offsets in the old text) and ``removed_bytes``.
 
     Every row gives one row. Null and empty texts stay as they are, and long ones are chunked whole. A null
     id comes after all others. Rows with the same id, such as repeated rows, take nothing from each other.
     """
-    if window < 4:
-        raise ValueError("the window must hold a whole character")
+    edge_bytes = 2 * window + _GEAR_BYTES
+    if window < 4 or min_bytes <= edge_bytes:
+        raise ValueError("the window must hold a whole character, and a passage more than two windows and a hash")
     chunks = as_table(chunk_texts(docs, window)).select("key", F.inline("chunks"))
     chunks = chunks.withColumn("turn", F.coalesce("key.id", F.lit(_LAST_ID)))
-    holders = chunks.groupBy("digest").agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
-    shared = holders.where("first < last").drop("last")
-    repeats = lookup(chunks, shared, "digest").where("again OR turn > first")
-    found = repeats.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("chunks"))
-    spans = found.select("key", once(_long_runs(F.col("chunks"), min_bytes)).alias("spans")).where("size(spans) > 0")
-
-    marked = lookup(pack(docs, key=row_key()), spans, "key")
-    marked = marked.withColumn("data", once(F.make_valid_utf8(F.col("doc.text").cast("string")).cast("binary")))
+    runs = as_table(_runs(_repeats(chunks), min_bytes - edge_bytes))
+    contexts = as_table(_first_contexts(docs, chunks, runs, min_bytes))
+    for anchor, side in (("head", "before"), ("tail", "after")):
+        runs = lookup(runs, contexts.select(F.col("digest").alias(anchor), side), anchor, "inner")
+    found = runs.groupBy("key").agg(F.collect_list(F.struct("start", "stop", "before", "after")).alias("runs"))
+
+    marked = (
+        lookup(pack(docs, key=row_key()), found, "key")
+        .withColumn("data", once(F.make_valid_utf8(F.col("doc.text").cast("string")).cast("binary")))
+        .withColumn("passages", once(_stretched(F.sort_array("runs"), F.col("data"), min_bytes)))
+        .withColumn("spans", once(_without_overlap(F.col("passages"))))
+    )
     removed = F.coalesce("spans", F.array().cast("array<struct<start:int,stop:int>>"))
     results = {
         "text": F.when(F.isnull("spans"), F.col("doc.text")).otherwise(_outside(F.col("data"), F.col("spans"))),
@@ -113,12 +122,82 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _long_runs(chunks: Column, min_bytes: int) -> Column:
-    """Join sorted chunks that touch, and keep the runs that are long enough."""
-    first = F.filter(chunks, lambda chunk, n: ~F.get(chunks, n - 1).stop.eqNullSafe(chunk.start))
-    last = F.filter(chunks, lambda chunk, n: ~F.get(chunks, n + 1).start.eqNullSafe(chunk.stop))
-    runs = F.zip_with(first, last, lambda a, b: F.struct(a.start.alias("start"), b.stop.alias("stop")))
-    return F.filter(runs, lambda run: run.stop - run.start >= min_bytes)
+def _repeats(chunks: DataFrame) -> DataFrame:
+    """The chunks that have occurred before."""
+    holders = chunks.groupBy("digest").agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
+    shared = holders.where("first < last").drop("last")
+    return lookup(chunks, shared, "digest").where("again OR turn > first")
+
+
+def _runs(repeats: DataFrame, min_bytes: int) -> DataFrame:
+    """The long runs of adjoining repeats, from the ``start`` of their ``head`` to the ``stop`` of their ``tail``.
+
+    These two are the digests of the run's outermost anchors, or of its longest chunk if it has no anchor.
+    """
+    opens = "filter(sequence(0, size(chunks)), n -> NOT get(chunks, n - 1).stop <=> get(chunks, n).start)"
+    run = "transform(slice(opens, 2, size(opens)), (next, n) -> slice(chunks, opens[n] + 1, next - opens[n]))"
+    anchor_bytes = f"least({_ANCHOR_BYTES}, array_max(transform(run, chunk -> chunk.stop - chunk.start)))"
+    return (
+        repeats.groupBy("key")
+        .agg(F.expr("sort_array(collect_set(struct(start, stop, digest))) AS chunks"))
+        .withColumn("opens", once(F.expr(opens)))
+        .selectExpr("key", f"explode({run}) AS run")
+        .where(f"element_at(run, -1).stop - run[0].start >= {min_bytes:d}")
+        .withColumn("needed", once(F.expr(anchor_bytes)))
+        .withColumn("anchors", once(F.expr("filter(run, chunk -> chunk.stop - chunk.start >= needed)")))
+        .selectExpr("key", "anchors[0] AS first", "element_at(anchors, -1) AS last")
+        .selectExpr("key", "first.start", "last.stop", "first.digest AS head", "last.digest AS tail")
+    )
+
+
+def _first_contexts(docs: DataFrame, chunks: DataFrame, runs: DataFrame, reach: int) -> DataFrame:
+    """For the ``digest`` of each head and tail, the bytes ``before`` and ``after`` its first occurrence."""
+    anchors = as_table(runs.select(F.explode(F.array("head", "tail")).alias("digest")).distinct())
+    first = F.expr("min(struct(turn, key, start, stop)) AS first")
+    firsts = as_table(sparse_join(chunks, anchors, "digest").groupBy("digest").agg(first).select("digest", "first.*"))
+    texts = docs.select(row_key().alias("key"), clean_text().cast("binary").alias("data"))
+    return sparse_join(texts, firsts, "key").selectExpr(
+        "digest",
+        f"substring(data, greatest(start - {reach:d}, 0) + 1, least(start, {reach:d})) AS before",
+        f"substring(data, stop + 1, {reach:d}) AS after",
+    )
+
+
+def _stretched(runs: Column, data: Column, min_bytes: int) -> Column:
+    """The runs that are long enough once stretched. No word is cut, except in scripts that write no spaces."""
+
+    def is_space(place: Column) -> Column:
+        return (place < 0) | (F.substring(data, place + 1, 1) <= F.lit(b" "))
+
+    def is_break(place: Column) -> Column:
+        return is_space(place - 1) | (F.substring(data, place + 1, 1) >= F.lit(b"\xe0"))
+
+    def stretch(run: Column) -> Column:
+        def backwards(n: Column) -> Column:
+            return is_break(run.start - n) & F.endswith(run.before, F.substring(data, run.start - n + 1, n))
+
+        def forwards(n: Column) -> Column:
+            ends_word = is_break(run.stop + n) | is_space(run.stop + n)
+            return ends_word & F.startswith(run.after, F.substring(data, run.stop + 1, n))
+
+        back, on = (
+            F.array_max(F.array_append(F.filter(F.sequence(F.lit(0), F.least(F.length(context), room)), agrees), 0))
+            for context, room, agrees in [
+                (run.before, run.start, backwards),
+                (run.after, F.length(data) - run.stop, forwards),
+            ]
+        )
+        return F.struct((run.start - back).alias("start"), (run.stop + on).alias("stop"), run.start.alias("head"))
+
+    return F.filter(F.transform(runs, stretch), lambda passage: passage.stop - passage.start >= min_bytes)
+
+
+def _without_overlap(passages: Column) -> Column:
+    def trimmed(passage: Column, n: Column) -> Column:
+        start = F.least(F.greatest(passage.start, F.get(passages, n - 1).stop), passage.head)
+        return F.struct(start.alias("start"), F.least(passage.stop, F.get(passages, n + 1).head).alias("stop"))
+
+    return F.transform(passages, trimmed)
 
 
 def _outside(data: Column, spans: Column) -> Column:

@@ -81,7 +81,8 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_is_linked
     chance = np.random.default_rng(1)
     origins = chance.normal(size=(1000, 64)) + offset
     points = np.vstack([origins, turned(origins[:500], 0.931, chance), turned(origins[500:], 0.929, chance)])
-    found = tuples(link_embeddings(vectors(spark, [(n, point, n % 2) for n, point in enumerate(points)]), sample_size=300))
+    rows = [(n, point, n % 2) for n, point in enumerate(points)]
+    found = tuples(link_embeddings(vectors(spark, rows), sample_size=300))
     linked = {number: component for number, links, component, _ in found if links}
     assert len(linked) >= 0.95 * 1000 and all(component == number % 1000 < 500 for number, component in linked.items())
 

@@ -17,7 +17,7 @@ def around(seed, passage):
 @pytest.fixture(scope="module")
 def rows():
     planted = [(n + copy, around(n + copy, passage)) for n, passage in enumerate(PASSAGES) for copy in (0, 1003)]
-    phrases = [(2000 + n, around(2000 + n, prose("phrase", 10))) for n in range(20)]
+    phrases = [(2000 + n, around(2000 + n, prose("phrase", 60)[:210])) for n in range(20)]
     return [*planted, *phrases, (3000, planted[0][1]), (3001, "spam " * 9 + prose("own", 60) * 2), *ODD_ROWS]
 
 
@@ -40,12 +40,17 @@ def test_what_is_cut_stands_earlier_in_the_corpus_and_restores_the_text(rows, re
         text, restored = old[row.doc_id], row.text.encode()
         for start, stop in row.removed_spans:
             earlier = [text[:start], *(other for number, other in old.items() if number < row.doc_id)]
-            assert stop - start >= 120 and any(text[start:stop] in other for other in earlier)
+            assert stop - start >= 220 and any(text[start:stop] in other for other in earlier)
             restored = restored[:start] + text[start:stop] + restored[start:]
         assert restored == text and row.removed_bytes == len(text) - len(row.text.encode())
     assert [row.text for row in result if row.doc_id == 3000] == [""]
 
 
+def test_a_passage_goes_from_its_first_word_to_its_last(result):
+    for row in (row for row in result if row.doc_id in range(1003, 2000)):
+        assert row.text.split() == around(row.doc_id, "").split()
+
+
 def test_chunks_tile_the_text_and_an_insertion_changes_only_those_around_it(spark):
     text = prose(1, 2000)
     texts = [text, text[:5000] + "new" + text[5000:], "ab" * 50_000]

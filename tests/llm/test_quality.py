@@ -55,7 +55,8 @@ def test_outliers_are_judged_within_their_source_or_else_their_language(verdicts
 
 def test_estimates_ignore_a_fifth_of_outliers_in_each_group(spark):
     chance, scatter = np.random.default_rng(1), np.array([[4, 1.6, 0], [1.6, 1, 0], [0, 0, 2]])
-    points = np.vstack([chance.multivariate_normal([0, 0, 0], scatter, 4000), chance.normal([-4, 4, 0], 0.3, (1000, 3))])
+    outliers = chance.normal([-4, 4, 0], 0.3, (1000, 3))
+    points = np.vstack([chance.multivariate_normal([0, 0, 0], scatter, 4000), outliers])
     rows = [(0, point) for point in points[:4000]] + [(1, point + 50) for point in points]
     clean, mixed = fit_mcd(frame(spark, "group int, x array<double>", rows), [0.1] * 3, 0.75).orderBy("group").collect()
     assert np.linalg.inv(np.reshape(clean.precision, (3, 3))) == pytest.approx(scatter, abs=0.3)

@@ -48,7 +48,8 @@ def test_the_kernel_sums_over_all_shared_subsequences():
 
 
 def test_disguised_insults_are_caught_and_unseen_clean_sentences_are_not(spark, model):
-    disguised = ["NITWIT!", "n.i.t.w.i.t", "n i t w i t", "nit-wit", "nitxwit", "blockkhead", "bloc​khead", "sc0oundrels"]
+    disguised = ["NITWIT!", "n.i.t.w.i.t", "n i t w i t", "nit-wit"]
+    disguised += ["nitxwit", "blockkhead", "bloc\N{ZERO WIDTH SPACE}khead", "sc0oundrels"]
     rows = [(-n, sentence(-n - 500, word)) for n, word in enumerate(disguised, 1)]
     rows += [(-20, prose(1, 5000) + " blockhead"), *((n, sentence(n)) for n in range(1000, 1200)), *ODD_ROWS]
     found = score_toxicity(documents(spark, rows), model, keep=["doc_id", "score"]).collect()
