@@ -1,29 +1,19 @@
-"""Each product's most frequent companions, exactly, without a row for every pair in a basket.
+"""Each product's most frequent companions, counted exactly and only over pairs that share a basket.
 
-The counts are the product-by-product matrix of shared baskets. It is cut into square tiles of bounded
-size. A basket sends each tile that it touches one row, with its products on the tile's two sides as
-arrays; equal rows are merged before the shuffle, which flattens a best-seller. A task streams a tile's
-rows into one dense array and emits only the top few of each product.
+A basket's pairs are made from its array of products and counted before the shuffle, which flattens a
+best-seller. A large basket is cut into blocks first, and each two of its blocks go to a task of their own.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailroster.operators.joins import lookup
-from mailroster.operators.ordering import in_order, top_per_key
+from mailroster.operators.joins import lookup, restrict
+from mailroster.operators.ordering import top_per_key
 from mailroster.session import as_table, shuffle_partitions
 
-_TILE_SIDE = 2048
-
-# Rows that cover more cells than this are added as a whole rectangle, the others in bulk.
-_BULK_CELLS = 256
+_BLOCK_PRODUCTS = 128
 
 
 def top_companions(members: DataFrame, limit: int, min_together: int = 2) -> DataFrame:
@@ -33,67 +23,29 @@ def top_companions(members: DataFrame, limit: int, min_together: int = 2) -> Dat
     ``product``, ``other``, ``together``, its ``rank`` (ties go to the lower ``other``), and the number
     of baskets of either: ``product_baskets`` and ``other_baskets``.
     """
-    frequent = members.groupBy("product").agg(F.expr("count(*) AS baskets")).where(f"baskets >= {min_together:d}")
-    numbered = in_order(frequent, [], ["product"]).with_position("position").rows()
-    catalogue = as_table(numbered.selectExpr("position - 1 AS index", "product", "baskets"))
-    products, tasks = max(catalogue.count(), 1), shuffle_partitions(members.sparkSession)
-    blocks = max(math.ceil(products / _TILE_SIDE), math.isqrt(4 * tasks))
-    side = math.ceil(products / blocks)
-
-    def best_of_tile(tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row_block, column_block = (block.as_py() for block in tile)
-        counts = np.zeros((side, side), np.int64)
-        for batch in batches:
-            _add_baskets(counts, batch["row_cells"], batch["column_cells"], batch["count"].to_numpy())
-        views = [(counts, row_block, column_block)]
-        if row_block == column_block:
-            np.fill_diagonal(counts, 0)
-        else:
-            views.append((counts.T, column_block, row_block))
-        for view, own_block, other_block in views:
-            own, other = _best_cells(view, limit, min_together)
-            columns = [own * blocks + own_block, other * blocks + other_block, view[own, other]]
-            yield pa.record_batch(columns, names=["index", "other_index", "together"])
-
-    pieces = (
-        lookup(members, catalogue, "product", "inner")
-        .groupBy("basket", F.expr(f"index % {blocks}"))
-        .agg(F.expr(f"sort_array(collect_list(int(index DIV {blocks})))"))
-    )
-    candidates = (
-        pieces.toDF("basket", "row_block", "row_cells")
-        .join(pieces.toDF("basket", "column_block", "column_cells"), "basket")
-        .where("row_block < column_block OR (row_block = column_block AND size(row_cells) > 1)")
-        .groupBy("row_block", "column_block", "row_cells", "column_cells")
-        .count()
-        .repartition(tasks, "row_block", "column_block")
-        .groupBy("row_block", "column_block")
-        .applyInArrow(best_of_tile, "index bigint, other_index bigint, together bigint")
-    )
-    best = top_per_key(candidates, ["index"], [F.desc("together"), "other_index"], limit, "rank")
-    best = best.join(catalogue.toDF("index", "product", "product_baskets"), "index")
-    best = lookup(best, catalogue.toDF("other_index", "other", "other_baskets"), "other_index", "inner")
+    catalogue = as_table(members.groupBy("product").count().where(f"count >= {min_together:d}"))
+    pairs = _tiles(restrict(members, catalogue.select("product")))
+    pairs = pairs.selectExpr("explode(products) AS a", "others").selectExpr("a", "explode(others) AS b").where("a < b")
+    counted = pairs.groupBy("a", "b").agg(F.expr("count(*) AS together")).where(f"together >= {min_together:d}")
+    both_ways = counted.selectExpr("stack(2, a, b, b, a) AS (product, other)", "together")
+    best = top_per_key(both_ways, ["product"], [F.desc("together"), "other"], limit, "rank")
+    best = best.join(catalogue.toDF("product", "product_baskets"), "product")
+    best = lookup(best, catalogue.toDF("other", "other_baskets"), "other", "inner")
     return best.select("product", "rank", "other", "together", "product_baskets", "other_baskets")
 
 
-def _add_baskets(counts: np.ndarray, rows: pa.ListArray, columns: pa.ListArray, weights: np.ndarray) -> None:
-    """Add each weight to the cells where its rows and columns cross."""
-    row_starts, row_cells = rows.offsets.to_numpy(), rows.values.to_numpy()
-    column_starts, column_cells = columns.offsets.to_numpy(), columns.values.to_numpy()
-    widths = np.diff(column_starts)
-    areas = np.diff(row_starts) * widths
-    for large in np.flatnonzero(areas > _BULK_CELLS):
-        counts[np.ix_(rows[large].values.to_numpy(), columns[large].values.to_numpy())] += weights[large]
-        areas[large] = 0
-    source = np.repeat(np.arange(len(areas)), areas)
-    down, across = np.divmod(np.arange(len(source)) - (np.cumsum(areas) - areas)[source], widths[source])
-    cells = row_cells[row_starts[source] + down], column_cells[column_starts[source] + across]
-    np.add.at(counts, cells, weights[source])
+def _tiles(members: DataFrame) -> DataFrame:
+    """Arrays ``products`` and ``others`` of bounded size, in which each ordered pair of a basket meets once."""
+    sizes = members.groupBy("basket").count().where("count > 1")
+    sized = lookup(members, sizes.selectExpr("basket", f"ceil(count / {_BLOCK_PRODUCTS}) AS blocks"), "basket", "inner")
+    by_block = sized.groupBy("basket", "blocks", F.expr("pmod(xxhash64(product), blocks) AS block"))
+    blocks = as_table(by_block.agg(F.collect_list("product").alias("products")))
 
-
-def _best_cells(counts: np.ndarray, limit: int, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the cells with the highest counts of at least ``least``; ties go to the lower column."""
-    rows, columns = np.nonzero(counts >= least)
-    ranked = np.lexsort((columns, -counts[rows, columns], rows))
-    kept = ranked[np.arange(len(rows)) - np.searchsorted(rows, rows) < limit]
-    return rows[kept], columns[kept]
+    tile = ["basket", "row", "column"]
+    copies = blocks.where("blocks > 1").selectExpr("basket", "block", "explode(sequence(0, blocks - 1))", "products")
+    rows, columns = (
+        side.repartition(shuffle_partitions(members.sparkSession), *tile)
+        for side in (copies.toDF(*tile, "products"), copies.toDF("basket", "column", "row", "others"))
+    )
+    crossed = rows.hint("merge").join(columns, tile).select("products", "others")
+    return crossed.union(blocks.where("blocks = 1").select("products", "products"))

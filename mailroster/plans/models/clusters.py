@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +20,13 @@ _LOGARITHMS = {
     "log_frequency": "log1p(frequency)",
     "log_spend": "log1p(greatest(spend, 0))",
 }
-_CELLS_PER_DEVIATION = 20
 _RESTARTS = 4
 
 
 def fit_segments(metrics: DataFrame, segments: int) -> PipelineModel:
     """Learn the scaling and the centres that give a ``segment`` to each row of ``purchase_metrics``.
 
-    K-means runs on the weighted means of a fine grid's cells. That loses next to nothing, and keeps
-    the cost of its many passes and restarts from growing with the number of buyers.
+    K-means sees every different point once, weighted by the number of buyers who are exactly there.
     """
     logarithms = ", ".join(f"{value} AS {name}" for name, value in _LOGARITHMS.items())
     steps = [
@@ -39,14 +35,13 @@ def fit_segments(metrics: DataFrame, segments: int) -> PipelineModel:
         StandardScaler(inputCol="unscaled", outputCol="point", withMean=True),
     ]
     scaling = Pipeline(stages=steps).fit(metrics)
-    cell = F.transform(vector_to_array("point"), lambda coordinate: F.floor(coordinate * _CELLS_PER_DEVIATION))
-    cells = scaling.transform(metrics).select("point", cell.alias("cell")).groupBy("cell")
-    cells = as_table(cells.agg(Summarizer.mean(F.col("point")).alias("point"), F.expr("count(*) AS buyers")))
+    repeats = metrics.groupBy("recency_days", "frequency", "spend").agg(F.expr("count(*) AS buyers"))
+    points = as_table(scaling.transform(repeats).select("point", "buyers"))
 
     def fit(seed: int) -> KMeansModel:
-        # Only the row solver copes with fewer cells than segments.
-        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, weightCol="buyers", solver="row")
-        return kmeans.setFeaturesCol("point").setPredictionCol("segment").fit(cells)
+        # Only the row solver copes with fewer points than segments.
+        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-4, weightCol="buyers", solver="row")
+        return kmeans.setFeaturesCol("point").setPredictionCol("segment").fit(points)
 
     best = min(side_by_side(metrics.sparkSession, fit, range(_RESTARTS)), key=lambda model: model.summary.trainingCost)
     return PipelineModel([*scaling.stages, best])

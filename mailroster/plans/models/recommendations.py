@@ -2,59 +2,47 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailroster.config import DEMO, SyncConfig
 from mailroster.functions.times import local_time
-from mailroster.operators.cooccurrence import top_companions
 from mailroster.operators.joins import lookup, restrict
 from mailroster.operators.ordering import in_order, top_per_key
 from mailroster.operators.orders import account_purchases, order_lines
 from mailroster.operators.subscriptions import subscribed_customers
 from mailroster.plans.models.repurchase import holdout_start
-from mailroster.session import as_table
+from mailroster.session import as_table, shuffle_partitions
 from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
 
-# The size of the model: how many neighbours it keeps for each product.
-NEIGHBOURS = 15
-
-# A product's evidence counts as if it had this many more buyers who behave like everyone else.
-_PRIOR_BUYERS = 20
-
 
-def suggest_products(owned: DataFrame, customers: DataFrame, slots: int) -> DataFrame:
+def suggest_products(owned: DataFrame, customers: DataFrame, slots: int, rank: int = 16) -> DataFrame:
     """Rank products that each of ``customers`` does not own, from distinct ``(customers_id, product)`` rows.
 
-    This is item-based collaborative filtering. A product's ``score`` is its share of all buyers, plus
-    how much more often, on average, the buyers of the customer's own products chose it.
+    Alternating least squares for implicit feedback learns ``rank`` factors per customer and product from all
+    purchases. A product's ``score`` is the preference that they predict.
     """
-    buyers = max(owned.select("customers_id").distinct().count(), 1)
-    popular = in_order(owned.groupBy("product").count(), [], [F.desc("count"), "product"]).with_position("place")
-    popular = as_table(popular.rows().selectExpr("product", "place", f"count / {buyers} AS share"))
-    neighbours = top_companions(owned.withColumnRenamed("customers_id", "basket"), NEIGHBOURS).selectExpr(
-        "product",
-        "other",
-        f"(together - product_baskets * (other_baskets / {buyers})) / (product_baskets + {_PRIOR_BUYERS}) AS excess",
-    )
+    if restrict(owned, customers).isEmpty():
+        return owned.selectExpr("*", "0D AS score", "0 AS slot").limit(0)
+    users, items = _indexed(owned, "customers_id", "user"), _indexed(owned, "product", "item").drop("count")
+    indexed = lookup(lookup(owned, users, "customers_id", "inner"), items, "product", "inner")
+    ratings = as_table(indexed.selectExpr("user", "item", "1F AS rating"))
+    als = ALS(rank=rank, maxIter=8, regParam=0.1, alpha=5.0, implicitPrefs=True, seed=0)
+    model = als.setNumBlocks(shuffle_partitions(owned.sparkSession)).fit(ratings)
 
-    theirs = as_table(restrict(owned, customers))
-    sizes = theirs.groupBy("customers_id").agg(F.expr("count(*) AS owned"))
-    related = lookup(theirs, neighbours, "product", "inner").selectExpr("customers_id", "other AS product", "excess")
-    # Among a customer's first owned + slots best-sellers are enough that the customer does not own.
-    places = sizes.selectExpr("customers_id", f"explode(sequence(1, owned + {slots:d})) AS place")
-    best_sellers = lookup(places, popular, "place", "inner").selectExpr("customers_id", "product", "0")
-    candidates = (
-        related.union(best_sellers)
-        .groupBy("customers_id", "product")
-        .agg(F.sum("excess").alias("excess"))
-        .join(theirs, ["customers_id", "product"], "left_anti")
-    )
-    scored = lookup(lookup(candidates, sizes, "customers_id", "inner"), popular, "product", "inner").selectExpr(
-        "customers_id", "product", "round(share + excess / owned, 9) AS score"
-    )
-    return top_per_key(scored, ["customers_id"], [F.desc("score"), "product"], slots, "slot")
+    # Among a customer's best owned + slots products are enough new ones. Rounding that number up to a power
+    # of 16 leaves a handful of list lengths, so the few large customers do not lengthen everyone's list.
+    length = f"int(pow(16, ceil(log(16, count + {slots:d})))) AS n"
+    asking = as_table(restrict(users, customers).selectExpr("*", length))
+    lengths = [row.n for row in asking.select("n").distinct().collect()]
+    best = reduce(DataFrame.union, (model.recommendForUserSubset(asking.where(f"n = {n}"), n) for n in lengths))
+    new = best.select("user", F.inline("recommendations")).join(ratings, ["user", "item"], "left_anti")
+    chosen = top_per_key(new, ["user"], [F.desc("rating"), "item"], slots, "slot").join(asking, "user")
+    return lookup(chosen, items, "item").selectExpr("customers_id", "product", "double(rating) AS score", "slot")
 
 
 def product_recommendations(
@@ -72,3 +60,9 @@ def product_recommendations(
     suggestions = suggest_products(as_table(owned), subscribers, slots)
     suggestions = suggestions.selectExpr("customers_id", "slot", "product AS products_id", "score")
     return OutputFolder(spark, out_dir).table("recommendations").replace(suggestions)
+
+
+def _indexed(owned: DataFrame, column: str, index: str) -> DataFrame:
+    """Each value of the column with its ``count`` and a 32-bit index, which is all that the model takes."""
+    numbered = in_order(owned.groupBy(column).count(), [], [column]).with_position(index).rows()
+    return as_table(numbered.withColumn(index, F.col(index).cast("int")))

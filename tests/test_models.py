@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime
+from decimal import Decimal
 from itertools import islice
 
 import numpy as np
@@ -153,6 +154,14 @@ def test_segments_are_close_to_the_best_clustering(spark, sample, out):
     assert tuples(again.select(result.columns)) == rows
 
 
+def test_buyers_who_differ_by_cents_still_fill_all_segments(spark, tmp_path):
+    orders = [{"orders_id": n, "customers_id": n, "date_purchased": CUTOFF, "orders_status": 3} for n in range(1, 221)]
+    lines = [(n, 1, "Tea", Decimal(10_000 + n) / 100, 1) for n in range(1, 201)]
+    result = buyer_clusters(spark, write_tables(tmp_path, shop_orders=orders, shop_orders_products=lines))
+    sizes = sorted(size for _, size in tuples(result.groupBy("segment").count()))
+    assert len(sizes) == 5 and sizes[0] == 20 and sum(size**3 for size in sizes[1:]) <= 1.25 * 4 * 50**3
+
+
 def test_fewer_buyers_than_segments(spark, tmp_path):
     order = {"orders_id": 1, "customers_id": 1, "date_purchased": CUTOFF, "orders_status": 3}
     assert tuples(buyer_clusters(spark, write_tables(tmp_path, shop_orders=[order]))) == [(1, 197, 1, 0, 0)]
