@@ -14,7 +14,6 @@ from mailroster.delivery.transport import Reply, Transport
 from mailroster.functions.replies import NOT_FOUND, UNAUTHORIZED
 
 LOGIN_PATH = "/login"
-LONGEST_PAUSE_SECONDS = 300.0
 
 
 class LoginFailed(RuntimeError):
@@ -49,7 +48,8 @@ class Endpoint:
         connections: How many tasks send at once.
         requests_per_second: The rate limit over all connections, if there is one.
         attempts: How often a receiver is tried while its failures look passing.
-        backoff_seconds: The pause before the second attempt. It doubles with each further one.
+        backoff_seconds: The pause before the second attempt. It doubles with each further one, and
+            is never shorter than the service asks for.
         wave_size: About how many receivers are sent between two saves of the progress.
     """
 
@@ -133,7 +133,7 @@ class ServiceClient:
                 outcome = Outcome("none", failure.reply)
             if not attempts_left or self._refusal or not outcome.reply.passing_fault:
                 break
-            time.sleep(min(max(pause, outcome.reply.retry_after), LONGEST_PAUSE_SECONDS))
+            time.sleep(max(pause, outcome.reply.retry_after))
             pause *= 2
         return outcome
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import http.client
+import time
 from collections.abc import Mapping
+from email.utils import mktime_tz, parsedate_tz
 from typing import NamedTuple, Protocol
 from urllib.parse import urlsplit
 
@@ -56,8 +58,15 @@ class HttpTransport:
             # Closing makes the next request open a new connection.
             self.close()
             raise ConnectionError(f"no answer to {method}") from error
-        wait = response.getheader("Retry-After", "")
-        return Reply(response.status, text, float(wait) if wait.isdecimal() else 0.0)
+        return Reply(response.status, text, _seconds_to_wait(response.getheader("Retry-After", "")))
 
     def close(self) -> None:
         self._connection.close()
+
+
+def _seconds_to_wait(retry_after: str) -> float:
+    """The header gives either seconds or a date."""
+    if retry_after.isdecimal():
+        return float(retry_after)
+    date = parsedate_tz(retry_after)
+    return max(0.0, mktime_tz(date) - time.time()) if date else 0.0

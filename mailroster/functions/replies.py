@@ -42,10 +42,14 @@ def lookup_verdict(status: Column, body: Column) -> Column:
 
 def error_message(body: Column) -> Column:
     """The string at ``error.message`` if the body is valid JSON and has one, else the body itself."""
-    # Spark's parser ignores whatever follows the first value. No trailing text can close both an
-    # array and an object, so the body is one whole value exactly if it parses inside each.
-    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
-    message = F.try_variant_get(F.try_parse_json(body), "$.error.message", "variant")
-    usable = (F.schema_of_variant(message) == "STRING") & in_array.isNotNull() & in_object.isNotNull()
-    return F.when(usable, message.cast("string")).otherwise(body)
+    # The parser ignores whatever follows the first value. No trailing text can close both an array and
+    # an object, so the body is one whole value exactly if the field after it is reached in each.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.concat(F.lit("["), body, F.lit("]"))
+    in_object, in_array = (
+        F.from_json(F.concat(F.lit('{"body":'), value, F.lit(',"reached":true}')), "reached boolean", strict).reached
+        for value in (body, listed)
+    )
+    # Behind a wildcard, a string keeps its quotes, which tells it from other values.
+    is_string = F.get_json_object(listed, "$[*].error.message").startswith('"')
+    return F.coalesce(F.when(is_string & in_object & in_array, F.get_json_object(body, "$.error.message")), body)
