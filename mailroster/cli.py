@@ -1,6 +1,6 @@
 """The command line, for schedulers and for runs by hand.
 
-The exit status is 0 on success, 1 if a delivery had failures, and 2 if the run could not start.
+The exit status is 0 on success, 1 if a sync or delivery had failures, and 2 if the run could not start.
 """
 
 from __future__ import annotations
@@ -21,16 +21,19 @@ from pyspark.sql import DataFrame
 from mailroster.config import DEMO, InvalidSettings, SyncConfig
 from mailroster.delivery import Credentials, Endpoint, HttpTransport, LoginFailed
 from mailroster.jobs import all_jobs
-from mailroster.plans.export.endpoint_sync import send_outbox, sync_to_endpoint
+from mailroster.plans.export.configured import deliver_configured
+from mailroster.plans.export.endpoint_sync import compare_with_service, send_outbox, sync_to_endpoint
 from mailroster.plans.export.incremental import export_since_mark
+from mailroster.plans.export.table_sync import sync_from_database
 from mailroster.plans.ingest.extract import extract_shop
+from mailroster.plans.privacy.erasure import erase_addresses
 from mailroster.schemas import SchemaMismatch
 from mailroster.session import build_session
 from mailroster.sources.call_log import log_calls
 from mailroster.sources.database import ShopDatabase
-from mailroster.sources.receivers import ReceiverTable, open_groups
-from mailroster.sources.tables import read_group_receivers, read_shop
-from mailroster.sources.versioned import OutputFolder
+from mailroster.sources.receivers import current_groups, open_groups
+from mailroster.sources.tables import read_group_receivers, read_shop, read_table
+from mailroster.sources.versioned import OutputFolder, VersionedTable
 from mailroster.streaming import calls, signups, sync
 from mailroster.streaming.feeds import read_feed
 
@@ -54,10 +57,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help=_list.__doc__).set_defaults(command=_list)
 
-    def add(name: str, command: Callable, needs_out: bool | None) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, needs_out: bool | None, needs_data: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=command.__doc__)
         options.set_defaults(command=command)
-        options.add_argument("--data", required=True, help="folder of the input tables")
+        options.add_argument("--data", required=needs_data, help="folder of the input tables")
         options.add_argument("--settings", type=Path, help="TOML file with [sync], [service] and [database]")
         if needs_out is not None:
             options.add_argument("--out", required=needs_out, help="folder for written tables and saved progress")
@@ -68,8 +71,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="one of the job's parameters")
     add("extract", _extract, needs_out=None)
     deliver = add("deliver", _deliver, needs_out=True)
-    deliver.add_argument("--outbox", action="store_true", help="send only what waits in the outbox")
+    what = deliver.add_mutually_exclusive_group()
+    what.add_argument("--saved", action="store_true", help="send what each configuration in sync_settings asks for")
+    what.add_argument("--outbox", action="store_true", help="send only what waits in the outbox")
     deliver.add_argument("--update-group", action="store_true", help="with --outbox: also store what was accepted")
+    add("sync-database", _sync_database, needs_out=True, needs_data=False)
+    add("lookup", _lookup, needs_out=True)
+    add("erase", _erase, needs_out=True)
     add("incremental", _incremental, needs_out=True)
     stream = add("stream", _stream, needs_out=True)
     stream.add_argument("name", choices=STREAMS)
@@ -103,30 +111,52 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _extract(args: argparse.Namespace) -> None:
-    """Copy the shop's tables from the [database] into a new data folder."""
+    """Copy the shop's tables from the [database] into a data folder, resuming a stopped copy."""
     database = _build(ShopDatabase, _section(args, "database"))
     extract_shop(build_session(), database, args.data).show(100, truncate=False)
 
 
+def _sync_database(args: argparse.Namespace) -> int:
+    """Sync from the [database] into the stored groups, which start empty or from --data. Resumes a stopped run."""
+    database, config = _build(ShopDatabase, _section(args, "database")), _build(SyncConfig, _section(args, "sync"))
+    out = OutputFolder(build_session(), args.out)
+    groups = open_groups(out, read_group_receivers(out.spark, args.data) if args.data else None)
+    return _report(sync_from_database(database, groups, config, out))
+
+
 def _deliver(args: argparse.Namespace) -> int:
     """Send the audiences to the mailing [service], resuming a stopped delivery."""
     if args.update_group and not args.outbox:
         raise InvalidSettings("--update-group needs --outbox")
-    config, service = _build(SyncConfig, _section(args, "sync")), _section(args, "service")
-    transport = {name: service.pop(name) for name in ("base_url", "timeout_seconds") if name in service}
-    _build(HttpTransport, transport).close()
-    credentials = Credentials(*(str(service.pop(name, "")) for name in ("client_id", "login", "password")))
-    endpoint = _build(Endpoint, {**service, "connect": partial(HttpTransport, **transport), "credentials": credentials})
+    config, endpoint = _build(SyncConfig, _section(args, "sync")), _endpoint(args)
     spark = build_session()
-    out = OutputFolder(spark, args.out)
+    shop, out = read_shop(spark, args.data), OutputFolder(spark, args.out)
+    if args.saved:
+        summaries, _ = deliver_configured(read_table(spark, args.data, "sync_settings"), shop, endpoint, config, out)
+        return _report(summaries)
     if args.outbox:
         groups = open_groups(out, read_group_receivers(spark, args.data)) if args.update_group else None
-        report = send_outbox(endpoint, config, out, groups)
+        report = send_outbox(shop, endpoint, config, out, groups)
     else:
-        report = sync_to_endpoint(read_shop(spark, args.data), endpoint, config, out)
+        report = sync_to_endpoint(shop, endpoint, config, out)
     log_calls(out, report.calls)
-    report.summary.show()
-    return int(report.summary.first().status == "failed")
+    return _report(report.summary)
+
+
+def _lookup(args: argparse.Namespace) -> None:
+    """Ask the mailing [service] whom it holds, and show where the stored groups disagree."""
+    config, endpoint = _build(SyncConfig, _section(args, "sync")), _endpoint(args)
+    spark = build_session()
+    shop, stored = read_shop(spark, args.data), current_groups(spark, args.data, args.out)
+    compare_with_service(shop, stored, endpoint, config, OutputFolder(spark, args.out)).where("disagrees").show()
+
+
+def _erase(args: argparse.Namespace) -> None:
+    """Remove the people in erasure_requests from the groups and the outbox, and name the folders left to delete."""
+    spark = build_session()
+    out = OutputFolder(spark, args.out)
+    groups = open_groups(out, read_group_receivers(spark, args.data))
+    print(*erase_addresses(read_table(spark, args.data, "erasure_requests"), groups, out), sep="\n")
 
 
 def _incremental(args: argparse.Namespace) -> None:
@@ -145,7 +175,7 @@ def _stream(args: argparse.Namespace) -> None:
     def feed(table: str) -> DataFrame:
         return read_feed(spark, f"{args.feeds}/{table}", table)
 
-    def groups() -> ReceiverTable:
+    def groups() -> VersionedTable:
         return open_groups(out, read_group_receivers(spark, args.data))
 
     orders, subscriptions = partial(feed, "shop_orders"), partial(feed, "shop_newsletter_recipients")
@@ -161,6 +191,19 @@ def _stream(args: argparse.Namespace) -> None:
     starters[args.name]().awaitTermination()
 
 
+def _report(summaries: DataFrame) -> int:
+    summaries.show()
+    return int(not summaries.where("status = 'failed'").isEmpty())
+
+
+def _endpoint(args: argparse.Namespace) -> Endpoint:
+    service = _section(args, "service")
+    transport = {name: service.pop(name) for name in ("base_url", "timeout_seconds") if name in service}
+    _build(HttpTransport, transport).close()
+    credentials = Credentials(*(str(service.pop(name, "")) for name in ("client_id", "login", "password")))
+    return _build(Endpoint, {**service, "connect": partial(HttpTransport, **transport), "credentials": credentials})
+
+
 def _config(args: argparse.Namespace) -> SyncConfig:
     return _build(SyncConfig, _section(args, "sync")) if args.settings else DEMO
 

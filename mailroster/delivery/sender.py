@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import closing
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -21,33 +20,32 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from mailroster.config import SyncConfig
 from mailroster.delivery.client import Endpoint, Outcome, ServiceClient
 from mailroster.operators.payloads import classify_responses, group_path, receiver_path
-from mailroster.schemas import INT, LOCAL_TIME, TABLES, TEXT, struct
+from mailroster.schemas import INT, LOCAL_TIME, RECEIVER_KEY, TABLES, TEXT, struct
 
 _CALL = struct(call_kind=TEXT, sent_at=LOCAL_TIME, http_status=INT, body=TEXT, elapsed_ms=T.DoubleType())
-_OUTCOME = struct(email=TEXT, action=TEXT, http_status=INT, body=TEXT, calls=T.ArrayType(_CALL))
+_OUTCOME = struct(group_id=TEXT, email=TEXT, action=TEXT, http_status=INT, body=TEXT, calls=T.ArrayType(_CALL))
 _OUTCOMES_PER_BATCH = 1000
 
-Records = Iterator[dict[str, Any]]
+Record = dict[str, Any]
 
 
 def deliver_receivers(requests: DataFrame, endpoint: Endpoint, group_id: str) -> DataFrame:
     """Upsert receivers at the service. One receiver's failure does not stop the others.
 
-    ``requests`` has ``email``, ``first_position`` and ``payload`` as from ``render_payloads``, and
-    optionally ``headers``, a map of extra HTTP headers. The result has one row per email: ``action``,
-    ``http_status``, ``body``, ``ok``, ``error`` and the ``calls`` that it took.
+    ``requests`` has one row per ``email``, its ``payload`` as from ``render_payloads``, and optionally
+    ``headers``, a map of extra HTTP headers. The result has each email's ``action``, ``http_status``,
+    ``body``, ``ok``, ``error`` and the ``calls`` that it took.
     """
-    routed = requests.withColumns({"group_path": group_path(group_id), "receiver_path": receiver_path(group_id)})
-    spread = routed.repartition(endpoint.connections, "email").sortWithinPartitions("email", "first_position")
-    return classify_responses(_converse(spread, endpoint, _upsert_records))
+    return _converse(requests.withColumn("group_id", F.lit(group_id)), endpoint, ServiceClient.upsert)
 
 
-def look_up_receivers(emails: DataFrame, endpoint: Endpoint, group_id: str) -> DataFrame:
-    """Ask the service which distinct emails the group holds: ``found``, or null and an ``error``."""
-    routed = emails.withColumn("receiver_path", receiver_path(group_id)).repartition(endpoint.connections, "email")
-    replies = _converse(routed, endpoint, lambda client, records: client.look_up(next(records)))
-    return classify_responses(replies).selectExpr(
-        "email", "nullif(action, 'none') = 'update' AS found", "IF(action = 'none', error, NULL) AS error"
+def look_up_receivers(keys: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Ask the service for each ``group_id`` and ``email``: ``http_status`` and ``found``, or else an ``error``."""
+    return _converse(keys, endpoint, ServiceClient.look_up).selectExpr(
+        *RECEIVER_KEY,
+        "http_status",
+        "nullif(action, 'none') = 'update' AS found",
+        "IF(action = 'none', error, NULL) AS error",
     )
 
 
@@ -55,7 +53,7 @@ def call_log(outcomes: DataFrame, run_id: int, config: SyncConfig) -> DataFrame:
     """The calls behind stored outcomes, on the shop's clock, as rows of ``service_calls``."""
     calls = outcomes.select(
         F.lit(run_id).cast("bigint").alias("run_id"),
-        F.lit(config.group_id).alias("group_id"),
+        "group_id",
         F.col("email").alias("receiver"),
         F.posexplode("calls").alias("number", "call"),
     )
@@ -67,29 +65,20 @@ def call_log(outcomes: DataFrame, run_id: int, config: SyncConfig) -> DataFrame:
     return calls.select("*", "call.*").withColumns(derived).select(TABLES["service_calls"].names)
 
 
-def _upsert_records(client: ServiceClient, records: Records) -> Outcome:
-    """Send a receiver's record, then the continuations of a very long list until one fails."""
-    action, reply = client.upsert(next(records))
-    for record in records:
-        if reply.ok:
-            reply = client.upsert(record).reply
-    return Outcome(action, reply)
-
-
-def _converse(
-    requests: DataFrame, endpoint: Endpoint, handle: Callable[[ServiceClient, Records], Outcome]
-) -> DataFrame:
+def _converse(requests: DataFrame, endpoint: Endpoint, handle: Callable[[ServiceClient, Record], Outcome]) -> DataFrame:
     schema = to_arrow_schema(_OUTCOME)
 
-    def outcomes(client: ServiceClient, batches: Iterator[pa.RecordBatch]) -> Records:
-        records = (record for batch in batches for record in batch.to_pylist())
-        for email, own_records in groupby(records, key=itemgetter("email")):
-            action, reply = handle(client, own_records)
-            yield dict(email=email, action=action, http_status=reply.status, body=reply.body, calls=client.take_calls())
+    def outcomes(client: ServiceClient, batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+        for request in (record for batch in batches for record in batch.to_pylist()):
+            action, reply = handle(client, request)
+            receiver = {name: request[name] for name in RECEIVER_KEY}
+            yield dict(receiver, action=action, http_status=reply.status, body=reply.body, calls=client.take_calls())
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(ServiceClient(endpoint)) as client:
             for rows in batched(outcomes(client, batches), _OUTCOMES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return requests.mapInArrow(run_task, _OUTCOME)
+    group_id = F.col("group_id")
+    routed = requests.withColumns({"group_path": group_path(group_id), "receiver_path": receiver_path(group_id)})
+    return classify_responses(routed.repartition(endpoint.connections, *RECEIVER_KEY).mapInArrow(run_task, _OUTCOME))

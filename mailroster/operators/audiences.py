@@ -5,7 +5,7 @@
 
 Both come out with the columns in ``RECEIVER_COLUMNS``. Each is built in two steps. The *facts* take
 the joins and are the same for every group, store name and cancelled status; shaping them into
-receivers is cheap. Subscribers carry their history as a stub; see ``item_lists``.
+receivers is cheap. Item lists that are not at hand yet are stubs; see ``item_lists``.
 """
 
 from __future__ import annotations
@@ -17,10 +17,16 @@ from pyspark.sql import functions as F
 
 from mailroster.config import SyncConfig
 from mailroster.functions.customers import has_account
-from mailroster.functions.text import is_filled
-from mailroster.operators.item_lists import order_items, subscriber_orders
+from mailroster.functions.text import is_filled, is_marketplace
+from mailroster.operators.item_lists import list_stub, order_items, subscriber_orders
 from mailroster.operators.normalize import epoch_columns, transcode_columns
-from mailroster.operators.orders import exclude_marketplace_orders, history_sizes, order_counts, representative_line
+from mailroster.operators.orders import (
+    customer_summaries,
+    exclude_marketplace_orders,
+    history_sizes,
+    order_counts,
+    representative_line,
+)
 from mailroster.operators.profiles import (
     buyer_accounts,
     country_names,
@@ -29,7 +35,8 @@ from mailroster.operators.profiles import (
     subscriber_profiles,
 )
 from mailroster.operators.subscriptions import confirmed_subscribers
-from mailroster.schemas import ATTRIBUTES, LIST_STUB, SCALARS, SHOP_EMAIL
+from mailroster.schemas import ATTRIBUTES, ITEMS, SCALARS, SHOP_EMAIL
+from mailroster.session import as_table
 from mailroster.sources.tables import Shop
 
 BUYER = "buyer"
@@ -93,16 +100,7 @@ def shape_buyers(facts: DataFrame, counts: DataFrame, config: SyncConfig) -> Dat
     """Turn ``buyer_facts`` and ``order_counts`` into receivers, keeping ``order_count`` beside them."""
     if config.literal:
         facts = transcode_columns(facts, BUYER_TEXT)
-    buyers = (
-        facts.transform(buyer_order_counts, counts)
-        .transform(buyer_activation, config.run_ts)
-        .transform(buyer_attributes, config)
-        .transform(order_items, config)
-        .withColumnsRenamed({SHOP_EMAIL: "email", "customers_date_added": "registered"})
-        .transform(epoch_columns, ["registered"], config.timezone)
-    )
-    rest = {"orders": F.array("item"), "list_stub": F.lit(None).cast(LIST_STUB), **_origin(BUYER, config)}
-    return buyers.withColumns(rest).selectExpr(*RECEIVER_COLUMNS, "order_count")
+    return _as_buyers(order_items(buyer_order_counts(facts, counts), config), F.array("item"), config)
 
 
 def buyer_receivers(shop: Shop, config: SyncConfig) -> DataFrame:
@@ -116,11 +114,15 @@ def account_profiles(shop: Shop, config: SyncConfig) -> DataFrame:
     return country_names(default_addresses(accounts, shop.addresses), shop.countries)
 
 
-def subscriber_facts(shop: Shop, config: SyncConfig) -> DataFrame:
-    """Every confirmed subscription with its customer's profile and the stub of its history."""
+def subscriber_facts(shop: Shop, config: SyncConfig, sizes: DataFrame | None = None) -> DataFrame:
+    """Every confirmed subscription with its customer's profile and the stub of its history.
+
+    ``sizes`` are the customers' ``history_sizes``, if they are known already.
+    """
+    if sizes is None:
+        sizes = history_sizes(shop.orders if config.literal else shop.orders.where(has_account()), shop.lines)
     profiled = subscriber_profiles(confirmed_subscribers(shop.subscriptions), account_profiles(shop, config))
-    orders = shop.orders if config.literal else shop.orders.where(has_account())
-    return subscriber_orders(profiled, history_sizes(orders, shop.lines), match_guests=config.literal)
+    return subscriber_orders(profiled, sizes, match_guests=config.literal)
 
 
 def subscriber_activation(subscribers: DataFrame, zone: str) -> DataFrame:
@@ -162,8 +164,19 @@ def union_audiences(buyers: DataFrame, subscribers: DataFrame, config: SyncConfi
 
 
 def audience_receivers(shop: Shop, config: SyncConfig) -> DataFrame:
-    """The receivers of the audiences that ``config`` asks for, not yet merged by email."""
-    return union_audiences(buyer_receivers(shop, config), subscriber_receivers(shop, config), config)
+    """The receivers of the audiences that ``config`` asks for, not yet merged by email.
+
+    Both share one summary per customer. A buyer's item is a stub too, since most lose it in the merge.
+    """
+    if config.literal or not config.include_buyers:
+        return union_audiences(buyer_receivers(shop, config), subscriber_receivers(shop, config), config)
+    eligible = ~is_marketplace(SHOP_EMAIL, config.marketplace_domain) if config.filter_order_email else F.lit(True)
+    summaries = customer_summaries(shop.orders.where(has_account()), shop.lines, config.canceled_status, eligible)
+    summaries = as_table(summaries) if config.include_subscribers else summaries
+    firsts = summaries.where("first_order IS NOT NULL").select("customers_id", "order_count", "first_order.*")
+    facts = buyer_accounts(firsts, exclude_marketplace_accounts(shop.accounts, config.marketplace_domain))
+    subscribers = shape_subscribers(subscriber_facts(shop, config, summaries), config)
+    return union_audiences(_as_buyers(facts, F.lit(None).cast(ITEMS), config), subscribers, config)
 
 
 def audience_emails(shop: Shop, config: SyncConfig) -> DataFrame:
@@ -178,6 +191,19 @@ def audience_emails(shop: Shop, config: SyncConfig) -> DataFrame:
     return union_audiences(buyers, subscribers, config).where(is_filled("email"))
 
 
+def _as_buyers(counted: DataFrame, items: Column, config: SyncConfig) -> DataFrame:
+    """Where ``items`` is null, a stub stands for the first line of the buyer's order."""
+    buyers = (
+        counted.transform(buyer_activation, config.run_ts)
+        .transform(buyer_attributes, config)
+        .withColumnsRenamed({SHOP_EMAIL: "email", "customers_date_added": "registered"})
+        .transform(epoch_columns, ["registered"], config.timezone)
+    )
+    stub = F.when(items.isNull(), list_stub("NULL", "1", "orders_id", "orders_id"))
+    rest = {"orders": items, "list_stub": stub, **_origin(BUYER, config)}
+    return buyers.withColumns(rest).selectExpr(*RECEIVER_COLUMNS, "order_count")
+
+
 def _origin(audience: str, config: SyncConfig) -> dict[str, Column]:
     return {"audience": F.lit(audience), "source": F.lit(config.store_name).cast("string")}
 

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mailroster.operators.item_lists import Receivers, list_items
 from mailroster.operators.merge import has_items, in_group
 from mailroster.schemas import ATTRIBUTES
 
@@ -15,34 +13,16 @@ _COMPARED = {name: name for name in ("registered", "active", "source")} | {
 }
 
 
-def new_or_changed(incoming: Receivers, groups: Receivers, group_id: str) -> Receivers:
+def new_or_changed(incoming: DataFrame, groups: DataFrame, group_id: str) -> DataFrame:
     """The incoming receivers that the group lacks or holds otherwise.
 
     ``changed_fields`` names what differs, and is null for a new receiver. A field differs only if an
     upsert would overwrite it, so null values and empty lists never do.
     """
-    stored = groups.with_rows(in_group(groups.rows, group_id))
-    pairs = incoming.rows.alias("new").join(stored.rows.selectExpr("*", "true AS held").alias("old"), "email", "left")
-    unequal_lists = "NOT new.orders <=> old.orders"
-    if incoming.long_lists is not None or stored.long_lists is not None:
-        pairs = pairs.join(_compare_long_lists(incoming, stored), "email", "left")
-        unequal_lists = f"coalesce(unequal, {unequal_lists})"
+    stored = in_group(groups, group_id).selectExpr("*", "true AS held")
+    pairs = incoming.alias("new").join(stored.alias("old"), "email", "left")
     differs = {name: f"new.{path} IS NOT NULL AND NOT new.{path} <=> old.{path}" for name, path in _COMPARED.items()}
-    differs["orders"] = f"{has_items('new.')} AND {unequal_lists}"
+    differs["orders"] = f"{has_items('new.')} AND NOT new.orders <=> old.orders"
     names = ", ".join(f"IF({differs[name]}, '{name}', NULL)" for name in sorted(differs))
     compared = pairs.selectExpr("new.*", f"IF(held, concat_ws(',', {names}), NULL) AS changed_fields")
-    return incoming.with_rows(compared.where("NOT changed_fields <=> ''"))
-
-
-def _compare_long_lists(incoming: Receivers, stored: Receivers) -> DataFrame:
-    """``unequal`` for the emails whose list is kept in parts on either side, compared item by item."""
-    involved = incoming.rows.select("email", "list_stub").union(stored.rows.select("email", "list_stub"))
-    involved = involved.where("list_stub IS NOT NULL")
-    new, old = (
-        list_items(side.with_rows(side.rows.join(involved, "email", "left_semi")), ["email"]).selectExpr(
-            "email", "position", f"struct(item) AS {name}"
-        )
-        for name, side in (("new_item", incoming), ("old_item", stored))
-    )
-    items = new.join(old, ["email", "position"], "full")
-    return items.groupBy("email").agg(F.expr("bool_or(NOT new_item <=> old_item) AS unequal"))
+    return compared.where("NOT changed_fields <=> ''")

@@ -5,54 +5,32 @@ long, and its first and last order. The items are gathered once, at the end, for
 are left, and take the stub's place in ``orders``. An item crosses the network twice: to meet its
 order, and from there straight to its receiver.
 
-A list above the ``INLINE_ITEMS`` limit is never gathered in one place. It is kept whole and in
-order as parts of bounded size in a second table, and its receivers keep their stub, whose
-``list_id`` names those parts. The same goes for a list that so many receivers share that their copies
-of it would swamp a task.
+A receiver always holds its whole list. A history above the limit for hot keys is sorted in parallel
+slices, which are only put end to end afterwards. Stubs are never stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailroster.config import SyncConfig
 from mailroster.functions.customers import account_id
-from mailroster.operators.joins import lookup, restrict
+from mailroster.operators.joins import lookup
 from mailroster.operators.ordering import in_order
 from mailroster.operators.orders import LINE_SEQUENCE, ORDER_SEQUENCE, order_lines
 from mailroster.schemas import ITEMS, SHOP_EMAIL
-from mailroster.session import INLINE_ITEMS, as_table, checkpoint, shuffle_partitions, size_limit
+from mailroster.session import as_table, checkpoint, hot_key_rows
 from mailroster.sources.tables import Shop
 
-# All copies of one list may hold this many times the ``INLINE_ITEMS`` limit.
-_INLINE_COPIES = 50
+# Spark holds a value in at most 2 GB, and an item takes at least 80 bytes.
+LONGEST_LIST = 2**31 // 80
 
 
-class Receivers(NamedTuple):
-    """Receivers with their item lists, and the parts of the lists too long for a row, if any."""
-
-    rows: DataFrame
-    long_lists: DataFrame | None = None
-
-    def with_rows(self, rows: DataFrame) -> Receivers:
-        """Rows derived from these, with the same long lists."""
-        return Receivers(rows, self.long_lists)
-
-
-class Histories(NamedTuple):
-    """Order lines, oldest first, as arrays in the column ``lines``.
-
-    ``short`` has one row per receiver, which the column named by ``key`` identifies. ``long`` has
-    several rows per customer, each with its ``first_position``.
-    """
-
-    key: str
-    short: DataFrame
-    long: DataFrame | None
+class ListTooLong(RuntimeError):
+    """A history has more items than one value can hold. It is never cut short."""
 
 
 def item(field: Callable[[str], Column], config: SyncConfig) -> Column:
@@ -73,15 +51,24 @@ def order_items(lines: DataFrame, config: SyncConfig) -> DataFrame:
     return lines.withColumn("item", item(F.col, config))
 
 
+def list_stub(customers_id: str, item_count: str, first_order_id: str, last_order_id: str) -> Column:
+    """A stub from four SQL expressions. Without a customer, it stands for the first line of its one order."""
+    fields = {
+        "customers_id": customers_id,
+        "item_count": item_count,
+        "first_order_id": first_order_id,
+        "last_order_id": last_order_id,
+    }
+    return F.expr(f"struct({', '.join(f'bigint({value}) AS {name}' for name, value in fields.items())})")
+
+
 def subscriber_orders(subscribers: DataFrame, sizes: DataFrame, match_guests: bool = False) -> DataFrame:
     """Give each subscription its customer's history as a ``list_stub``, or else empty ``orders``.
 
     ``sizes`` comes from ``history_sizes``. Guests share one id, so they match only on request.
     """
-    stubs = sizes.selectExpr(
-        "customers_id AS owner",
-        "struct(customers_id, item_count, first_order_id, last_order_id, string(NULL) AS list_id) AS list_stub",
-    )
+    stub = list_stub("customers_id", "item_count", "first_order_id", "last_order_id")
+    stubs = sizes.select("customers_id", stub).toDF("owner", "list_stub")
     keyed = subscribers.withColumn("owner", F.col("customers_id") if match_guests else account_id())
     stubbed = lookup(keyed, stubs, "owner", scatter_by=SHOP_EMAIL).drop("owner")
     return stubbed.withColumn("orders", F.when(F.isnull("list_stub"), F.array().cast(ITEMS)))
@@ -89,8 +76,7 @@ def subscriber_orders(subscribers: DataFrame, sizes: DataFrame, match_guests: bo
 
 def lines_of(shop: Shop, customers: DataFrame) -> DataFrame:
     """For each row of ``customers``, the customer's order lines with ``date_purchased`` and the row's columns."""
-    orders = lookup(shop.orders.select("customers_id", *ORDER_SEQUENCE), customers, "customers_id", "inner")
-    return order_lines(orders, shop.lines)
+    return order_lines(_orders_of(shop, customers), shop.lines)
 
 
 def number_lines(lines: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -100,7 +86,7 @@ def number_lines(lines: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def gathered_lines() -> Column:
-    """Aggregate a bounded number of lines to an array, oldest first."""
+    """Aggregate lines to an array, oldest first."""
     return F.sort_array(F.collect_list(F.struct(*LINE_SEQUENCE))).alias("lines")
 
 
@@ -109,94 +95,71 @@ def as_items(lines: Column | str, config: SyncConfig) -> Column:
     return F.transform(lines, lambda line: item(line.getField, config))
 
 
-def order_history(shop: Shop, stubbed: DataFrame, key: str) -> Histories:
-    """Gather the histories that the stubs in ``stubbed``, a checkpoint or table, stand for.
+def order_history(shop: Shop, stubbed: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the ``lines``, oldest first, that its stub in ``stubbed``, a checkpoint or table, stands for.
 
     ``key`` is a column without repeats or nulls. Cancelled orders and repeated lines belong to a history.
+    Raises ``ListTooLong`` for a history that cannot fit into one value.
     """
-    limit = size_limit(stubbed.sparkSession, INLINE_ITEMS)
     stubs = stubbed.where("list_stub IS NOT NULL").select(key, "list_stub.*")
-    fits = F.expr(f"max(item_count) <= {limit} AND sum(item_count) <= {limit * _INLINE_COPIES} AS fits")
-    long_owners = stubs.groupBy("customers_id").agg(fits, F.max("item_count").alias("item_count")).where("NOT fits")
+    longest, customer = stubs.selectExpr("max(struct(item_count, customers_id))").first()[0] or (0, None)
+    if longest > LONGEST_LIST:
+        raise ListTooLong(f"customer {customer} has {longest} items, and a receiver can hold {LONGEST_LIST} at most")
+
+    limit = hot_key_rows(stubbed.sparkSession)
+    whole = _orders_of(shop, stubs.where(f"item_count <= {limit}").select(key, "customers_id"))
+    single = stubs.where("customers_id IS NULL").selectExpr(key, "first_order_id AS orders_id")
+    lines = order_lines(whole.unionByName(single, allowMissingColumns=True), shop.lines)
+    line = f"struct({', '.join(LINE_SEQUENCE)})"
+    every_line = f"sort_array(collect_list({line}) FILTER (WHERE customers_id IS NOT NULL))"
+    first_line = f"min({line}) FILTER (WHERE customers_id IS NULL)"
+    histories = lines.groupBy(key).agg(F.expr(f"nvl2({first_line}, array({first_line}), {every_line}) AS lines"))
+    if longest <= limit:
+        return histories
+    hot = stubs.where(f"item_count > {limit}")
+    sliced = _sorted_in_slices(shop, as_table(hot.select("customers_id", "item_count").distinct()), limit)
+    return histories.union(lookup(hot, sliced.hint("merge"), "customers_id", "inner").select(key, "lines"))
+
+
+def fill_lists(stubbed: DataFrame, histories: DataFrame, key: str, config: SyncConfig) -> DataFrame:
+    """Put the items of ``order_history`` in place of the stubs.
+
+    The rows come out partitioned by ``key``, so joining them on it moves no list again.
+    """
+    filled = stubbed.join(histories, key, "left").withColumn("orders", F.coalesce(as_items("lines", config), "orders"))
+    return filled.select(stubbed.drop("list_stub").columns)
 
-    inline, parts = stubs.select(key, "customers_id"), None
-    if not long_owners.isEmpty():
-        long_owners = as_table(long_owners)
-        inline = lookup(inline, long_owners, "customers_id", "left_anti")
-        parts = _history_parts(shop, long_owners, limit)
-    return Histories(key, lines_of(shop, inline).groupBy(key).agg(gathered_lines()), parts)
 
+def with_lists(stubbed: DataFrame, shop: Shop, config: SyncConfig, key: str | None = None) -> DataFrame:
+    """Complete receivers that still have stubs with their items from the shop.
 
-def _history_parts(shop: Shop, owners: DataFrame, part_size: int) -> DataFrame:
-    # As a table the orders have a known size. While they are few, the lines need no second shuffle.
-    orders = as_table(restrict(shop.orders.select("customers_id", *ORDER_SEQUENCE), owners.select("customers_id")))
-    numbered = number_lines(order_lines(orders, shop.lines), owners)
-    first_position = F.expr(f"position - (position - 1) % {part_size} AS first_position")
-    return checkpoint(numbered.groupBy("customers_id", first_position).agg(gathered_lines()))
+    ``key`` names a column that tells the receivers apart, if they have one.
+    """
+    keyed = checkpoint(stubbed if key else stubbed.withColumn("_receiver", F.monotonically_increasing_id()))
+    key = key or "_receiver"
+    return fill_lists(keyed, order_history(shop, keyed, key), key, config).drop("_receiver")
 
 
-def fill_lists(stubbed: DataFrame, histories: Histories, config: SyncConfig) -> Receivers:
-    """Put the items in place of the stubs, or name their parts where the list is long.
+def list_outline(receivers: DataFrame) -> list[Column]:
+    """``item_count``, ``first_order_id`` and ``last_order_id`` of each receiver's list, or of its stub."""
+    outline = {
+        "item_count": "bigint(coalesce(array_size(orders), 0))",
+        "first_order_id": "try_element_at(orders.order_id, 1)",
+        "last_order_id": "try_element_at(orders.order_id, -1)",
+    }
+    if "list_stub" in receivers.columns:
+        outline = {name: f"coalesce(list_stub.{name}, {value})" for name, value in outline.items()}
+    return [F.expr(f"{value} AS {name}") for name, value in outline.items()]
 
-    The rows come out partitioned by the histories' key, so joining them on it moves no list again.
-    """
-    items = as_items("lines", config)
-    receivers = Receivers(stubbed)
-    if histories.long is not None:
-        receivers = _name_parts(stubbed, histories.long.withColumn("orders", items))
-    filled = receivers.rows.join(histories.short, histories.key, "left").withColumns(
-        {"orders": F.coalesce(items, "orders"), "list_stub": F.expr("IF(list_stub.list_id IS NULL, NULL, list_stub)")}
-    )
-    return receivers.with_rows(filled.select(stubbed.columns))
-
-
-def _name_parts(stubbed: DataFrame, parts: DataFrame) -> Receivers:
-    # The id follows from the content, so exporting an unchanged list again stores nothing new.
-    parts = parts.withColumnRenamed("customers_id", "owner")
-    digest = "hex(bit_xor(xxhash64(first_position, to_json(orders))))"
-    ids = as_table(parts.groupBy("owner").agg(F.expr(f"concat_ws('-', owner, {digest}) AS list_id")))
-    rows = lookup(stubbed.withColumn("owner", F.col("list_stub.customers_id")), ids, "owner", scatter_by="email")
-    return Receivers(
-        rows.withColumn("list_stub", F.col("list_stub").withField("list_id", F.col("list_id"))),
-        lookup(parts, ids, "owner", "inner").select("list_id", "first_position", "orders"),
-    )
 
+def _orders_of(shop: Shop, customers: DataFrame) -> DataFrame:
+    return lookup(shop.orders.select("customers_id", *ORDER_SEQUENCE), customers, "customers_id", "inner")
 
-def with_lists(stubbed: DataFrame, shop: Shop, config: SyncConfig, key: str | None = None) -> Receivers:
-    """Complete receivers that still have stubs with their items from the shop.
 
-    ``key`` names a column that tells the receivers apart, if they have one.
-    """
-    keyed = checkpoint(stubbed if key else stubbed.withColumn("_receiver", F.monotonically_increasing_id()))
-    filled = fill_lists(keyed, order_history(shop, keyed, key or "_receiver"), config)
-    return filled.with_rows(filled.rows.drop("_receiver"))
-
-
-def list_parts(receivers: Receivers, columns: Sequence[str]) -> DataFrame:
-    """Every list in pieces: the receiver's ``columns``, ``first_position`` and ``orders``."""
-    inline = receivers.rows.where("list_stub IS NULL").selectExpr(*columns, "1L AS first_position", "orders")
-    if receivers.long_lists is None:
-        return inline
-    # A list may have very many parts or very many receivers. So receivers are paired with the parts' keys
-    # alone, and the pairs dealt out over all tasks, before a copy of each part follows them.
-    tasks, part = shuffle_partitions(inline.sparkSession), ["list_id", "first_position"]
-    pairs = receivers.rows.select(*columns, "list_stub.list_id").join(receivers.long_lists.select(part), "list_id")
-    pairs = checkpoint(pairs.withColumn("salt", F.monotonically_increasing_id() % (4 * tasks)))
-    copies = receivers.long_lists.join(pairs.select(*part, "salt").distinct(), part)
-    pairs, copies = (side.repartition(tasks, *part, "salt") for side in (pairs, copies))
-    return inline.union(pairs.hint("merge").join(copies, [*part, "salt"]).select(inline.columns))
-
-
-def list_items(receivers: Receivers, columns: Sequence[str]) -> DataFrame:
-    """One row per list element: the receiver's ``columns``, ``position`` from 1, and ``item``."""
-    elements = list_parts(receivers, columns).selectExpr("*", "posexplode(orders) AS (offset, item)")
-    return elements.selectExpr(*columns, "first_position + offset AS position", "item")
-
-
-def list_outline() -> list[Column]:
-    """``item_count``, ``first_order_id`` and ``last_order_id`` of a receiver's list, wherever it is kept."""
-    return [
-        F.expr("coalesce(list_stub.item_count, array_size(orders), 0) AS item_count"),
-        F.expr("coalesce(list_stub.first_order_id, try_element_at(orders.order_id, 1)) AS first_order_id"),
-        F.expr("coalesce(list_stub.last_order_id, try_element_at(orders.order_id, -1)) AS last_order_id"),
-    ]
+def _sorted_in_slices(shop: Shop, owners: DataFrame, slice_size: int) -> DataFrame:
+    # As a table the orders have a known size. While they are few, the lines need no second shuffle.
+    orders = as_table(_orders_of(shop, owners.select("customers_id")))
+    numbered = number_lines(order_lines(orders, shop.lines), owners)
+    slices = numbered.groupBy("customers_id", F.expr(f"position DIV {slice_size} AS slice")).agg(gathered_lines())
+    joined = "flatten(sort_array(collect_list(struct(slice, lines))).lines) AS lines"
+    return slices.groupBy("customers_id").agg(F.expr(joined))

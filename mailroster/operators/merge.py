@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from mailroster.config import InvalidSettings, SyncConfig
 from mailroster.functions.text import is_blank, is_filled
 from mailroster.operators.audiences import BUYER, SUBSCRIBER
-from mailroster.operators.item_lists import Receivers, list_outline, with_lists
-from mailroster.schemas import ATTRIBUTES, SCALARS, STORED_RECEIVER
+from mailroster.operators.item_lists import list_outline, with_lists
+from mailroster.schemas import ATTRIBUTES, GROUP_RECEIVER, SCALARS
 from mailroster.sources.tables import Shop
 
 _SEQUENCE = (f"audience = '{SUBSCRIBER}'", "registered", "customers_id")
@@ -34,30 +34,32 @@ def collapse_receivers(receivers: DataFrame, extra: Sequence[Column] = ()) -> Da
         return (*_SEQUENCE, "attributes.firstname") if field == "attributes.lastname" else _SEQUENCE
 
     counts = (F.expr(f"count_if(audience = '{name}') AS {name}_rows") for name in (BUYER, SUBSCRIBER))
-    return receivers.where(is_filled("email")).groupBy("email").agg(*counts, *merged_fields(sequence), *extra)
+    fields = merged_fields(sequence, stubbed="list_stub" in receivers.columns)
+    return receivers.where(is_filled("email")).groupBy("email").agg(*counts, *fields, *extra)
 
 
-def merged_fields(sequence: Callable[[str], Sequence[str]]) -> list[Column]:
+def merged_fields(sequence: Callable[[str], Sequence[str]], stubbed: bool = False) -> list[Column]:
     """The aggregates that merge several receivers' scalars, attributes and lists into one receiver's.
 
     ``sequence`` gives for a field the SQL expressions by which the rows apply. Of rows that tie in
-    all of them, the greatest value wins.
+    all of them, the greatest value wins. ``stubbed`` says that the rows have a ``list_stub``.
     """
 
     def last_value(field: str) -> str:
         turn = ", ".join(sequence(field))
         return f"(max(struct({turn}, {field} AS value)) FILTER (WHERE {field} IS NOT NULL)).value"
 
-    last_list = f"max(struct({has_items()}, {', '.join(sequence('orders'))}, orders, list_stub))"
+    lists = ("orders", "list_stub") if stubbed else ("orders",)
+    filled = f"{has_items()} OR list_stub IS NOT NULL" if stubbed else has_items()
+    last_list = f"max(struct({', '.join((filled, *sequence('orders'), *lists))}))"
     return [
         *(F.expr(f"{last_value(name)} AS {name}") for name in SCALARS),
         F.expr(f"{_each_attribute(last_value)} AS attributes"),
-        F.expr(f"{last_list}.orders AS orders"),
-        F.expr(f"{last_list}.list_stub AS list_stub"),
+        *(F.expr(f"{last_list}.{name} AS {name}") for name in lists),
     ]
 
 
-def receivers_to_send(merged: DataFrame, shop: Shop, config: SyncConfig) -> Receivers:
+def receivers_to_send(merged: DataFrame, shop: Shop, config: SyncConfig) -> DataFrame:
     """What a sync upserts: the result of ``collapse_receivers``, or part of it, with the item lists."""
     if config.literal:
         raise InvalidSettings("literal mode is only for comparisons: a sync would give guests each other's purchases")
@@ -105,7 +107,6 @@ def merge_into_group(incoming: DataFrame, stored: DataFrame, group_id: str, how:
         *(f"{newest(name)} AS {name}" for name in ("email", *SCALARS)),
         f"IF(new.email IS NULL, old.attributes, {_each_attribute(newest)}) AS attributes",
         f"IF({takes_list}, new.orders, old.orders) AS orders",
-        f"IF({takes_list}, new.list_stub, old.list_stub) AS list_stub",
         "CASE WHEN old.email IS NULL THEN 'insert' WHEN new.email IS NULL THEN 'keep' ELSE 'update' END AS action",
     )
     return merged.select(F.lit(group_id).alias("group_id"), "*")
@@ -113,20 +114,20 @@ def merge_into_group(incoming: DataFrame, stored: DataFrame, group_id: str, how:
 
 def upsert_receivers(incoming: DataFrame, stored: DataFrame, group_id: str) -> DataFrame:
     """All groups after an upsert into one of them. The other groups pass by without a shuffle."""
-    others = stored.where(F.col("group_id") != group_id).selectExpr(*STORED_RECEIVER.names, "'keep' AS action")
+    others = stored.where(F.col("group_id") != group_id).selectExpr(*GROUP_RECEIVER.names, "'keep' AS action")
     return merge_into_group(incoming, stored, group_id, "full").unionByName(others)
 
 
 def flatten(receivers: DataFrame, columns: Sequence[str], attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """A flat view for reports: ``columns``, one column per attribute, and the outline of the item list."""
-    outlined = receivers.select("*", *list_outline())
+    outlined = receivers.select("*", *list_outline(receivers))
     nested = (f"attributes.{name}" for name in attributes)
     return outlined.selectExpr(*columns, *nested, "item_count", "first_order_id", "last_order_id")
 
 
 def has_items(side: str = "") -> str:
     """SQL for whether a receiver's item list is non-empty; ``side`` qualifies its columns, as in 'new.'."""
-    return f"({side}list_stub IS NOT NULL OR coalesce(array_size({side}orders), 0) > 0)"
+    return f"coalesce(array_size({side}orders), 0) > 0"
 
 
 def _each_attribute(merge: Callable[[str], str]) -> str:

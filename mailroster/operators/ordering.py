@@ -11,13 +11,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mailroster.session import HOT_KEY_ROWS, checkpoint, shuffle_partitions, size_limit
+from mailroster.operators.joins import lookup
+from mailroster.session import as_table, checkpoint, hot_key_rows, shuffle_partitions
 
 Order = Sequence[Column | str]
 
-# Only the largest keys are sliced. Any other key holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
-
 _SLICE = ("_key", "_slice")
 
 
@@ -39,20 +37,21 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Order, sizes: DataFram
     """Prepare window calculations over each key's rows; without keys, over the whole table.
 
     This counts the rows per key, unless ``sizes`` has the keys with that ``count`` already. Keys above
-    the ``HOT_KEY_ROWS`` limit are cut into consecutive slices by a range shuffle; all others go through
+    the limit for hot keys are cut into consecutive slices by a range shuffle; all others go through
     an ordinary window. Rows that are equal in ``order`` take their places in any sequence.
     """
     if not keys:
         return OrderedRows(keys, order, None, _slice(rows, F.lit(0), order))
-    fingerprint = F.xxhash64(*keys)
-    named = fingerprint.alias("fingerprint")
-    sizes = rows.groupBy(named).count() if sizes is None else sizes.select(named, "count")
-    oversized = sizes.where(f"count > {size_limit(rows.sparkSession, HOT_KEY_ROWS)}")
-    hot = [row.fingerprint for row in oversized.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    if not hot:
+    fingerprint = F.xxhash64(*keys).alias("_fingerprint")
+    sizes = rows.groupBy(fingerprint).count() if sizes is None else sizes.select(fingerprint, "count")
+    hot = as_table(sizes.where(f"count > {hot_key_rows(rows.sparkSession)}").drop("count"))
+    if hot.isEmpty():
         return OrderedRows(keys, order, rows, None)
-    is_hot = fingerprint.isin(hot)
-    return OrderedRows(keys, order, rows.where(~is_hot), _slice(rows.where(is_hot), F.struct(*keys), order))
+    plain, oversized = (
+        lookup(rows.select("*", fingerprint), hot, "_fingerprint", how).select(rows.columns)
+        for how in ("left_anti", "left_semi")
+    )
+    return OrderedRows(keys, order, plain, _slice(oversized, F.struct(*keys), order))
 
 
 def _slice(rows: DataFrame, key: Column, order: Order) -> DataFrame:
@@ -69,8 +68,8 @@ class OrderedRows:
     """Rows in sequence per key. Add columns with the ``with_`` methods, then take ``rows()``.
 
     Each slice of a hot key is computed alone and corrected by one value carried over from the key's
-    other slices. There is at most one such value per shuffle partition and per hot key, so they
-    are broadcast.
+    other slices. There is at most one such value per shuffle partition and per hot key, so Spark
+    can usually broadcast them.
     """
 
     keys: Sequence[str]
@@ -97,6 +96,10 @@ class OrderedRows:
         """Take the least non-null value up to and including each row."""
         return self._running(name, value, F.min, F.least)
 
+    def with_running_max(self, name: str, value: Column) -> OrderedRows:
+        """Take the greatest non-null value up to and including each row."""
+        return self._running(name, value, F.max, F.greatest)
+
     def with_previous(self, name: str, value: Column) -> OrderedRows:
         """Take the value of the row before."""
         return self._neighbour(name, value, F.lag, F.max_by)
@@ -152,7 +155,7 @@ class OrderedRows:
 
 def _carry(sliced: DataFrame, summaries: DataFrame, carried: Column) -> DataFrame:
     """Give each row, as ``_carried``, a value worked out from the one-row summaries of the slices."""
-    return sliced.join(F.broadcast(summaries.select(*_SLICE, carried.alias("_carried"))), list(_SLICE))
+    return sliced.join(as_table(summaries.select(*_SLICE, carried.alias("_carried"))), list(_SLICE))
 
 
 def _within_slice() -> WindowSpec:

@@ -69,8 +69,8 @@ def total_spend() -> Column:
 
 
 def first_and_last_order() -> list[Column]:
-    """Aggregate orders to ``first_order_id`` and ``last_order_id``."""
-    sequence = f"struct({', '.join(ORDER_SEQUENCE)})"
+    """Aggregate orders to the ``first_order_id`` and ``last_order_id`` of those that have an ``item_count``."""
+    sequence = f"IF(item_count > 0, struct({', '.join(ORDER_SEQUENCE)}), NULL)"
     return [
         F.expr(f"min({sequence}).orders_id AS first_order_id"),
         F.expr(f"max({sequence}).orders_id AS last_order_id"),
@@ -83,6 +83,23 @@ def history_sizes(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return per_customer.agg(F.expr("sum(item_count) AS item_count"), *first_and_last_order())
 
 
+def customer_summaries(orders: DataFrame, lines: DataFrame, canceled_status: int, eligible: Column) -> DataFrame:
+    """All that both audiences need of a customer's orders, from one scan of each table.
+
+    These are the columns of ``order_counts`` and ``history_sizes``, and as ``first_order`` the first that has
+    lines and is ``eligible``. Customers without lines drop out. Of the lines, only the order id is read.
+    """
+    sized = orders.join(lines.groupBy("orders_id").agg(F.expr("count(*) AS item_count")), "orders_id", "left")
+    order = F.struct(*ORDER_SEQUENCE, *orders.drop(*ORDER_SEQUENCE, "customers_id", "customers_gender").columns)
+    summaries = sized.groupBy("customers_id").agg(
+        F.count_if(is_purchase(canceled_status)).alias("order_count"),
+        F.expr("sum(item_count) AS item_count"),
+        *first_and_last_order(),
+        F.min(F.when(F.isnotnull("item_count") & eligible, order)).alias("first_order"),
+    )
+    return summaries.where("item_count > 0")
+
+
 def first_lines(lines: DataFrame) -> DataFrame:
     """The least line of each order."""
     return lines.groupBy("orders_id").agg(F.min(F.struct(*LINE_VALUES)).alias("line")).select("orders_id", "line.*")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailroster.operators.ordering import in_order
-from mailroster.session import HOT_KEY_ROWS, as_table, shuffle_partitions, size_limit
+from mailroster.session import as_table, hot_key_rows, shuffle_partitions
 
 _BLOCK_ROWS = 512
 
@@ -44,7 +44,7 @@ def pack_in_order(rows: DataFrame, key: str, order: Sequence[str], size: str, ca
 def _scan(elements: DataFrame, key: str, step: Step, capacity: int) -> DataFrame:
     """Add ``_used``, the space used after each element; ``_place`` numbers a key's elements from 1."""
     spark = elements.sparkSession
-    block_rows = max(2, min(_BLOCK_ROWS, size_limit(spark, HOT_KEY_ROWS)))
+    block_rows = max(2, min(_BLOCK_ROWS, hot_key_rows(spark)))
     member = F.struct("_place", *elements.drop(key, "_place").columns)
     by_block = elements.groupBy(key, F.expr(f"(_place - 1) DIV {block_rows} + 1 AS _block"))
     blocks = as_table(by_block.agg(F.sort_array(F.collect_list(member)).alias("_members")))

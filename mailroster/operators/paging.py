@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailroster.operators.ordering import in_order
-from mailroster.session import HOT_KEY_ROWS, size_limit
+from mailroster.session import hot_key_rows
 
 
 def assign_batches(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
@@ -24,7 +24,7 @@ def export_page(rows: DataFrame, order: Sequence[str], page: int, size: int) ->
     """
     if page < 1:
         raise ValueError("pages are counted from 1")
-    if page * size > size_limit(rows.sparkSession, HOT_KEY_ROWS):
+    if page * size > hot_key_rows(rows.sparkSession):
         return assign_batches(rows, order, size).where(f"batch_id = {page:d}").select(*rows.columns, "row_rank")
     sortable = F.struct(*order, *rows.drop(*order).columns)
     top = rows.orderBy(*order).limit(page * size).agg(F.sort_array(F.collect_list(sortable)).alias("rows"))

@@ -2,16 +2,15 @@
 
 Similarity is the Jaccard index of the texts' three-character substrings. Texts meet only if a whole
 band of their MinHash values agrees, and bands lengthen with the number of texts so that buckets stay
-small. Where a bucket is crowded all the same, because many texts share a long part, it is not
-expanded: its texts go into another pass with longer bands. Whatever is still crowded in the last pass
-is compared in tiles of bounded size, so no bucket is ever dropped.
+small. Where a bucket is crowded all the same, because many texts share a long part, it is
+compared in tiles of bounded size. Its size thus never decides which pairs are found.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailroster.operators.joins import lookup
-from mailroster.session import HOT_KEY_ROWS, as_table, shuffle_partitions, size_limit
+from mailroster.session import as_table, hot_key_rows, shuffle_partitions
 
 _TILE_ROWS = 200
-_PASSES = 4
-_BAND_GROWTH = 2
 
-# The chance that one pass misses a pair lying exactly on the threshold. Closer pairs fare far better.
+# The chance of missing a pair lying exactly on the threshold. Closer pairs fare far better.
 _MISS_RATE = 0.01
 
 # One bit of each of 128 further MinHash values travels with a text. Two texts differ in each bit with
@@ -75,20 +72,8 @@ def _candidates(texts: DataFrame, threshold: float) -> DataFrame:
     allowed = _SKETCH_BITS * differing + 4 * math.sqrt(_SKETCH_BITS * differing * (1 - differing))
     distance = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _SKETCH_WORDS)
     band_length = max(4, math.ceil(math.log10(texts.count() + 1)))
-    tile_rows = _tile_rows(texts)
-
-    found = []
-    for passes_left in reversed(range(_PASSES)):
-        placed = _shared_buckets(texts, band_length, threshold)
-        crowded = placed.where(f"members > {tile_rows}")
-        last = not passes_left or crowded.isEmpty()
-        pairs = _tiled_pairs(placed if last else placed.where(f"members <= {tile_rows}"), "bucket")
-        found.append(pairs.where(f"{distance} <= {allowed:.0f}").selectExpr("a.id AS a", "b.id AS b"))
-        if last:
-            break
-        texts = texts.join(crowded.select("id").distinct(), "id")
-        band_length += _BAND_GROWTH
-    return reduce(DataFrame.union, found).distinct()
+    pairs = _tiled_pairs(_shared_buckets(texts, band_length, threshold), "bucket")
+    return pairs.where(f"{distance} <= {allowed:.0f}").selectExpr("a.id AS a", "b.id AS b").distinct()
 
 
 def _shared_buckets(texts: DataFrame, band_length: int, threshold: float) -> DataFrame:
@@ -112,7 +97,7 @@ def _tiled_pairs(rows: DataFrame, group: str) -> DataFrame:
 
 
 def _tile_rows(rows: DataFrame) -> int:
-    return min(_TILE_ROWS, size_limit(rows.sparkSession, HOT_KEY_ROWS))
+    return min(_TILE_ROWS, hot_key_rows(rows.sparkSession))
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], bands: int, band_length: int) -> Iterator[pa.RecordBatch]:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailroster.config import CONFIRMED, UNSUBSCRIBED
+from mailroster.config import CONFIRMED, UNSUBSCRIBED, SyncConfig
 from mailroster.functions.customers import has_account
 from mailroster.functions.text import first_fitting, folded, is_filled
+from mailroster.functions.times import epoch_seconds
+from mailroster.operators.joins import lookup
 from mailroster.schemas import SHOP_EMAIL
 
 
@@ -54,3 +56,22 @@ def consent_states(subscriptions: DataFrame) -> DataFrame:
         "first_confirmed",
         "ever_unsubscribed",
     )
+
+
+def departures(subscriptions: DataFrame, config: SyncConfig) -> DataFrame:
+    """Each unsubscribed ``address`` with ``left_at`` in epoch seconds; the run's time if it is undated."""
+    left_at = F.coalesce(epoch_seconds(F.col("since"), config.timezone), F.lit(config.run_ts))
+    return consent_states(subscriptions).where("state = 'unsubscribed'").select("address", left_at.alias("left_at"))
+
+
+def with_departure(receivers: DataFrame, departed: DataFrame) -> DataFrame:
+    """Add the ``left_at`` that ``departures`` gives for each row's ``email``, in any spelling."""
+    addressed = receivers.withColumn("address", folded("email"))
+    return lookup(addressed, departed, "address").select(*receivers.columns, "left_at")
+
+
+def switch_off(receivers: DataFrame, condition: str = "left_at IS NOT NULL") -> DataFrame:
+    """Deactivate, as of their ``left_at``, the receivers for which the SQL ``condition`` holds."""
+    values = {"active": "false", "activated": "0L", "deactivated": "left_at"}
+    updates = {name: F.expr(f"IF({condition}, {value}, {name})") for name, value in values.items()}
+    return receivers.withColumns(updates).drop("left_at")

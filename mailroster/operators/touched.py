@@ -14,7 +14,6 @@ from mailroster.config import SyncConfig
 from mailroster.functions.customers import account_id, has_account
 from mailroster.functions.text import is_filled
 from mailroster.operators.audiences import audience_receivers
-from mailroster.operators.item_lists import Receivers
 from mailroster.operators.joins import lookup, restrict
 from mailroster.operators.merge import collapse_receivers, receivers_to_send
 from mailroster.operators.subscriptions import confirmed_subscribers
@@ -31,23 +30,25 @@ def email_set(rows: DataFrame) -> DataFrame:
     return as_table(rows.select("email").where(is_filled("email")).distinct())
 
 
-def rebuild_receivers(shop: Shop, emails: DataFrame, config: SyncConfig) -> Receivers:
+def rebuild_receivers(shop: Shop, emails: DataFrame, config: SyncConfig) -> DataFrame:
     """The merged, nested receivers of an ``email_set``, exactly as a full export builds them."""
     if _is_small(emails, shop):
-        shop = _cut_down(shop, emails, config)
+        shop = _cut_down(shop, emails, _contacts(shop, config))
     merged = collapse_receivers(audience_receivers(shop, config))
     return receivers_to_send(merged.join(emails, "email"), shop, config)
 
 
-def rebuild_touched(shop: Shop, notices: DataFrame, config: SyncConfig) -> Receivers:
+def rebuild_touched(shop: Shop, notices: DataFrame, config: SyncConfig, contacts: DataFrame | None = None) -> DataFrame:
     """The receivers of the notices' own emails and of those under which their customers are exported.
 
-    ``notices`` is a table of ``customers_id`` and ``email``, either of which may be null.
+    ``notices`` is a table of ``customers_id`` and ``email``, either of which may be null. A table of
+    all such ``contacts`` that orders and subscriptions have saves searching those twice.
     """
     customers, emails = _customers(notices), notices.select("email")
     if _is_small(notices, shop):
-        ever_used = restrict(shop.contacts, customers).select("email")
-        shop = _cut_down(shop, email_set(emails.union(ever_used)), config)
+        contacts = _contacts(shop, config) if contacts is None else contacts
+        ever_used = restrict(contacts, customers).select("email")
+        shop = _cut_down(shop, email_set(emails.union(ever_used)), contacts)
 
     built = audience_receivers(shop, config).withColumn("account_id", account_id())
     noticed = customers.selectExpr("customers_id AS account_id", "true AS by_customer")
@@ -69,17 +70,19 @@ def _is_small(change: DataFrame, shop: Shop) -> bool:
     return change.count() <= _SMALL_CHANGE * shop.accounts.count()
 
 
-def _cut_down(shop: Shop, emails: DataFrame, config: SyncConfig) -> Shop:
+def _contacts(shop: Shop, config: SyncConfig) -> DataFrame:
+    """Every ``customers_id`` and ``email`` under which someone may be exported."""
+    contact = ("customers_id", f"{SHOP_EMAIL} AS email")
+    subscribed = confirmed_subscribers(shop.subscriptions).selectExpr(*contact)
+    return subscribed.union(shop.orders.selectExpr(*contact)) if config.include_buyers else subscribed
+
+
+def _cut_down(shop: Shop, emails: DataFrame, contacts: DataFrame) -> Shop:
     """The part of the shop that the receivers of an ``email_set`` are built from."""
-    shop_emails = emails.toDF(SHOP_EMAIL)
-    subscriptions = restrict(confirmed_subscribers(shop.subscriptions), shop_emails)
-    involved = subscriptions.select("customers_id")
-    if config.include_buyers:
-        involved = involved.union(restrict(shop.orders, shop_emails).select("customers_id"))
-    customers = as_table(_customers(involved))
+    customers = as_table(_customers(restrict(contacts, emails)))
     orders = as_table(restrict(shop.orders, customers))
     return shop.with_tables(
-        shop_newsletter_recipients=subscriptions,
+        shop_newsletter_recipients=restrict(shop.subscriptions, emails.toDF(SHOP_EMAIL)),
         shop_orders=orders,
         shop_orders_products=as_table(restrict(shop.lines, orders.select("orders_id"))),
         shop_customers=restrict(shop.accounts, customers),

@@ -14,6 +14,7 @@ from mailroster.operators.ordering import in_order
 from mailroster.operators.orders import ORDER_SEQUENCE, exclude_marketplace_orders, latest_orders
 from mailroster.operators.subscriptions import with_address
 from mailroster.schemas import SHOP_EMAIL
+from mailroster.session import as_table
 from mailroster.sources.tables import read_shop
 
 CONTACT = {
@@ -56,7 +57,7 @@ def customer_contact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _dated_account_orders(read_shop(spark, data_dir).orders)
     contacts = orders.select("customers_id", *ORDER_SEQUENCE, _contact().alias("contact"))
     versioned = (
-        in_order(contacts, ["customers_id"], ORDER_SEQUENCE)
+        in_order(as_table(contacts), ["customers_id"], ORDER_SEQUENCE)
         .with_previous("earlier_contact", F.col("contact"))
         .with_next("next_date", F.col("date_purchased"))
         .with_running_sum("version", F.expr("IF(contact <=> earlier_contact, 0, 1)"))
@@ -77,7 +78,7 @@ def email_successors(spark: SparkSession, data_dir: str, config: SyncConfig = DE
     """
     orders = _dated_account_orders(read_shop(spark, data_dir).orders)
     own = with_address(exclude_marketplace_orders(orders, config.marketplace_domain))
-    uses = in_order(own.select("customers_id", *ORDER_SEQUENCE, "address"), ["customers_id"], ORDER_SEQUENCE)
+    uses = in_order(as_table(own.select("customers_id", *ORDER_SEQUENCE, "address")), ["customers_id"], ORDER_SEQUENCE)
     steps = (
         uses.with_next("next_address", F.col("address"))
         .rows()

@@ -14,7 +14,7 @@ from mailroster.operators.ordering import in_order
 from mailroster.operators.orders import exclude_marketplace_orders, non_canceled_orders
 from mailroster.operators.subscriptions import confirmed_subscribers, with_address
 from mailroster.schemas import SHOP_EMAIL
-from mailroster.session import as_table
+from mailroster.session import checkpoint
 from mailroster.sources.receivers import current_groups
 from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
@@ -23,6 +23,8 @@ from mailroster.sources.versioned import OutputFolder
 HLL_BITS = 14
 THETA_BITS = 16
 
+_GROUPS_PER_BLOCK = 16
+
 
 def approx_audience_reach(
     spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
@@ -54,18 +56,22 @@ def reach_totals(sketches: DataFrame) -> DataFrame:
 
 def approx_group_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate how many people each two mailing groups share, from one Theta sketch per group."""
-    stored = with_address(current_groups(spark, data_dir, out_dir).rows, "email")
+    stored = with_address(current_groups(spark, data_dir, out_dir), "email")
     sketches = stored.groupBy("group_id").agg(F.theta_sketch_agg("address", THETA_BITS).alias("sketch"))
-    groups = as_table(in_order(sketches, [], ["group_id"]).with_position("number").rows())
-    pairs = groups.where("number > 1").selectExpr("explode(sequence(1, number - 1)) AS a", "number AS b")
+    numbered = in_order(sketches, [], ["group_id"]).with_position("number").rows()
+    by_block = numbered.groupBy(F.expr(f"(number - 1) DIV {_GROUPS_PER_BLOCK} AS block"))
+    blocks = checkpoint(by_block.agg(F.expr("collect_list(struct(group_id, sketch)) AS groups")))
+    # A sketch moves once per block that it meets, and only the estimates become rows.
+    tiles = blocks.selectExpr("explode(sequence(0, block)) AS a", "block AS b")
     for side in "ab":
-        pairs = pairs.join(groups.toDF(f"group_{side}", f"sketch_{side}", side), side)
-    sized = pairs.selectExpr(
-        "group_a",
-        "group_b",
-        f"theta_sketch_estimate(theta_union(sketch_a, sketch_b, {THETA_BITS})) AS union_size",
-        "theta_sketch_estimate(theta_intersection(sketch_a, sketch_b)) AS shared",
-    )
+        tiles = tiles.join(blocks.toDF(side, f"groups_{side}"), side)
+    pair = f"""struct(
+        x.group_id AS group_a,
+        y.group_id AS group_b,
+        theta_sketch_estimate(theta_union(x.sketch, y.sketch, {THETA_BITS})) AS union_size,
+        theta_sketch_estimate(theta_intersection(x.sketch, y.sketch)) AS shared)"""
+    later = "filter(groups_b, y -> x.group_id < y.group_id)"
+    sized = tiles.selectExpr(f"inline(flatten(transform(groups_a, x -> transform({later}, y -> {pair}))))")
     return sized.withColumn("shared", F.least("shared", "union_size"))
 
 
@@ -77,7 +83,7 @@ def approx_known_receivers(
     The filter goes to the table ``known_receivers``, from which ``stored_filter`` loads it again.
     """
     out = OutputFolder(spark, out_dir)
-    summary = build_filter(in_group(current_groups(spark, data_dir, out_dir).rows, config.group_id), "email")
+    summary = build_filter(in_group(current_groups(spark, data_dir, out_dir), config.group_id), "email")
     out.table("known_receivers").replace(summary.words, word_count=summary.word_count, group_id=config.group_id)
     subscribers = confirmed_subscribers(read_shop(spark, data_dir).subscriptions).where(is_filled(SHOP_EMAIL))
     emails = subscribers.selectExpr(f"{SHOP_EMAIL} AS email").distinct()

@@ -15,7 +15,6 @@ from mailroster.operators.item_lists import lines_of, number_lines, order_items,
 from mailroster.operators.orders import history_sizes
 from mailroster.operators.subscriptions import subscribed_customers
 from mailroster.schemas import SCALARS, SHOP_EMAIL
-from mailroster.sources.receivers import ReceiverTable
 from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
 
@@ -33,8 +32,7 @@ def subscriber_export(
     """
     shop = read_shop(spark, data_dir)
     receivers = with_lists(subscriber_receivers(shop, config), shop, config)
-    rows = _with_attributes(receivers.rows, SUBSCRIBER_VIEW)
-    stored = ReceiverTable(OutputFolder(spark, out_dir), "subscribers").replace(receivers.with_rows(rows))
+    stored = OutputFolder(spark, out_dir).table("subscribers").replace(_with_attributes(receivers, SUBSCRIBER_VIEW))
     return merge.flatten(stored, ["customers_id", "email", "registered", "activated", "source"], SUBSCRIBER_VIEW)
 
 

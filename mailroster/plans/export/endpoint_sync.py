@@ -8,24 +8,30 @@ the delivery's log, the next start begins a new run.
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
 from contextlib import closing
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mailroster.config import InvalidSettings, SyncConfig
 from mailroster.delivery.client import Endpoint, ServiceClient
-from mailroster.delivery.sender import call_log, deliver_receivers
-from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_receivers
-from mailroster.operators.item_lists import Receivers
-from mailroster.operators.merge import collapse_receivers, receivers_to_send, rejected_receivers
+from mailroster.delivery.sender import call_log, deliver_receivers, look_up_receivers
+from mailroster.functions.text import is_filled
+from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_emails, audience_receivers
+from mailroster.operators.merge import collapse_receivers, in_group, receivers_to_send, rejected_receivers
 from mailroster.operators.payloads import render_payloads, sync_summary
-from mailroster.session import checkpoint
+from mailroster.operators.subscriptions import departures, switch_off, with_departure
+from mailroster.schemas import PAYLOAD, RECEIVER_KEY
+from mailroster.session import checkpoint, write_parquet
+from mailroster.sources.commit_log import CommitLog
 from mailroster.sources.outbox import Outbox
-from mailroster.sources.receivers import ReceiverTable, update_group
+from mailroster.sources.receivers import open_service_flags, update_group, without_erased
 from mailroster.sources.tables import Shop
-from mailroster.sources.versioned import OutputFolder
+from mailroster.sources.versioned import OutputFolder, VersionedTable
 
 # Emails are hashed to this many slots, and a wave is a range of slots.
 _SLOTS = 2**20
@@ -35,6 +41,7 @@ class DeliveryReport(NamedTuple):
     """The stored results of one finished run. ``calls`` has the shape of ``service_calls``."""
 
     summary: DataFrame
+    requests: DataFrame
     outcomes: DataFrame
     calls: DataFrame
     rejected: DataFrame | None
@@ -46,25 +53,44 @@ def sync_to_endpoint(
     """Build the audiences, upsert them at the service, and record every outcome once.
 
     Rows with a blank email are ``rejected`` and count as failed. The summary goes to the log
-    ``deliveries``. ``headers`` may give extra HTTP headers per receiver, as ``email`` and a map ``headers``.
+    ``deliveries``. ``headers`` may give extra HTTP headers per ``group_id`` and ``email``, as a map ``headers``.
     """
-    delivery = _Delivery(endpoint, config, out, "deliveries")
-    if not delivery.prepared:
+
+    def build() -> tuple[DataFrame, DataFrame]:
         built = checkpoint(audience_receivers(shop, config))
+        return built, receivers_to_send(collapse_receivers(built), shop, config)
+
+    return deliver_audience(build, endpoint, config, out, headers)
+
+
+def deliver_audience(
+    build: Callable[[], tuple[DataFrame, DataFrame]],
+    endpoint: Endpoint,
+    config: SyncConfig,
+    out: OutputFolder,
+    headers: DataFrame | None = None,
+) -> DeliveryReport:
+    """Like ``sync_to_endpoint``. Only a new run calls ``build``, for the receivers before and after their merge."""
+    delivery = _Delivery(endpoint, config, out, "deliveries")
+    if not delivery.note:
+        built, merged = build()
         delivery.folder.table("quarantine").replace(rejected_receivers(built, config.group_id))
-        delivery.prepare(receivers_to_send(collapse_receivers(built), shop, config), headers)
+        delivery.prepare(merged, headers)
     return delivery.finish(delivery.send(), delivery.folder.table("quarantine").read())
 
 
 def send_outbox(
+    shop: Shop,
     endpoint: Endpoint,
     config: SyncConfig,
     out: OutputFolder,
-    groups: ReceiverTable | None = None,
+    groups: VersionedTable | None = None,
     headers: DataFrame | None = None,
 ) -> DeliveryReport:
     """Upsert at the service what was added to the outbox in ``out`` since this last ran to its end.
 
+    Whoever has left the newsletter by now is sent deactivated, whichever job queued them last.
+
     The receivers that the service accepted are also merged into ``groups``, if given. That keeps the
     stored group a true copy, so that ``changed_receivers`` finds only what still has to be sent. The
     summary goes to the log ``outbox_deliveries``. ``headers`` is as in ``sync_to_endpoint``.
@@ -73,67 +99,111 @@ def send_outbox(
     if not outbox.last_entry:
         raise InvalidSettings(f"{out.path} has no outbox")
     delivery = _Delivery(endpoint, config, out, "outbox_deliveries")
-    sent_before = delivery.log.note.get("entry", 0)
-    if not delivery.prepared:
-        delivery.prepare(outbox.between(sent_before, outbox.last_entry), headers, entry=outbox.last_entry)
+    if not delivery.note:
+        waiting = outbox.between(delivery.log.note.get("entry", 0), outbox.last_entry)
+        current = switch_off(with_departure(waiting, departures(shop.subscriptions, config)))
+        delivery.prepare(current, headers, entry=outbox.last_entry)
     outcomes = delivery.send()
     if groups is not None:
-        sent, accepted = outbox.between(sent_before, delivery.note["entry"]), outcomes.where("ok").select("email")
-        update_group(groups, sent.with_rows(sent.rows.join(accepted, "email")), accepted, config.group_id)
+        accepted = outcomes.where("ok").select("email")
+        sent = delivery.requests().join(accepted, "email").select(F.inline(F.array(F.from_json("payload", PAYLOAD))))
+        update_group(groups, sent, accepted, config.group_id)
     return delivery.finish(outcomes)
 
 
+def look_up_at_service(
+    keys: DataFrame, endpoint: Endpoint, out: OutputFolder, headers: DataFrame | None = None
+) -> DataFrame:
+    """Ask the service, without writing to it, for each different ``group_id`` and ``email`` that is not blank.
+
+    The answers are written to the table ``service_lookups`` and returned.
+    """
+    _check_login(endpoint)
+    asked = keys.select(*RECEIVER_KEY).where(is_filled("group_id") & is_filled("email")).distinct()
+    asked = asked if headers is None else asked.join(headers, list(RECEIVER_KEY), "left")
+    return out.table("service_lookups").replace(look_up_receivers(asked, endpoint))
+
+
+def compare_with_service(
+    shop: Shop,
+    stored: DataFrame,
+    endpoint: Endpoint,
+    config: SyncConfig,
+    out: OutputFolder,
+    headers: DataFrame | None = None,
+) -> DataFrame:
+    """Look up all stored and all exported receivers, and show where the stored copy ``disagrees``."""
+    exported = audience_emails(shop, config).select(F.lit(config.group_id), "email")
+    answers = look_up_at_service(stored.select(*RECEIVER_KEY).union(exported), endpoint, out, headers)
+    compared = answers.join(stored.selectExpr(*RECEIVER_KEY, "true AS stored"), list(RECEIVER_KEY), "left")
+    return compared.fillna(False, "stored").withColumn("disagrees", F.expr("(found != stored) IS TRUE"))
+
+
+def _check_login(endpoint: Endpoint) -> None:
+    with closing(ServiceClient(endpoint)) as client:
+        client.check_login()
+
+
 class _Delivery:
-    """The run that follows the last one in a log, whether it is new or was stopped."""
+    """The run that follows the last one in a log, whether it is new or was stopped.
+
+    ``note`` is what was saved with its requests, and is empty until they are written down.
+    """
 
     def __init__(self, endpoint: Endpoint, config: SyncConfig, out: OutputFolder, log: str) -> None:
-        with closing(ServiceClient(endpoint)) as client:
-            client.check_login()
-        self._endpoint, self._config = endpoint, config
+        _check_login(endpoint)
+        self._endpoint, self._config, self._out = endpoint, config, out
         self.log = out.table(log)
         self._number = self.log.note.get("number", 0) + 1
         self.folder = out.subfolder(f"{log}-{self._number:06d}")
-        self._requests = self.folder.table("requests")
-        if self.prepared and self.note["group_id"] != config.group_id:
+        self._prepared = CommitLog(out.spark, self.folder.path)
+        self.note = self._prepared.read(1) if self._prepared.last_number() else {}
+        if self.note and self.note["group_id"] != config.group_id:
             raise InvalidSettings(f"{self.folder.path} holds an unfinished delivery to another group")
 
-    @property
-    def prepared(self) -> bool:
-        """Whether the run's requests are written down."""
-        return self._requests.last_commit is not None
-
-    @property
-    def note(self) -> dict[str, Any]:
-        """What was saved with the requests."""
-        return self._requests.note
-
-    def prepare(self, merged: Receivers, headers: DataFrame | None = None, **note: Any) -> None:
-        """Write the requests down. ``note`` passes into the log when the run is finished."""
+    def prepare(self, merged: DataFrame, headers: DataFrame | None = None, **note: Any) -> None:
+        """Write the requests down, one folder per wave. ``note`` passes into the log when the run is finished."""
+        waves = max(1, math.ceil(merged.count() / self._endpoint.wave_size))
         audience = F.expr(f"CASE 0 WHEN subscriber_rows THEN '{BUYER}' WHEN buyer_rows THEN '{SUBSCRIBER}' END")
-        requests = render_payloads(merged.with_rows(merged.rows.withColumn("audience", audience))).selectExpr(
-            f"pmod(xxhash64(email), {_SLOTS}) AS slot", "email", "first_position", "payload"
+        requests = render_payloads(without_erased(merged, self._out).withColumn("audience", audience)).selectExpr(
+            "email",
+            "source",
+            "active",
+            "bigint(coalesce(array_size(orders), 0)) AS item_count",
+            "payload",
+            f"pmod(xxhash64(email), {_SLOTS}) * {waves} DIV {_SLOTS} AS wave",
         )
         if headers is not None:
-            requests = requests.join(headers, "email", "left")
-        # Sorted files let each wave skip the row groups of the others.
-        self._requests.replace(
-            requests.sortWithinPartitions("slot"), group_id=self._config.group_id, run_ts=self._config.run_ts, **note
-        )
+            requests = requests.join(in_group(headers, self._config.group_id).drop("group_id"), "email", "left")
+        name = f"requests-{uuid.uuid4().hex[:8]}"
+        gathered = requests.hint("rebalance", "wave") if waves > 1 else requests
+        write_parquet(gathered, f"{self.folder.path}/{name}", partition_by="wave")
+        note |= {"group_id": self._config.group_id, "run_ts": self._config.run_ts}
+        self.note = note | {"requests": name, "waves": waves, "schema": requests.schema.jsonValue()}
+        self._prepared.add(1, self.note)
+
+    def requests(self) -> DataFrame:
+        """What was written down, less the people who have been erased since."""
+        reader = self._out.spark.read.schema(StructType.fromJson(self.note["schema"]))
+        return without_erased(reader.parquet(f"{self.folder.path}/{self.note['requests']}"), self._out)
 
     def send(self) -> DataFrame:
         """Send the waves that are left and return the stored outcomes of all."""
-        requests, outcomes, size = self._requests.read(), self.folder.table("outcomes"), self._endpoint.wave_size
-        slots_per_wave = math.ceil(_SLOTS * size / max(requests.count(), size))
-        for start in range(outcomes.note.get("slots_done", 0), _SLOTS, slots_per_wave):
-            end = start + slots_per_wave
-            wave = requests.where(f"slot >= {start} AND slot < {end}")
-            outcomes.append(deliver_receivers(wave, self._endpoint, self._config.group_id), slots_done=end)
+        requests, outcomes = self.requests(), self.folder.table("outcomes")
+        for wave in range(outcomes.note.get("waves_done", 0), self.note["waves"]):
+            answered = deliver_receivers(requests.where(f"wave = {wave}"), self._endpoint, self._config.group_id)
+            outcomes.append(answered, waves_done=wave + 1)
         return outcomes.read()
 
     def finish(self, outcomes: DataFrame, rejected: DataFrame | None = None) -> DeliveryReport:
-        """Enter the run in the log, under the time it began as ``run_id``."""
-        run_id = self.note["run_ts"]
+        """Note what the service has been told, and enter the run in the log under its start as ``run_id``."""
+        requests, run_id = self.requests(), self.note["run_ts"]
+        # A write whose answer was lost may have happened, so only an accepted deactivation ends the mail.
+        written = outcomes.where("action != 'none'").join(requests, "email")
+        told = written.selectExpr(*RECEIVER_KEY, "NOT (ok AND active IS FALSE) AS mailable")
+        open_service_flags(self._out).upsert(told, RECEIVER_KEY)
+
         counted = outcomes if rejected is None else outcomes.unionByName(rejected, allowMissingColumns=True)
         summary = sync_summary(counted).selectExpr("*", f"{run_id}L AS run_id")
         summary = self.log.append(summary, number=self._number, **self.note)
-        return DeliveryReport(summary, outcomes, call_log(outcomes, run_id, self._config), rejected)
+        return DeliveryReport(summary, requests, outcomes, call_log(outcomes, run_id, self._config), rejected)

@@ -39,15 +39,18 @@ def export_since_mark(shop: Shop, config: SyncConfig, out: OutputFolder) -> Data
     """
     mark = saved_mark(out)
     changes = (
-        shop.orders.selectExpr("customers_id", "string(NULL) AS email", "date_purchased AS changed")
-        .union(shop.accounts.selectExpr("customers_id", "NULL", "customers_date_added"))
-        .union(shop.subscriptions.selectExpr("NULL", SHOP_EMAIL, "date_added"))
+        shop.orders.selectExpr("customers_id", f"{SHOP_EMAIL} AS email", "true AS own", "date_purchased AS changed")
+        .union(shop.accounts.selectExpr("customers_id", "NULL", "true", "customers_date_added"))
+        .union(shop.subscriptions.selectExpr("customers_id", SHOP_EMAIL, "false", "date_added"))
     )
     if mark is None:
         rebuilt = receivers_to_send(collapse_receivers(audience_receivers(shop, config)), shop, config)
     else:
-        changes = as_table(changes.where(F.col("changed") >= local_time(mark)))
-        rebuilt = rebuild_touched(shop, changes, config)
+        # One pass over the shop says both what has changed and who shares an email with whom.
+        changes = as_table(changes.groupBy("customers_id", "email", "own").agg(F.max("changed").alias("changed")))
+        recent = changes.where(F.col("changed") >= local_time(mark))
+        notices = recent.selectExpr("IF(own, customers_id, NULL) AS customers_id", "IF(own, NULL, email) AS email")
+        rebuilt = rebuild_touched(shop, notices, config, contacts=changes)
 
     written = Outbox(out).add(rebuilt)
     latest = changes.agg(F.max("changed")).first()[0]

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from mailroster.config import DEMO, SyncConfig
 from mailroster.operators import paging
 from mailroster.operators.audiences import BUYER, SUBSCRIBER, shape_subscribers, subscriber_facts
-from mailroster.operators.item_lists import Receivers, list_outline, with_lists
+from mailroster.operators.item_lists import list_outline, with_lists
 from mailroster.operators.orders import representative_line
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.schemas import SHOP_EMAIL
-from mailroster.sources.receivers import ReceiverTable
 from mailroster.sources.tables import Shop, read_shop
 from mailroster.sources.versioned import OutputFolder
 
@@ -28,7 +27,7 @@ class Progress(NamedTuple):
 
     pages_done: int
     page_count: int
-    written: Receivers
+    written: DataFrame
 
     @property
     def complete(self) -> bool:
@@ -48,17 +47,17 @@ def export_pages(
     log = out.table("paged_runs")
     run_id = log.note.get("run_id", 0) + 1
     run = out.subfolder(f"paged-{run_id:06d}")
-    frozen, pages = ReceiverTable(run, "audience"), ReceiverTable(run, "pages")
-    if not frozen.rows.last_commit:
+    frozen, pages = run.table("audience"), run.table("pages")
+    if not frozen.last_commit:
         frozen.replace(_numbered_subscribers(shop, config), page_size=config.batch_size)
     audience = frozen.read()
-    page_count = math.ceil(audience.rows.count() / frozen.rows.note["page_size"])
+    page_count = math.ceil(audience.count() / frozen.note["page_size"])
 
-    done = pages.rows.note.get("pages_done", 0)
+    done = pages.note.get("pages_done", 0)
     stop = page_count if max_pages is None else min(page_count, done + max_pages)
-    while done < stop or not pages.rows.last_commit:
+    while done < stop or not pages.last_commit:
         last = min(stop, done + pages_per_commit)
-        pages.append(audience.with_rows(audience.rows.where(f"page > {done} AND page <= {last}")), pages_done=last)
+        pages.append(audience.where(f"page > {done} AND page <= {last}"), pages_done=last)
         done = last
     if done == page_count:
         entry = out.spark.range(1, numPartitions=1).selectExpr(f"{run_id}L AS run_id", f"{page_count}L AS pages")
@@ -78,7 +77,7 @@ def resumable_paged_export(
     if not progress.complete:
         progress = export_pages(shop, config, out)
     return (
-        progress.written.rows.select("page", "row_rank", "email", *list_outline())
+        progress.written.select("page", "row_rank", "email", *list_outline(progress.written))
         .groupBy("page")
         .agg(
             F.expr("count(*) AS receivers"),
@@ -113,10 +112,10 @@ def assign_batches(spark: SparkSession, data_dir: str, config: SyncConfig = DEMO
     )
 
 
-def _numbered_subscribers(shop: Shop, config: SyncConfig) -> Receivers:
+def _numbered_subscribers(shop: Shop, config: SyncConfig) -> DataFrame:
     numbered = paging.assign_batches(confirmed_subscribers(shop.subscriptions), SUBSCRIBER_SEQUENCE, config.batch_size)
     shop = shop.with_tables(shop_newsletter_recipients=numbered.withColumnRenamed("batch_id", "page"))
     subscribers = shape_subscribers(subscriber_facts(shop, config), config, keep=["page", "row_rank"])
     nested = with_lists(subscribers, shop, config, key="row_rank")
     # Sorted files let each commit skip the row groups of other pages.
-    return nested.with_rows(nested.rows.sortWithinPartitions("row_rank"))
+    return nested.sortWithinPartitions("row_rank")

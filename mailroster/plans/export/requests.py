@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailroster.config import DEMO, SyncConfig
 from mailroster.operators import payloads
@@ -12,6 +13,7 @@ from mailroster.operators.audiences import audience_emails, audience_receivers
 from mailroster.operators.item_lists import with_lists
 from mailroster.operators.merge import plan_upserts
 from mailroster.schemas import PAYLOAD
+from mailroster.session import as_table
 from mailroster.sources.receivers import current_groups
 from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
@@ -22,7 +24,7 @@ def plan_upsert_requests(
 ) -> DataFrame:
     """Do a dry run: say for each email whether it is inserted or updated, and by which request."""
     emails = audience_emails(read_shop(spark, data_dir), config).select("email").distinct()
-    plan = plan_upserts(emails, current_groups(spark, data_dir, out_dir).rows, config.group_id)
+    plan = plan_upserts(emails, current_groups(spark, data_dir, out_dir), config.group_id)
     return payloads.route_requests(plan, config.group_id)
 
 
@@ -31,8 +33,8 @@ def render_payloads(
 ) -> DataFrame:
     """Serialise every buyer and subscriber, unmerged, as the JSON record that the mailing service takes.
 
-    Writes the returned table ``payloads`` and the bare records as JSON lines, and reads the lines
-    back to make sure that every one parses. The table's note names the folder of the lines.
+    Writes the records as JSON lines and reads them back to make sure that every one parses. Only then is
+    their ``folder`` entered in the table ``payload_files``, with the number of ``records``.
     """
     shop, out = read_shop(spark, data_dir), OutputFolder(spark, out_dir)
     rendered = payloads.render_payloads(with_lists(audience_receivers(shop, config), shop, config)).selectExpr(
@@ -44,10 +46,13 @@ def render_payloads(
         "aggregate(orders.amount, 0L, (total, amount) -> total + coalesce(amount, 0)) AS amount_total",
     )
     folder = f"{out.path}/json_lines/{config.run_ts}-{uuid.uuid4().hex[:8]}"
-    stored = out.table("payloads").replace(rendered, json_lines=folder)
-    stored.select("payload").write.text(folder)
-    check_json_lines(spark, folder, stored.count())
-    return stored
+    rendered = as_table(rendered)
+    rendered.select("payload").write.text(folder)
+    records = rendered.count()
+    check_json_lines(spark, folder, records)
+    entry = {"folder": F.lit(folder), "records": F.lit(records).cast("bigint")}
+    out.table("payload_files").replace(spark.range(1, numPartitions=1).withColumns(entry).drop("id"))
+    return rendered
 
 
 def check_json_lines(spark: SparkSession, folder: str, expected: int) -> None:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from mailroster.config import DEMO, SyncConfig
 from mailroster.functions.emails import VALID, email_verdict
+from mailroster.functions.times import epoch_seconds
 from mailroster.operators.audiences import audience_receivers
 from mailroster.operators.comparison import new_or_changed
 from mailroster.operators.joins import lookup
-from mailroster.operators.merge import collapse_receivers, receivers_to_send
+from mailroster.operators.merge import collapse_receivers, in_group, receivers_to_send
 from mailroster.operators.subscriptions import consent_states, with_address
 from mailroster.session import checkpoint
 from mailroster.sources.outbox import Outbox
@@ -19,17 +20,29 @@ from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
 
 
-def screen_receivers(merged: DataFrame, subscriptions: DataFrame, marketplace_domain: str) -> DataFrame:
-    """Add ``held_for``: the fault of the email, else the lack of consent, else null.
+def screen_receivers(merged: DataFrame, subscriptions: DataFrame, config: SyncConfig) -> DataFrame:
+    """Add ``held_for``: the fault of the email, else the lack of consent, else null; and ``consented_at``.
 
     Consent goes by the address's latest subscription, so someone who confirmed once and has left since
     is held back as 'unsubscribed'. The other reasons are 'unconfirmed' and 'never_subscribed'.
     """
-    consent = consent_states(subscriptions).select("address", "state")
-    bad_email = F.nullif(email_verdict("email", marketplace_domain), F.lit(VALID))
+    consent = consent_states(subscriptions).select("address", "state", "since")
+    bad_email = F.nullif(email_verdict("email", config.marketplace_domain), F.lit(VALID))
     no_consent = F.expr("nullif(coalesce(state, 'never_subscribed'), 'confirmed')")
     judged = lookup(with_address(merged, "email"), consent, "address")
-    return judged.select(*merged.columns, F.coalesce(bad_email, no_consent).alias("held_for"))
+    consented_at = epoch_seconds(F.col("since"), config.timezone).alias("consented_at")
+    return judged.select(*merged.columns, F.coalesce(bad_email, no_consent).alias("held_for"), consented_at)
+
+
+def welcome_back(consenting: DataFrame, group: DataFrame) -> DataFrame:
+    """Switch on again the subscribers who have consented since the group switched them off.
+
+    A subscriber's record has no ``active`` of its own, so the stored false would otherwise stand for ever.
+    """
+    off = group.where("active IS FALSE").selectExpr("email", "coalesce(deactivated, 0) AS off_since")
+    back = "active IS NULL AND consented_at >= off_since"
+    switched_on = {"active": F.expr(f"IF({back}, true, active)"), "deactivated": F.expr(f"IF({back}, 0, deactivated)")}
+    return consenting.join(off, "email", "left").withColumns(switched_on).drop("off_since")
 
 
 def screened_outbox(
@@ -42,9 +55,10 @@ def screened_outbox(
     """
     shop, out = read_shop(spark, data_dir), OutputFolder(spark, out_dir)
     merged = collapse_receivers(audience_receivers(shop, config))
-    judged = checkpoint(screen_receivers(merged, shop.subscriptions, config.marketplace_domain))
+    judged = checkpoint(screen_receivers(merged, shop.subscriptions, config))
     verdicts = judged.select("email", "buyer_rows", "subscriber_rows", "held_for")
     out.table("held_back").replace(verdicts.where("held_for IS NOT NULL"))
-    allowed = receivers_to_send(judged.where("held_for IS NULL"), shop, config)
-    queued = Outbox(out).add(new_or_changed(allowed, current_groups(spark, data_dir, out_dir), config.group_id))
+    stored = current_groups(spark, data_dir, out_dir)
+    allowed = welcome_back(judged.where("held_for IS NULL"), in_group(stored, config.group_id))
+    queued = Outbox(out).add(new_or_changed(receivers_to_send(allowed, shop, config), stored, config.group_id))
     return verdicts.join(queued.selectExpr("email", "true AS queued"), "email", "left").fillna(False, "queued")

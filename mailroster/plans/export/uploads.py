@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from mailroster.config import DEMO, SyncConfig
 from mailroster.operators.item_lists import as_items, gathered_lines
 from mailroster.operators.joins import lookup
-from mailroster.operators.ordering import in_order
-from mailroster.operators.orders import LINE_SEQUENCE, ORDER_SEQUENCE, first_and_last_order, order_lines, sized_orders
+from mailroster.operators.orders import ORDER_SEQUENCE, first_and_last_order, order_lines, sized_orders
 from mailroster.operators.packing import pack_in_order
 from mailroster.operators.subscriptions import subscribed_customers
-from mailroster.session import INLINE_ITEMS, as_table, size_limit
+from mailroster.session import as_table
 from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
 
@@ -31,19 +30,8 @@ def split_long_histories(
     orders = lookup(shop.orders, subscribed_customers(shop.subscriptions), "customers_id", "left_semi")
     sized = as_table(sized_orders(orders.select("customers_id", *ORDER_SEQUENCE), shop.lines))
     packed = as_table(pack_in_order(sized, "customers_id", ORDER_SEQUENCE, "item_count", max_items, "upload_no"))
-    nested = _nested_uploads(packed, shop.lines, config, max(max_items, size_limit(spark, INLINE_ITEMS)))
+    nested = order_lines(packed, shop.lines).groupBy(*_UPLOAD).agg(as_items(gathered_lines(), config).alias("orders"))
     OutputFolder(spark, out_dir).table("uploads").replace(nested)
     return packed.groupBy(*_UPLOAD).agg(
         F.expr("count(*) AS order_count"), F.expr("sum(item_count) AS item_count"), *first_and_last_order()
     )
-
-
-def _nested_uploads(packed: DataFrame, lines: DataFrame, config: SyncConfig, limit: int) -> DataFrame:
-    """One row per upload. Only a single order of more than ``limit`` items has more than one ``part``."""
-    parted = order_lines(packed.where(f"item_count <= {limit}"), lines).selectExpr("*", "1L AS part")
-    giants = packed.where(f"item_count > {limit}")
-    if not giants.isEmpty():
-        sizes = giants.selectExpr("orders_id", "item_count AS count")
-        numbered = in_order(order_lines(giants, lines), ["orders_id"], LINE_SEQUENCE, sizes).with_position("part")
-        parted = parted.unionByName(numbered.rows().withColumn("part", F.expr(f"(part - 1) DIV {limit} + 1")))
-    return parted.groupBy(*_UPLOAD, "part").agg(as_items(gathered_lines(), config).alias("orders"))

@@ -20,6 +20,7 @@ from mailroster.operators.calls import (
 from mailroster.operators.joins import lookup
 from mailroster.operators.merge import flatten, in_group
 from mailroster.operators.ordering import in_order
+from mailroster.operators.subscriptions import departures, switch_off, with_departure
 from mailroster.operators.touched import email_set, rebuild_receivers
 from mailroster.schemas import RECEIVER_KEY, SCALARS
 from mailroster.session import as_table
@@ -87,11 +88,15 @@ def retry_outbox(
 ) -> DataFrame:
     """Rebuild the group's receivers that are worth another attempt, and add them to the table ``outbox``.
 
-    They are built from today's shop, so whoever is no longer in an audience is not sent again.
+    They are built from today's shop, so whoever is no longer in an audience is not sent again. Whoever has
+    left the newsletter is retried as a deactivation, in an audience or not.
     """
+    shop = read_shop(spark, data_dir)
     pending = undelivered(in_group(logged_calls(spark, data_dir, out_dir), config.group_id))
-    rebuilt = rebuild_receivers(read_shop(spark, data_dir), email_set(pending.where("retryable")), config)
-    return flatten(Outbox(OutputFolder(spark, out_dir)).add(rebuilt), ["email", *SCALARS])
+    emails = email_set(pending.where("retryable"))
+    left = with_departure(emails, departures(shop.subscriptions, config)).where("left_at IS NOT NULL")
+    retried = switch_off(rebuild_receivers(shop, emails, config).join(left, "email", "full"))
+    return flatten(Outbox(OutputFolder(spark, out_dir)).add(retried), ["email", *SCALARS])
 
 
 def delivery_protocol_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,7 +104,7 @@ def delivery_protocol_audit(spark: SparkSession, data_dir: str, out_dir: str | N
     calls = logged_calls(spark, data_dir, out_dir).where(is_receiver_call())
     step = F.when(is_write(), "write").otherwise(lookup_verdict(F.col("http_status"), F.col("body")))
     steps = distinct_calls(calls, *DELIVERY_KEY, "call_kind", "http_status", "sent_at", step.alias("step"))
-    sequence = in_order(steps, DELIVERY_KEY, CALL_SEQUENCE)
+    sequence = in_order(as_table(steps), DELIVERY_KEY, CALL_SEQUENCE)
     sequence = sequence.with_previous("before", F.col("step")).with_next("after", F.col("step")).rows()
     findings = {
         "write_without_lookup": "step = 'write' AND coalesce(before, 'write') = 'write'",

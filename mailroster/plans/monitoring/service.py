@@ -14,6 +14,7 @@ from mailroster.operators.merge import in_group
 from mailroster.operators.ordering import in_order
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.schemas import RECEIVER_KEY, SHOP_EMAIL
+from mailroster.session import as_table
 from mailroster.sources.call_log import logged_calls
 from mailroster.sources.tables import read_shop
 
@@ -59,7 +60,7 @@ def subscription_sync_lag(
         .where("email IS NOT NULL")
         .distinct()
     )
-    backwards = in_order(timeline, ["email"], [F.desc("time"), F.desc("written")])
+    backwards = in_order(as_table(timeline), ["email"], [F.desc("time"), F.desc("written")])
     waits = backwards.with_running_min("synced_at", F.expr("IF(written, time, NULL)")).rows().where("NOT written")
     lag = seconds_between(F.col("time"), F.col("synced_at"))
     return waits.select("email", F.col("time").alias("date_added"), "synced_at", lag.alias("lag_seconds"))

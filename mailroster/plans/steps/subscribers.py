@@ -48,7 +48,7 @@ def order_items(spark: SparkSession, data_dir: str, config: SyncConfig = DEMO) -
 def subscriber_orders(spark: SparkSession, data_dir: str, config: SyncConfig = DEMO) -> DataFrame:
     """Show the length and the ends of the purchase history that each confirmed subscription gets."""
     facts = audiences.subscriber_facts(read_shop(spark, data_dir), config)
-    return facts.select("customers_id", SHOP_EMAIL, *item_lists.list_outline())
+    return facts.select("customers_id", SHOP_EMAIL, *item_lists.list_outline(facts))
 
 
 def subscriber_activation(spark: SparkSession, data_dir: str, config: SyncConfig = DEMO) -> DataFrame:

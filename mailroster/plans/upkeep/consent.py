@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailroster.config import DEMO, SyncConfig
+from mailroster.config import CONFIRMED, DEMO, UNSUBSCRIBED, SyncConfig
 from mailroster.functions.text import folded, is_filled, is_marketplace
 from mailroster.functions.times import epoch_seconds
-from mailroster.operators.audiences import buyer_receivers
-from mailroster.operators.item_lists import Receivers
+from mailroster.operators.audiences import buyer_facts, buyer_receivers
 from mailroster.operators.joins import lookup
 from mailroster.operators.merge import in_group, lookup_receivers
+from mailroster.operators.orders import non_canceled_orders
 from mailroster.operators.profiles import exclude_marketplace_accounts
-from mailroster.operators.subscriptions import consent_states, with_address
+from mailroster.operators.subscriptions import (
+    confirmed_subscribers,
+    consent_states,
+    departures,
+    switch_off,
+    with_address,
+    with_departure,
+)
 from mailroster.schemas import RECEIVER_KEY, SCALARS, SHOP_EMAIL
+from mailroster.session import as_table
 from mailroster.sources.outbox import Outbox
-from mailroster.sources.receivers import current_groups, open_groups
+from mailroster.sources.receivers import current_groups, open_groups, open_service_flags
 from mailroster.sources.tables import read_group_receivers, read_shop
 from mailroster.sources.versioned import OutputFolder
 
-# For a stored receiver beside its departure: whether it must be switched off, and the values that do so.
-_LEAVES = "left_at IS NOT NULL AND active IS NOT FALSE"
-_SWITCHED_OFF = {"active": "false", "activated": "0L", "deactivated": "left_at"}
+_BEFORE_ALL_TIME = -(2**63)
 
 
 def propagate_unsubscribes(
@@ -31,17 +37,17 @@ def propagate_unsubscribes(
     """Deactivate, in every group and spelling, the receivers who have left the newsletter.
 
     Writes their addresses to ``suppression_list`` and a new snapshot of ``group_receivers``, and
-    returns the receivers that changed.
+    returns the receivers that changed. The service hears of them through ``unsubscribe_outbox``.
     """
     out = OutputFolder(spark, out_dir)
-    groups = open_groups(out, read_group_receivers(spark, data_dir)).rows
-    suppressed = out.table("suppression_list").replace(_departures(read_shop(spark, data_dir).subscriptions, config))
+    groups = open_groups(out, read_group_receivers(spark, data_dir))
+    suppressed = out.table("suppression_list").replace(departures(read_shop(spark, data_dir).subscriptions, config))
 
-    stored = groups.read()
-    marked = lookup(stored.withColumn("address", folded("email")), suppressed, "address")
-    updates = {name: F.expr(f"IF({_LEAVES}, {value}, {name})") for name, value in _SWITCHED_OFF.items()}
-    groups.replace(marked.withColumns(updates).select(stored.columns))
-    return marked.where(_LEAVES).selectExpr(*RECEIVER_KEY, "active AS was_active", "left_at AS deactivated")
+    marked, leaves = with_departure(groups.read(), suppressed), "left_at IS NOT NULL AND active IS NOT FALSE"
+    leaving = as_table(marked.where(leaves).selectExpr(*RECEIVER_KEY, "active AS was_active", "left_at AS deactivated"))
+    open_service_flags(out).upsert(leaving.selectExpr(*RECEIVER_KEY, "true AS mailable"), RECEIVER_KEY)
+    groups.replace(switch_off(marked, leaves))
+    return leaving
 
 
 def unsubscribe_outbox(
@@ -49,15 +55,56 @@ def unsubscribe_outbox(
 ) -> DataFrame:
     """Queue a deactivation for each of the group's receivers who has left, so that the service hears of it.
 
-    The records in the table ``outbox`` repeat the stored values and carry no item list. The stored group
-    follows once the outbox is delivered, so a deactivation that fails is queued again by the next run.
+    The records in the table ``outbox`` repeat the stored values and carry no item list. A deactivation is
+    queued by every run until the service has accepted it, even if the stored receiver is switched off already.
     """
-    group = in_group(current_groups(spark, data_dir, out_dir).rows, config.group_id)
-    left = _departures(read_shop(spark, data_dir).subscriptions, config)
-    leaving = lookup(with_address(group, "email"), left, "address", "inner").where(_LEAVES)
-    records = leaving.withColumns({name: F.expr(value) for name, value in _SWITCHED_OFF.items()})
-    queued = Outbox(OutputFolder(spark, out_dir)).add(Receivers(records.drop("orders", "list_stub")))
-    return queued.select("email", *SCALARS)
+    out = OutputFolder(spark, out_dir)
+    stored = in_group(current_groups(spark, data_dir, out_dir), config.group_id).drop("orders")
+    flags = in_group(open_service_flags(out).read(), config.group_id).select("email", "mailable")
+    mailable = stored.join(flags, "email", "full").where("mailable OR group_id IS NOT NULL AND active IS NOT FALSE")
+    leaving = with_departure(mailable, departures(read_shop(spark, data_dir).subscriptions, config))
+    return Outbox(out).add(switch_off(leaving.where("left_at IS NOT NULL"))).select("email", *SCALARS)
+
+
+def import_service_optouts(
+    spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
+) -> DataFrame:
+    """Carry opt-outs made at the mailing service back to the shop, so that these people are no longer exported.
+
+    A receiver who was switched off has opted out, unless it is a buyer who had no purchase by then, whom the
+    export itself switches off. Confirming again afterwards lifts the opt-out. Writes all subscriptions, with
+    the withdrawn ones unsubscribed, to the table ``subscriptions``, and returns one row per opted-out address.
+    """
+    shop = read_shop(spark, data_dir)
+
+    def seconds(time: str) -> Column:
+        return F.coalesce(epoch_seconds(F.col(time), config.timezone), F.lit(_BEFORE_ALL_TIME))
+
+    purchases = non_canceled_orders(shop.orders, config.canceled_status)
+    firsts = purchases.groupBy("customers_id").agg(F.min(seconds("date_purchased")).alias("bought"))
+    buyers = buyer_facts(shop, config).selectExpr("customers_id", f"{SHOP_EMAIL} AS email")
+    buyers = as_table(buyers.join(firsts, "customers_id", "left"))
+    idle = buyers.groupBy("email").agg(F.expr("max(bought) AS idle_until"), F.expr("any(bought IS NULL) AS still_idle"))
+
+    off = in_group(current_groups(spark, data_dir, out_dir), config.group_id).where("NOT active AND deactivated > 0")
+    own_wish = off.join(idle, "email", "left").where("(still_idle OR deactivated < idle_until) IS NOT TRUE")
+    opted = with_address(own_wish, "email").groupBy("address").agg(F.max("deactivated").alias("opted_out"))
+    confirmed = with_address(confirmed_subscribers(shop.subscriptions)).groupBy("address")
+    confirmed = confirmed.agg(F.max(seconds("date_added")).alias("confirmed"), F.expr("count(*) AS withdrawn_rows"))
+    active = with_address(buyers.dropna(), "email").selectExpr("address", "true AS exported_as_buyer").distinct()
+    standing = as_table(
+        opted.join(confirmed, "address", "left")
+        .where("(confirmed > opted_out) IS NOT TRUE")
+        .join(active, "address", "left")
+        .drop("confirmed")
+        .fillna({"withdrawn_rows": 0, "exported_as_buyer": False})
+    )
+
+    marked = lookup(shop.subscriptions.withColumn("address", folded(SHOP_EMAIL)), standing, "address")
+    status = F.expr(f"IF(opted_out IS NOT NULL AND mail_status = {CONFIRMED}, {UNSUBSCRIBED}, mail_status)")
+    withdrawn = marked.withColumn("mail_status", status).select(shop.subscriptions.columns)
+    OutputFolder(spark, out_dir).table("subscriptions").replace(withdrawn)
+    return standing
 
 
 def buyers_without_consent(
@@ -67,7 +114,7 @@ def buyers_without_consent(
     shop = read_shop(spark, data_dir)
     buyers = with_address(buyer_receivers(shop, config).where("active"), "email")
     lacking = lookup(buyers, consent_states(shop.subscriptions), "address").where("NOT state <=> 'confirmed'")
-    return lookup_receivers(lacking, current_groups(spark, data_dir, out_dir).rows, config.group_id).selectExpr(
+    return lookup_receivers(lacking, current_groups(spark, data_dir, out_dir), config.group_id).selectExpr(
         "customers_id", "email", "coalesce(state, 'never') AS consent", "since", "found AS stored"
     )
 
@@ -90,13 +137,7 @@ def marketplace_leaks(
             F.expr("max_by(owner, struct(date_purchased, orders_id)) FILTER (WHERE owner IS NOT NULL) AS owner"),
         )
     )
-    leaked = current_groups(spark, data_dir, out_dir).rows.where(is_marketplace("email", domain))
+    leaked = current_groups(spark, data_dir, out_dir).where(is_marketplace("email", domain))
     return lookup(with_address(leaked, "email"), relayed, "address").selectExpr(
         *RECEIVER_KEY, "coalesce(order_count, 0) AS order_count", "owner.*"
     )
-
-
-def _departures(subscriptions: DataFrame, config: SyncConfig) -> DataFrame:
-    """Each unsubscribed ``address`` with ``left_at`` in epoch seconds; the run's time if it is undated."""
-    left_at = F.coalesce(epoch_seconds(F.col("since"), config.timezone), F.lit(config.run_ts))
-    return consent_states(subscriptions).where("state = 'unsubscribed'").select("address", left_at.alias("left_at"))

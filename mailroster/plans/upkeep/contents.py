@@ -18,7 +18,7 @@ def survivor_email() -> Column:
 
 def email_variant_duplicates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find people whom a group holds under several spellings of one address; the oldest record survives."""
-    stored = current_groups(spark, data_dir, out_dir).rows.withColumn("address", folded("email"))
+    stored = current_groups(spark, data_dir, out_dir).withColumn("address", folded("email"))
     sets = stored.groupBy("group_id", "address").agg(
         F.expr("count(*) AS set_size"),
         survivor_email().alias("survivor_email"),
@@ -31,7 +31,7 @@ def email_variant_duplicates(spark: SparkSession, data_dir: str, out_dir: str |
 
 def attribute_completeness(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Measure how well each attribute is filled in each group, to see which a mailing can use."""
-    stored = current_groups(spark, data_dir, out_dir).rows
+    stored = current_groups(spark, data_dir, out_dir)
     values = stored.select("group_id", "attributes.*").unpivot("group_id", list(ATTRIBUTES), "attribute", "value")
     values = values.withColumn("value", F.when(is_filled("value"), F.col("value")))
     frequencies = values.groupBy("group_id", "attribute", "value").agg(F.expr("count(*) AS uses"))

@@ -12,7 +12,6 @@ from mailroster.functions.customers import has_account
 from mailroster.functions.text import folded, is_filled
 from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_emails, audience_receivers
 from mailroster.operators.comparison import new_or_changed
-from mailroster.operators.item_lists import list_items
 from mailroster.operators.joins import lookup
 from mailroster.operators.merge import collapse_receivers, in_group, receivers_to_send
 from mailroster.operators.orders import order_lines
@@ -35,7 +34,7 @@ def changed_receivers(
     incoming = receivers_to_send(collapse_receivers(audience_receivers(shop, config)), shop, config)
     queued = Outbox(OutputFolder(spark, out_dir)).add(new_or_changed(incoming, stored, config.group_id))
     changes = queued.selectExpr("email", "IF(changed_fields IS NULL, 'new', 'changed') AS change", "changed_fields")
-    verdicts = incoming.rows.select("email").join(changes, "email", "left")
+    verdicts = incoming.select("email").join(changes, "email", "left")
     return verdicts.selectExpr(
         "email", "coalesce(change, 'same') AS change", "IF(change IS NULL, '', changed_fields) AS changed_fields"
     )
@@ -46,15 +45,15 @@ def order_item_drift(
 ) -> DataFrame:
     """Count, per stored subscriber, order and product, where the stored items and the shop's lines differ."""
     shop, stored = read_shop(spark, data_dir), current_groups(spark, data_dir, out_dir)
-    group = in_group(stored.rows, config.group_id)
+    group = in_group(stored, config.group_id)
     subscribed = confirmed_subscribers(shop.subscriptions).where(has_account())
     links = subscribed.selectExpr("customers_id", f"{SHOP_EMAIL} AS email").distinct()
     links = lookup(links, group, "email", "left_semi")
 
     orders = lookup(shop.orders.select("customers_id", "orders_id"), links, "customers_id", "inner")
     in_shop = order_lines(orders, shop.lines).selectExpr("email", "orders_id", "products_id", "true")
-    linked = stored.with_rows(group.join(links.select("email").distinct(), "email"))
-    in_store = list_items(linked, ["email"]).where("item IS NOT NULL")
+    linked = group.join(links.select("email").distinct(), "email")
+    in_store = linked.selectExpr("email", "explode(orders) AS item").where("item IS NOT NULL")
     in_store = in_store.selectExpr("email", "item.order_id", "item.product_id", "false AS from_shop")
     return (
         in_store.union(in_shop)
@@ -73,7 +72,7 @@ def stale_receivers(
     confirmed ('not_confirmed'), occurs on an account or order ('shop_contact'), or is 'unknown'.
     """
     shop = read_shop(spark, data_dir)
-    group = in_group(current_groups(spark, data_dir, out_dir).rows, config.group_id)
+    group = in_group(current_groups(spark, data_dir, out_dir), config.group_id)
     exported = audience_emails(shop, config).select("email").distinct()
     sightings = (
         exported.selectExpr("email", "1 AS rank", "'respelled' AS reason")
@@ -92,7 +91,7 @@ def audience_overlap(
     spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
 ) -> DataFrame:
     """Count how buyers, subscribers and the stored group overlap, to see what the buyer audience adds."""
-    group = in_group(current_groups(spark, data_dir, out_dir).rows, config.group_id)
+    group = in_group(current_groups(spark, data_dir, out_dir), config.group_id)
     held = group.where(is_filled("email")).selectExpr("'stored' AS audience", "email")
     both = replace(config, include_buyers=True, include_subscribers=True)
     members = audience_emails(read_shop(spark, data_dir), both).select(held.columns).union(held)

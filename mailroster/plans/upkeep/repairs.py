@@ -26,10 +26,7 @@ from mailroster.sources.versioned import OutputFolder, VersionedTable
 
 
 def purge_foreign_guest_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Remove other guests' purchases, which reached receivers through the id that all guests share.
-
-    Lists kept in parts need no check: only this library writes them, from one account's orders.
-    """
+    """Remove other guests' purchases, which reached receivers through the id that all guests share."""
     groups = _groups(spark, data_dir, out_dir)
     guest_orders = read_shop(spark, data_dir).orders.where(f"customers_id = {GUEST_ID}")
     buyers = guest_orders.select(F.col("orders_id").alias("order_id"), folded(SHOP_EMAIL).alias("buyer"))
@@ -86,17 +83,16 @@ def restore_missing_addresses(
 ) -> DataFrame:
     """Fill in the postal address of stored subscribers who have none, also in groups that no sync refreshes.
 
-    An email under which several customers with an address have subscribed is left alone.
+    An email under which several customers have subscribed is left alone, even if only one has an address.
     """
     groups, shop = _groups(spark, data_dir, out_dir), read_shop(spark, data_dir)
     subscribers = subscribed_contacts(shop.subscriptions).withColumnRenamed("email", SHOP_EMAIL)
     home = "struct(customers_id, entry_street_address AS street, entry_postcode AS zip, entry_city AS city)"
     homes = (
         subscriber_profiles(subscribers, account_profiles(shop, config))
-        .where("coalesce(entry_street_address, entry_postcode, entry_city) IS NOT NULL")
         .groupBy(F.col(SHOP_EMAIL).alias("email"))
         .agg(F.expr(f"min({home}) AS home"), F.expr("count(*) AS customers"))
-        .where("customers = 1")
+        .where("customers = 1 AND coalesce(home.street, home.zip, home.city) IS NOT NULL")
     )
     lacking = groups.read().where("coalesce(attributes.street, attributes.zip, attributes.city) IS NULL")
     findings = as_table(lacking.join(homes, "email").select(*RECEIVER_KEY, "home.*"))
@@ -134,7 +130,7 @@ def merge_email_variants(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _groups(spark: SparkSession, data_dir: str, out_dir: str | None) -> VersionedTable:
-    return open_groups(OutputFolder(spark, out_dir), read_group_receivers(spark, data_dir)).rows
+    return open_groups(OutputFolder(spark, out_dir), read_group_receivers(spark, data_dir))
 
 
 def _set_attributes(groups: VersionedTable, values: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 TEXT = T.StringType()
 BYTES = T.BinaryType()
+BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 MONEY = T.DecimalType(15, 4)
@@ -59,18 +60,13 @@ PAYLOAD = struct(
     registered=LONG,
     activated=LONG,
     deactivated=LONG,
-    active=T.BooleanType(),
+    active=BOOLEAN,
     source=TEXT,
     attributes=struct(**dict.fromkeys(ATTRIBUTES, TEXT)),
     orders=ITEMS,
 )
 GROUP_RECEIVER = T.StructType([T.StructField("group_id", TEXT), *PAYLOAD])
 
-# Stands in for an item list that is not in the row; see ``mailroster.operators.item_lists``.
-LIST_STUB = struct(customers_id=LONG, item_count=LONG, first_order_id=LONG, last_order_id=LONG, list_id=TEXT)
-LIST_PART = struct(list_id=TEXT, first_position=LONG, orders=ITEMS)
-STORED_RECEIVER = T.StructType([*GROUP_RECEIVER, T.StructField("list_stub", LIST_STUB)])
-
 SHOP_TABLES = {
     "shop_orders": struct(
         orders_id=LONG,
@@ -157,6 +153,7 @@ TABLES = {
         canceled_order_status_id=TEXT,
         store_name=TEXT,
     ),
+    "erasure_requests": struct(request_id=LONG, email=TEXT, requested_at=LOCAL_TIME),
 }
 
 

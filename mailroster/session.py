@@ -1,4 +1,4 @@
-"""The Spark session, the library's size limits, and the shared folder for intermediate results."""
+"""The Spark session, the limit for hot keys, and the shared folder for intermediate results."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +39,8 @@ RECOMMENDED_CONF = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Session settings that decide when work on one key is split up. They never change a result.
+# The session setting that decides when work on one key is split up. It changes plans, never results.
 HOT_KEY_ROWS = "spark.mailroster.hotKeyRows"
-INLINE_ITEMS = "spark.mailroster.inlineItems"
-RECORD_ITEMS = "spark.mailroster.recordItems"
-_DEFAULT_LIMITS = {HOT_KEY_ROWS: 50_000, INLINE_ITEMS: 10_000, RECORD_ITEMS: 1_000_000}
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _JOBS_AT_ONCE = 4
@@ -54,9 +52,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def size_limit(spark: SparkSession, setting: str) -> int:
-    """The session's value of one of the library's size limits."""
-    return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+def hot_key_rows(spark: SparkSession) -> int:
+    """How many rows of one key a single task may sort."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -89,17 +87,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/mailroster/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def write_parquet(rows: DataFrame, path: str, group_rows: int | None = None) -> None:
-    """Write rows to a folder that does not exist yet.
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The file system that Spark uses for a path, and the path as its methods take it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
-    Spark reads thousands of a row group's rows at once. Where each is large, ``group_rows`` limits them.
-    """
+
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write rows to a folder that does not exist yet."""
     # By default the writer buffers a hundred rows before it looks at their size, which is too late
     # when each holds a long purchase history.
-    options = {"parquet.page.size.row.check.min": 1}
-    if group_rows:
-        options["parquet.block.row.count.limit"] = group_rows
-    rows.write.options(**options).parquet(path)
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(path, partitionBy=partition_by)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -114,8 +112,10 @@ def as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, read back by ``reader`` or else by the rows' own session.
 
     Spark then knows the true size when it plans a join, and can broadcast a small result instead of
-    shuffling the large table that it is joined to.
+    shuffling the large table that it is joined to. The table is removed when the application ends.
     """
     path = new_folder(rows.sparkSession, "table")
     write_parquet(rows, path)
+    files, written = hadoop_path(rows.sparkSession, path)
+    files.deleteOnExit(written)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

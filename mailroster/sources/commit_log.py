@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from mailroster.session import hadoop_path
+
 
 class CommitLog:
     """Small JSON files in ``<path>/_commits``, numbered from 1 and each written once."""
@@ -15,15 +18,16 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._folder = self._path_class(f"{path}/_commits")
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._folder = hadoop_path(spark, f"{path}/_commits")
 
     def last_number(self) -> int:
-        """The number of the latest entry; 0 if there is none."""
+        """The number of the latest entry, whether or not earlier ones have expired; 0 if there is none."""
         if not self._files.exists(self._folder):
             return 0
-        entries = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")("[0-9]*.json")
-        return len(self._files.listStatus(self._folder, entries))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._folder))
+        # One string for all, because each call into the JVM is slow.
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return max(map(int, re.findall(r"/_commits/(\d+)\.json\b", listing)), default=0)
 
     def read(self, number: int) -> dict[str, Any]:
         """One entry."""

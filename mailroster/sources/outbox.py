@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailroster.operators.item_lists import Receivers
 from mailroster.operators.ordering import first_per_key
-from mailroster.schemas import LIST_STUB, LONG, PAYLOAD, TEXT, struct
-from mailroster.sources.receivers import ReceiverTable
+from mailroster.schemas import LONG, PAYLOAD, TEXT, struct
+from mailroster.sources.receivers import without_erased
 from mailroster.sources.versioned import OutputFolder
 
-_BOOKKEEPING = struct(list_stub=LIST_STUB, buyer_rows=LONG, subscriber_rows=LONG, changed_fields=TEXT, entry=LONG)
+_BOOKKEEPING = struct(buyer_rows=LONG, subscriber_rows=LONG, changed_fields=TEXT, entry=LONG)
 _ROW = StructType([*PAYLOAD, *_BOOKKEEPING])
 
 
@@ -20,21 +19,20 @@ class Outbox:
     """The table ``outbox``. Each addition is numbered as an ``entry``; senders remember how far they came."""
 
     def __init__(self, out: OutputFolder) -> None:
-        self._table = ReceiverTable(out, "outbox")
+        self._out, self.table = out, out.table("outbox")
 
     @property
     def last_entry(self) -> int:
         """The number of the latest addition; 0 before the first."""
-        return self._table.rows.note.get("entry", 0)
+        return self.table.note.get("entry", 0)
 
-    def add(self, receivers: Receivers) -> DataFrame:
-        """Add receivers, one per email, and return their rows as stored. Columns that they lack stay null."""
+    def add(self, receivers: DataFrame) -> DataFrame:
+        """Add receivers, one per email, and return them as stored. Columns that they lack stay null."""
         entry = self.last_entry + 1
-        rows = receivers.rows.withColumn("entry", F.lit(entry)).to(_ROW)
-        return self._table.append(receivers.with_rows(rows), entry=entry)
+        rows = without_erased(receivers, self._out).withColumn("entry", F.lit(entry)).to(_ROW)
+        return self.table.append(rows, entry=entry)
 
-    def between(self, after: int, last: int) -> Receivers:
+    def between(self, after: int, last: int) -> DataFrame:
         """The newest version of each receiver among the entries after ``after``, up to and including ``last``."""
-        stored = self._table.read()
-        waiting = stored.rows.where(f"entry > {after:d} AND entry <= {last:d}")
-        return stored.with_rows(waiting if last - after <= 1 else first_per_key(waiting, ["email"], [F.desc("entry")]))
+        waiting = self.table.read().where(f"entry > {after:d} AND entry <= {last:d}")
+        return waiting if last - after <= 1 else first_per_key(waiting, ["email"], [F.desc("entry")])

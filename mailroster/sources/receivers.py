@@ -1,76 +1,55 @@
-"""Tables of nested receivers: the stored mailing groups, export results and outboxes."""
+"""The stored mailing groups, and what is kept beside them about their receivers."""
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
-from mailroster.operators.item_lists import Receivers
+from mailroster.functions.text import folded
+from mailroster.operators.joins import lookup
 from mailroster.operators.merge import merge_into_group
-from mailroster.schemas import RECEIVER_KEY, STORED_RECEIVER
+from mailroster.schemas import GROUP_RECEIVER, RECEIVER_KEY
 from mailroster.sources.tables import read_group_receivers
-from mailroster.sources.versioned import OutputFolder
-
-_PARTS_PER_ROW_GROUP = 64
-
-
-class ReceiverTable:
-    """A versioned table of receivers, with a second one for the parts of very long item lists.
-
-    Parts are written first and never change, so every committed receiver finds its list.
-    """
-
-    def __init__(self, out: OutputFolder, name: str, initial: DataFrame | None = None) -> None:
-        self.rows = out.table(name, initial)
-        self._parts = out.table(f"{name}_long_lists", group_rows=_PARTS_PER_ROW_GROUP)
-
-    def read(self) -> Receivers:
-        """The current content."""
-        return Receivers(self.rows.read(), self._parts.read() if self._parts.last_commit else None)
-
-    def replace(self, receivers: Receivers, **note: Any) -> DataFrame:
-        """Write a new full snapshot and return its rows as stored."""
-        self._add_parts(receivers.long_lists)
-        return self.rows.replace(receivers.rows, **note)
+from mailroster.sources.versioned import OutputFolder, VersionedTable
 
-    def append(self, receivers: Receivers, **note: Any) -> DataFrame:
-        """Add receivers and return their rows as stored."""
-        self._add_parts(receivers.long_lists)
-        return self.rows.append(receivers.rows, **note)
+ERASED_ADDRESSES = "erased_addresses"
 
-    def upsert(self, receivers: Receivers, **note: Any) -> DataFrame:
-        """Write only these receivers, in place of the stored ones with their group and email."""
-        self._add_parts(receivers.long_lists)
-        return self.rows.upsert(receivers.rows, RECEIVER_KEY, **note)
 
-    def _add_parts(self, parts: DataFrame | None) -> None:
-        if parts is None:
-            return
-        if self._parts.last_commit:
-            parts = parts.join(self._parts.read(), ["list_id", "first_position"], "left_anti")
-        self._parts.append(parts)
-
-
-def open_groups(out: OutputFolder, initial: DataFrame | None = None) -> ReceiverTable:
+def open_groups(out: OutputFolder, initial: DataFrame | None = None) -> VersionedTable:
     """The mailing groups kept in ``out``, which start from ``initial`` or empty.
 
     Beside the receiver, each row has the ``action`` by which the last sync that wrote it did so.
     """
-    if initial is None:
-        initial = out.spark.createDataFrame([], STORED_RECEIVER)
-    return ReceiverTable(out, "group_receivers", initial.to(STORED_RECEIVER).selectExpr("*", "'keep' AS action"))
+    initial = out.spark.range(0) if initial is None else initial
+    return out.table("group_receivers", initial.to(GROUP_RECEIVER).selectExpr("*", "'keep' AS action"))
 
 
-def update_group(groups: ReceiverTable, incoming: Receivers, emails: DataFrame, group_id: str) -> None:
+def update_group(groups: VersionedTable, incoming: DataFrame, emails: DataFrame, group_id: str) -> None:
     """Merge some receivers into one stored group, reading and writing only theirs.
 
     ``emails`` is a table that lists at least the incoming emails.
     """
-    groups.upsert(incoming.with_rows(merge_into_group(incoming.rows, groups.rows.read(only=emails), group_id)))
+    groups.upsert(merge_into_group(incoming, groups.read(only=emails), group_id), RECEIVER_KEY)
 
 
-def current_groups(spark: SparkSession, data_dir: str, out_dir: str | None) -> Receivers:
+def current_groups(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     """The mailing groups as jobs last left them in ``out_dir``, or else as the data folder has them."""
     initial = read_group_receivers(spark, data_dir)
-    return open_groups(OutputFolder(spark, out_dir), initial).read() if out_dir else Receivers(initial)
+    return open_groups(OutputFolder(spark, out_dir), initial).read() if out_dir else initial
+
+
+def open_service_flags(out: OutputFolder) -> VersionedTable:
+    """Per ``group_id`` and ``email``, whether the service may still be sending mail: ``mailable``.
+
+    A receiver's own ``active`` cannot say so, because jobs switch it off before the service is told.
+    """
+    nothing = out.spark.range(0).selectExpr("'' AS group_id", "'' AS email", "true AS mailable")
+    return out.table("service_flags", nothing)
+
+
+def without_erased(receivers: DataFrame, out: OutputFolder) -> DataFrame:
+    """Drop the rows whose ``email`` is a spelling of an address that was erased from ``out``."""
+    erased = out.table(ERASED_ADDRESSES)
+    if not erased.last_commit:
+        return receivers
+    addressed = receivers.withColumn("address", folded("email"))
+    return lookup(addressed, erased.read(), "address", "left_anti").select(receivers.columns)

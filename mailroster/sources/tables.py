@@ -7,7 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailroster.schemas import SHOP_EMAIL, STORED_RECEIVER, TABLES, SchemaMismatch
+from mailroster.schemas import SHOP_EMAIL, TABLES, SchemaMismatch
 
 
 class Shop:
@@ -70,8 +70,8 @@ def read_shop(spark: SparkSession, data_dir: str) -> Shop:
 
 
 def read_group_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the mailing groups held when the data folder was made, in the shape that jobs store."""
-    return spark.read.schema(STORED_RECEIVER).parquet(table_path(data_dir, "group_receivers"))
+    """What the mailing groups held when the data folder was made."""
+    return read_table(spark, data_dir, "group_receivers")
 
 
 def check_table(spark: SparkSession, data_dir: str, table: str) -> None:

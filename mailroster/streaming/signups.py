@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,8 @@ from mailroster.functions.times import as_instant, seconds_between
 from mailroster.operators.orders import non_canceled_orders
 from mailroster.operators.subscriptions import confirmed_subscribers, consent_states, with_address
 from mailroster.schemas import LOCAL_TIME, LONG, TEXT, struct
+from mailroster.session import shuffle_partitions
+from mailroster.sources.commit_log import CommitLog
 from mailroster.sources.versioned import OutputFolder
 from mailroster.streaming.feeds import resumable
 
@@ -34,7 +38,7 @@ def match_welcome_orders(
     config: SyncConfig,
     out: OutputFolder,
     days: int = 30,
-    lanes: int = 4,
+    lanes: int | None = None,
     late_limit: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
@@ -45,16 +49,21 @@ def match_welcome_orders(
     with ``welcome_orders``.
 
     The purchases of one address are dealt over ``lanes`` tasks, each with a copy of its sign-ups.
-    Like ``days``, that number must stay the same once the stream has saved progress.
+    The default, the square root of the shuffle partitions, weighs a hot address against those copies. The
+    number is saved at the first start and then stays, as ``days`` must. Each order must arrive only once.
     """
+    layout = CommitLog(out.spark, f"{out.path}/_progress/welcome_lanes")
+    if not layout.last_number():
+        layout.add(1, {"lanes": lanes or math.ceil(math.sqrt(shuffle_partitions(out.spark)))})
+    lanes = layout.read(1)["lanes"]
 
     def timed(rows: DataFrame, identity: list[str], time: str, name: str) -> DataFrame:
         rows = with_address(rows).select("address", time, *identity).dropna().withColumn(name, as_instant(F.col(time)))
         rows = rows.withWatermark(name, late_limit) if late_limit else rows
-        return rows.dropDuplicates().withColumn("period", F.floor(F.unix_seconds(name) / (days * 86_400)))
+        return rows.withColumn("period", F.floor(F.unix_seconds(name) / (days * 86_400)))
 
     # A purchase lies in the sign-up's period or in the next, and is compared with no other sign-ups.
-    signups = timed(confirmed_subscribers(subscriptions), [], "date_added", "signed")
+    signups = timed(confirmed_subscribers(subscriptions), [], "date_added", "signed").dropDuplicates()
     signups = signups.withColumn("period", F.expr("explode(array(period, period + 1))"))
     signups = signups.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1:d}))"))
     purchases = timed(non_canceled_orders(orders, config.canceled_status), ["orders_id"], "date_purchased", "bought")

@@ -20,9 +20,9 @@ from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.operators.touched import email_set, rebuild_receivers, rebuild_touched
 from mailroster.schemas import SHOP_EMAIL
 from mailroster.session import as_table
-from mailroster.sources.receivers import ReceiverTable, update_group
+from mailroster.sources.receivers import update_group, without_erased
 from mailroster.sources.tables import Shop
-from mailroster.sources.versioned import OutputFolder
+from mailroster.sources.versioned import OutputFolder, VersionedTable
 from mailroster.streaming.feeds import lacks_batch, resumable
 
 
@@ -30,7 +30,7 @@ def sync_stream(
     orders: DataFrame,
     subscriptions: DataFrame,
     load_shop: Callable[[], Shop],
-    groups: ReceiverTable,
+    groups: VersionedTable,
     config: SyncConfig,
     out: OutputFolder,
     every: str | None = None,
@@ -43,7 +43,7 @@ def sync_stream(
 
     def handle(batch: DataFrame, _: int) -> None:
         rebuilt = rebuild_touched(load_shop(), as_table(batch, out.spark), config)
-        update_group(groups, rebuilt, email_set(rebuilt.rows), config.group_id)
+        update_group(groups, without_erased(rebuilt, out), email_set(rebuilt), config.group_id)
 
     notice = ["customers_id", f"{SHOP_EMAIL} AS email"]
     notices = orders.selectExpr(*notice).union(subscriptions.selectExpr(*notice))
@@ -53,7 +53,7 @@ def sync_stream(
 def sync_subscribers(
     subscriptions: DataFrame,
     load_shop: Callable[[], Shop],
-    groups: ReceiverTable,
+    groups: VersionedTable,
     config: SyncConfig,
     out: OutputFolder,
     every: str | None = None,
@@ -75,7 +75,7 @@ def sync_subscribers(
         seen.compact()
         quarantine.compact()
         shop, emails = load_shop().with_tables(shop_newsletter_recipients=seen.read()), email_set(arrived)
-        update_group(groups, rebuild_receivers(shop, emails, config), emails, config.group_id)
+        update_group(groups, without_erased(rebuild_receivers(shop, emails, config), out), emails, config.group_id)
 
     return resumable(confirmed_subscribers(subscriptions), out, "subscriber_sync", every).foreachBatch(handle).start()
 
@@ -99,7 +99,7 @@ def sync_buyers(
             standings = progress.upsert(standings, ["customers_id"], batch_id=batch_id)
         firsts = standings.where("first IS NOT NULL").select("first.*")
         facts = buyer_accounts(firsts, exclude_marketplace_accounts(shop.accounts, config.marketplace_domain))
-        buyers.upsert(shape_buyers(facts, standings.drop("first"), config), ["customers_id"])
+        buyers.upsert(shape_buyers(facts, standings.drop("first"), config).drop("list_stub"), ["customers_id"])
 
     return resumable(orders.where(has_account()), out, "buyer_sync", every).foreachBatch(handle).start()
 

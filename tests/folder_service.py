@@ -16,10 +16,13 @@ TOKEN, ABSENT, FOUND, DONE = Reply(200, '"made-up-token"'), Reply(404), Reply(20
 
 
 class FolderService:
-    """A group kept as one file per receiver, so that all tasks and the test see the same."""
+    """A group kept as one file per receiver, so that all tasks and the test see the same.
 
-    def __init__(self, folder, refuses=None, crashes_after=None, base_url=None):
-        self.folder, self.refuses, self.crashes_after = Path(folder), refuses, crashes_after
+    A write replaces the record. The file keeps the earlier ones too, so only its last line is in force.
+    """
+
+    def __init__(self, folder, refuses=None, refusal=400, crashes_after=None, base_url=None):
+        self.folder, self.refuses, self.refusal, self.crashes_after = Path(folder), refuses, refusal, crashes_after
 
     def request(self, method, path, body, headers):
         if path == "/login":
@@ -30,7 +33,7 @@ class FolderService:
         if method == "GET":
             return FOUND if record.exists() else ABSENT
         if email == self.refuses or record.exists() != (method == "PUT"):
-            return Reply(400, json.dumps({"error": {"message": f"refused for {headers['Authorization']}"}}))
+            return Reply(self.refusal, json.dumps({"error": {"message": f"refused for {headers['Authorization']}"}}))
         with record.open("a", encoding="utf-8") as file:
             print(body, file=file)
         if email == self.crashes_after:

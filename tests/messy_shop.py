@@ -139,4 +139,5 @@ def messy_tables(seed: int) -> dict[str, list]:
             (8, "g1", "true", "true", "true", "1234567890", "Demo"),
             (9, None, "True", "true", "true", "x", "Demo"),
         ],
+        "erasure_requests": [(number, email(), time()) for number in range(25)],
     }

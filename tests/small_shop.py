@@ -68,3 +68,9 @@ SMALL_SHOP = {
         {"group_id": "g2", "email": BEN, "active": True},
     ],
 }
+
+
+def trade_shop(items: int) -> dict[str, list]:
+    """The small shop, in which Anna has bought the products from 0 up to ``items`` in that order."""
+    lines = [(100 + 2 * product // items, product, "Tea", Decimal(1), 1) for product in reversed(range(items))]
+    return SMALL_SHOP | {"shop_orders_products": lines}

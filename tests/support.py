@@ -12,21 +12,24 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mailroster.jobs import Job
 from mailroster.schemas import TABLES
-from mailroster.session import HOT_KEY_ROWS, INLINE_ITEMS
+from mailroster.session import HOT_KEY_ROWS
 from mailroster.sources.tables import table_path
 
-# Limits so low that a handful of rows takes the paths meant for hot keys and very long lists.
-TINY_LIMITS = {HOT_KEY_ROWS: 3, INLINE_ITEMS: 2, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Limits so low that a handful of rows takes the paths meant for hot keys.
+TINY_LIMITS = {HOT_KEY_ROWS: 3, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def sample_data(scale: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

@@ -83,6 +83,17 @@ def test_a_delivery_with_failures_says_so_and_logs_its_calls(run, out, tmp_path,
     assert tuples(out.table("dead_letters").read().select("email", "last_status")) == [(BEN, 400)]
 
 
+def test_saved_configurations_are_delivered_and_can_be_looked_up(run, out, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "HttpTransport", partial(FolderService, tmp_path))
+    saved = [(1, "g1", "true", "false", "true", "3", "Outlet"), (2, " ", "true", None, None, None, None)]
+    data = write_tables(tmp_path / "data", **SMALL_SHOP, sync_settings=saved)
+    assert run("deliver", "--saved", data=data) == run("lookup", data=data) == 0
+    assert tuples(out.table("delivery_log").read().select("status", "inserted")) == [("invalid", 0), ("ok", 3)]
+    ben = json.loads((tmp_path / quote(BEN)).read_text())
+    assert (ben["source"], ben["active"], len(ben["orders"])) == ("Outlet", True, 1)
+    assert tuples(out.table("service_lookups").read().groupBy("found").count()) == [(False, 4), (True, 2)]
+
+
 def test_a_password_can_come_from_the_environment(run, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "HttpTransport", partial(FolderService, tmp_path))
     indirect = SETTINGS.replace('"made-up-password"', '{ env = "MADE_UP_PASSWORD" }')

@@ -16,19 +16,21 @@ from mailroster import read_shop
 from mailroster.config import DEMO, InvalidSettings
 from mailroster.delivery import Credentials, Endpoint, HttpTransport, LoginFailed, Reply
 from mailroster.delivery.client import ServiceClient
-from mailroster.delivery.sender import look_up_receivers
-from mailroster.plans.export.endpoint_sync import send_outbox, sync_to_endpoint
+from mailroster.plans.export.endpoint_sync import look_up_at_service, send_outbox, sync_to_endpoint
 from mailroster.plans.export.incremental import export_since_mark
-from mailroster.plans.monitoring.deliveries import delivery_protocol_audit, sync_run_summary
-from mailroster.plans.upkeep.consent import unsubscribe_outbox
+from mailroster.plans.export.screening import screened_outbox
+from mailroster.plans.export.table_sync import audience_sync_to_table
+from mailroster.plans.monitoring.deliveries import delivery_protocol_audit, retry_outbox, sync_run_summary
+from mailroster.plans.privacy.erasure import erase_addresses
+from mailroster.plans.upkeep.consent import propagate_unsubscribes, unsubscribe_outbox
 from mailroster.plans.upkeep.drift import changed_receivers
 from mailroster.schemas import ATTRIBUTES, BUYER_ATTRIBUTES, SUBSCRIBER_ATTRIBUTES
-from mailroster.session import RECORD_ITEMS
+from mailroster.sources.call_log import log_calls
 from mailroster.sources.receivers import open_groups
 from mailroster.sources.tables import read_group_receivers
 from tests.folder_service import ABSENT, CREDENTIALS, DONE, FOUND, TOKEN, FolderService
-from tests.small_shop import ANNA, BEN, GUEST, RELAY_ACCOUNT, RELAY_ORDER, SMALL_SHOP, TEA, item
-from tests.support import frame, records, settings, tuples, write_tables
+from tests.small_shop import ANNA, BEN, GUEST, RELAY_ACCOUNT, RELAY_ORDER, SMALL_SHOP, TEA, item, trade_shop
+from tests.support import frame, records, tuples, write_tables
 
 REQUEST = {"group_path": "/g", "receiver_path": "/g/a", "payload": "{}"}
 
@@ -79,6 +81,19 @@ def received(group, email):
     return [json.loads(line) for line in (group / quote(email)).read_text(encoding="utf-8").splitlines()]
 
 
+def deliver_outbox(spark, data, out, service):
+    groups = open_groups(out, read_group_receivers(spark, data))
+    log_calls(out, send_outbox(read_shop(spark, data), service, DEMO, out, groups).calls)
+    return groups
+
+
+def with_entries(folder, email, *statuses):
+    """The small shop after one person has left (2) or confirmed (1) in successive months."""
+    entries = [(None, email, None, None, datetime(2023, month, 1), status) for month, status in enumerate(statuses, 1)]
+    subscriptions = SMALL_SHOP["shop_newsletter_recipients"] + entries
+    return write_tables(folder, **(SMALL_SHOP | {"shop_newsletter_recipients": subscriptions}))
+
+
 @pytest.mark.parametrize(
     "lookup, action, write",
     [
@@ -104,9 +119,9 @@ def test_an_insert_whose_answer_was_lost_is_not_repeated(pauses):
 
 
 def test_retries_back_off_obey_the_service_and_end(pauses):
-    script = Script(TOKEN, Reply(503), Reply(429, retry_after=30), Reply(502), Reply(500))
+    script = Script(TOKEN, Reply(503), Reply(429, retry_after=3600), Reply(502), Reply(500))
     assert script.client(attempts=4).upsert(REQUEST) == ("none", Reply(500))
-    assert pauses == [1, 30, 4]
+    assert pauses == [1, 3600, 4]
 
 
 def test_a_refusal_is_not_retried(pauses):
@@ -219,12 +234,12 @@ def test_a_stopped_delivery_resumes_without_repeating_finished_waves_or_inserts(
 def test_an_outbox_sends_each_receivers_newest_version_once(spark, small, out, group):
     shop = read_shop(spark, small)
     with pytest.raises(InvalidSettings, match="no outbox"):
-        send_outbox(endpoint(group), DEMO, out)
+        send_outbox(shop, endpoint(group), DEMO, out)
     export_since_mark(shop, DEMO, out)
     export_since_mark(shop, replace(DEMO, store_name="Renamed"), out)
-    assert send_outbox(endpoint(group), DEMO, out).summary.first().total == 5
+    assert send_outbox(shop, endpoint(group), DEMO, out).summary.first().total == 5
     assert [record["source"] for email in (BEN, GUEST) for record in received(group, email)] == ["Demo", "Renamed"]
-    assert send_outbox(endpoint(group), DEMO, out).summary.first().status == "no_data"
+    assert send_outbox(shop, endpoint(group), DEMO, out).summary.first().status == "no_data"
 
 
 def test_only_what_the_service_accepted_reaches_the_stored_group(spark, small, out, group, tiny_limits):
@@ -232,7 +247,7 @@ def test_only_what_the_service_accepted_reaches_the_stored_group(spark, small, o
         return {row.email for row in changed_receivers(spark, small, DEMO, out.path).collect() if row.change != "same"}
 
     assert to_send() == {ANNA, BEN, GUEST, RELAY_ACCOUNT, RELAY_ORDER}
-    send_outbox(endpoint(group, refuses=BEN), DEMO, out, open_groups(out, read_group_receivers(spark, small)))
+    deliver_outbox(spark, small, out, endpoint(group, refuses=BEN))
     assert to_send() == {BEN}
 
 
@@ -241,21 +256,63 @@ def test_an_unsubscribe_reaches_the_service_once_and_keeps_the_stored_values(spa
     left = (1, ANNA.upper(), None, None, datetime(2023, 1, 1), 2)
     data = write_tables(tmp_path / "data", group_receivers=[stored], shop_newsletter_recipients=[left])
     assert unsubscribe_outbox(spark, data, DEMO, out.path).count() == 1
-    groups = open_groups(out, read_group_receivers(spark, data))
-    send_outbox(endpoint(group), DEMO, out, groups)
+    groups = deliver_outbox(spark, data, out, endpoint(group))
 
-    (record,), (kept,) = received(group, ANNA), records(groups.read().rows)
+    (record,), (kept,) = received(group, ANNA), records(groups.read())
     assert (record["active"], record["deactivated"], record["attributes"]["firstname"]) == (False, 1672531200, "Anni")
     assert "orders" not in record and (kept["active"], kept["orders"]) == (False, stored["orders"])
     assert unsubscribe_outbox(spark, data, DEMO, out.path).isEmpty()
 
 
-def test_a_list_too_large_for_one_record_is_sent_in_order_with_one_outcome(spark, small, out, group, tiny_limits):
-    with settings(spark, {RECORD_ITEMS: 2}):
-        report = sync_to_endpoint(read_shop(spark, small), endpoint(group), DEMO, out)
-    products = [[item["product"] for item in record["orders"]] for record in received(group, ANNA)]
-    assert products == [["Tea", "Cup"], ["Pot"]]
-    assert tuples(report.summary) == [(5, 4, 1, 0, "ok", DEMO.run_ts)]
+def test_a_deactivation_that_met_an_outage_is_retried_as_a_deactivation(spark, tmp_path, out, group):
+    data = with_entries(tmp_path / "data", ANNA, 2)
+    unsubscribe_outbox(spark, data, DEMO, out.path)
+    deliver_outbox(spark, data, out, replace(endpoint(group, refuses=ANNA, refusal=503), attempts=1))
+    assert tuples(retry_outbox(spark, data, DEMO, out.path).select("email", "active")) == [(ANNA, False)]
+    changed_receivers(spark, data, DEMO, out.path)
+    groups = deliver_outbox(spark, data, out, endpoint(group))
+    assert [(record["active"], record["deactivated"]) for record in received(group, ANNA)] == [(False, 1672531200)]
+    assert groups.read().where(f"email = '{ANNA}'").first().active is False
+
+
+def test_leaving_rejoining_and_leaving_again_all_reach_the_service(spark, tmp_path, out, group):
+    for night, statuses in enumerate([(), (2,), (2, 1), (2, 1, 2)]):
+        data = with_entries(tmp_path / f"night-{night}", GUEST, *statuses)
+        screened_outbox(spark, data, DEMO, out.path)
+        unsubscribe_outbox(spark, data, DEMO, out.path)
+        deliver_outbox(spark, data, out, endpoint(group))
+    sent = [(record.get("active"), record.get("deactivated")) for record in received(group, GUEST)]
+    assert sent == [(None, None), (False, 1672531200), (True, 0), (False, 1677628800)]
+
+
+def test_the_service_hears_of_a_departure_that_the_stored_group_has_already(spark, tmp_path, out, group):
+    data = with_entries(tmp_path / "data", ANNA, 2)
+    propagate_unsubscribes(spark, data, DEMO, out.path)
+    assert tuples(unsubscribe_outbox(spark, data, DEMO, out.path).select("email")) == [(ANNA,)]
+    deliver_outbox(spark, data, out, endpoint(group))
+    assert [record["active"] for record in received(group, ANNA)] == [False]
+    assert unsubscribe_outbox(spark, data, DEMO, out.path).isEmpty()
+
+    sync_to_endpoint(read_shop(spark, data), endpoint(group), DEMO, out)
+    assert received(group, ANNA)[-1]["active"] and unsubscribe_outbox(spark, data, DEMO, out.path).count() == 1
+
+
+def test_erased_people_are_neither_kept_nor_synced_nor_sent(spark, small, out, group):
+    changed_receivers(spark, small, DEMO, out.path)
+    requests = frame(spark, "email string", [(f" {ANNA.upper()}",), (GUEST,), (None,), (" ",)])
+    (earlier,) = erase_addresses(requests, open_groups(out, read_group_receivers(spark, small)), out)
+    assert Path(earlier).parent.name == "outbox"
+    for kept in (out.table("outbox").read(), audience_sync_to_table(spark, small, DEMO, out.path)):
+        assert {row.email for row in kept.collect()} & {ANNA, GUEST, BEN} == {BEN}
+    report = sync_to_endpoint(read_shop(spark, small), endpoint(group), DEMO, out)
+    assert tuples(report.outcomes.select("email")) == [(BEN,), (RELAY_ORDER,), (RELAY_ACCOUNT,)]
+
+
+def test_a_very_long_list_reaches_the_service_whole_in_one_write(spark, tmp_path, out, group):
+    data = write_tables(tmp_path / "data", **trade_shop(20_000))
+    sync_to_endpoint(read_shop(spark, data), endpoint(group), DEMO, out)
+    (record,) = received(group, ANNA)
+    assert [entry["product_id"] for entry in record["orders"]] == list(range(20_000))
 
 
 def test_nothing_is_built_when_the_login_is_refused(spark, small, out, group):
@@ -270,6 +327,8 @@ def test_an_empty_shop_has_no_data(spark, empty, out, group):
     assert tuples(report.summary) == [(0, 0, 0, 0, "no_data", DEMO.run_ts)]
 
 
-def test_looking_up_writes_nothing(spark, group):
-    found = look_up_receivers(frame(spark, "email string", [(ANNA,), (BEN,)]), endpoint(group), "g1")
-    assert tuples(found) == [(ANNA, True, None), (BEN, False, None)] and len(list(group.iterdir())) == 1
+def test_looking_up_asks_once_and_writes_nothing(spark, group, out):
+    keys = frame(spark, "group_id string, email string", [("g1", ANNA), ("g1", BEN), ("g1", BEN), (" ", BEN)])
+    found = look_up_at_service(keys, endpoint(group), out)
+    assert tuples(found) == [("g1", ANNA, 200, True, None), ("g1", BEN, 404, False, None)]
+    assert len(list(group.iterdir())) == 1

@@ -7,20 +7,21 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from mailroster import SyncConfig, read_shop
 from mailroster.config import DEMO, InvalidSettings
+from mailroster.operators import item_lists
 from mailroster.operators.audiences import audience_receivers
-from mailroster.operators.item_lists import list_items
-from mailroster.operators.payloads import render_payloads
 from mailroster.plans.export import audiences, configured, incremental, migration, paged, requests, table_sync, uploads
 from mailroster.schemas import ATTRIBUTES, BUYER_ATTRIBUTES, ITEM, SCALARS, SUBSCRIBER_ATTRIBUTES
-from mailroster.session import RECORD_ITEMS
-from mailroster.sources.receivers import ReceiverTable, open_groups
+from mailroster.session import HOT_KEY_ROWS
+from mailroster.sources.outbox import Outbox
+from mailroster.sources.receivers import open_groups
 from mailroster.sources.tables import read_group_receivers
 from mailroster.sqltext import load_sql
-from tests.small_shop import ANNA, BEN, CUP, GUEST, POT, RELAY_ACCOUNT, RELAY_ORDER, SMALL_SHOP, TEA, item
+from tests.small_shop import ANNA, BEN, CUP, GUEST, POT, RELAY_ACCOUNT, RELAY_ORDER, SMALL_SHOP, TEA, item, trade_shop
 from tests.support import records, run_sql, settings, sql_rows, tuples, write_tables
 
 ANNAS_ITEMS = [item(100, TEA), item(100, CUP, 2), item(101, POT)]
@@ -104,34 +105,40 @@ def test_literal_lists_can_be_inspected_but_not_synced(spark, small, out):
 
 def test_written_lists_are_whole_and_in_order(spark, messy, out, either_limits):
     audiences.subscriber_export(spark, messy, out_dir=out.path)
-    items = list_items(ReceiverTable(out, "subscribers").read(), ["customers_id"])
-    found = tuples(items.select("customers_id", "position", "item.*").distinct())
+    items = out.table("subscribers").read().selectExpr("customers_id", "posexplode(orders) AS (place, item)")
+    found = tuples(items.selectExpr("customers_id", "place + 1", "item.*").distinct())
     assert found == sql_rows(messy, load_sql("subscriber_order_history"))
 
 
-def test_no_row_holds_more_items_than_the_limit(spark, messy, out, tiny_limits):
-    audiences.subscriber_export(spark, messy, out_dir=out.path)
-    for table in ReceiverTable(out, "subscribers").read():
-        assert table.selectExpr("max(array_size(orders))").first()[0] == 2
+@pytest.mark.parametrize("hot_key_rows", [50_000, 3000])
+def test_a_plain_parquet_read_shows_a_very_long_list_whole_and_in_order(spark, tmp_path, out, hot_key_rows):
+    data = write_tables(tmp_path / "data", **trade_shop(20_000))
+    with settings(spark, {HOT_KEY_ROWS: hot_key_rows}):
+        table_sync.audience_sync_to_table(spark, data, out_dir=out.path)
+    (snapshot,) = Path(out.path).glob("group_receivers*/0*")
+    (anna,) = pq.read_table(snapshot, filters=[("email", "=", ANNA)]).to_pylist()
+    assert [entry["product_id"] for entry in anna["orders"]] == list(range(20_000)) and "list_stub" not in anna
+
+
+def test_a_list_that_no_value_can_hold_stops_the_export(spark, small, out, monkeypatch):
+    monkeypatch.setattr(item_lists, "LONGEST_LIST", 2)
+    with pytest.raises(item_lists.ListTooLong, match="customer 1 has 3 items"):
+        audiences.subscriber_export(spark, small, out_dir=out.path)
+    assert not Path(out.path).exists()
 
 
-def test_a_list_that_very_many_receivers_share_is_stored_once_and_rendered_by_many_tasks(
-    spark, tmp_path, out, tiny_limits
-):
-    subscriptions = [(2, BEN, "Ben", "Roth", None, 1)] * 400
+def test_every_receiver_that_shares_a_list_holds_it_whole(spark, tmp_path, out, tiny_limits):
+    subscriptions = [(1, ANNA, "Anna", "Müller", None, 1), (2, BEN, "Ben", "Roth", None, 1)] * 200
     data = write_tables(tmp_path / "data", **(SMALL_SHOP | {"shop_newsletter_recipients": subscriptions}))
-    assert tuples(audiences.subscriber_export(spark, data, out_dir=out.path).select("item_count")) == [(1,)] * 400
-    stored = ReceiverTable(out, "subscribers").read()
-    assert stored.long_lists.count() == 1
-    rendered = records(render_payloads(stored).selectExpr("orders", "spark_partition_id() AS task"))
-    assert [row["orders"] for row in rendered] == [[item(200, TEA, 3)]] * 400
-    assert len({row["task"] for row in rendered}) > 4
+    audiences.subscriber_export(spark, data, out_dir=out.path)
+    stored = records(out.table("subscribers").read().orderBy("email"))
+    assert [row["orders"] for row in stored] == [ANNAS_ITEMS] * 200 + [[item(200, TEA, 3)]] * 200
 
 
 def test_sync_to_table(spark, small, out):
     flat = table_sync.audience_sync_to_table(spark, small, out_dir=out.path)
     assert tuples(flat.groupBy("action").count()) == [("insert", 4), ("keep", 2), ("update", 1)]
-    group = by_email(open_groups(out).read().rows.where("group_id = 'g1'"))
+    group = by_email(open_groups(out).read().where("group_id = 'g1'"))
     assert (group[BEN]["activated"], group[BEN]["deactivated"]) == (1641081600, 1700000000)
     assert (group[ANNA]["source"], group[ANNA]["orders"]) == ("Demo", ANNAS_ITEMS)
     assert group["stale@example.test"]["orders"] == [item(700, POT)]
@@ -141,7 +148,7 @@ def test_sync_to_table(spark, small, out):
 def test_syncing_again_changes_no_stored_value(spark, messy, out, either_limits):
     def sync():
         table_sync.audience_sync_to_table(spark, messy, out_dir=out.path)
-        return [tuples(table.drop("action")) for table in open_groups(out).read() if table is not None]
+        return tuples(open_groups(out).read().drop("action"))
 
     assert sync() == sync()
     blank = [row for row in sql_rows(messy, load_sql("union_audiences")) if not (row[2] or "").strip(" ")]
@@ -169,16 +176,16 @@ def test_payloads_parse_back_to_the_exported_values(spark, messy, out, either_li
     for *receiver, payload, item_count, amount_total in rendered:
         expected.remove((*receiver, json.loads(payload, parse_float=Decimal), item_count, amount_total))
     assert not expected
-    files = Path(out.table("payloads").note["json_lines"]).glob("part-*")
+    files = Path(out.table("payload_files").read().first().folder).glob("part-*")
     lines = [line.decode() for file in files for line in file.read_bytes().splitlines()]
     assert sorted(lines) == sorted(row.payload for row in rendered)
 
 
-def test_a_list_too_large_for_one_record_continues_in_the_next(spark, small, tiny_limits):
-    with settings(spark, {RECORD_ITEMS: 2}):
-        rendered = requests.render_payloads(spark, small).where(f"audience = 'subscriber' AND email = '{ANNA}'")
-    lists = [json.loads(row.payload, parse_float=Decimal)["orders"] for row in rendered.collect()]
-    assert sorted(lists, key=len) == [ANNAS_ITEMS[2:], ANNAS_ITEMS[:2]]
+def test_json_lines_count_only_once_they_are_checked(spark, small, out, monkeypatch):
+    monkeypatch.setattr(requests, "check_json_lines", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        requests.render_payloads(spark, small, out_dir=out.path)
+    assert not list(Path(out.path).rglob("_commits"))
 
 
 @pytest.mark.parametrize("lines", ['{"email":"a"}\n{"email":', '{"email":"a"}\n{"orders":[{"amount":"x"}]}', "{}"])
@@ -192,7 +199,7 @@ def test_uploads_hold_every_line_once_and_in_order(spark, messy, out, either_lim
     outlines = uploads.split_long_histories(spark, messy, out_dir=out.path, max_items=7).collect()
     assert all(row.item_count <= 7 or row.order_count == 1 for row in outlines)
     sizes, items = defaultdict(int), []
-    for customer, upload_no, _, orders in tuples(out.table("uploads").read()):
+    for customer, upload_no, orders in tuples(out.table("uploads").read()):
         sizes[customer, upload_no] += len(orders)
         items += [(customer, *entry) for entry in orders]
     assert sizes == {(row.customers_id, row.upload_no): row.item_count for row in outlines}
@@ -204,15 +211,15 @@ def test_a_paged_export_resumes_where_it_stopped_although_the_shop_has_changed(s
     config = replace(DEMO, batch_size=1)
     started = paged.export_pages(read_shop(spark, small), config, out, max_pages=1)
     assert (started.pages_done, started.page_count, started.complete) == (1, 4, False)
-    first_files = set(started.written.rows.inputFiles())
+    first_files = set(started.written.inputFiles())
 
     resumed = paged.export_pages(read_shop(spark, empty), config, out, pages_per_commit=2)
-    assert resumed.complete and first_files < set(resumed.written.rows.inputFiles())
-    assert tuples(resumed.written.rows.select("page", "email")) == [(1, ANNA), (2, BEN), (3, GUEST), (4, RELAY_ACCOUNT)]
-    assert by_email(resumed.written.rows)[ANNA]["orders"] == ANNAS_ITEMS
+    assert resumed.complete and first_files < set(resumed.written.inputFiles())
+    assert tuples(resumed.written.select("page", "email")) == [(1, ANNA), (2, BEN), (3, GUEST), (4, RELAY_ACCOUNT)]
+    assert by_email(resumed.written)[ANNA]["orders"] == ANNAS_ITEMS
 
     next_run = paged.export_pages(read_shop(spark, small), config, out, max_pages=2)
-    assert tuples(next_run.written.rows.select("page")) == [(1,), (2,)]
+    assert tuples(next_run.written.select("page")) == [(1,), (2,)]
 
 
 def test_incremental_runs_move_the_mark_only_after_the_outbox_is_written(spark, small, tmp_path, out, monkeypatch):
@@ -225,7 +232,7 @@ def test_incremental_runs_move_the_mark_only_after_the_outbox_is_written(spark,
     grown["shop_orders_products"].append((102, *TEA, 1))
     shop = read_shop(spark, write_tables(tmp_path / "grown", **grown))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(ReceiverTable, "append", lambda *_, **__: 1 / 0)
+        patch.setattr(Outbox, "add", lambda *_, **__: 1 / 0)
         incremental.export_since_mark(shop, DEMO, out)
     assert incremental.saved_mark(out) == datetime(2022, 1, 5)
 
@@ -253,15 +260,18 @@ def test_each_configuration_writes_its_own_group_and_a_broken_one_stops_no_other
         (3, "invalid", 0, 0),
         (4, "disabled", 0, 0),
     ]
-    group = by_email(open_groups(out.subfolder("settings-1"), read_group_receivers(spark, data)).read().rows)
+    group = by_email(open_groups(out.subfolder("settings-1"), read_group_receivers(spark, data)).read())
     assert {(row["group_id"], row["source"]) for row in group.values()} == {("g2", "Outlet")}
     assert group[BEN]["orders"] == [item(200, TEA, 3, "Outlet")] and group[BEN]["active"]
     assert {path.name for path in Path(out.path).iterdir()} == {"settings-1", "settings-2", "run_log"}
     assert "eight" in out.table("run_log").read().where("settings_id = 3").first().error
 
 
-def test_an_implausible_number_of_configurations_starts_no_sync(spark, messy, out, monkeypatch):
-    monkeypatch.setattr(configured, "MOST_CONFIGURATIONS", 8)
-    with pytest.raises(InvalidSettings, match="more than 8"):
-        configured.configured_sync_runs(spark, messy, out_dir=out.path)
-    assert not Path(out.path).exists()
+def test_any_number_of_configurations_is_logged_although_one_summary_fails(spark, tmp_path, out, monkeypatch):
+    saved = [(1, "g1", "true", "false", "true", "", "Buyers"), (2, "g1", "true", "true", "false", "", "Subscribers")]
+    saved += [(number, "g1", "false", None, None, None, None) for number in range(3, 150)]
+    data = write_tables(tmp_path / "data", **SMALL_SHOP, sync_settings=saved)
+    monkeypatch.setitem(configured._COUNTS, "buyers", "IF(audience = 'buyer', raise_error('no summary'), false)")
+    configured.configured_sync_runs(spark, data, out_dir=out.path)
+    logged = tuples(out.table("run_log").read().select("settings_id", "status"))
+    assert logged == [(1, "failed"), (2, "ok"), *((number, "disabled") for number in range(3, 150))]

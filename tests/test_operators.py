@@ -44,6 +44,12 @@ def test_a_mass_of_equal_rows_is_divided_and_still_numbered_without_gaps(spark,
     assert tuples(ordered.with_position("position").rows().select("position")) == [(n,) for n in range(1, 4001)]
 
 
+def test_every_oversized_key_is_sliced_however_many_there_are(spark, tiny_limits):
+    ordered = in_order(spark.range(4802).selectExpr("id DIV 4 AS key", "id"), ["key"], ["id"])
+    assert (ordered.sliced.count(), ordered.plain.count()) == (4800, 2)
+    assert tuples(ordered.with_position("position").rows()) == [(n // 4, n, n % 4 + 1) for n in range(4802)]
+
+
 def test_each_slice_of_a_hot_key_has_a_task_of_its_own(spark, tiny_limits):
     ordered = in_order(spark.range(4000).selectExpr("1 AS key", "id"), ["key"], ["id"])
     windowed = ordered.with_previous("previous", F.col("id")).with_running_min("least", F.col("previous"))

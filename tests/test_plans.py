@@ -1,8 +1,10 @@
 """The properties of the query plans on which running at scale depends."""
 
 import re
+from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from mailroster import SyncConfig, read_shop
 from mailroster.config import DEMO
@@ -10,8 +12,11 @@ from mailroster.operators.audiences import audience_receivers, buyer_receivers,
 from mailroster.operators.item_lists import with_lists
 from mailroster.operators.merge import collapse_receivers, receivers_to_send, upsert_receivers
 from mailroster.operators.payloads import render_payloads
+from mailroster.plans.export.incremental import export_since_mark, save_mark
 from mailroster.plans.export.paged import assign_batches, export_page
 from mailroster.plans.export.requests import plan_upsert_requests
+from mailroster.plans.export.table_sync import audience_sync_to_table
+from mailroster.plans.marketing.reports import bought_together
 from mailroster.sources.tables import read_group_receivers
 from tests.support import physical_plan, settings
 
@@ -26,6 +31,42 @@ def scans(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plan of everything that is written or checkpointed."""
+    plans, frame = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame.checkpoint
+
+    def noted_write(writer, *args, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    def noted_checkpoint(rows):
+        plans.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    monkeypatch.setattr(frame, "checkpoint", noted_checkpoint)
+    return plans
+
+
+def test_a_sync_scans_orders_and_lines_twice_and_product_names_once(spark, small, written_plans):
+    audience_sync_to_table(spark, small)
+    orders, lines = (scans("\n".join(written_plans), table) for table in ("shop_orders", "shop_orders_products"))
+    assert len(orders) == 2 and ["products_name" in scan for scan in lines] == [False, True]
+
+
+def test_a_small_change_scans_orders_twice_and_lines_once(spark, small, out, written_plans):
+    save_mark(out, datetime(2022, 1, 5))
+    assert export_since_mark(read_shop(spark, small), DEMO, out).count() == 1
+    assert [len(scans("\n".join(written_plans), table)) for table in ("shop_orders", "shop_orders_products")] == [2, 1]
+
+
+def test_companions_are_counted_without_python(spark, small, written_plans):
+    plan = physical_plan(bought_together(spark, small))
+    assert not re.search("Python|Arrow|Cartesian", "\n".join([plan, *written_plans]))
+
+
 def test_the_export_needs_no_python_no_broadcast_and_no_single_task(spark, small):
     shop = read_shop(spark, small)
     receivers = audience_receivers(shop, DEMO)
@@ -41,7 +82,7 @@ def test_a_customers_orders_are_reduced_before_they_are_shuffled(spark, small):
 def test_gathered_lists_reach_the_stored_group_without_another_shuffle(spark, small):
     shop = read_shop(spark, small)
     incoming = receivers_to_send(collapse_receivers(audience_receivers(shop, DEMO)), shop, DEMO)
-    plan = physical_plan(upsert_receivers(incoming.rows, read_group_receivers(spark, small), "g1"))
+    plan = physical_plan(upsert_receivers(incoming, read_group_receivers(spark, small), "g1"))
     shuffle_keys = sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
     assert shuffle_keys == ["customers_id"] * 2 + ["email"] * 3 + ["orders_id"] * 2
 

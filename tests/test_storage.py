@@ -3,14 +3,10 @@
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
 
-from mailroster.operators.item_lists import Receivers
-from mailroster.schemas import LIST_PART, STORED_RECEIVER
 from mailroster.session import as_table, shared_folder
 from mailroster.sources import versioned
-from mailroster.sources.receivers import ReceiverTable
 from tests.support import frame, tuples
 
 
@@ -73,12 +69,11 @@ def test_compacting_appends_keeps_every_row_and_the_note(out, pairs, monkeypatch
         assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
-def test_parts_of_long_lists_are_written_in_small_row_groups(spark, out):
-    parts = frame(spark, LIST_PART, [("list", position, []) for position in range(200)]).coalesce(1)
-    table = ReceiverTable(out, "t")
-    table.replace(Receivers(frame(spark, STORED_RECEIVER, []), parts))
-    (file,) = table.read().long_lists.inputFiles()
-    assert pq.read_metadata(file).num_row_groups == 4
+def test_expiring_an_old_commit_leaves_the_latest_current(out, pairs):
+    for value in "abc":
+        out.table("t").replace(pairs((1, value)))
+    Path(out.path, "t", "_commits", "00000001.json").unlink()
+    assert tuples(out.table("t").read()) == [(1, "c")]
 
 
 def test_reading_some_keys_gives_their_newest_rows(out, pairs):

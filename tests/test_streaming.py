@@ -16,7 +16,6 @@ from mailroster import read_shop
 from mailroster.config import DEMO
 from mailroster.operators import touched
 from mailroster.operators.audiences import buyer_receivers
-from mailroster.operators.item_lists import list_items
 from mailroster.operators.merge import flatten
 from mailroster.plans.export.table_sync import sync_audience
 from mailroster.schemas import SCALARS, SHOP_EMAIL, TABLES
@@ -93,8 +92,7 @@ def assert_equals_batch_sync(spark, messy, out, config):
     batch = open_groups(out.subfolder("batch"), read_group_receivers(spark, messy))
     sync_audience(read_shop(spark, messy), batch, config, out.subfolder("batch"))
     streamed, expected = open_groups(out, read_group_receivers(spark, messy)).read(), batch.read()
-    assert tuples(streamed.rows.drop("action")) == tuples(expected.rows.drop("action"))
-    assert tuples(list_items(streamed, ["group_id", "email"])) == tuples(list_items(expected, ["group_id", "email"]))
+    assert tuples(streamed.drop("action")) == tuples(expected.drop("action"))
 
 
 def test_the_audience_stream_ends_like_the_batch_sync(spark, messy, out, replay):
@@ -109,7 +107,7 @@ def test_the_audience_stream_ends_like_the_batch_sync(spark, messy, out, replay)
 def test_a_notice_writes_only_the_receivers_that_it_touches(spark, small, out, feeds):
     notices = feeds.send(ORDERS, [{"orders_id": 201, "customers_id": 2}]), feeds.send(SUBSCRIPTIONS, [])
     sync.sync_stream(*notices, partial(read_shop, spark, small), open_groups(out), DEMO, out).awaitTermination()
-    assert tuples(open_groups(out).read().rows.select("email", "attributes.ort")) == [(BEN, "Hamburg")]
+    assert tuples(open_groups(out).read().select("email", "attributes.ort")) == [(BEN, "Hamburg")]
 
 
 @pytest.mark.parametrize("share", [0, 2])
@@ -119,9 +117,9 @@ def test_a_rebuild_equals_the_full_export_whether_or_not_the_shop_is_cut_down(sp
     columns = ["email", "buyer_rows", "subscriber_rows", *SCALARS]
     theirs = "SELECT email FROM union_audiences WHERE customers_id IN (7, 20) OR email = 'p3@post.test'"
     expected = f"{load_sql('collapse_receivers')} WHERE email IN ({theirs})"
-    rebuilt = touched.rebuild_touched(shop, frame(spark, "customers_id bigint, email string", notices), DEMO).rows
+    rebuilt = touched.rebuild_touched(shop, frame(spark, "customers_id bigint, email string", notices), DEMO)
     assert assert_matches_sql(flatten(rebuilt, columns), messy, expected) > 0
-    by_email = touched.rebuild_receivers(shop, touched.email_set(rebuilt), DEMO).rows
+    by_email = touched.rebuild_receivers(shop, touched.email_set(rebuilt), DEMO)
     assert_matches_sql(flatten(by_email, columns), messy, expected)
 
 

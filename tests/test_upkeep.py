@@ -37,7 +37,7 @@ def stored(spark, messy):
 def run_twice(job, spark, data, out):
     """The job's findings and the snapshot it wrote, having checked that a second run finds nothing."""
     findings = job(spark, data, out_dir=out.path).collect()
-    snapshot = keyed(open_groups(out).read().rows)
+    snapshot = keyed(open_groups(out).read())
     assert findings and job(spark, data, out_dir=out.path).isEmpty()
     return findings, snapshot
 
@@ -77,11 +77,13 @@ def test_name_repair_changes_only_the_two_names(spark, messy, out, stored):
 
 def test_an_address_is_restored_in_every_group_unless_its_owner_is_in_doubt(spark, tmp_path, out):
     shared = [(customer, "desk@post.test", None, None, None, 1) for customer in (1, 2)]
+    shared += [(customer, "one-has-no-address@post.test", None, None, None, 1) for customer in (1, 4)]
     tables = {
         "shop_address_book": [*SMALL_SHOP["shop_address_book"], (99, 2, None, "Weg 2", "20095", "Hamburg", 81)],
         "shop_newsletter_recipients": SMALL_SHOP["shop_newsletter_recipients"] * 2 + shared,
         "group_receivers": [
             {"group_id": "g1", "email": "desk@post.test"},
+            {"group_id": "g1", "email": "one-has-no-address@post.test"},
             {"group_id": "g1", "email": ANNA, "attributes": {"zip": "50667"}},
             {"group_id": "g2", "email": ANNA},
         ],
@@ -140,7 +142,7 @@ def test_purge_keeps_the_other_items_in_order(spark, messy, out, stored):
 @pytest.mark.parametrize(
     "synced_with, compared_with", [({}, TINY_LIMITS), (TINY_LIMITS, {}), (TINY_LIMITS, TINY_LIMITS)]
 )
-def test_lists_compare_by_content_wherever_they_are_kept(spark, small, tmp_path, out, synced_with, compared_with):
+def test_lists_compare_by_content_however_they_were_sorted(spark, small, tmp_path, out, synced_with, compared_with):
     with settings(spark, synced_with):
         audience_sync_to_table(spark, small, out_dir=out.path)
     lines = [(101, *POT, 5) if line[0] == 101 else line for line in SMALL_SHOP["shop_orders_products"]]
