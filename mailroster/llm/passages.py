@@ -156,11 +156,12 @@ def _first_contexts(docs: DataFrame, chunks: DataFrame, runs: DataFrame, reach:
     first = F.expr("min(struct(turn, key, start, stop)) AS first")
     firsts = as_table(sparse_join(chunks, anchors, "digest").groupBy("digest").agg(first).select("digest", "first.*"))
     texts = docs.select(row_key().alias("key"), clean_text().cast("binary").alias("data"))
-    return sparse_join(texts, firsts, "key").selectExpr(
+    contexts = sparse_join(texts, firsts, "key").selectExpr(
         "digest",
         f"substring(data, greatest(start - {reach:d}, 0) + 1, least(start, {reach:d})) AS before",
         f"substring(data, stop + 1, {reach:d}) AS after",
     )
+    return contexts.distinct()
 
 
 def _stretched(runs: Column, data: Column, min_bytes: int) -> Column:

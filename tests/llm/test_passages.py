@@ -18,7 +18,8 @@ def around(seed, passage):
 def rows():
     planted = [(n + copy, around(n + copy, passage)) for n, passage in enumerate(PASSAGES) for copy in (0, 1003)]
     phrases = [(2000 + n, around(2000 + n, prose("phrase", 60)[:210])) for n in range(20)]
-    return [*planted, *phrases, (3000, planted[0][1]), (3001, "spam " * 9 + prose("own", 60) * 2), *ODD_ROWS]
+    copies = [planted[0], (3000, planted[0][1]), (3001, "spam " * 9 + prose("own", 60) * 2)]
+    return [*planted, *phrases, *copies, *ODD_ROWS]
 
 
 @pytest.fixture(scope="module")
