@@ -38,6 +38,11 @@ def digest(*values: Column) -> Column:
     return F.struct(F.xxhash64(F.lit(1), *values).alias("high"), F.xxhash64(F.lit(2), *values).alias("low"))
 
 
+def uniform_draw(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but follows from the values, so a repeated task draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / 2.0**53
+
+
 def row_key(*more: Column) -> Column:
     """Tells rows apart even where ids are null or repeated. Rows equal in id, text and ``more`` share a key."""
     return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64(text_or_empty(), *more).alias("content"))
@@ -95,6 +100,6 @@ def sample_per_label(labelled: DataFrame, column: str, limit: int) -> DataFrame:
     The choice depends on the values alone. Rows are thinned out first, so few are shuffled.
     """
     sizes = as_table(labelled.groupBy("label").agg(F.approx_count_distinct(F.xxhash64(column)).alias("size")))
-    draw = F.shiftrightunsigned(F.xxhash64(column), 11) / 2.0**53
+    draw = uniform_draw(column)
     thinned = lookup(labelled, sizes, "label", "inner").where(draw * F.col("size") < 2 * limit)
     return top_per_key(thinned.select("label", column).distinct(), ["label"], [draw, column], limit, "rank")

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailroster.llm.batches import map_values, offsets_of, rows_as_binaries
-from mailroster.llm.corpus import digest
+from mailroster.llm.corpus import digest, uniform_draw
 from mailroster.llm.neighbours import Search, find_classes, load_of, with_classes
 
 _ROTATION_STEPS = 20
 _TRIAL_PAIRS = 4000
 _FEWEST_KEY_BITS = 12
 _BUCKET_ROWS = 4
+_MOST_TABLES = 2000
 # Centring widens the angles between vectors that lie near the centre. A short centre bounds by how much.
 _LONGEST_CENTRE = 0.5
 
@@ -74,8 +75,10 @@ def link_embeddings(
     )
 
     scopes = items.groupBy("scope").agg(F.count("*").alias("rows"), F.max(F.size("content")).alias("dimensions"))
-    largest, dimensions = (value or 1 for value in scopes.agg(F.max("rows"), F.max("dimensions")).first())
-    drawn = items.orderBy(F.xxhash64(F.lit(seed), "id", "digest")).limit(sample_size).select("content").toArrow()
+    sizes = scopes.agg(F.sum("rows"), F.max("rows"), F.max("dimensions")).first()
+    total, largest, dimensions = (size or 1 for size in sizes)
+    draw = uniform_draw(F.lit(seed), "id", "digest")
+    drawn = items.where(draw * total < 2 * sample_size).orderBy(draw).limit(sample_size).select("content").toArrow()
     key_bits = max(_FEWEST_KEY_BITS, math.ceil(math.log2(largest / _BUCKET_ROWS)))
     quantiser = fit_quantiser(_units(drawn["content"].combine_chunks(), dimensions), key_bits, threshold, recall, seed)
 
@@ -99,6 +102,8 @@ def fit_quantiser(sample: np.ndarray, key_bits: int, threshold: float, recall: f
     trials = np.array(_pairs_at(threshold, sample, random)) - centre
     rotations, met, distances = [], np.zeros(_TRIAL_PAIRS, bool), np.zeros(_TRIAL_PAIRS, int)
     while met.mean() < recall:
+        if len(rotations) == _MOST_TABLES:
+            raise ValueError(f"binary codes cannot find {recall:.0%} of the pairs at a cosine as low as {threshold}")
         rotations.append(learn_rotation(sample - centre, key_bits, random))
         flipped = np.not_equal(*(trials @ rotations[-1] > 0)).sum(axis=1)
         met, distances = met | (flipped == 0), distances + flipped
