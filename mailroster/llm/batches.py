@@ -15,6 +15,8 @@ from mailroster.llm.corpus import not_replaced, quoted, text_or_empty
 
 Compute = Callable[[pa.Array], Sequence[pa.Array]]
 
+_BYTES_PER_ENTRY = 100
+
 
 def clean_text() -> Column:
     """The text as tasks get it: never null, and with U+FFFD for bytes that are not UTF-8."""
@@ -44,18 +46,22 @@ def map_values(
     return given.mapInArrow(run, schema).toDF(*carried, *(field.name for field in result_fields))
 
 
-def remembering(compute: Callable[[pa.Array], pa.Array], limit: int = 250_000) -> Callable[[pa.Array], pa.Array]:
-    """Wrap a function of single words so that it sees each word once, until ``limit`` of them are remembered."""
+def remembering(compute: Callable[[pa.Array], pa.Array], limit: int = 1 << 25) -> Callable[[pa.Array], pa.Array]:
+    """Wrap a function of single words so that it sees each word once, until ``limit`` bytes are remembered."""
     known: dict[bytes, object] = {}
+    size = 0
 
     def recall(words: pa.Array) -> pa.Array:
-        if len(known) > limit:
+        nonlocal size
+        if size > limit:
             known.clear()
+            size = 0
         coded = words.dictionary_encode()
         different = coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist()
         new = [word for word in different if word not in known]
         results = compute(pa.array(new, words.type))
         known.update(zip(new, results.to_numpy(zero_copy_only=False).tolist(), strict=True))
+        size += results.nbytes + sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
         return pa.array(list(map(known.get, different)), results.type).take(coded.indices)
 
     return recall

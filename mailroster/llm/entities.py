@@ -45,7 +45,7 @@ class Format(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_NAME = r"(?i:pass(?:word|wd)|pwd|secret|token|(?:access|api|private|secret)[_-]?key)"
-_ASSIGNMENT = rf"""{_SECRET_NAME}["']? ?(?:= ?|: ?(?=\S*\d))["']?"""
+_ASSIGNMENT = rf"""{_SECRET_NAME}["']? ?(?:= ?|: ?(?=\S{{0,64}}\d))["']?"""
 # Where several formats fit, the first wins.
 FORMATS = (
     Format("email", "", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@[\p{L}\d][\p{L}\d.-]{0,200}\.\p{L}{2,24}"),

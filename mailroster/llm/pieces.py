@@ -10,7 +10,7 @@ import heapq
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,10 @@ _PROBE = "  The ﬁrst  Ａuthorisations\twere unquestionably misunderstood \U00
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A model as arrays. ``pairs`` is sorted and ends in a sentinel; ``ranks`` and ``merged`` run beside it."""
+    """A model as arrays. ``pairs`` is sorted and ends in a sentinel; ``ranks`` and ``merged`` run beside it.
+
+    ``adjoining`` holds, in the same form, the pairs of characters that stand side by side in some piece.
+    """
 
     surfaces: pa.Array
     is_control: np.ndarray
@@ -53,6 +56,7 @@ class Vocabulary:
     pairs: np.ndarray
     ranks: np.ndarray
     merged: np.ndarray
+    adjoining: np.ndarray
     begin_id: int
     end_id: int
 
@@ -84,6 +88,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         if piece[:cut] in pieces and piece[cut:] in pieces
     )
     pairs, merged = np.array(merges, np.int64).T
+    adjoining = {pieces[left] * len(ids) + pieces[right] for piece in pieces for left, right in pairwise(piece)}
     _, rank_of = np.unique([-model.get_score(n) for n in ids], return_inverse=True)
     vocabulary = Vocabulary(
         surfaces=pa.array([surfaces.get(n) or model.decode([n]).encode() for n in ids], pa.binary()),
@@ -94,6 +99,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         pairs=np.append(pairs, np.iinfo(np.int64).max),
         ranks=np.append(rank_of[merged], _NO_PAIR),
         merged=np.append(merged, _GONE).astype(np.int32),
+        adjoining=np.array([*sorted(adjoining), np.iinfo(np.int64).max]),
         begin_id=model.bos_id(),
         end_id=model.eos_id(),
     )
@@ -164,7 +170,8 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
     """Each word's ids, packed as 32-bit integers."""
     symbols, offsets = _without_gone(*_first_symbols(vocabulary, words))
-    starts, lengths = offsets[:-1], np.diff(offsets)
+    bounds = np.union1d(offsets, _seams_of_long_words(vocabulary, symbols, offsets))
+    starts, lengths = bounds[:-1], np.diff(bounds)
     short = lengths <= _LONGEST_WORD_IN_ROUNDS
     _merge_in_rounds(vocabulary, symbols, starts[short], lengths[short])
     for start, length in zip(starts[~short], lengths[~short], strict=True):
@@ -173,6 +180,14 @@ def _encode_words(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
     return binaries_from(ids.view(np.uint8), 4 * offsets)
 
 
+def _seams_of_long_words(vocabulary: Vocabulary, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places that no piece can span. They cut scripts without spaces into short stretches."""
+    long = np.diff(offsets) > _LONGEST_WORD_IN_ROUNDS
+    places = ranges(offsets[:-1][long] + 1, np.diff(offsets)[long] - 1)
+    keys = np.int64(len(vocabulary.surfaces)) * symbols[places - 1] + symbols[places]
+    return places[vocabulary.adjoining[vocabulary.adjoining.searchsorted(keys)] != keys]
+
+
 def _first_symbols(vocabulary: Vocabulary, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One entry per byte: a known character's id at its first byte, or else the id of each of its bytes."""
     data, offsets = bytes_of(words)
@@ -239,7 +254,7 @@ def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
     visible = np.append(np.flatnonzero(~vocabulary.is_control[ids]), len(ids))
     visible_bounds = visible.searchsorted(bounds)
     texts = []
-    for first, stop in zip(visible_bounds[:-1], visible_bounds[1:], strict=True):
+    for first, stop in pairwise(visible_bounds):
         if first == stop:
             texts.append("")
             continue

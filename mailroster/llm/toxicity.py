@@ -13,6 +13,7 @@ import random
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailroster.llm.batches import clean_text, lists_from, map_values, offsets_of, remembering
+from mailroster.llm.batches import clean_text, lists_from, map_values, offsets_for, offsets_of, remembering
 from mailroster.llm.corpus import sample_per_label, sparse_join, text_or_empty
 from mailroster.llm.subsequences import WordMachine, fit_word_machine
 from mailroster.llm.svm import logistic
@@ -33,6 +34,7 @@ _NOT_LETTERS = (string.punctuation + string.digits).encode()
 _SPELLED_OUT_LETTERS = 3
 _STEM_LENGTHS = (3, 12)
 _WORST_WORDS = 3
+_LONGEST_WHOLE_WORD, _WINDOW_LETTERS, _WINDOW_STEP = 40, 12, 3
 _MINING_ROUNDS = 3
 _BYTES_AT_ONCE = 1 << 20
 
@@ -133,7 +135,7 @@ def _words(texts: pa.Array) -> pa.Array:
 
 def _evidence_of(machine: WordMachine) -> Callable[[pa.Array], tuple[np.ndarray, pa.Array]]:
     """A function from lists of words to the inputs of the calibration, and each list's worst word."""
-    margins_of = remembering(lambda words: pa.array(machine.margins(words.to_numpy(zero_copy_only=False))))
+    margins_of = remembering(partial(_margins, machine))
 
     def evidence(bags: pa.Array) -> tuple[np.ndarray, pa.Array]:
         words, offsets = bags.flatten(), offsets_of(bags)
@@ -153,6 +155,19 @@ def _evidence_of(machine: WordMachine) -> Callable[[pa.Array], tuple[np.ndarray,
     return evidence
 
 
+def _margins(machine: WordMachine, words: pa.Array) -> pa.Array:
+    """A long stretch without spaces would drown an insult too, so it counts by its worst window."""
+    long = pc.utf8_length(words).to_numpy() > _LONGEST_WHOLE_WORD
+    stretches = words.filter(long).to_pylist()
+    starts = [range(0, len(stretch) - _WINDOW_LETTERS + _WINDOW_STEP, _WINDOW_STEP) for stretch in stretches]
+    windows = [stretch[at : at + _WINDOW_LETTERS] for stretch, own in zip(stretches, starts, strict=True) for at in own]
+    margins = np.empty(len(words))
+    margins[~long] = machine.margins(words.filter(~long).to_numpy(zero_copy_only=False))
+    if windows:
+        margins[long] = np.maximum.reduceat(machine.margins(windows), offsets_for([*map(len, starts)])[:-1])
+    return pa.array(margins)
+
+
 def _witnesses(members: DataFrame, counts: DataFrame, limit: int) -> dict[str, int]:
     """The words that best explain the toxic texts, each with the number of texts that it explains.
 
@@ -189,10 +204,8 @@ def _mine_and_fit(positives: dict[str, int], counts: DataFrame, training: Toxici
 
 
 def _by_margin(words: DataFrame, machine: WordMachine) -> DataFrame:
-    def compute(batch: pa.Array) -> list[pa.Array]:
-        return [pa.array(machine.margins(batch.to_pylist()))]
-
-    return map_values(words, F.col("word"), compute, "margin double", words.columns).orderBy(F.desc("margin"), "word")
+    scored = map_values(words, F.col("word"), lambda batch: [_margins(machine, batch)], "margin double", words.columns)
+    return scored.orderBy(F.desc("margin"), "word")
 
 
 def _fit(positives: dict[str, int], negatives: dict[str, int], training: ToxicityTraining) -> WordMachine:

@@ -33,7 +33,7 @@ def vocabulary(model_file):
 def test_awkward_random_and_odd_texts_encode_as_in_the_library(spark, library, vocabulary):
     chance = random.Random(1)
     parts = [*"ab  \n.=-▁éя語🫠", "the", "ing", "\r"]
-    texts = [*AWKWARD, prose(1, 3000).replace(" ", "")]
+    texts = [*AWKWARD, prose(1, 3000).replace(" ", ""), "".join(chance.choices("語本。1the", k=5000))]
     texts += ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(2000)]
     texts += [library.decode(chance.choices(range(32_000), k=30)) for _ in range(2000)]
     rows = [*enumerate(texts), *ODD_ROWS]
