@@ -157,14 +157,18 @@ CASES = {
     "guest_history_by_email": Case(
         {
             SUBSCRIPTIONS: [entry(0, "a"), entry(None, " A"), entry(0, "b"), entry(1, "c"), entry(0, "d", status=0)],
-            ORDERS: [order(1, 0, JAN, 8, "A"), order(2, None, None, 3, "a"), order(3, 1, FEB, 3, "a"), order(4, 0, FEB, 3, "a")],
+            ORDERS: [order(1, 0, JAN, 8, "A"), order(2, None, None, 3, "a")]
+            + [order(3, 1, FEB, 3, "a"), order(4, 0, FEB, 3, "a")],
             LINES: [line(1, price=2, quantity=3)] * 2 + [line(2, price=None), line(3)],
         },
         "address order_count item_count spend first_order_id last_order_id",
         [("a", 2, 3, 12, 2, 1), ("b", 0, 0, 0, None, None)],
     ),
     "classify_responses": Case(
-        {CALLS: [call(n, 300, body=body) for n, body in enumerate(REPLIES)] * 2 + [call(8, 299, body="x"), call(9, None)]},
+        {
+            CALLS: [call(n, 300, body=body) for n, body in enumerate(REPLIES)] * 2
+            + [call(8, 299, body="x"), call(9, None)]
+        },
         "ok error",
         [(False, message or body) for body, message in REPLIES.items()] + [(True, None), (False, None)],
     ),
@@ -213,14 +217,18 @@ CASES = {
         [("a", 2, FEB, 7)],
     ),
     "audience_growth": Case(
-        {SUBSCRIPTIONS: [entry(0, "a"), entry(0, "A", MAR), entry(0, "a", MAR, 2), entry(0, "b", APR), entry(0, "c", None)]},
+        {
+            SUBSCRIPTIONS: [entry(0, "a"), entry(0, "A", MAR), entry(0, "a", MAR, 2)]
+            + [entry(0, "b", APR), entry(0, "c", None)]
+        },
         "month confirmed gained lost",
         [(JAN.date(), 1, 1, 0), (FEB.date(), 1, 0, 0), (MAR.date(), 0, 0, 1), (APR.date(), 1, 1, 0)],
     ),
     "signup_cohort_purchases": Case(
         {
             SUBSCRIPTIONS: [entry(1, "a"), entry(1, "a", MAR), entry(2, "b", minute(1)), entry(0, "c")],
-            ORDERS: [order(1, 1), order(2, 2), order(3, 1, MAR), order(4, 1, MAR), order(5, 2, MAR), order(6, 2, FEB, 8)],
+            ORDERS: [order(1, 1), order(2, 2), order(3, 1, MAR), order(4, 1, MAR)]
+            + [order(5, 2, MAR), order(6, 2, FEB, 8)],
         },
         "months_since cohort_size buyers first_time_buyers buyer_share",
         [(0, 2, 1, 1, 0.5), (2, 2, 2, 1, 1)],
@@ -267,12 +275,16 @@ CASES = {
     "exclude_marketplace_accounts": step("customers_id", 1, 2, 4),
     "representative_line": step("orders_id products_id", *zip(range(100, 800, 100), (1, 1, 1, 2, 2, 2, 3))),
     "order_buyers": step("customers_id orders_id", (0, 700), *((n, 100 * n) for n in range(1, 7))),
-    "buyer_accounts": step("customers_gender customers_dob", ("f", date(1990, 5, 1)), ("m", date(1985, 2, 3)), ("f", None)),
+    "buyer_accounts": step(
+        "customers_gender customers_dob", ("f", date(1990, 5, 1)), ("m", date(1985, 2, 3)), ("f", None)
+    ),
     "non_canceled_orders": step("orders_id", 101, 300, 401, 500, 600, 700),
     "order_counts": step("customers_id order_count", *((n, 1) for n in (0, 1, 3, 4, 5, 6))),
     "buyer_order_counts": step("customers_id order_count", (1, 1), (2, 0), (4, 1)),
     "buyer_activation": step("customers_id active deactivated", (1, True, 0), (2, False, 1_700_000_000), (4, True, 0)),
-    "buyer_attributes": step("nachname zip city", ("Müller", "50667", None), ("Roth", "20095", None), ("Lang", "04109", None)),
+    "buyer_attributes": step(
+        "nachname zip city", ("Müller", "50667", None), ("Roth", "20095", None), ("Lang", "04109", None)
+    ),
     "confirmed_subscribers": step("customers_id", 0, 1, 2, 3),
     "default_addresses": step("customers_id entry_city", (1, "Dresden")),
     "country_names": Case(
@@ -286,8 +298,12 @@ CASES = {
     "subscriber_orders": step("item_count last_order_id", (0, None), (3, 101), (1, 200), (1, 300)),
     "subscriber_activation": step("activated", *(1_640_995_200 + 86_400 * days for days in (0, 1, 2, 4))),
     "subscriber_attributes": step("firstname company", ("Anna", "Acme"), ("Ben", None), ("Xa", None), ("Gus", None)),
-    "union_audiences": step("audience customers_id", *(("buyer", n) for n in (1, 2, 4)), *(("subscriber", n) for n in range(4))),
-    "lookup_receivers": step("email found", (ANNA, True), *((e, False) for e in (BEN, GUEST, RELAY_ACCOUNT, RELAY_ORDER))),
+    "union_audiences": step(
+        "audience customers_id", *(("buyer", n) for n in (1, 2, 4)), *(("subscriber", n) for n in range(4))
+    ),
+    "lookup_receivers": step(
+        "email found", (ANNA, True), *((e, False) for e in (BEN, GUEST, RELAY_ACCOUNT, RELAY_ORDER))
+    ),
 }
 
 
