@@ -2,7 +2,7 @@
 
 An insult is a word or two in a sentence, and a kernel over the whole sentence would drown it. So each
 labelled sentence, or longer text, is a bag of words: every word of a clean one is a negative example, and
-the most suspicious word of a toxic one is a positive example. A text is scored by its worst words.
+the suspicious words of a toxic one are positive examples. A text is scored by its worst words.
 
 Spark counts and searches the labelled texts. Only a bounded number of words comes to where the machine is fitted.
 """
@@ -33,6 +33,7 @@ from mailroster.session import as_table
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
 _SPELLED_OUT_LETTERS = 3
 _STEM_LENGTHS = (3, 12)
+_CLEARLY_TOXIC_LOG_ODDS = 2
 _WORST_WORDS = 3
 _LONGEST_WHOLE_WORD, _WINDOW_LETTERS, _WINDOW_STEP = 40, 12, 3
 _MINING_ROUNDS = 3
@@ -169,24 +170,25 @@ def _margins(machine: WordMachine, words: pa.Array) -> pa.Array:
 
 
 def _witnesses(members: DataFrame, counts: DataFrame, limit: int) -> dict[str, int]:
-    """The words that best explain the toxic texts, each with the number of texts that it explains.
+    """The words that explain the toxic texts, each with their number: a text's worst, and all clearly toxic ones.
 
-    A word is as suspicious as its most suspicious stem, so that the forms of one insult support each other.
-    A stem's suspicion is a lower confidence bound of its log odds of being in a toxic text. Longer stems are
-    slightly favoured, or a harmless word would share the blame of an insult that begins like it.
+    Suspicion is a lower confidence bound of the log odds ratio of being in a toxic text. A word is as suspicious
+    as itself or one of its stems, so that the forms of an insult support each other. A stem is judged without its
+    commonest word, or a harmless word would share the blame of a single insult that begins like it.
     """
     shortest, longest = _STEM_LENGTHS
-    stems = f"explode(array_distinct(transform(sequence({shortest}, {longest}), n -> left(word || ' ', n)))) AS stem"
-    stemmed = counts.selectExpr("*", stems)
-    rated = stemmed.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    bound = "ln((toxic + 0.5D) / (clean + 0.5D)) - 2 * sqrt(1 / (toxic + 0.5D) + 1 / (clean + 0.5D))"
-    rated = rated.where("toxic > 0").selectExpr("stem", f"{bound} + length(stem) / 20 AS suspicion")
+    stems = f"array_distinct(transform(sequence({shortest}, {longest}), n -> left(word, n)))"
+    stemmed = counts.selectExpr("*", f"explode(array_append({stems}, word || ' ')) AS stem")
+    support = F.expr("sum(toxic) - IF(endswith(stem, ' '), 0, max(toxic)) + 0.5D AS toxic")
+    rated = stemmed.groupBy("stem").agg(support, F.expr("sum(clean) + 0.5D AS clean")).where("toxic > 1")
+    usual = counts.selectExpr("(nvl(sum(toxic), 0) + 1) / (nvl(sum(clean), 0) + 1)").first()[0]
+    rated = rated.selectExpr("stem", f"ln(toxic / clean / {usual}D) - 2 * sqrt(1 / toxic + 1 / clean) AS suspicion")
     by_stem = lookup(stemmed.where("toxic > 0"), rated, "stem", "inner")
     by_word = by_stem.groupBy("word").agg(F.max("suspicion").alias("suspicion"))
-    ranked = lookup(members.where("toxic"), by_word, "word", "inner").selectExpr(
-        "word", "rank() OVER (PARTITION BY bag ORDER BY suspicion DESC) AS rank"
-    )
-    return dict(ranked.where("rank = 1").groupBy("word").count().orderBy(F.desc("count"), "word").take(limit))
+    needed = F.expr(f"least(max(suspicion) OVER (PARTITION BY bag), {_CLEARLY_TOXIC_LOG_ODDS})")
+    judged = lookup(members.where("toxic"), by_word, "word", "inner").withColumn("needed", needed)
+    explaining = judged.where("suspicion >= needed").groupBy("word").count()
+    return dict(explaining.orderBy(F.desc("count"), "word").take(limit))
 
 
 def _mine_and_fit(positives: dict[str, int], counts: DataFrame, training: ToxicityTraining) -> WordMachine:

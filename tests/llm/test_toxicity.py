@@ -14,7 +14,8 @@ from mailroster.llm.toxicity import ToxicityTraining, labelled_texts, score_toxi
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import frame, tuples
 
-INSULTS = ["nitwit", "blockhead", "scoundrel"]
+# One insult only ever comes beside a commoner one.
+INSULTS = ["nitwit", "blockhead", "scoundrel", "nitwit wretch"]
 LABELS = "doc_id bigint, toxic int"
 
 
@@ -26,9 +27,9 @@ def sentence(seed, word=""):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, sentence(n, INSULTS[n % 3] if n < 90 else "")) for n in range(400)]
-    labels = [(n, int(n < 90)) for n in range(400)] + [(0, 1), (1, 0), (None, 1), (2, None), (9001, 0), (9005, 0)]
-    labelled = labelled_texts(documents(spark, rows + ODD_ROWS), frame(spark, LABELS, labels), texts_per_class=200)
+    rows = [(n, sentence(n, INSULTS[n % 4] if n < 120 else "")) for n in range(520)]
+    labels = [(n, int(n < 120)) for n in range(520)] + [(0, 1), (1, 0), (None, 1), (2, None), (9001, 0), (9005, 0)]
+    labelled = labelled_texts(documents(spark, rows + ODD_ROWS), frame(spark, LABELS, labels), texts_per_class=350)
     return train_toxicity_model(labelled, ToxicityTraining(landmarks=100, words_per_round=300))
 
 
@@ -49,7 +50,7 @@ def test_the_kernel_sums_over_all_shared_subsequences():
 
 def test_disguised_insults_are_caught_and_unseen_clean_sentences_are_not(spark, model):
     disguised = ["NITWIT!", "n.i.t.w.i.t", "n i t w i t", "nit-wit"]
-    disguised += ["nitxwit", "blockkhead", "bloc\N{ZERO WIDTH SPACE}khead", "sc0oundrels"]
+    disguised += ["nitxwit", "blockkhead", "bloc\N{ZERO WIDTH SPACE}khead", "sc0oundrels", "wretch"]
     rows = [(-n, sentence(-n - 500, word)) for n, word in enumerate(disguised, 1)]
     rows += [(-20, prose(1, 5000) + " blockhead"), *((n, sentence(n)) for n in range(1000, 1200)), *ODD_ROWS]
     found = score_toxicity(documents(spark, rows), model, keep=["doc_id", "score"]).collect()
