@@ -24,6 +24,7 @@ _WINDOW = 8
 _STATISTICS = {
     "ln(n_words)": 0.75,
     "ln(word_chars / n_words)": 0.09,
+    "ln(n_different_words + 1) / ln(n_words + 1)": 0.05,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.08,
     "asin(sqrt(n_dup_lines / n_lines))": 0.2,
@@ -100,6 +101,7 @@ def _with_counts(rows: DataFrame) -> DataFrame:
     )
     counts = {
         "n_words": F.size(words),
+        "n_different_words": F.size(F.array_distinct("hashes")),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),

@@ -33,6 +33,7 @@ def rows():
     junk = [(n, prose(n, 80).replace(" ", " | "), "en", "src1") for n in range(100, 120)]
     tables = [(n, prose(n, 80).replace(" ", " | "), "de", "tables") for n in range(200, 260)]
     rare = [(300, prose(300, 80), "en", "rare"), (301, prose(301, 80).upper(), "en", "rare")]
+    junk.append((120, "".join(f"{word} " * 7 for word in prose(120, 7).split()), "en", "src1"))
     return [*noise, *ordinary, *junk, *tables, *rare, *ODD_ROWS]
 
 
@@ -50,7 +51,7 @@ def test_counts_equal_a_plain_count(rows, verdicts):
 
 def test_outliers_are_judged_within_their_source_or_else_their_language(verdicts):
     rejected = {row.doc_id for row in verdicts if row.doc_id in range(1000) and not row.kept}
-    assert rejected == {*range(100, 120), 301}
+    assert rejected == {*range(100, 121), 301}
 
 
 def test_estimates_ignore_a_fifth_of_outliers_in_each_group(spark):
