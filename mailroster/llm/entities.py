@@ -79,7 +79,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """One row per mention: the document's ``key``, its ``turn`` there, its ``kind``, ``context`` and ``written`` value.
 
     A person is introduced by a title, or by a known given name before a capitalised word. From then on, and
-    before, each of that person's names is a mention wherever it stands in the document.
+    before, each of that person's names is a mention wherever it stands in the document. A number that only
+    looks like a card, as its check digit shows, has no kind and is all context.
     """
     texts = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
     texts = texts.withColumn("people", once(F.array_distinct(F.regexp_extract_all("text", F.lit(_PERSON), 0))))
@@ -97,6 +98,17 @@ def mention_pattern(names: Column) -> Column:
     return F.concat(F.concat_ws("|", F.lit(f"{_START}(?:{_ANY_FORMAT}"), names), F.lit(f"){_END}"))
 
 
+def luhn_digit(digits: Column) -> Column:
+    """The check digit that completes a card number."""
+
+    def counted(digit: Column, place: Column) -> Column:
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 0, doubled).otherwise(digit).try_cast("int")
+
+    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), counted), F.lit(0), lambda a, b: a + b)
+    return F.pmod(-total, F.lit(10)).cast("string")
+
+
 def _name_words(person: Column) -> Column:
     return F.split(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), " ")
 
@@ -109,13 +121,17 @@ def _given_names(people: Column, kind: str) -> Column:
 
 
 def _parsed(mention: Column) -> Column:
-    def entity(kind: str, written: Column = mention) -> Column:
+    def entity(kind: str | None, written: Column = mention) -> Column:
         return F.struct(F.lit(kind).alias("kind"), written.alias("written"))
 
     choices = []
     for form in FORMATS:
         whole = rf"\A(?:{form.context})({form.value})\z"
-        choices.append(F.when(mention.rlike(whole), entity(form.kind, F.regexp_extract(mention, whole, 1))))
+        found = entity(form.kind, F.regexp_extract(mention, whole, 1))
+        if form.kind == "card":
+            valid = mention.endswith(luhn_digit(F.regexp_replace(mention, r"\D|.$", "")))
+            found = F.when(valid, found).otherwise(entity(None, F.lit("")))
+        choices.append(F.when(mention.rlike(whole), found))
     choices += [F.when(mention.isin(" ".join(lists).split()), entity(kind)) for kind, lists in GIVEN_NAMES.items()]
     choices += [F.when(F.array_contains(kind, mention), entity(kind)) for kind in GIVEN_NAMES]
     return F.coalesce(*choices, entity(SURNAME))

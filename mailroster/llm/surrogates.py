@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailroster.llm.corpus import once, pack, row_key, unpack
-from mailroster.llm.entities import FEMALE_NAME, GIVEN_NAMES, MALE_NAME, NAME_KINDS, find_mentions, mention_pattern
+from mailroster.llm.entities import (
+    FEMALE_NAME,
+    GIVEN_NAMES,
+    MALE_NAME,
+    NAME_KINDS,
+    find_mentions,
+    luhn_digit,
+    mention_pattern,
+)
 from mailroster.operators.joins import lookup
 from mailroster.session import as_table
 
@@ -44,9 +52,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     empty texts stay as they are, and long ones are searched whole.
     """
     mentions = as_table(find_mentions(docs).withColumn("value", _canonical(F.col("kind"), F.col("written"))))
-    surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), key)
+    surrogates = assign_surrogates(mentions.select("kind", "value").dropna().distinct(), key)
     rendered = _rendered(F.col("kind"), F.col("written"), F.col("surrogate")).alias("surrogate")
-    edits = lookup(mentions, surrogates, ["kind", "value"], "inner").groupBy("key")
+    edits = lookup(mentions, surrogates, ["kind", "value"], scatter_by="key").groupBy("key")
     edits = edits.agg(
         F.sort_array(F.collect_set(F.struct("turn", "context", "kind", rendered))).alias("edits"),
         F.collect_set(F.when(F.col("kind").isin(*NAME_KINDS), F.col("written"))).alias("names"),
@@ -55,10 +63,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     text = F.col("doc.text").cast("string")
     between = F.split(text, mention_pattern(F.col("names")))
     parts = F.zip_with(between, "edits", lambda before, edit: F.concat_ws("", before, edit.context, edit.surrogate))
-    made = F.transform("edits", lambda edit: F.struct(edit.kind.alias("kind"), edit.surrogate.alias("surrogate")))
+    real = F.filter("edits", lambda edit: edit.kind.isNotNull())
+    made = F.transform(real, lambda edit: F.struct(edit.kind.alias("kind"), edit.surrogate.alias("surrogate")))
     results = {
         "text": F.when(F.isnull("edits"), text).otherwise(F.concat_ws("", parts)),
-        "n_replaced": F.zeroifnull(F.array_size("edits")).cast("bigint"),
+        "n_replaced": F.zeroifnull(F.array_size(real)).cast("bigint"),
         "replacements": F.coalesce(made, F.array()),
     }
     return unpack(lookup(pack(docs, key=row_key()), edits, "key"), results)
@@ -186,14 +195,7 @@ def _ipv4(value: Column, same_widths: bool) -> Column:
 
 
 def _card(network: Column, account: Column) -> Column:
-    """The number with its Luhn check digit."""
-    digits = F.concat(network, account)
-
-    def counted(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
-
-    total = F.aggregate(F.transform(F.split(F.reverse(digits), ""), counted), F.lit(0), lambda a, b: a + b)
-    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+    return F.concat(network, account, luhn_digit(F.concat(network, account)))
 
 
 def _iban(country: Column, account: Column) -> Column:
