@@ -77,11 +77,18 @@ def unpack(packed: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return computed.select(*own, *results)
 
 
-def sparse_join(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """An inner join in which few ``rows`` find a partner, and most of the others are spared the shuffle.
+def sparse_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """An inner, left or anti join in which few ``rows`` find a partner. Most of the others are spared the shuffle."""
+    possible, unmatched = split_by_keys(rows, table, on)
+    joined = lookup(possible, table, on, how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
 
-    A Bloom filter of at most 2**20 words is broadcast before the exact join. However large the table is, the
-    filter does not grow; it only lets more rows through to the join.
+
+def split_by_keys(rows: DataFrame, table: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner in the table, and those that surely have none.
+
+    A Bloom filter of at most 2**20 words is broadcast. However large the table is, the filter does not grow;
+    it only calls more rows possible.
     """
     hashed = F.xxhash64(on)
     slot = F.pmod(hashed, F.lit(_FILTER_WORDS))
@@ -91,7 +98,7 @@ def sparse_join(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
     bloom = table.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
     passes = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return lookup(rows.join(F.broadcast(bloom), passes, "left_semi"), table, on, "inner")
+    return rows.join(F.broadcast(bloom), passes, "left_semi"), rows.join(F.broadcast(bloom), passes, "left_anti")
 
 
 def sample_per_label(labelled: DataFrame, column: str, limit: int) -> DataFrame:

@@ -10,6 +10,8 @@ agrees with the text around the first occurrence of its outermost chunks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,7 +27,9 @@ from mailroster.session import as_table
 _GEAR = scramble(np.arange(256)).astype(np.uint16)
 _GEAR_BYTES = 16
 _LAST_ID = 2**63 - 1
-# A shorter chunk often recurs by chance, so its first occurrence says little about the passage around it.
+# Shorter chunks would mostly recur by chance.
+_SHORTEST_CHUNK = 20
+# From this length, a chunk's first occurrence is almost surely within the same passage.
 _ANCHOR_BYTES = 32
 
 
@@ -33,14 +37,15 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 220, window: int
     """Cut from ``text`` the passages of at least ``min_bytes`` that have occurred before.
 
     Before means earlier in the same text, or in a document with a lower id. Adds ``removed_spans`` (``start``
-    and ``stop`` as UTF-8 offsets in the old text) and ``removed_bytes``.
+    and ``stop`` as UTF-8 offsets in the old text) and ``removed_bytes``. Unlucky cuts can hide a passage only
+    if it is less than 40 bytes above the limit.
 
     Every row gives one row. Null and empty texts stay as they are, and long ones are chunked whole. A null
     id comes after all others. Rows with the same id, such as repeated rows, take nothing from each other.
     """
     edge_bytes = 2 * window + _GEAR_BYTES
-    if window < 4 or min_bytes <= edge_bytes:
-        raise ValueError("the window must hold a whole character, and a passage more than two windows and a hash")
+    if window < 2 * _SHORTEST_CHUNK or min_bytes <= edge_bytes:
+        raise ValueError("the window must hold two chunks, and a passage more than two windows and a hash")
     chunks = as_table(chunk_texts(docs, window)).select("key", F.inline("chunks"))
     chunks = chunks.withColumn("turn", F.coalesce("key.id", F.lit(_LAST_ID)))
     runs = as_table(_runs(_repeats(chunks), min_bytes - edge_bytes))
@@ -50,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 220, window: int
     found = runs.groupBy("key").agg(F.collect_list(F.struct("start", "stop", "before", "after")).alias("runs"))
 
     marked = (
-        lookup(pack(docs, key=row_key()), found, "key")
+        sparse_join(pack(docs, key=row_key()), as_table(found), "key", "left")
         .withColumn("data", once(F.make_valid_utf8(F.col("doc.text").cast("string")).cast("binary")))
         .withColumn("passages", once(_stretched(F.sort_array("runs"), F.col("data"), min_bytes)))
         .withColumn("spans", once(_without_overlap(F.col("passages"))))
@@ -102,7 +107,14 @@ def _cuts(data: np.ndarray, begins: np.ndarray, padding: int, window: int) -> np
     cuts = np.flatnonzero(cost == _sliding(np.maximum, least, window))
     # Text with a short period ties at every turn. It becomes one chunk instead of very many.
     chosen = cost[cuts]
-    return cuts[(chosen != 0) & (chosen != np.roll(chosen, 1))]
+    return _without_short_chunks(cuts[(chosen != 0) & (chosen != np.roll(chosen, 1))], window)
+
+
+def _without_short_chunks(cuts: np.ndarray, window: int) -> np.ndarray:
+    """Join a short chunk to the next one, where the two fit into a window and it follows no other short one."""
+    lengths = np.diff(cuts, prepend=0)
+    short = lengths < _SHORTEST_CHUNK
+    return cuts[~short | np.roll(short, 1) | (lengths + np.roll(lengths, -1) > window)]
 
 
 def _gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -123,10 +135,12 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _repeats(chunks: DataFrame) -> DataFrame:
-    """The chunks that have occurred before."""
-    holders = chunks.groupBy("digest").agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
-    shared = holders.where("first < last").drop("last")
-    return lookup(chunks, shared, "digest").where("again OR turn > first")
+    """The chunks that have occurred before. Of the many that have not, only the digest is ever shuffled."""
+    fresh = chunks.where("NOT again")
+    holders = fresh.groupBy("digest").agg(F.min("turn").alias("first"), F.count("*").alias("holders"))
+    shared = as_table(holders.where("holders > 1").drop("holders"))
+    elsewhere = sparse_join(fresh, shared, "digest").where("turn > first").drop("first")
+    return elsewhere.unionByName(chunks.where("again"))
 
 
 def _runs(repeats: DataFrame, min_bytes: int) -> DataFrame:
@@ -167,30 +181,32 @@ def _first_contexts(docs: DataFrame, chunks: DataFrame, runs: DataFrame, reach:
 def _stretched(runs: Column, data: Column, min_bytes: int) -> Column:
     """The runs that are long enough once stretched. No word is cut, except in scripts that write no spaces."""
 
-    def is_space(place: Column) -> Column:
-        return (place < 0) | (F.substring(data, place + 1, 1) <= F.lit(b" "))
+    def with_own_context(run: Column) -> Column:
+        # Every use of ``data`` copies it, so a run's surroundings are cut out once. Spaces stand for its ends.
+        space, room = F.lit(b" "), F.least(run.start, F.lit(min_bytes + 1))
+        run = run.withField("left", F.concat(space, F.substring(data, run.start - room + 1, room)))
+        return run.withField("right", F.concat(F.substring(data, run.stop + 1, min_bytes + 1), space))
 
-    def is_break(place: Column) -> Column:
-        return is_space(place - 1) | (F.substring(data, place + 1, 1) >= F.lit(b"\xe0"))
+    def is_break(context: Column, place: Column) -> Column:
+        return (F.substring(context, place - 1, 1) <= F.lit(b" ")) | (F.substring(context, place, 1) >= F.lit(b"\xe0"))
+
+    def farthest(room: Column, agrees: Callable[[Column], Column]) -> Column:
+        return F.array_max(F.array_append(F.filter(F.sequence(F.lit(0), room), agrees), 0))
 
     def stretch(run: Column) -> Column:
         def backwards(n: Column) -> Column:
-            return is_break(run.start - n) & F.endswith(run.before, F.substring(data, run.start - n + 1, n))
+            return is_break(run.left, -n) & F.endswith(run.before, F.substring(run.left, -n, n))
 
         def forwards(n: Column) -> Column:
-            ends_word = is_break(run.stop + n) | is_space(run.stop + n)
-            return ends_word & F.startswith(run.after, F.substring(data, run.stop + 1, n))
-
-        back, on = (
-            F.array_max(F.array_append(F.filter(F.sequence(F.lit(0), F.least(F.length(context), room)), agrees), 0))
-            for context, room, agrees in [
-                (run.before, run.start, backwards),
-                (run.after, F.length(data) - run.stop, forwards),
-            ]
-        )
-        return F.struct((run.start - back).alias("start"), (run.stop + on).alias("stop"), run.start.alias("head"))
-
-    return F.filter(F.transform(runs, stretch), lambda passage: passage.stop - passage.start >= min_bytes)
+            ends_word = is_break(run.right, n + 1) | (F.substring(run.right, n + 1, 1) <= F.lit(b" "))
+            return F.startswith(run.after, F.substring(run.right, 1, n)) & ends_word
+
+        start = run.start - farthest(F.length(run.left) - 1, backwards)
+        stop = run.stop + farthest(F.length(run.right) - 1, forwards)
+        return F.struct(start.alias("start"), stop.alias("stop"), run.start.alias("head"))
+
+    passages = F.transform(F.transform(runs, with_own_context), stretch)
+    return F.filter(passages, lambda passage: passage.stop - passage.start >= min_bytes)
 
 
 def _without_overlap(passages: Column) -> Column:
