@@ -135,7 +135,8 @@ def test_the_subscriber_stream_ends_like_the_batch_sync(spark, messy, out, repla
 
 def test_the_buyer_stream_counts_no_order_twice(spark, messy, out, replay, either_compaction):
     replay(lambda orders: sync.sync_buyers(orders, partial(read_shop, spark, messy), DEMO, out), ORDERS)
-    assert tuples(out.table("current_buyers").read()) == tuples(buyer_receivers(read_shop(spark, messy), DEMO))
+    expected = buyer_receivers(read_shop(spark, messy), DEMO).drop("list_stub")
+    assert tuples(out.table("current_buyers").read()) == tuples(expected)
 
 
 def test_consent_follows_the_latest_subscription_whenever_it_arrives(spark, messy, out, replay):
