@@ -14,6 +14,7 @@ from mailroster.operators.merge import collapse_receivers, receivers_to_send
 from mailroster.operators.touched import rebuild_touched
 from mailroster.schemas import SHOP_EMAIL
 from mailroster.session import as_table
+from mailroster.sources.commit_log import CommitLog
 from mailroster.sources.outbox import Outbox
 from mailroster.sources.tables import Shop
 from mailroster.sources.versioned import OutputFolder
@@ -21,13 +22,15 @@ from mailroster.sources.versioned import OutputFolder
 
 def saved_mark(out: OutputFolder) -> datetime | None:
     """The shop time from which the next run looks for changes; ``None`` before the first run."""
-    marks = out.table("mark")
-    return marks.read().first().mark if marks.last_commit else None
+    marks = _marks(out)
+    latest = marks.last_number()
+    return datetime.fromisoformat(marks.read(latest)["mark"]) if latest else None
 
 
 def save_mark(out: OutputFolder, mark: datetime) -> None:
     """Set the mark. Setting it back makes the next run pick up rows that were entered late."""
-    out.table("mark").replace(out.spark.range(1, numPartitions=1).select(local_time(mark).alias("mark")))
+    marks = _marks(out)
+    marks.add(marks.last_number() + 1, {"mark": mark.isoformat()})
 
 
 def export_since_mark(shop: Shop, config: SyncConfig, out: OutputFolder) -> DataFrame:
@@ -57,3 +60,7 @@ def export_since_mark(shop: Shop, config: SyncConfig, out: OutputFolder) -> Data
     if latest is not None:
         save_mark(out, latest)
     return written
+
+
+def _marks(out: OutputFolder) -> CommitLog:
+    return CommitLog(out.spark, f"{out.path}/_progress/mark")
