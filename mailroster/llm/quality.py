@@ -12,7 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailroster.llm.corpus import WORD_CHARACTER, once, pack, quoted, row_key, text_or_empty, unpack, words_of
+from mailroster.llm.corpus import (
+    WORD_CHARACTER,
+    once,
+    pack,
+    quoted,
+    row_key,
+    sparse_join,
+    text_or_empty,
+    unpack,
+    words_of,
+)
 from mailroster.llm.robust import chi_square_quantile, fit_mcd, squared_distance
 from mailroster.operators.joins import lookup, restrict
 from mailroster.session import as_table
@@ -86,7 +96,7 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     key = row_key(F.to_json(F.struct("lang", "source")))
     verdicts = judge_quality(docs.select(key.alias("key"), "text", "lang", "source"), rules, keep=["key"])
     rejected = as_table(verdicts.where("NOT kept").select("key").distinct())
-    return unpack(lookup(pack(docs, key=key), rejected, "key", "left_anti"), {})
+    return unpack(sparse_join(pack(docs, key=key), rejected, "key", "left_anti"), {})
 
 
 def _with_counts(rows: DataFrame) -> DataFrame:
