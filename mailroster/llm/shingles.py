@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailroster.llm.batches import clean_text, map_values, offsets_for, offsets_of, ranges, rows_as_binaries, scramble
-from mailroster.llm.corpus import digest, pack, text_or_empty, unpack
+from mailroster.llm.corpus import digest, pack, split_by_keys, text_or_empty, unpack
 from mailroster.llm.neighbours import Search, find_classes, load_of, with_classes
 from mailroster.operators.ordering import first_per_key
+from mailroster.session import as_table
 
 _VALUES_PER_LOOK = 32
 # One byte of each MinHash value is kept, so different values agree this often.
@@ -75,10 +76,14 @@ def link_texts(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Exactly one row of each class of ``link_texts``, unchanged: that with the least id. Hashes break ties."""
-    followers = _classes(docs, join).where("NOT leads").select("digest")
+    classes = as_table(_classes(docs, join))
+    possible, unlinked = split_by_keys(pack(docs, digest=digest(text_or_empty())), classes, "digest")
+    # On plain columns, the join can use the window's shuffle.
+    halves = ["high", "low"]
     order = [F.asc_nulls_last("doc.doc_id"), F.xxhash64(F.to_json(F.col("doc").dropFields("text")))]
-    firsts = first_per_key(pack(docs, digest=digest(text_or_empty())), ["digest"], order)
-    return unpack(firsts.join(followers, "digest", "left_anti"), {})
+    firsts = first_per_key(possible.select("doc", "digest.*"), halves, order)
+    leaders = firsts.join(classes.where("NOT leads").select("digest.*"), halves, "left_anti")
+    return unpack(leaders.select("doc").union(unlinked.select("doc")), {})
 
 
 def _items(docs: DataFrame) -> DataFrame:
