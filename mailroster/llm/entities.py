@@ -46,19 +46,33 @@ class Format(NamedTuple):
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_NAME = r"(?i:pass(?:word|wd)|pwd|secret|token|(?:access|api|private|secret)[_-]?key)"
 _ASSIGNMENT = rf"""{_SECRET_NAME}["']? ?(?:= ?|: ?(?=\S{{0,64}}\d))["']?"""
+# How well-known services begin their keys: those of letters and digits alone, and those with separators.
+_PLAIN_KEY_PREFIX = "AKIA|ASIA|gh[oprsu]_|hf_|[rs]k_(?:live|test)_|sk-|xox[abp]-"
+_SEPARATED_KEY_PREFIX = "AIza|github_pat_|glpat-|sk-proj-|xox[abp]-"
+# Countries whose account numbers may hold letters anywhere.
+_LETTERED_IBAN = "(?:CH|CY|FR|GR|IT|LI|LU|LV|MC|MT|RO|SM|TR)"
+_BASE64 = r"[A-Za-z\d+/]"
+# The digit tells an address from a scoped name in source code.
+_FIRST_HEXTET, _HEXTET = r"(?=\p{XDigit}{0,3}\d)\p{XDigit}{4}", r"(?::\p{XDigit}{1,4})"
 # Where several formats fit, the first wins.
 FORMATS = (
     Format("email", "", r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@[\p{L}\d][\p{L}\d.-]{0,200}\.\p{L}{2,24}"),
     Format("secret", _ASSIGNMENT, r"""[^\s"']{5,}[\p{L}\d]"""),
-    Format("secret", "AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-", r"[A-Za-z\d]{16,}"),
+    Format("secret", _SEPARATED_KEY_PREFIX, r"[\w-]{16,512}+"),
+    Format("secret", _PLAIN_KEY_PREFIX, r"[A-Za-z\d]{16,}"),
+    Format("secret", "eyJ", r"[\w-]{8,4096}+\.[\w-]{8,}+\.[\w-]{8,}+"),
+    Format("secret", "Bearer (?!eyJ)", r"(?=[\w.~+/-]{0,64}\d)[\w.~+/-]{19,}[A-Za-z\d]"),
+    Format("secret", r"BEGIN [A-Z ]{0,12}PRIVATE KEY-----\s++", rf"{_BASE64}{{16,}}+(?:\r?\n *+{_BASE64}++)*+"),
+    Format("secret", r"[a-z][a-z\d+]{1,24}+://", r"[^\s:/@]{0,64}+:[^\s/@]{1,128}+@[\p{L}\d.-]{0,200}[\p{L}\d]"),
+    Format("iban", "", rf"{_LETTERED_IBAN}\d\d ?[A-Z\d]{{4}}(?: ?(?![A-Z]{{4}})[A-Z\d]{{4}}){{3,6}}(?: ?\d{{1,3}})?"),
     Format("iban", "", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
     Format("card", "", r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5}"),
     Format("ssn", "", r"\d{3}-\d\d-\d{4}"),
     Format("ipv4", "", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    Format("ipv6", "", r"\d\p{XDigit}{3}(?::\p{XDigit}{1,4}){7}"),
+    Format("ipv6", "", rf"{_FIRST_HEXTET}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"),
     Format("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Format("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"\(?\d(?:[ .()-]{0,2}\d){6,11}"),
-    Format("phone", "0", r"[1-9]\d{1,4}[ /-]\d{6,8}"),
+    Format("phone", "0", r"[1-9](?:\d{1,4}[ /-]\d{6,8}|(?: \d\d){4}|(?:\.\d\d){4})"),
 )
 
 _START, _END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
