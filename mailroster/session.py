@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,6 +46,7 @@ HOT_KEY_ROWS = "spark.mailroster.hotKeyRows"
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
 _JOBS_AT_ONCE = 4
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -112,10 +115,31 @@ def as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, read back by ``reader`` or else by the rows' own session.
 
     Spark then knows the true size when it plans a join, and can broadcast a small result instead of
-    shuffling the large table that it is joined to. The table is removed when the application ends.
+    shuffling the large table that it is joined to. The table is removed when the application ends, or
+    with the ``scratch_scope`` that it is made in.
     """
     path = new_folder(rows.sparkSession, "table")
+    _tables_in_scope.get([]).append(path)
     write_parquet(rows, path)
     files, written = hadoop_path(rows.sparkSession, path)
     files.deleteOnExit(written)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving, the tables that ``as_table`` has made inside and on this thread.
+
+    An application that never ends, such as a stream, would else fill the shared folder. Nothing that is
+    read later may depend on those tables. As a decorator, this gives each call a scope of its own.
+    """
+    made: list[str] = []
+    outer = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(outer)
+        for path in made:
+            files, written = hadoop_path(spark, path)
+            if files.delete(written, True):
+                files.cancelDeleteOnExit(written)

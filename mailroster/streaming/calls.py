@@ -10,7 +10,7 @@ from mailroster.functions.replies import NOT_FOUND, succeeded
 from mailroster.functions.times import as_instant, as_local_time, epoch_seconds
 from mailroster.operators.calls import DELIVERY_KEY, finite_elapsed_ms, is_receiver_call, is_successful_write
 from mailroster.operators.joins import lookup
-from mailroster.session import as_table
+from mailroster.session import as_table, scratch_scope
 from mailroster.sources.versioned import OutputFolder
 from mailroster.streaming.feeds import resumable
 
@@ -65,7 +65,7 @@ def watch_lookups(calls: DataFrame, out: OutputFolder, seconds: int = 60, every:
 
     A lookup is reported as soon as it arrives without its write, and withdrawn if the write turns up,
     however late. Writes are remembered only as the first and last of each time slot, in ``write_slots``.
-    Read the standing reports with ``stalled_lookups``.
+    A batch scans both tables only for its own stretch of time. Read the standing reports with ``stalled_lookups``.
     """
     writes, reports = out.table("write_slots"), out.table("lookup_reports")
     slot = F.floor(epoch_seconds(F.col("sent_at")) / seconds)
@@ -76,6 +76,7 @@ def watch_lookups(calls: DataFrame, out: OutputFolder, seconds: int = 60, every:
             "call_id", *_SLOT_KEY, "sent_at", "http_status", f"({settled}) IS TRUE AS settled"
         )
 
+    @scratch_scope(out.spark)
     def handle(batch: DataFrame, _: int) -> None:
         arrived = as_table(batch, out.spark)
         own_and_previous = "stack(2, slot, sent_at, NULL, slot - 1, NULL, sent_at) AS (slot, last_write, next_write)"
@@ -87,8 +88,10 @@ def watch_lookups(calls: DataFrame, out: OutputFolder, seconds: int = 60, every:
         known_slots = _merge_slots(writes.read().where(F.col("slot").between(earliest, latest)))
         changes = judged(arrived.where("call_kind = 'lookup'").distinct(), known_slots).where("NOT settled")
         if reports.last_commit:
-            changes = changes.union(judged(reports.read().where("NOT settled"), new_slots).where("settled"))
-        reports.upsert(changes, ["call_id"])
+            in_reach = reports.read().where(F.col("slot").between(F.lit(earliest) - 1, latest))
+            changes = changes.union(judged(in_reach.where("NOT settled"), new_slots).where("settled"))
+        # The call decides its slot. As part of the key, the slot can be filtered before versions are merged.
+        reports.upsert(changes, ["call_id", "slot"])
 
     slotted = calls.where(is_receiver_call()).drop("body", "elapsed_ms").withColumn("slot", slot)
     return resumable(slotted, out, "lookup_reports", every).foreachBatch(handle).start()

@@ -19,7 +19,7 @@ from mailroster.operators.profiles import buyer_accounts, exclude_marketplace_ac
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.operators.touched import email_set, rebuild_receivers, rebuild_touched
 from mailroster.schemas import SHOP_EMAIL
-from mailroster.session import as_table
+from mailroster.session import as_table, scratch_scope
 from mailroster.sources.receivers import update_group, without_erased
 from mailroster.sources.tables import Shop
 from mailroster.sources.versioned import OutputFolder, VersionedTable
@@ -41,6 +41,7 @@ def sync_stream(
     ``load_shop`` opens anew for each batch, so it does not matter when or how often a notice comes.
     """
 
+    @scratch_scope(out.spark)
     def handle(batch: DataFrame, _: int) -> None:
         rebuilt = rebuild_touched(load_shop(), as_table(batch, out.spark), config)
         update_group(groups, without_erased(rebuilt, out), email_set(rebuilt), config.group_id)
@@ -67,6 +68,7 @@ def sync_subscribers(
     config = replace(config, include_subscribers=True, include_buyers=False)
     seen, quarantine = out.table("subscriptions_seen"), out.table("subscription_quarantine")
 
+    @scratch_scope(out.spark)
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = seen.append(batch, batch_id=batch_id) if lacks_batch(seen, batch_id) else as_table(batch, out.spark)
         arrived = arrived.selectExpr(f"'{SUBSCRIBER}' AS audience", "customers_id", f"{SHOP_EMAIL} AS email")
@@ -90,6 +92,7 @@ def sync_buyers(
     """
     progress, buyers = out.table("buyer_progress"), out.table("current_buyers")
 
+    @scratch_scope(out.spark)
     def handle(batch: DataFrame, batch_id: int) -> None:
         shop, arrived = load_shop(), as_table(batch, out.spark)
         touched = arrived.select("customers_id").distinct()

@@ -2,10 +2,11 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from mailroster.session import as_table, shared_folder
+from mailroster.session import as_table, scratch_scope, shared_folder
 from mailroster.sources import versioned
 from tests.support import frame, tuples
 
@@ -101,6 +102,18 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in as_table(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_tables_made_inside_even_after_an_error(spark, out):
+    before = as_table(spark.range(1))
+    with pytest.raises(RuntimeError, match="stopped"), scratch_scope(spark):
+        inside = as_table(before)
+        with scratch_scope(spark):
+            as_table(inside)
+        files, stored = inside.inputFiles(), out.table("t").replace(inside)
+        raise RuntimeError("stopped")
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert tuples(before) == tuples(stored) == tuples(as_table(before)) == [(0,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

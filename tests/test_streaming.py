@@ -19,6 +19,7 @@ from mailroster.operators.audiences import buyer_receivers
 from mailroster.operators.merge import flatten
 from mailroster.plans.export.table_sync import sync_audience
 from mailroster.schemas import SCALARS, SHOP_EMAIL, TABLES
+from mailroster.session import shared_folder
 from mailroster.sources import versioned
 from mailroster.sources.receivers import open_groups
 from mailroster.sources.tables import read_group_receivers, table_path
@@ -54,7 +55,11 @@ def feeds(spark, tmp_path):
 def replay(messy, feeds, out, monkeypatch):
     """Feed whole tables in two runs. Where the job upserts, the second dies just after doing so and is repeated."""
 
+    def scratch_tables():
+        return set(Path(shared_folder(out.spark)).glob("mailroster/table-*"))
+
     def run(start, *tables, upserts=True):
+        scratch = scratch_tables()
         start(*(feeds.send(table, rows_of(messy, table)[::2]) for table in tables)).awaitTermination()
         streams = [feeds.send(table, rows_of(messy, table)[1::2]) for table in tables]
         if upserts:
@@ -66,6 +71,7 @@ def replay(messy, feeds, out, monkeypatch):
         written = set(Path(out.path).rglob("*.parquet"))
         start(*streams).awaitTermination()
         assert set(Path(out.path).rglob("*.parquet")) == written
+        assert scratch_tables() == scratch
 
     return run
 
@@ -207,3 +213,15 @@ def test_a_lookup_is_reported_until_its_write_arrives(spark, messy, out, replay,
     found = calls.stalled_lookups(out)
     assert tuples(found) == sorted_rows(tuple(call[name] for name in found.columns) for call in stalled)
     assert 0 < len(stalled) < len(lookups)
+
+
+def test_a_late_write_withdraws_a_report_from_the_slot_before_its_own(out, feeds):
+    def arrive(*logged):
+        receiver = {"run_id": 1, "group_id": "g1", "email": BEN, "http_status": 200}
+        rows = [receiver | {"call_id": n, "call_kind": kind, "sent_at": sent} for n, kind, sent in logged]
+        calls.watch_lookups(feeds.send(CALLS, rows), out).awaitTermination()
+        return tuples(calls.stalled_lookups(out).select("call_id"))
+
+    assert arrive((1, "lookup", datetime(2023, 1, 1, 0, 0, 50)), (2, "lookup", datetime(2023, 1, 2))) == [(1,), (2,)]
+    assert arrive() == [(1,), (2,)]
+    assert arrive((3, "update", datetime(2023, 1, 1, 0, 1, 10))) == [(2,)]
