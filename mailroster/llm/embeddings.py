@@ -86,8 +86,9 @@ def link_embeddings(
         return [rows_as_binaries(quantiser.codes(_units(lists, dimensions)))]
 
     coded = map_values(items, F.col("content"), encode, "code binary", items.columns[:-1])
-    rerank = partial(_similar_enough, threshold, dimensions)
-    search = Search(len(quantiser.rotations), math.ceil(key_bits / 8), quantiser.close, rerank)
+    # Two vectors within half the allowed angle of a third are linked.
+    rerank, half_angle = partial(_cosines, dimensions), math.cos(math.acos(threshold) / 2)
+    search = Search(len(quantiser.rotations), math.ceil(key_bits / 8), quantiser.close, rerank, threshold, half_angle)
     classed = with_classes(rows, find_classes(coded, items.select("digest", "content"), search))
     return classed.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "id <=> class_id AS kept")
 
@@ -141,11 +142,9 @@ def _normalised(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
 
 
-def _similar_enough(
-    threshold: float, dimensions: int, lists: pa.Array, tiles: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
+def _cosines(dimensions: int, lists: pa.Array, tiles: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     units, cosines = _units(lists, dimensions), np.zeros(len(left))
     for first, stop in pairwise([*tiles, len(units)]):
         own = slice(*left.searchsorted([first, stop]))
         cosines[own] = (units[first:stop] @ units[first:stop].T)[left[own] - first, right[own] - first]
-    return cosines >= threshold
+    return cosines

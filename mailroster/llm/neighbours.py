@@ -7,6 +7,10 @@ is examined only in the first table in which it meets, and thus exactly once.
 The tiles are visited twice. With the codes alone they name the items that have a plausible partner. Only
 those fetch their content, for the exact comparison. Pairs never become rows: a tile returns, for each item,
 its number of links and one edge that keeps it connected.
+
+A crowd of near copies would still cost the square of its size. So its items are first compared with the most
+central one, and those close to that pivot form a *core*. By the triangle inequality they are all linked with
+each other, and their pairs are counted without being visited.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ from mailroster.session import as_table
 
 _BLOCK_LOAD = 1024
 _BYTES_PER_LOAD = 4096
+_CROWD_SIZE = 256
+_ROUNDING_MARGIN = 1e-9
 _PAIRS_AT_ONCE = 1 << 15
 
 
@@ -34,14 +40,19 @@ _PAIRS_AT_ONCE = 1 << 15
 class Search:
     """How codes are cut, and how pairs are tested. Pairs are given as two arrays of row numbers.
 
-    ``plausible(codes, left, right)`` sees a matrix of code bytes. ``linked(contents, tiles, left, right)``
-    decides exactly; its pairs come sorted by ``left``, and ``tiles`` has the row at which each tile begins.
+    ``plausible(codes, left, right)`` sees a matrix of code bytes. ``similarity(contents, tiles, left, right)``
+    is exact; its pairs come sorted by ``left``, and ``tiles`` has the row at which each tile begins.
+
+    Pairs are linked from ``threshold`` on. Two items above ``core_threshold`` with a third must be linked. Where
+    only classes matter, ``threshold`` may serve for both: cores then grow larger, and link counts too high.
     """
 
     tables: int
     key_bytes: int
     plausible: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
-    linked: Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    similarity: Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+    threshold: float
+    core_threshold: float
 
 
 def load_of(content_bytes: Column) -> Column:
@@ -58,21 +69,24 @@ def find_classes(coded: DataFrame, contents: DataFrame, search: Search) -> DataF
     """
     copies = coded.groupBy("digest", "code", "load", "scope").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
     nodes = as_table(copies.withColumn("node", F.monotonically_increasing_id()))
+    sizes = _entries(nodes, search).groupBy("bucket").agg(F.count("*").alias("size"), F.sum("load").alias("load"))
+    buckets = as_table(sizes.where("size > 1"))
+    nodes = _with_cores(nodes, contents, buckets, search)
 
-    placed = lookup(_place_in_tiles(nodes, search), nodes.select("node", "load", "code"), "node", "inner")
+    tiled = _place_in_tiles(nodes, buckets, search)
+    placed = lookup(tiled, nodes.select("node", "core", "load", "code"), "node", "inner")
     shortlist = as_table(_visit(placed, _shortlist, search, "tile bigint, side int, table int, node bigint"))
-    wanted = as_table(restrict(nodes.drop("scope", "id"), shortlist.select("node").distinct()))
-    fetched = sparse_join(contents, wanted, "digest").dropDuplicates(["node"])
-    filled = lookup(shortlist, fetched.drop("digest"), "node", "inner")
-    found = as_table(_visit(filled, _verify, search, "node bigint, root bigint, links bigint"))
+    filled = _with_contents(shortlist, nodes, contents)
+    found = as_table(_visit(filled, _verify, search, "node bigint, core bigint, root bigint, links bigint"))
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(found.select("node", "root"))
+    components = connected_components(found.select("core", "root")).toDF("core", "component")
+    core_sizes = nodes.groupBy("core").agg(F.sum("copies").alias("core_size")).where("core_size > 1")
+    linked = lookup(nodes.join(links, "node", "left"), core_sizes, "core").where("core_size > 1 OR links > 0")
     members = as_table(
-        nodes.join(links, "node", "left")
-        .where("copies > 1 OR links > 0")
-        .join(components, "node", "left")
-        .selectExpr("digest", "id", "coalesce(component, node) AS component", "copies - 1 + nvl(links, 0) AS n_links")
+        lookup(linked, components, "core").selectExpr(
+            "digest", "id", "nvl(component, core) AS component", "nvl(core_size, 1) - 1 + nvl(links, 0) AS n_links"
+        )
     )
     leaders = members.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "digest")).alias("leader"))
     led = lookup(members, leaders, "component", "inner")
@@ -87,20 +101,66 @@ def with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def _place_in_tiles(nodes: DataFrame, search: Search) -> DataFrame:
-    """Put each node into all tiles of its block. Its ``side`` is 0 where the block meets itself, else -1 or 1."""
+def _entries(nodes: DataFrame, search: Search) -> DataFrame:
+    """Each node once per ``table``, with its ``bucket`` there."""
     key = F.substring("code", F.col("table") * search.key_bytes + 1, search.key_bytes)
     entries = nodes.withColumn("table", F.explode(F.lit(list(range(search.tables)))))
-    entries = entries.select("node", "load", "table", F.xxhash64("scope", "table", key).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("load").alias("load"))
-    shared = as_table(sizes.where("size > 1").select("bucket", F.ceil(F.col("load") / _BLOCK_LOAD).alias("blocks")))
-    members = sparse_join(entries, shared, "bucket").selectExpr(
-        "*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
+    return entries.withColumn("bucket", F.xxhash64("scope", "table", key))
+
+
+def _with_cores(nodes: DataFrame, contents: DataFrame, buckets: DataFrame, search: Search) -> DataFrame:
+    """Add whether a node is ``near_pivot``, and as its ``core`` that pivot or else itself."""
+    crowded = buckets.where(F.col("size") > _CROWD_SIZE).select("bucket", "size")
+    if crowded.isEmpty():
+        return nodes.selectExpr("*", "false AS near_pivot", "node AS core")
+    chosen = as_table(_choose_pivots(sparse_join(_entries(nodes, search), crowded, "bucket")))
+    blocks = chosen.groupBy("pivot").agg(F.ceil(F.sum("load") / _BLOCK_LOAD).alias("blocks"))
+    pivots = blocks.selectExpr("`pivot`", "explode(sequence(0, blocks - 1)) AS block", "-1 AS side", "`pivot` AS node")
+    others = lookup(chosen, blocks, "pivot", "inner").selectExpr("`pivot`", "pmod(xxhash64(node), blocks)", "1", "node")
+    placed = as_table(pivots.union(others).select(F.xxhash64("pivot", "block").alias("tile"), "side", "node"))
+    near = _visit(_with_contents(placed, nodes, contents), _near_pivot, search, "node bigint, core bigint")
+    marks = {"near_pivot": F.isnotnull("core"), "core": F.coalesce("core", "node")}
+    return as_table(nodes.join(near, "node", "left").withColumns(marks))
+
+
+def _choose_pivots(crowd: DataFrame) -> DataFrame:
+    """Each node's ``pivot``: of the nodes that it meets in crowded buckets, the one whose buckets are fullest."""
+    rank = F.struct(F.sum("size").alias("met"), F.col("digest"), F.col("node")).alias("rank")
+    crowd = as_table(crowd.select("bucket", "size", "node", "digest", "load"))
+    ranks = crowd.groupBy("node", "digest").agg(rank).drop("digest")
+    central = lookup(crowd, ranks, "node", "inner").groupBy("bucket").agg(F.max("rank").alias("rank"))
+    return lookup(crowd, central, "bucket", "inner").groupBy("node", "load").agg(F.max("rank").node.alias("pivot"))
+
+
+def _place_in_tiles(nodes: DataFrame, buckets: DataFrame, search: Search) -> DataFrame:
+    """Put each node into all tiles of its block. Its ``side`` is 0 where the block meets itself, else -1 or 1.
+
+    A bucket's largest core has *closed* blocks of its own, which meet only the *open* blocks of the other nodes.
+    """
+    cores = _entries(nodes.where("near_pivot"), search).groupBy("bucket", "core").agg(F.sum("load").alias("load"))
+    largest = cores.groupBy("bucket").agg(F.max(F.struct("load", "core")).alias("largest"))
+    layouts = buckets.join(largest, "bucket", "left").selectExpr(
+        "bucket",
+        "largest.core AS closed_core",
+        f"ceil(nvl(largest.load, 0) / {_BLOCK_LOAD}) AS closed",
+        f"ceil((load - nvl(largest.load, 0)) / {_BLOCK_LOAD}) AS open",
+    )
+    members = sparse_join(_entries(nodes, search), as_table(layouts.where("open > 0")), "bucket").selectExpr(
+        "*",
+        "IF(core = closed_core, open + pmod(xxhash64(node), closed), pmod(xxhash64(node), open)) AS block",
+        "explode(sequence(0, IF(core = closed_core, open, open + closed) - 1)) AS other",
     )
     tile = "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile"
     return members.selectExpr(tile, "int(sign(block - other)) AS side", "table", "node")
 
 
+def _with_contents(placed: DataFrame, nodes: DataFrame, contents: DataFrame) -> DataFrame:
+    """Fetch the content of the nodes in a table of tiles. That of all others is only scanned."""
+    wanted = as_table(restrict(nodes.drop("scope", "id"), placed.select("node").distinct()))
+    fetched = sparse_join(contents, wanted, "digest").dropDuplicates(["node"])
+    return lookup(placed, fetched.drop("digest"), "node", "inner")
+
+
 def _visit(rows: DataFrame, work: Callable[[pa.Table, Search], pa.Table], search: Search, results: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
@@ -134,19 +194,32 @@ def _shortlist(rows: pa.Table, search: Search) -> pa.Table:
     return rows.select(["tile", "side", "table", "node"]).filter(paired)
 
 
+def _near_pivot(rows: pa.Table, search: Search) -> pa.Table:
+    """Compare the first row of each tile, its pivot, with the others."""
+    starts, nodes = _tile_starts(rows), rows["node"].to_numpy()
+    others = np.flatnonzero(rows["side"].to_numpy() > 0)
+    pivots = starts[starts.searchsorted(others, "right") - 1]
+    similarity = search.similarity(rows["content"].combine_chunks(), starts, pivots, others)
+    near = similarity >= search.core_threshold + _ROUNDING_MARGIN
+    return pa.table({"node": nodes[others[near]], "core": nodes[pivots[near]]})
+
+
 def _verify(rows: pa.Table, search: Search) -> pa.Table:
+    """Each node's number of ``links`` outside its core, and the least core that they lead to as ``root``."""
     left, right = _candidates(rows, search)
-    linked = search.linked(rows["content"].combine_chunks(), _tile_starts(rows), left, right)
+    linked = search.similarity(rows["content"].combine_chunks(), _tile_starts(rows), left, right) >= search.threshold
     nodes, first_row, number = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
     left, right, copies = number[left[linked]], number[right[linked]], rows["copies"].to_numpy()[first_row]
     links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    roots = nodes[_least_connected(len(nodes), left, right)]
-    return pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
+    cores, core_of = np.unique(rows["core"].to_numpy()[first_row], return_inverse=True)
+    roots = cores[_least_connected(len(cores), core_of[left], core_of[right])]
+    found = {"node": nodes, "core": cores[core_of], "root": roots[core_of], "links": links.astype(np.int64)}
+    return pa.table(found).filter(links > 0)
 
 
 def _candidates(rows: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarray]:
-    """The plausible pairs of rows that share a tile and have met in no earlier table."""
-    side, table = rows["side"].to_numpy(), rows["table"].to_numpy()
+    """The plausible pairs of rows that share a tile but no core, and have met in no earlier table."""
+    side, table, core = (rows[name].to_numpy() for name in ("side", "table", "core"))
     codes = bytes_of(rows["code"].combine_chunks())[0].reshape(len(rows), -1)
     keys = np.zeros((len(rows), search.tables, 8), np.uint8)
     keys[:, :, : search.key_bytes] = codes[:, : search.tables * search.key_bytes].reshape(len(rows), search.tables, -1)
@@ -163,7 +236,7 @@ def _candidates(rows: pa.Table, search: Search) -> tuple[np.ndarray, np.ndarray]
         for earlier in range(table[start:stop].max()):
             new = (table[left] <= earlier) | (keys[earlier][left] != keys[earlier][right])
             left, right = left[new], right[new]
-        plausible = search.plausible(codes, left, right)
+        plausible = (core[left] != core[right]) & search.plausible(codes, left, right)
         found.append((left[plausible], right[plausible]))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
 

@@ -70,13 +70,14 @@ def link_texts(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     Every row gives one row and counts as a document, so repeated rows link with each other. Null and blank
     texts are copies of each other. Long texts are compared whole. A null id names a class only if it has no other.
     """
-    classed = with_classes(_items(docs), _classes(docs, join))
+    # Jaccard distance is a metric, so two texts within half the allowed distance of a third are linked.
+    classed = with_classes(_items(docs), _classes(docs, join, core_threshold=(1 + join.threshold) / 2))
     return classed.selectExpr("id AS doc_id", "class_id", "n_links", "leads AND id <=> class_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Exactly one row of each class of ``link_texts``, unchanged: that with the least id. Hashes break ties."""
-    classes = as_table(_classes(docs, join))
+    classes = as_table(_classes(docs, join, core_threshold=join.threshold).select("digest", "leads"))
     possible, unlinked = split_by_keys(pack(docs, digest=digest(text_or_empty())), classes, "digest")
     # On plain columns, the join can use the window's shuffle.
     halves = ["high", "low"]
@@ -92,12 +93,13 @@ def _items(docs: DataFrame) -> DataFrame:
     return docs.select(*columns).toDF("id", "digest", "load", "scope", "text")
 
 
-def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _classes(docs: DataFrame, join: JaccardJoin, core_threshold: float) -> DataFrame:
     items = _items(docs)
     coded = map_values(items, clean_text(), partial(_signatures, join), "code binary", items.columns[:-1], 1 << 19)
     looks = [*range(_VALUES_PER_LOOK, join.hashes, _VALUES_PER_LOOK), join.hashes]
     plausible = partial(_survive_pruning, {compared: join.least_agreements(compared) for compared in looks})
-    search = Search(join.hashes // join.band_width, join.band_width, plausible, partial(_similar_enough, join))
+    bands = join.hashes // join.band_width
+    search = Search(bands, join.band_width, plausible, partial(_jaccard, join.words), join.threshold, core_threshold)
     return find_classes(coded, items.select("digest", clean_text().alias("content")), search)
 
 
@@ -133,10 +135,8 @@ def _survive_pruning(needed: dict[int, int], codes: np.ndarray, left: np.ndarray
     return alive
 
 
-def _similar_enough(
-    join: JaccardJoin, texts: pa.Array, tiles: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> np.ndarray:
-    shingles, offsets = _shingles(texts, join.words)
+def _jaccard(words: int, texts: pa.Array, tiles: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    shingles, offsets = _shingles(texts, words)
     ordered = (np.sort(shingles[start:stop]) for start, stop in pairwise(offsets))
     sets = [own[np.append(True, own[1:] != own[:-1])] for own in ordered]
     shared = np.zeros(len(left))
@@ -144,7 +144,7 @@ def _similar_enough(
         own = slice(*left.searchsorted([first, stop]))
         shared[own] = _intersection_sizes(sets[first:stop], left[own] - first, right[own] - first)
     sizes = np.array([len(own) for own in sets])
-    return shared / (sizes[left] + sizes[right] - shared) >= join.threshold
+    return shared / (sizes[left] + sizes[right] - shared)
 
 
 def _intersection_sizes(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -16,9 +16,11 @@ from tests.support import frame, sorted_rows, tuples
 VECTORS = "vec_id bigint, embedding array<float>, label int, digest string, kept string"
 
 
-@pytest.fixture
-def small_blocks(monkeypatch):
+@pytest.fixture(params=["tiles alone", "with cores"])
+def small_blocks(monkeypatch, request):
     monkeypatch.setattr(neighbours, "_BLOCK_LOAD", 16)
+    if request.param == "with cores":
+        monkeypatch.setattr(neighbours, "_CROWD_SIZE", 2)
 
 
 def edited(seed, length, changes, chance):
@@ -45,7 +47,24 @@ def test_text_links_equal_those_of_all_pairs(spark, small_blocks):
     shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(range(len(rows)), 2)}
     links = [(a, b) for (a, b), n in shared.items() if 5 * n >= 4 * (len(sets[a]) + len(sets[b]) - n)]
     found = link_texts(documents(spark, rows)).select("doc_id", "n_links", "class_id")
-    assert tuples(found) == sorted_rows(classes_of([row[0] for row in rows], links))
+    expected = classes_of([row[0] for row in rows], links)
+    assert tuples(found) == sorted_rows(expected)
+    kept = drop_near_duplicates(documents(spark, rows[: len(texts)])).select("doc_id")
+    assert tuples(kept) == sorted_rows({(least,) for _, _, least in expected[: len(texts)]})
+
+
+def test_a_tight_crowd_is_counted_without_visiting_its_pairs(spark, monkeypatch):
+    tiled, place_in_tiles = [], neighbours._place_in_tiles
+
+    def recording(*arguments):
+        tiled.append(place_in_tiles(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(neighbours, "_place_in_tiles", recording)
+    text = prose("crowd", 100)
+    found = link_texts(documents(spark, [(n, f"{text} copy{n}") for n in range(3000)]))
+    assert tuples(found) == sorted_rows((n, 0, 2999, n == 0) for n in range(3000))
+    assert tiled[0].isEmpty()
 
 
 def test_exactly_one_row_of_each_class_stays(spark):
