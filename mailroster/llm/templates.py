@@ -27,18 +27,17 @@ class TemplateRules:
 
     Tokens with a digit, ``@`` or ``://`` are always variable. The first ``depth`` tokens choose the leaf. Of a
     line's other tokens, the share ``similarity`` that is most common in the leaf is constant, with all that
-    are as common; the rest is variable. A template recurs if ``min_docs`` documents have it. Lines with fewer
-    than ``min_tokens`` tokens, or with variable ones only, have no template.
+    are as common; the rest is variable. A template recurs if ``min_docs`` documents have it. A line that is
+    left without a constant token is its own template, so it recurs only word for word. Blank lines have none.
     """
 
     depth: int = 3
     similarity: float = 0.5
     min_docs: int = 5
-    min_tokens: int = 3
 
     def __post_init__(self) -> None:
-        if self.depth < 1 or self.min_tokens < 1 or self.min_docs < 2 or not 0 < self.similarity <= 1:
-            raise ValueError("depth and min_tokens must be positive, min_docs at least 2, and similarity in (0, 1]")
+        if self.depth < 1 or self.min_docs < 2 or not 0 < self.similarity <= 1:
+            raise ValueError("depth must be positive, min_docs at least 2, and similarity in (0, 1]")
 
 
 def drop_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(), keep_first: bool = False) -> DataFrame:
@@ -70,12 +69,15 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     lines = _lines(docs, rules)
     # A leaf with fewer lines than ``min_docs`` has no recurring template. Most prose ends here, as one number.
     busy = as_table(lines.groupBy("leaf").count().where(F.col("count") >= rules.min_docs).select("leaf"))
-    masked = _masked(words_of(F.col("line"))).alias("line")
-    candidates = as_table(sparse_join(lines, busy, "leaf").select("key", "line_no", "leaf", masked))
+    candidates = sparse_join(lines, busy, "leaf").withColumn("masked", once(_masked(words_of(F.col("line")))))
+    # Only a line that opens with a variable token can be left without a constant one.
+    wording = F.when(F.col("masked").startswith(WILDCARD), F.concat_ws(" ", words_of(F.col("line")))).alias("wording")
+    candidates = as_table(candidates.select("key", "line_no", "leaf", F.col("masked").alias("line"), wording))
     candidates = candidates.withColumn("form", F.xxhash64("line"))
 
     forms = as_table(candidates.groupBy("leaf", "form", "line").agg(F.count("*").alias("copies")))
-    parsed = as_table(lookup(candidates.drop("line"), _templates(forms, rules), ["leaf", "form"], "inner"))
+    parsed = lookup(candidates.drop("line"), _templates(forms, rules), ["leaf", "form"], "inner")
+    parsed = as_table(parsed.select("key", "line_no", F.coalesce("template", "wording").alias("template")))
     holders = parsed.select("template", "key").distinct()
     first_key = F.min(F.struct(F.isnull("key.id"), "key")).key.alias("first_key")
     counted = holders.groupBy("template").agg(F.count("*").alias("n_docs"), first_key)
@@ -84,11 +86,11 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
 
 
 def _lines(docs: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The lines that are long enough to parse, each with its ``leaf``."""
+    """The lines that are not blank, each with its ``leaf``."""
     lines = docs.select(row_key().alias("key"), "text").select(
         "key", F.posexplode(F.split(text_or_empty(), "\n")).alias("line_no", "line")
     )
-    lines = lines.withColumn("tokens", once(words_of(F.col("line")))).where(F.size("tokens") >= rules.min_tokens)
+    lines = lines.withColumn("tokens", once(words_of(F.col("line")))).where(F.size("tokens") > 0)
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, rules.depth)))
     return lines.select("key", "line_no", "line", once(leaf).alias("leaf"))
 
@@ -98,7 +100,7 @@ def _masked(tokens: Column) -> Column:
 
 
 def _templates(forms: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` of each different line."""
+    """The ``template`` of each different line, or null if none of its tokens is constant."""
     fields = forms.select("leaf", "form", "copies", F.posexplode(F.split("line", " ")).alias("place", "token"))
     counts = fields.groupBy("leaf", "place", "token").agg(F.sum("copies").alias("support"))
     counted = lookup(fields, counts, ["leaf", "place", "token"], "inner")
@@ -109,5 +111,5 @@ def _templates(forms: DataFrame, rules: TemplateRules) -> DataFrame:
     needed = F.get(supports, F.ceil(F.size(supports) * rules.similarity).cast("int") - 1)
     tokens = F.transform("fields", lambda f: F.when(f.support < F.col("needed"), WILDCARD).otherwise(f.token))
     generalised = lines.withColumn("needed", once(needed)).withColumn("tokens", once(tokens))
-    with_constant = generalised.where(F.exists("tokens", lambda token: token != WILDCARD))
-    return with_constant.select("leaf", "form", F.concat_ws(" ", "tokens").alias("template"))
+    has_constant = F.exists("tokens", lambda token: token != WILDCARD)
+    return generalised.select("leaf", "form", F.when(has_constant, F.concat_ws(" ", "tokens")).alias("template"))

@@ -16,7 +16,7 @@ def page(n):
         (f"Posted by user {prose((n, 'same leaf'), 5)}", False),
         (f" Page {n}  of\t{n + 7}\r", True),
         (f"{n} 2 3", False),
-        ("Too short", False),
+        ("Read more", True),
         ("In only four documents" if n < 4 else prose((n, "end"), 4), False),
     ]
 
@@ -29,12 +29,13 @@ def test_variable_fields_are_generalised(spark):
     assert tuples(recurring_lines(documents(spark, PAGES)).select("template", "n_docs").distinct()) == [
         ("Page <*> of <*>", 8),
         ("Posted by user <*> in the <*> section", 8),
+        ("Read more", 8),
     ]
 
 
 @pytest.mark.parametrize("keep_first", [False, True])
 def test_only_templates_that_recur_across_documents_are_dropped(spark, keep_first):
-    expected = [(n, "\n".join(line for line, recurs in page(n) if not recurs), 2) for n in range(8)]
+    expected = [(n, "\n".join(line for line, recurs in page(n) if not recurs), 3) for n in range(8)]
     if keep_first:
         expected[0] = (*PAGES[0], 0)
     expected += [(None, "", 1), *((*row[:2], 0) for row in UNCHANGED)]
@@ -44,5 +45,18 @@ def test_only_templates_that_recur_across_documents_are_dropped(spark, keep_firs
     )
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_short_lines_and_those_of_variable_tokens_recur_like_any_other(spark, keep_first):
+    # The address is made up for the test.
+    shared = ["Advertisement", "版权所有", "©2024版权所有", "https://shop.example/terms", "1 2 3"]
+    own = [f"{prose(n, 1)}\n \n{n}\n{n} 5 6" + "\nSeldom\n404" * (n < 4) for n in range(5)]
+    rows = [(n, "\n".join([text, *shared, f"Page {n}"])) for n, text in enumerate(own)]
+    expected = [(n, text, 6) for n, text in enumerate(own)]
+    if keep_first:
+        expected[0] = (*rows[0], 0)
+    found = drop_template_lines(documents(spark, rows), keep_first=keep_first)
+    assert tuples(found.select("doc_id", "text", "n_dropped_lines")) == expected
+
+
 def test_an_empty_table(spark):
     assert drop_template_lines(documents(spark, [])).collect() == []
