@@ -6,6 +6,9 @@ cutting at a fixed bit pattern, this puts a cut into every window, so a long rep
 
 A passage seldom begins or ends at a cut. So each run is finally stretched, byte by byte, for as long as it
 agrees with the text around the first occurrence of its outermost chunks.
+
+Two kinds of passage need not hold a whole chunk: periodic text, where the least hash ties at every turn, and
+many words in few bytes. There, every excerpt that is just long enough to be a passage gets a digest as well.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailroster.llm.batches import bytes_of, clean_text, lists_from, map_values, scramble
+from mailroster.llm.batches import bytes_of, clean_text, lists_from, map_values, ranges, scramble
 from mailroster.llm.corpus import once, pack, row_key, sparse_join, unpack
 from mailroster.operators.joins import lookup
 from mailroster.session import as_table
@@ -31,14 +34,17 @@ _LAST_ID = 2**63 - 1
 _SHORTEST_CHUNK = 20
 # From this length, a chunk's first occurrence is almost surely within the same passage.
 _ANCHOR_BYTES = 32
+# So many words are a passage, however few bytes they take.
+_PASSAGE_WORDS = 51
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 220, window: int = 64) -> DataFrame:
-    """Cut from ``text`` the passages of at least ``min_bytes`` that have occurred before.
+    """Cut from ``text`` the passages of at least ``min_bytes``, or of over 50 words, that have occurred before.
 
     Before means earlier in the same text, or in a document with a lower id. Adds ``removed_spans`` (``start``
     and ``stop`` as UTF-8 offsets in the old text) and ``removed_bytes``. Unlucky cuts can hide a passage only
-    if it is less than 40 bytes above the limit.
+    if it has at most 50 words and is less than 40 bytes above the limit. A passage may overlap its earlier
+    occurrence, so of a phrase that is repeated on and on, only the first turn stays.
 
     Every row gives one row. Null and empty texts stay as they are, and long ones are chunked whole. A null
     id comes after all others. Rows with the same id, such as repeated rows, take nothing from each other.
@@ -46,19 +52,25 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 220, window: int
     edge_bytes = 2 * window + _GEAR_BYTES
     if window < 2 * _SHORTEST_CHUNK or min_bytes <= edge_bytes:
         raise ValueError("the window must hold two chunks, and a passage more than two windows and a hash")
-    chunks = as_table(chunk_texts(docs, window)).select("key", F.inline("chunks"))
-    chunks = chunks.withColumn("turn", F.coalesce("key.id", F.lit(_LAST_ID)))
+    hashed = as_table(chunk_texts(docs, window, min_bytes)).withColumn("turn", F.coalesce("key.id", F.lit(_LAST_ID)))
+    chunks, excerpts = (hashed.select("key", "turn", F.inline(parts)) for parts in ("chunks", "excerpts"))
     runs = as_table(_runs(_repeats(chunks), min_bytes - edge_bytes))
     contexts = as_table(_first_contexts(docs, chunks, runs, min_bytes))
     for anchor, side in (("head", "before"), ("tail", "after")):
         runs = lookup(runs, contexts.select(F.col("digest").alias(anchor), side), anchor, "inner")
-    found = runs.groupBy("key").agg(F.collect_list(F.struct("start", "stop", "before", "after")).alias("runs"))
+    found = (
+        runs.selectExpr("key", "struct(start, stop, before, after) AS run")
+        .unionByName(_repeats(excerpts).selectExpr("key", "struct(start, stop) AS excerpt"), allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.collect_list("run").alias("runs"), F.collect_set("excerpt").alias("excerpts"))
+    )
 
     marked = (
         sparse_join(pack(docs, key=row_key()), as_table(found), "key", "left")
         .withColumn("data", once(F.make_valid_utf8(F.col("doc.text").cast("string")).cast("binary")))
         .withColumn("passages", once(_stretched(F.sort_array("runs"), F.col("data"), min_bytes)))
-        .withColumn("spans", once(_without_overlap(F.col("passages"))))
+        .withColumn("apart", once(_without_overlap(F.col("passages"))))
+        .withColumn("spans", once(_with_excerpts(F.col("apart"), F.col("excerpts"))))
     )
     removed = F.coalesce("spans", F.array().cast("array<struct<start:int,stop:int>>"))
     results = {
@@ -69,45 +81,90 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 220, window: int
     return unpack(marked, results)
 
 
-def chunk_texts(docs: DataFrame, window: int) -> DataFrame:
-    """Each row's ``key`` and ``chunks``: their byte range, digest, and whether the text had them before."""
-    results = "chunks array<struct<start:int,stop:int,digest:bigint,again:boolean>>"
+def chunk_texts(docs: DataFrame, window: int, min_bytes: int | None = None) -> DataFrame:
+    """Each row's ``key`` and ``chunks``: their byte range, digest, and whether the text had them before.
+
+    Given a passage's ``min_bytes``, also the ``excerpts`` that chunks could miss, in the same form.
+    """
+    parts = "array<struct<start:int,stop:int,digest:bigint,again:boolean>>"
+    results = f"chunks {parts}" if min_bytes is None else f"chunks {parts}, excerpts {parts}"
     keyed = docs.select(row_key().alias("key"), "text")
-    return map_values(keyed, clean_text(), lambda texts: [_chunks(texts, window)], results, ["key"])
+    return map_values(keyed, clean_text(), lambda texts: _chunks(texts, window, min_bytes), results, ["key"])
 
 
-def _chunks(texts: pa.Array, window: int) -> pa.Array:
+def _chunks(texts: pa.Array, window: int, min_bytes: int | None) -> list[pa.Array]:
     # Padding before each text keeps hashes and windows from reaching into its neighbour.
     padding = max(window, _GEAR_BYTES)
     data, offsets = bytes_of(pc.binary_replace_slice(texts, 0, 0, " " * padding))
     begins, ends = offsets[:-1] + padding, offsets[1:]
-    starts = np.union1d(_cuts(data, begins, padding, window), begins[begins < ends])
+    cuts, ties = _cuts(data, begins, padding, window)
+    starts = np.union1d(cuts, begins[begins < ends])
     text = ends.searchsorted(starts, "right")
     stops = np.minimum(np.append(starts[1:], len(data)), ends[text])
-
-    raw = data.tobytes()
-    spans = zip(starts.tolist(), stops.tolist(), strict=True)
-    digests = np.array([xxhash.xxh3_64_intdigest(raw[start:stop]) for start, stop in spans], np.uint64)
+    parts = [(starts, stops)] if min_bytes is None else [(starts, stops), _excerpts(data, ends, ties, min_bytes)]
+    return [_digested(data, begins, ends, *spans) for spans in parts]
+
+
+def _excerpts(data: np.ndarray, ends: np.ndarray, ties: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts, in order, and stops of the shortest passages that hold a tie, or many words in few bytes."""
+    opens, closes = np.flatnonzero(np.diff(data > ord(" "), prepend=False, append=False)).reshape(-1, 2).T
+    stops = closes[_PASSAGE_WORDS - 1 :]
+    dense = np.flatnonzero(stops - opens[: len(stops)] < min_bytes + 2 * _SHORTEST_CHUNK)
+    spans = [(opens[dense], stops[dense])]
+    if len(ties) and len(opens):
+        # Scripts without spaces, and words as long as a passage, may be cut before any character.
+        long = closes - opens >= min_bytes
+        inner = data >= 0xE0
+        inner[ranges(opens[long], (closes - opens)[long])] = True
+        inner[opens] = False
+        breaks = np.flatnonzero(inner & ((data & 0xC0) != 0x80))
+        opens, closes = (np.sort(np.append(places, breaks)) for places in (opens, closes))
+        forwards = opens, closes.take(closes.searchsorted(opens + min_bytes), mode="clip")
+        backwards = opens.take(opens.searchsorted(closes - min_bytes, "right") - 1, mode="clip"), closes
+        for starts, stops in (forwards, backwards):
+            tied = (stops - starts >= min_bytes) & (ties.searchsorted(starts) < ties.searchsorted(stops))
+            spans.append((starts[tied], stops[tied]))
+    starts, stops = np.concatenate(spans, axis=1)
+    starts, stops = np.divmod(np.unique((starts << 32) | stops), 1 << 32)
+    within = stops <= ends[ends.searchsorted(starts, "right")]
+    return starts[within], stops[within]
+
+
+def _digested(
+    data: np.ndarray, begins: np.ndarray, ends: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> pa.Array:
+    """Each text's ranges with their digests. Overlapping neighbours that the text had before become one range."""
+    raw, text = data.tobytes(), ends.searchsorted(starts, "right")
+    spans = zip(starts, stops, strict=True)
+    digests = np.fromiter((xxhash.xxh3_64_intdigest(raw[start:stop]) for start, stop in spans), np.uint64)
     again = np.ones(len(starts), bool)
     again[np.unique(digests ^ scramble(text), return_index=True)[1]] = False
+    leads = np.ones(len(starts), bool)
+    leads[1:] = ~(again[1:] & again[:-1] & (starts[1:] < stops[:-1]))
+    stops = np.maximum.reduceat(stops, np.flatnonzero(leads))
+    starts, text, digests, again = (values[leads] for values in (starts, text, digests, again))
     starts, stops = ((places - begins[text]).astype(np.int32) for places in (starts, stops))
     chunks = pa.StructArray.from_arrays(
         [starts, stops, digests.view(np.int64), again], ["start", "stop", "digest", "again"]
     )
-    return lists_from(chunks, text.searchsorted(np.arange(len(texts) + 1)))
+    return lists_from(chunks, text.searchsorted(np.arange(len(begins) + 1)))
+
 
+def _cuts(data: np.ndarray, begins: np.ndarray, padding: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places that are best in some window: word starts before other characters, then by least hash.
 
-def _cuts(data: np.ndarray, begins: np.ndarray, padding: int, window: int) -> np.ndarray:
-    """The places that are best in some window: word starts before other characters, then by least hash."""
+    Returns those where a chunk begins, and those that tie with a neighbour.
+    """
     cost = (np.roll(_gear_hashes(data), 1) >> 2) + np.uint16(1)
     cost |= np.roll(data > ord(" "), 1) * np.uint16(0x8000)
     cost |= ((data & 0xC0) == 0x80) * np.uint16(0xFFFF)
     cost[(begins[:, None] - np.arange(1, padding + 1)).ravel()] = 0
     least = _sliding(np.minimum, np.pad(cost, window - 1), window)
     cuts = np.flatnonzero(cost == _sliding(np.maximum, least, window))
-    # Text with a short period ties at every turn. It becomes one chunk instead of very many.
+    # Text with a short period ties at every turn. It becomes one chunk, and is compared by its excerpts.
     chosen = cost[cuts]
-    return _without_short_chunks(cuts[(chosen != 0) & (chosen != np.roll(chosen, 1))], window)
+    in_text, tied = chosen != 0, chosen == np.roll(chosen, 1)
+    return _without_short_chunks(cuts[in_text & ~tied], window), cuts[in_text & (tied | np.roll(tied, -1))]
 
 
 def _without_short_chunks(cuts: np.ndarray, window: int) -> np.ndarray:
@@ -217,6 +274,19 @@ def _without_overlap(passages: Column) -> Column:
     return F.transform(passages, trimmed)
 
 
+def _with_excerpts(spans: Column, excerpts: Column) -> Column:
+    """The stretches that spans and excerpts cover together."""
+
+    def united(edges: Column) -> Column:
+        starts = F.filter(edges.starts, lambda start, n: (n == 0) | (start > F.get(edges.stops, n - 1)))
+        stops = F.filter(edges.stops, lambda stop, n: F.coalesce(stop < F.get(edges.starts, n + 1), F.lit(True)))
+        return F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
+
+    both = F.concat(spans, excerpts)
+    edges = F.struct(F.sort_array(both.start).alias("starts"), F.sort_array(both.stop).alias("stops"))
+    return F.when(F.size(excerpts) > 0, F.transform(F.array(edges), united)[0]).otherwise(spans)
+
+
 def _outside(data: Column, spans: Column) -> Column:
     starts, stops = F.array_prepend(spans.stop, 0), F.array_append(spans.start, F.length(data))
     parts = F.zip_with(starts, stops, lambda start, stop: F.substring(data, start + 1, stop - start).cast("string"))

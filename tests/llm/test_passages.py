@@ -63,5 +63,27 @@ def test_chunks_tile_the_text_and_an_insertion_changes_only_those_around_it(spar
     assert max(chunk.stop - chunk.start for chunk in plain) <= 72 and len(periodic) < 10
 
 
+def test_periodic_passages_go_whatever_their_length_and_surroundings(spark):
+    # The spam is made up for the test.
+    turns = ["spam ", "buy it now ", "one more short line of text\n", prose("turn", 7) + " ", "日本語", "="]
+    rows, expected = [], {}
+    for n, turn in enumerate(turns):
+        for copy, length in enumerate((600, 300, 5000)):
+            number = 10 * n + copy
+            rows.append((number, around(number, turn * (length // len(turn.encode())))))
+            expected[number] = around(number, "" if copy else turn).split()
+    rows.append((99, around(99, "ha " * 50)))
+    expected[99] = rows[-1][1].split()
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text.split() for row in found} == expected
+
+
+def test_over_fifty_words_are_a_passage_however_short(spark):
+    fifty, more = (" ".join(word[0] for word in prose(count, count).split()) for count in (50, 51))
+    rows = [(n, around(n, passage)) for n, passage in enumerate([fifty, fifty, more, more])]
+    found = remove_repeated_passages(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, row.text) for row in found) == [*rows[:3], (3, around(3, ""))]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
