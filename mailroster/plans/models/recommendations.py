@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +9,18 @@ from pyspark.sql import functions as F
 from mailroster.config import DEMO, SyncConfig
 from mailroster.functions.times import local_time
 from mailroster.operators.joins import lookup, restrict
-from mailroster.operators.ordering import in_order, top_per_key
+from mailroster.operators.ordering import in_order
 from mailroster.operators.orders import account_purchases, order_lines
+from mailroster.operators.preferences import best_new_items
 from mailroster.operators.subscriptions import subscribed_customers
 from mailroster.plans.models.repurchase import holdout_start
 from mailroster.session import as_table, shuffle_partitions
 from mailroster.sources.tables import read_shop
 from mailroster.sources.versioned import OutputFolder
 
+_FEWEST_BLOCKS = 10
+_RATINGS_PER_BLOCK = 2_000_000
+
 
 def suggest_products(owned: DataFrame, customers: DataFrame, slots: int, rank: int = 16) -> DataFrame:
     """Rank products that each of ``customers`` does not own, from distinct ``(customers_id, product)`` rows.
@@ -32,16 +34,12 @@ def suggest_products(owned: DataFrame, customers: DataFrame, slots: int, rank: i
     indexed = lookup(lookup(owned, users, "customers_id", "inner"), items, "product", "inner")
     ratings = as_table(indexed.selectExpr("user", "item", "1F AS rating"))
     als = ALS(rank=rank, maxIter=8, regParam=0.1, alpha=5.0, implicitPrefs=True, seed=0)
-    model = als.setNumBlocks(shuffle_partitions(owned.sparkSession)).fit(ratings)
+    model = als.setNumBlocks(_blocks(ratings)).fit(ratings)
 
-    # Among a customer's best owned + slots products are enough new ones. Rounding that number up to a power
-    # of 16 leaves a handful of list lengths, so the few large customers do not lengthen everyone's list.
-    length = f"int(pow(16, ceil(log(16, count + {slots:d})))) AS n"
-    asking = as_table(restrict(users, customers).selectExpr("*", length))
-    lengths = [row.n for row in asking.select("n").distinct().collect()]
-    best = reduce(DataFrame.union, (model.recommendForUserSubset(asking.where(f"n = {n}"), n) for n in lengths))
-    new = best.select("user", F.inline("recommendations")).join(ratings, ["user", "item"], "left_anti")
-    chosen = top_per_key(new, ["user"], [F.desc("rating"), "item"], slots, "slot").join(asking, "user")
+    tastes = model.userFactors.toDF("user", "features")
+    asking = as_table(restrict(users, customers).join(tastes, "user"))
+    best = best_new_items(asking, as_table(model.itemFactors.toDF("item", "features")), ratings, slots)
+    chosen = best.join(users, "user")
     return lookup(chosen, items, "item").selectExpr("customers_id", "product", "double(rating) AS score", "slot")
 
 
@@ -62,6 +60,13 @@ def product_recommendations(
     return OutputFolder(spark, out_dir).table("recommendations").replace(suggestions)
 
 
+def _blocks(ratings: DataFrame) -> int:
+    """How many blocks to learn in. Each sends factors to every other, so more than the data needs only cost."""
+    spark = ratings.sparkSession
+    needed = max(_FEWEST_BLOCKS, spark.sparkContext.defaultParallelism, ratings.count() // _RATINGS_PER_BLOCK)
+    return min(needed, shuffle_partitions(spark))
+
+
 def _indexed(owned: DataFrame, column: str, index: str) -> DataFrame:
     """Each value of the column with its ``count`` and a 32-bit index, which is all that the model takes."""
     numbered = in_order(owned.groupBy(column).count(), [], [column]).with_position(index).rows()

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from mailroster.config import DEMO
+from mailroster.operators.preferences import best_new_items
 from mailroster.operators.propensity import with_score
 from mailroster.plans.models.clusters import buyer_clusters
 from mailroster.plans.models.confirmation import confirmation_propensity, signup_features, signups
@@ -19,7 +20,7 @@ from mailroster.sources.models import load_model
 from mailroster.sources.tables import read_shop
 from mailroster.sqltext import load_sql
 from tests.messy_shop import messy_tables
-from tests.support import sample_data, sql_rows, tuples, write_tables
+from tests.support import frame, sample_data, sql_rows, tuples, write_tables
 
 CUTOFF = datetime(2023, 5, 1)
 PURCHASES = "FROM shop_orders WHERE customers_id <> 0 AND orders_status <> 8 AND date_purchased IS NOT NULL"
@@ -126,6 +127,25 @@ def test_recommendations_run_short_only_when_the_catalogue_does(spark, tmp_path)
     assert checked_suggestions(spark, write_tables(tmp_path, **tables))[900] == {12, 13}
 
 
+@pytest.mark.parametrize("block_size", [7, 1000])
+def test_the_best_new_items_are_exact_however_many_a_user_owns(spark, block_size):
+    chance = np.random.default_rng(0)
+    tastes, traits = (chance.integers(-3, 4, (count, 4)).astype(float) for count in (6, 20))
+    owned = [set(chance.permutation(20)[:count].tolist()) for count in (0, 1, 9, 15, 18, 20)]
+    best = best_new_items(
+        frame(spark, "user int, features array<float>", enumerate(tastes.tolist())),
+        frame(spark, "item int, features array<float>", enumerate(traits.tolist())),
+        frame(spark, "user int, item int", [(user, item) for user, items in enumerate(owned) for item in items]),
+        5,
+        block_size,
+    )
+    expected = []
+    for user, ratings in enumerate(tastes @ traits.T):
+        ranked = sorted(set(range(20)) - owned[user], key=lambda item: (-ratings[item], item))
+        expected += [(user, slot, item, ratings[item]) for slot, item in enumerate(ranked[:5], 1)]
+    assert tuples(best.select("user", "slot", "item", "rating")) == expected
+
+
 def least_squared_distance(points, segments, restarts):
     """The best result of plain k-means from many random starts."""
     chance, best = np.random.default_rng(0), np.inf
