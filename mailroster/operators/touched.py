@@ -7,6 +7,8 @@ is small, the large tables are only scanned, never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from mailroster.functions.customers import account_id, has_account
 from mailroster.functions.text import is_filled
 from mailroster.operators.audiences import audience_receivers
 from mailroster.operators.joins import lookup, restrict
-from mailroster.operators.merge import collapse_receivers, receivers_to_send
+from mailroster.operators.merge import Export, collapse_receivers, receivers_to_send
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.schemas import SHOP_EMAIL
 from mailroster.session import as_table
@@ -38,17 +40,28 @@ def rebuild_receivers(shop: Shop, emails: DataFrame, config: SyncConfig) -> Data
     return receivers_to_send(merged.join(emails, "email"), shop, config)
 
 
-def rebuild_touched(shop: Shop, notices: DataFrame, config: SyncConfig, contacts: DataFrame | None = None) -> DataFrame:
+def rebuild_touched(
+    shop: Shop,
+    notices: DataFrame,
+    config: SyncConfig,
+    contacts: DataFrame | None = None,
+    export: Callable[[Shop, SyncConfig], Export] | None = None,
+) -> DataFrame:
     """The receivers of the notices' own emails and of those under which their customers are exported.
 
     ``notices`` is a table of ``customers_id`` and ``email``, either of which may be null. A table of
-    all such ``contacts`` that orders and subscriptions have saves searching those twice.
+    all such ``contacts`` that orders and subscriptions have saves searching those twice. A large change
+    needs the whole shop's export, and takes it from ``export`` if that is given.
     """
     customers, emails = _customers(notices), notices.select("email")
     if _is_small(notices, shop):
         contacts = _contacts(shop, config) if contacts is None else contacts
         ever_used = restrict(contacts, customers).select("email")
         shop = _cut_down(shop, email_set(emails.union(ever_used)), contacts)
+    elif export:
+        built, receivers = export(shop, config)
+        exported = restrict(built.where(has_account()), customers).select("email")
+        return receivers.join(email_set(emails.union(exported)), "email", "left_semi")
 
     built = audience_receivers(shop, config).withColumn("account_id", account_id())
     noticed = customers.selectExpr("customers_id AS account_id", "true AS by_customer")

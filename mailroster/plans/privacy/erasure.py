@@ -13,6 +13,7 @@ from mailroster.operators.joins import lookup, restrict
 from mailroster.operators.subscriptions import with_address
 from mailroster.schemas import SHOP_EMAIL
 from mailroster.session import as_table, side_by_side
+from mailroster.sources.exports import export_tables
 from mailroster.sources.outbox import Outbox
 from mailroster.sources.receivers import ERASED_ADDRESSES, open_service_flags, without_erased
 from mailroster.sources.tables import read_table
@@ -31,7 +32,7 @@ _PERSONAL_TABLES = {
 
 
 def erase_addresses(requests: DataFrame, groups: VersionedTable, out: OutputFolder) -> list[str]:
-    """Remove every spelling of the requested emails from all groups and from the outbox, for good.
+    """Remove every spelling of the requested emails from all groups, the outbox and a kept export, for good.
 
     The addresses are first added to the table ``erased_addresses``, which all later syncs, outbox writes
     and deliveries in ``out`` obey. Returns the folders of these tables' earlier versions. They still hold the
@@ -40,7 +41,8 @@ def erase_addresses(requests: DataFrame, groups: VersionedTable, out: OutputFold
     requested = _requested_addresses(requests)
     erased = out.table(ERASED_ADDRESSES, initial=requested)
     erased.replace(erased.read().union(requested).distinct())
-    tables = [groups, *(table for table in (Outbox(out).table, open_service_flags(out)) if table.last_commit)]
+    others = (Outbox(out).table, open_service_flags(out), *export_tables(out))
+    tables = [groups, *(table for table in others if table.last_commit)]
     for table in tables:
         table.replace(without_erased(table.read(), out), **table.note)
     return [folder for table in tables for folder in table.superseded_folders()]

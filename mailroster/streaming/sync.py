@@ -1,9 +1,10 @@
-"""The recurring sync as streams. Every batch writes only the receivers that it touches."""
+"""The recurring sync as streams. Every batch upserts only the receivers that it touches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.operators.touched import email_set, rebuild_receivers, rebuild_touched
 from mailroster.schemas import SHOP_EMAIL
 from mailroster.session import as_table, scratch_scope
+from mailroster.sources.exports import kept_export
 from mailroster.sources.receivers import update_group, without_erased
 from mailroster.sources.tables import Shop
 from mailroster.sources.versioned import OutputFolder, VersionedTable
@@ -39,12 +41,14 @@ def sync_stream(
 
     The arriving rows are only notices. Receivers are built from the complete tables, which
     ``load_shop`` opens anew for each batch, so it does not matter when or how often a notice comes.
+    Large batches, as of a backlog, share one ``kept_export`` for as long as no file of the shop changes.
     """
 
     @scratch_scope(out.spark)
     def handle(batch: DataFrame, _: int) -> None:
-        rebuilt = rebuild_touched(load_shop(), as_table(batch, out.spark), config)
-        update_group(groups, without_erased(rebuilt, out), email_set(rebuilt), config.group_id)
+        arrived = as_table(batch, out.spark)
+        rebuilt = rebuild_touched(load_shop(), arrived, config, export=partial(kept_export, out=out))
+        update_group(groups, without_erased(rebuilt, out, by_email=True), email_set(rebuilt), config.group_id)
 
     notice = ["customers_id", f"{SHOP_EMAIL} AS email"]
     notices = orders.selectExpr(*notice).union(subscriptions.selectExpr(*notice))

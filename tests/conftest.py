@@ -3,12 +3,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from mailroster import OutputFolder, build_session
 from tests.messy_shop import messy_tables
 from tests.small_shop import SMALL_SHOP
-from tests.support import TINY_LIMITS, sample_data, settings, write_tables
+from tests.support import TINY_LIMITS, sample_data, settings, shuffled_columns, write_tables
 
 # Tiny tables never repay the optimising compiler.
 SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -72,3 +72,21 @@ def tiny_limits(spark: SparkSession) -> Iterator[None]:
 def either_limits(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
     with settings(spark, TINY_LIMITS if request.param == "split keys" else {}):
         yield
+
+
+@pytest.fixture
+def shuffles(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[list[set[str]]]:
+    """The columns of every shuffle behind what is written, planned as if no table were small."""
+    found = []
+
+    def noted(write):
+        def noted_write(writer, *args, **options):
+            found.extend(shuffled_columns(writer._df))
+            write(writer, *args, **options)
+
+        return noted_write
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, noted(getattr(DataFrameWriter, method)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield found

@@ -12,23 +12,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from mailroster import read_shop
+from mailroster import OutputFolder, read_shop
 from mailroster.config import DEMO
 from mailroster.operators import touched
 from mailroster.operators.audiences import buyer_receivers
 from mailroster.operators.merge import flatten
 from mailroster.plans.export.table_sync import sync_audience
+from mailroster.plans.privacy.erasure import erase_addresses
 from mailroster.schemas import SCALARS, SHOP_EMAIL, TABLES
 from mailroster.session import shared_folder
-from mailroster.sources import versioned
+from mailroster.sources import receivers, versioned
+from mailroster.sources.exports import export_tables
 from mailroster.sources.receivers import open_groups
 from mailroster.sources.tables import read_group_receivers, table_path
 from mailroster.sources.versioned import VersionedTable
 from mailroster.sqltext import load_sql
 from mailroster.streaming import calls, signups, sync
 from mailroster.streaming.feeds import read_feed
-from tests.small_shop import BEN
-from tests.support import arrow_table, assert_matches_sql, frame, sorted_rows, sql_rows, tuples
+from tests.small_shop import ANNA, BEN, SMALL_SHOP
+from tests.support import arrow_table, assert_matches_sql, frame, sorted_rows, sql_rows, tuples, write_tables
 
 ORDERS, SUBSCRIPTIONS, CALLS = "shop_orders", "shop_newsletter_recipients", "service_calls"
 
@@ -116,6 +118,29 @@ def test_a_notice_writes_only_the_receivers_that_it_touches(spark, small, out, f
     assert tuples(open_groups(out).read().select("email", "attributes.ort")) == [(BEN, "Hamburg")]
 
 
+def test_large_batches_move_no_list_again_until_the_shop_changes(spark, tmp_path, feeds, shuffles, monkeypatch):
+    monkeypatch.setattr(receivers, "_FEW_RECEIVERS", 0)
+    data, out = write_tables(tmp_path / "the shop", **SMALL_SHOP), OutputFolder(spark, tmp_path / "owner's out")
+
+    def run_batch():
+        notices = (feeds.send(table, SMALL_SHOP[table]) for table in (ORDERS, SUBSCRIPTIONS))
+        shuffles.clear()
+        sync.sync_stream(*notices, partial(read_shop, spark, data), open_groups(out), DEMO, out).awaitTermination()
+        return {row.email: row for row in open_groups(out).read().drop("action").collect()}
+
+    first = run_batch()
+    assert run_batch() == first
+    assert shuffles and not set().union(*shuffles) & {"orders", "products_name", "customers_city"}
+
+    lines = SMALL_SHOP["shop_orders_products"] * 2
+    write_tables(tmp_path / "the shop", **(SMALL_SHOP | {"shop_orders_products": lines}))
+    assert len(run_batch()[ANNA].orders) == 2 * len(first[ANNA].orders) == 6
+
+    erase_addresses(frame(spark, "email string", [(ANNA,)]), open_groups(out), out)
+    for table in export_tables(out):
+        assert {row.email for row in table.read().collect()} == first.keys() - {ANNA}
+
+
 @pytest.mark.parametrize("share", [0, 2])
 def test_a_rebuild_equals_the_full_export_whether_or_not_the_shop_is_cut_down(spark, messy, monkeypatch, share):
     monkeypatch.setattr(touched, "_SMALL_CHANGE", share)
