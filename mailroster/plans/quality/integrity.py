@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailroster.functions.customers import account_id
+from mailroster.functions.customers import account_id, has_account
+from mailroster.operators.bloom import mark_candidates
 from mailroster.operators.joins import lookup
 from mailroster.schemas import SHOP_EMAIL, SHOP_TABLES
+from mailroster.session import as_table
 from mailroster.sources.tables import Shop, check_table, read_shop
 from mailroster.sources.versioned import OutputFolder
 
@@ -54,6 +56,7 @@ def _checks(shop: Shop) -> list[_Checks]:
     def with_copies(rows: DataFrame) -> DataFrame:
         return rows.groupBy(rows.columns).agg(F.expr("count(*) AS copies"))
 
+    orders, lines = _suspects(shop)
     default_address = ["customers_id", "customers_default_address_id"]
     addresses = known(shop.addresses, "address", "customers_id", "address_book_id AS customers_default_address_id")
     countries = known(shop.countries, "country", "countries_id AS entry_country_id")
@@ -61,12 +64,12 @@ def _checks(shop: Shop) -> list[_Checks]:
     return [
         _Checks(
             "shop_orders",
-            with_account(shop.orders).join(known(shop.lines, "line", "orders_id").distinct(), "orders_id", "left"),
+            with_account(orders).join(known(shop.lines, "line", "orders_id").distinct(), "orders_id", "left"),
             {"order_without_lines": "IF(line IS NULL, 1, 0)", "order_without_account": f"IF({lost_account}, 1, 0)"},
         ),
         _Checks(
             "shop_orders_products",
-            lookup(with_copies(shop.lines), known(shop.orders, "header", "orders_id"), "orders_id"),
+            lookup(with_copies(lines), known(shop.orders, "header", "orders_id"), "orders_id"),
             {
                 "line_without_order": "IF(header IS NULL, copies, 0)",
                 "line_without_product": "IF(trim(products_name) != '', 0, copies)",
@@ -91,6 +94,28 @@ def _checks(shop: Shop) -> list[_Checks]:
     ]
 
 
+def _suspects(shop: Shop) -> tuple[DataFrame, DataFrame]:
+    """The orders and the lines that may break a rule, each with all its copies.
+
+    Only ids and fingerprints are shuffled to find them. A sound row that passes is cleared by the rules.
+    """
+    headers = shop.orders.selectExpr("orders_id", "true AS header")
+    filled = shop.lines.selectExpr("orders_id", "true AS line").distinct()
+    sides = headers.join(filled, "orders_id", "full")
+    unmatched = as_table(sides.where("header IS NULL OR line IS NULL").select("orders_id"))
+    customers = shop.orders.where(has_account()).select("customers_id")
+    lost = as_table(customers.join(shop.accounts, "customers_id", "left_anti").distinct())
+    lines = shop.lines.withColumn("fingerprint", F.xxhash64(*shop.lines.columns))
+    repeated = as_table(lines.groupBy("fingerprint").count().where("count > 1").drop("count"))
+
+    orders = mark_candidates(mark_candidates(shop.orders, unmatched, "unmatched"), lost, "lost")
+    lines = mark_candidates(mark_candidates(lines, unmatched, "unmatched"), repeated, "repeated")
+    return (
+        orders.where("unmatched OR lost").select(shop.orders.columns),
+        lines.where("unmatched OR repeated OR (trim(products_name) != '') IS NOT TRUE").select(shop.lines.columns),
+    )
+
+
 def _offenders(checks: _Checks) -> DataFrame:
     verdicts = ", ".join(f"'{rule}', bigint({copies})" for rule, copies in checks.rules.items())
     row = f"struct({', '.join(SHOP_TABLES[checks.table].names)}) AS row"
