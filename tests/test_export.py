@@ -14,6 +14,7 @@ from mailroster import SyncConfig, read_shop
 from mailroster.config import DEMO, InvalidSettings
 from mailroster.operators import item_lists
 from mailroster.operators.audiences import audience_receivers
+from mailroster.operators.merge import in_group
 from mailroster.plans.export import audiences, configured, incremental, migration, paged, requests, table_sync, uploads
 from mailroster.schemas import ATTRIBUTES, BUYER_ATTRIBUTES, ITEM, SCALARS, SUBSCRIBER_ATTRIBUTES
 from mailroster.session import HOT_KEY_ROWS
@@ -275,3 +276,18 @@ def test_any_number_of_configurations_is_logged_although_one_summary_fails(spark
     configured.configured_sync_runs(spark, data, out_dir=out.path)
     logged = tuples(out.table("run_log").read().select("settings_id", "status"))
     assert logged == [(1, "failed"), (2, "ok"), *((number, "disabled") for number in range(3, 150))]
+
+
+def test_a_further_configuration_shuffles_only_its_stored_group(spark, messy, out, shuffles):
+    shop, stored = read_shop(spark, messy), read_group_receivers(spark, messy)
+    runner = configured.SyncRunner(shop, DEMO, out)
+    saved = dict.fromkeys(["enabled", "import_subscribers", "import_buyers"], "true") | {"group_id": "g1"}
+    runner.store(saved | {"settings_id": 1, "canceled_order_status_id": None, "store_name": None}, stored)
+    shuffles.clear()
+    saved |= {"settings_id": 2, "canceled_order_status_id": "3", "store_name": "Outlet"}
+    assert runner.store(saved, stored)["error"] is None
+    assert shuffles == [{"email", *SCALARS, "attributes", "orders"}]
+
+    alone = open_groups(out.subfolder("alone"), stored)
+    table_sync.sync_audience(shop, alone, configured.parse_settings(saved, DEMO), out.subfolder("alone"))
+    assert tuples(open_groups(out.subfolder("settings-2")).read()) == tuples(in_group(alone.read(), "g1"))
