@@ -332,3 +332,11 @@ def test_looking_up_asks_once_and_writes_nothing(spark, group, out):
     found = look_up_at_service(keys, endpoint(group), out)
     assert tuples(found) == [("g1", ANNA, 200, True, None), ("g1", BEN, 404, False, None)]
     assert len(list(group.iterdir())) == 1
+
+
+def test_payloads_are_cut_into_waves_and_sent_without_a_shuffle(spark, small, out, group, shuffles):
+    report = sync_to_endpoint(read_shop(spark, small), replace(endpoint(group), connections=1, wave_size=3), DEMO, out)
+    assert shuffles and not any("payload" in columns for columns in shuffles)
+    outline = ("email", "source", "active", "item_count")
+    assert tuples(report.outcomes.select(*outline)) == tuples(report.requests.select(*outline))
+    assert [len(received(group, email)) for email in (ANNA, BEN, GUEST, RELAY_ACCOUNT, RELAY_ORDER)] == [1] * 5
