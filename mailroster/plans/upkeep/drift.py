@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from mailroster.config import DEMO, SyncConfig
 from mailroster.functions.customers import has_account
 from mailroster.functions.text import folded, is_filled
-from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_emails, audience_receivers
+from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_emails
 from mailroster.operators.comparison import new_or_changed
 from mailroster.operators.joins import lookup
-from mailroster.operators.merge import collapse_receivers, in_group, receivers_to_send
+from mailroster.operators.merge import in_group
 from mailroster.operators.orders import order_lines
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.schemas import SHOP_EMAIL
+from mailroster.sources.exports import full_export
 from mailroster.sources.outbox import Outbox
 from mailroster.sources.receivers import current_groups
 from mailroster.sources.tables import read_shop
@@ -31,8 +32,8 @@ def changed_receivers(
     Adds the new and changed ones, nested, to the table ``outbox``.
     """
     shop, stored = read_shop(spark, data_dir), current_groups(spark, data_dir, out_dir)
-    incoming = receivers_to_send(collapse_receivers(audience_receivers(shop, config)), shop, config)
-    queued = Outbox(OutputFolder(spark, out_dir)).add(new_or_changed(incoming, stored, config.group_id))
+    incoming = full_export(shop, config).receivers
+    queued = Outbox(OutputFolder(spark, out_dir)).add(new_or_changed(incoming, stored, config.group_id), bucketed=True)
     changes = queued.selectExpr("email", "IF(changed_fields IS NULL, 'new', 'changed') AS change", "changed_fields")
     verdicts = incoming.select("email").join(changes, "email", "left")
     return verdicts.selectExpr(

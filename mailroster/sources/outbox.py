@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from mailroster.operators.ordering import first_per_key
 from mailroster.schemas import LONG, PAYLOAD, TEXT, struct
+from mailroster.session import spread
 from mailroster.sources.receivers import without_erased
 from mailroster.sources.versioned import OutputFolder
 
@@ -26,10 +27,15 @@ class Outbox:
         """The number of the latest addition; 0 before the first."""
         return self.table.note.get("entry", 0)
 
-    def add(self, receivers: DataFrame) -> DataFrame:
-        """Add receivers, one per email, and return them as stored. Columns that they lack stay null."""
+    def add(self, receivers: DataFrame, bucketed: bool = False) -> DataFrame:
+        """Add receivers, one per email, and return them as stored. Columns that they lack stay null.
+
+        ``bucketed`` stores them in buckets by email, which spares a large addition's readers a shuffle.
+        """
         entry = self.last_entry + 1
         rows = without_erased(receivers, self._out).withColumn("entry", F.lit(entry)).to(_ROW)
+        if bucketed:
+            return self.table.append(spread(rows, "email"), bucket_by="email", entry=entry)
         return self.table.append(rows, entry=entry)
 
     def between(self, after: int, last: int) -> DataFrame:

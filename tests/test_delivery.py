@@ -26,6 +26,7 @@ from mailroster.plans.upkeep.consent import propagate_unsubscribes, unsubscribe_
 from mailroster.plans.upkeep.drift import changed_receivers
 from mailroster.schemas import ATTRIBUTES, BUYER_ATTRIBUTES, SUBSCRIBER_ATTRIBUTES
 from mailroster.sources.call_log import log_calls
+from mailroster.sources.outbox import Outbox
 from mailroster.sources.receivers import open_groups
 from mailroster.sources.tables import read_group_receivers
 from tests.folder_service import ABSENT, CREDENTIALS, DONE, FOUND, TOKEN, FolderService
@@ -340,3 +341,12 @@ def test_payloads_are_cut_into_waves_and_sent_without_a_shuffle(spark, small, ou
     outline = ("email", "source", "active", "item_count")
     assert tuples(report.outcomes.select(*outline)) == tuples(report.requests.select(*outline))
     assert [len(received(group, email)) for email in (ANNA, BEN, GUEST, RELAY_ACCOUNT, RELAY_ORDER)] == [1] * 5
+
+
+def test_an_outboxs_lists_are_shuffled_only_to_meet_the_stored_group(spark, small, out, group, shuffles):
+    changed_receivers(spark, small, DEMO, out.path)
+    shuffles.clear()
+    groups = open_groups(out, read_group_receivers(spark, small).limit(0))
+    assert send_outbox(read_shop(spark, small), endpoint(group), DEMO, out, groups).summary.first().total == 5
+    assert [columns for columns in shuffles if columns & {"orders", "payload"}] == [{"email", "payload"}]
+    assert tuples(groups.read().select("email", "orders")) == tuples(Outbox(out).table.read().select("email", "orders"))
