@@ -12,7 +12,7 @@ from mailroster.functions.text import folded_or_null
 from mailroster.operators.joins import lookup, restrict
 from mailroster.operators.subscriptions import with_address
 from mailroster.schemas import SHOP_EMAIL
-from mailroster.session import as_table, side_by_side
+from mailroster.session import as_table, side_by_side, spread
 from mailroster.sources.exports import export_tables
 from mailroster.sources.outbox import Outbox
 from mailroster.sources.receivers import ERASED_ADDRESSES, open_service_flags, without_erased
@@ -44,7 +44,11 @@ def erase_addresses(requests: DataFrame, groups: VersionedTable, out: OutputFold
     others = (Outbox(out).table, open_service_flags(out), *export_tables(out))
     tables = [groups, *(table for table in others if table.last_commit)]
     for table in tables:
-        table.replace(without_erased(table.read(), out), **table.note)
+        if table is groups or table.last_commit.bucket_by:
+            left = spread(without_erased(table.read(), out, by_email=True), "email")
+            table.replace(left, bucket_by="email", **table.note)
+        else:
+            table.replace(without_erased(table.read(), out), **table.note)
     return [folder for table in tables for folder in table.superseded_folders()]
 
 

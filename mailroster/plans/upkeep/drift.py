@@ -13,7 +13,7 @@ from mailroster.functions.text import folded, is_filled
 from mailroster.operators.audiences import BUYER, SUBSCRIBER, audience_emails
 from mailroster.operators.comparison import new_or_changed
 from mailroster.operators.joins import lookup
-from mailroster.operators.merge import in_group
+from mailroster.operators.merge import Export, in_group
 from mailroster.operators.orders import order_lines
 from mailroster.operators.subscriptions import confirmed_subscribers
 from mailroster.schemas import SHOP_EMAIL
@@ -25,14 +25,19 @@ from mailroster.sources.versioned import OutputFolder
 
 
 def changed_receivers(
-    spark: SparkSession, data_dir: str, config: SyncConfig = DEMO, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    config: SyncConfig = DEMO,
+    out_dir: str | None = None,
+    export: Export | None = None,
 ) -> DataFrame:
     """Find which receivers a sync would really change, so that the others need not be sent.
 
-    Adds the new and changed ones, nested, to the table ``outbox``.
+    Adds the new and changed ones, nested, to the table ``outbox``. ``export`` is the ``shared_export`` of
+    this shop and configuration, if there is one already.
     """
     shop, stored = read_shop(spark, data_dir), current_groups(spark, data_dir, out_dir)
-    incoming = full_export(shop, config).receivers
+    incoming = (export or full_export(shop, config)).receivers
     queued = Outbox(OutputFolder(spark, out_dir)).add(new_or_changed(incoming, stored, config.group_id), bucketed=True)
     changes = queued.selectExpr("email", "IF(changed_fields IS NULL, 'new', 'changed') AS change", "changed_fields")
     verdicts = incoming.select("email").join(changes, "email", "left")

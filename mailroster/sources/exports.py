@@ -7,7 +7,7 @@ import hashlib
 from mailroster.config import SyncConfig
 from mailroster.operators.audiences import audience_receivers
 from mailroster.operators.merge import Export, collapse_receivers, receivers_to_send
-from mailroster.session import as_table, spread
+from mailroster.session import as_buckets, as_table, spread
 from mailroster.sources.receivers import without_erased
 from mailroster.sources.tables import Shop
 from mailroster.sources.versioned import OutputFolder, VersionedTable
@@ -24,6 +24,12 @@ def full_export(shop: Shop, config: SyncConfig, out: OutputFolder | None = None)
     return Export(built.select("audience", "customers_id", "email"), receivers)
 
 
+def shared_export(shop: Shop, config: SyncConfig) -> Export:
+    """A ``full_export`` with its lists gathered once, for several jobs of this application to read."""
+    built, receivers = full_export(shop, config)
+    return Export(built, as_buckets(receivers, "email"))
+
+
 def kept_export(shop: Shop, config: SyncConfig, out: OutputFolder) -> Export:
     """The ``full_export`` stored in ``out``. It is built anew unless the shop's files and ``config`` are the same."""
     files, (built, receivers) = shop.files(), export_tables(out)

@@ -19,13 +19,14 @@ from mailroster.delivery.client import ServiceClient
 from mailroster.plans.export.endpoint_sync import look_up_at_service, send_outbox, sync_to_endpoint
 from mailroster.plans.export.incremental import export_since_mark
 from mailroster.plans.export.screening import screened_outbox
-from mailroster.plans.export.table_sync import audience_sync_to_table
+from mailroster.plans.export.table_sync import audience_sync_to_table, sync_audience
 from mailroster.plans.monitoring.deliveries import delivery_protocol_audit, retry_outbox, sync_run_summary
 from mailroster.plans.privacy.erasure import erase_addresses
 from mailroster.plans.upkeep.consent import propagate_unsubscribes, unsubscribe_outbox
 from mailroster.plans.upkeep.drift import changed_receivers
 from mailroster.schemas import ATTRIBUTES, BUYER_ATTRIBUTES, SUBSCRIBER_ATTRIBUTES
 from mailroster.sources.call_log import log_calls
+from mailroster.sources.exports import shared_export
 from mailroster.sources.outbox import Outbox
 from mailroster.sources.receivers import open_groups
 from mailroster.sources.tables import read_group_receivers
@@ -350,3 +351,17 @@ def test_an_outboxs_lists_are_shuffled_only_to_meet_the_stored_group(spark, smal
     assert send_outbox(read_shop(spark, small), endpoint(group), DEMO, out, groups).summary.first().total == 5
     assert [columns for columns in shuffles if columns & {"orders", "payload"}] == [{"email", "payload"}]
     assert tuples(groups.read().select("email", "orders")) == tuples(Outbox(out).table.read().select("email", "orders"))
+
+
+def test_an_erasure_and_the_next_sync_shuffle_lists_once(spark, small, out, shuffles):
+    shop, groups = read_shop(spark, small), open_groups(out, read_group_receivers(spark, small))
+    export = shared_export(shop, DEMO)
+    changed_receivers(spark, small, DEMO, out.path, export)
+    shuffles.clear()
+    erase_addresses(frame(spark, "email string", [(f" {ANNA.upper()}",), (GUEST,)]), groups, out)
+    sync_audience(shop, groups, DEMO, out, export)
+    assert sum(bool(columns & {"orders", "products_name"}) for columns in shuffles) == 1
+
+    audience_sync_to_table(spark, small, DEMO, out.subfolder("all").path)
+    everyone = tuples(open_groups(out.subfolder("all")).read())
+    assert tuples(groups.read()) == [row for row in everyone if row[1] not in (ANNA, GUEST)]
